@@ -17,7 +17,7 @@ def run_sql(name: str, data_dir: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for table in TABLES:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return connection.execute(load_sql(name)).to_arrow_table()
+        return connection.sql(load_sql(name)).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
