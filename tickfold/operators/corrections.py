@@ -1,9 +1,11 @@
-"""Repairing live window returns after the session, with the ticks that came too late for them."""
+"""The ticks that come too late for the live windows: what they cost, and repairing that."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.operators.messages import LIVE_ORDER, MAX_DELAY_SECONDS, timeliness
+from tickfold.operators.messages import LIVE_ORDER, MAX_DELAY_SECONDS, delay_seconds, timeliness
 from tickfold.operators.windows import (
     DEFAULT_WINDOW,
     MIN_TICKS,
@@ -50,3 +52,32 @@ def late_tick_corrections(
         *return_columns(),
         F.when(was_published, old_close_return).alias("old_close_return"),
     )
+
+
+def allowed_delay_tradeoff(
+    ticks: DataFrame,
+    delays: Sequence[int] = (5, 10, MAX_DELAY_SECONDS, 60, 300, 900, 3600),
+    window: SlidingWindow = DEFAULT_WINDOW,
+) -> DataFrame:
+    """Per allowed delay in seconds, how many window returns the stream would get wrong or miss.
+
+    Waiting longer makes more windows complete, and makes every live point that much older. Takes
+    distinct parsed ticks, and ignores those published before their market time.
+    """
+    windows = (
+        ticks.where(delay_seconds() >= 0)
+        .groupBy(window.over("ts"), "symbol")
+        .agg(F.count("*").alias("n_ticks"), F.max(delay_seconds()).alias("longest"))
+        .where(F.col("n_ticks") >= MIN_TICKS)
+    )
+    allowed = F.explode(F.lit(list(delays))).alias("max_delay_seconds")
+    incomplete = F.count_if(F.col("longest") > F.col("max_delay_seconds"))
+    return (
+        windows.select("longest", allowed)
+        .groupBy("max_delay_seconds")
+        .agg(
+            F.count("*").alias("n_windows"),
+            incomplete.alias("n_incomplete"),
+            (incomplete / F.count("*")).alias("incomplete_share"),
+        )
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickfold.functions.clock import HOUR, floor_time
 from tickfold.functions.line_protocol import epoch_nanoseconds, field_names, point_line, series_key
 from tickfold.functions.numbers import finite_or_null, is_finite
+from tickfold.operators.frames import with_costly_columns
 from tickfold.schemas import PRICES
 
 # The names under which dashboards find the two series of a symbol.
@@ -83,8 +84,8 @@ def logged_points(writes: DataFrame) -> DataFrame:
         latest_first,
         lambda field, index: F.array_position(latest_first["name"], field["name"]) == index + 1,
     )
-    cleaned = writes.withColumn("latest_first", F.reverse(sound)).where(F.size(latest_first) > 0)
-    return cleaned.select(
+    cleaned = with_costly_columns(writes, {"latest_first": F.reverse(sound)})
+    return cleaned.where(F.size(latest_first) > 0).select(
         "measurement",
         F.coalesce("tag", F.lit("")).alias("tag"),
         "point_time",

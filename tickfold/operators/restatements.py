@@ -5,17 +5,36 @@ behind for good. Versions that last are accumulated; the few that get replaced a
 for the loads at which they were current.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickfold.functions.moments import Moments, count_columns, metric_columns
+from tickfold.functions.moments import MOMENTS_TYPE, Moments, count_columns, metric_columns
 from tickfold.functions.numbers import finite_or_null
-from tickfold.operators.daily import DAY_KEY, newest
+from tickfold.operators.daily import DAY_KEY, current_returns, newest
 from tickfold.operators.metrics import accumulate
 
+YEAR_SUMMARY = f"symbol string, year date, n_days bigint, close {MOMENTS_TYPE}"
+YEAR_KEY = ("symbol", "year")
 
-def metrics_per_load(log: DataFrame) -> DataFrame:
-    """One row per symbol and `loaded_at`: statistics of the close returns current at that time."""
+
+def trade_year() -> Column:
+    """The first day of the calendar year of `trade_date`."""
+    return F.trunc("trade_date", "year").alias("year")
+
+
+def year_summaries(log: DataFrame) -> DataFrame:
+    """The current close returns of each symbol's calendar year, reduced to `YEAR_SUMMARY`."""
+    years = current_returns(log).groupBy("symbol", trade_year())
+    moments = Moments.of_group("close_return")
+    return years.agg(F.count("*").alias("n_days"), moments.pack().alias("close"))
+
+
+def metrics_per_load(log: DataFrame, other_years: DataFrame | None = None) -> DataFrame:
+    """One row per symbol and `loaded_at`: statistics of the close returns current at that time.
+
+    `other_years` are the `year_summaries` of years that were known before `log` and that it does
+    not touch. They count in every row.
+    """
     step, replaced_at, takes_over = F.col("step"), F.col("replaced_at"), F.col("takes_over")
     value = F.when(takes_over, F.col("close_return"))
     last_step = F.when(value.isNotNull(), replaced_at - 1)
@@ -24,15 +43,20 @@ def metrics_per_load(log: DataFrame) -> DataFrame:
     )
     loads = spans.groupBy("symbol", "current_at").agg(
         F.max("loaded_at").alias("loaded_at"),
-        F.count_if(F.col("is_first") & (step == F.col("current_at"))).alias("new_days"),
-        Moments.of_group(F.when(replaced_at.isNull(), value)).pack().alias("lasting"),
+        F.count_if(F.col("is_first") & (step == F.col("current_at"))).alias("n_days"),
+        Moments.of_group(F.when(replaced_at.isNull(), value)).pack().alias("close"),
         Moments.of_group(F.when(replaced_at.isNotNull(), value)).pack().alias("passing"),
     )
+    if other_years is not None:
+        # Having no `current_at`, they sort before the first load.
+        loads = loads.unionByName(other_years.drop("year"), allowMissingColumns=True)
+
     by_load = Window.partitionBy("symbol").orderBy("current_at")
-    sides = {"close": Moments.unpack("lasting").merge(Moments.unpack("passing"))}
+    sides = {"close": Moments.unpack("close").merge(Moments.unpack("passing"))}
     return (
-        accumulate(loads, ["lasting"], by_load)
-        .withColumn("n_days", F.sum("new_days").over(by_load))
+        accumulate(loads, ["close"], by_load)
+        .withColumn("n_days", F.sum("n_days").over(by_load))
+        .where(F.col("loaded_at").isNotNull())
         .select("symbol", "loaded_at", "n_days", *count_columns(sides), *metric_columns(sides))
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.operators import archive
-from tickfold.sources.history_files import history_as_lines, write_history_folders
+from tickfold.sources.history_files import write_history
 from tickfold.sources.tables import read_table
 from tickfold.storage.files import materialize, scratch_folder
 
@@ -33,7 +33,7 @@ def build_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute day-over-day returns and write them as the CSV history that the stream starts from."""
     days = archive.daily_history(read_table(spark, data_dir, "tick_archive"))
     days = materialize(days, "daily-history")
-    write_history_folders(history_as_lines(days), scratch_folder(spark, "history-csv"))
+    write_history(days, scratch_folder(spark, "history-csv"))
     return days
 
 

@@ -7,16 +7,13 @@ from tickfold.jobs.daily import DailyReturnTable
 from tickfold.jobs.points import publish_daily_metrics
 from tickfold.operators import daily, risk
 from tickfold.operators.metrics import return_metrics
+from tickfold.plans.inputs import current_days, daily_closes
 from tickfold.schemas import SIDES
 from tickfold.sources.tables import read_table
 from tickfold.storage.files import scratch_folder
 from tickfold.storage.point_store import PointStore
 
 
-def _closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.close_returns(read_table(spark, data_dir, "daily_returns"))
-
-
 def merge_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the current table from the earlier loads, then merge the last month's loads into it."""
     log = read_table(spark, data_dir, "daily_returns")
@@ -29,9 +26,8 @@ def merge_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shape_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skewness and excess kurtosis of each symbol's open and close returns."""
-    current = daily.current_returns(read_table(spark, data_dir, "daily_returns"))
     columns = (f"{name}_{side}" for name in ("n", "skewness", "kurtosis") for side in SIDES)
-    return return_metrics(current, shape=True).select("symbol", *columns)
+    return return_metrics(current_days(spark, data_dir), shape=True).select("symbol", *columns)
 
 
 def metrics_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,39 +39,39 @@ def metrics_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving statistics over each symbol's last 20 close returns."""
-    return daily.trailing_metrics(_closes(spark, data_dir))
+    return daily.trailing_metrics(daily_closes(spark, data_dir))
 
 
 def calendar_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and yearly statistics and compounded return per symbol."""
-    return daily.calendar_metrics(_closes(spark, data_dir))
+    return daily.calendar_metrics(daily_closes(spark, data_dir))
 
 
 def ratio_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten best symbols by mean-to-deviation ratio, with their previous place."""
-    return daily.ratio_ranking(_closes(spark, data_dir))
+    return daily.ratio_ranking(daily_closes(spark, data_dir))
 
 
 def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of each symbol's close returns in bins of half a percent."""
-    return daily.return_histogram(_closes(spark, data_dir))
+    return daily.return_histogram(daily_closes(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's compounded return and its worst fall from a peak."""
-    return risk.max_drawdown(_closes(spark, data_dir))
+    return risk.max_drawdown(daily_closes(spark, data_dir))
 
 
 def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-day historical value at risk and expected shortfall at 95% and 99%."""
-    return risk.value_at_risk(_closes(spark, data_dir))
+    return risk.value_at_risk(daily_closes(spark, data_dir))
 
 
 def risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a 99% loss limit from the running statistics was broken the next day."""
-    return risk.risk_backtest(_closes(spark, data_dir))
+    return risk.risk_backtest(daily_closes(spark, data_dir))
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each symbol's returns follows the market."""
-    return risk.market_beta(_closes(spark, data_dir))
+    return risk.market_beta(daily_closes(spark, data_dir))

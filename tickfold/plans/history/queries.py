@@ -6,65 +6,51 @@ from tickfold.jobs.history import HistoryTable
 from tickfold.jobs.points import backfill_metrics
 from tickfold.operators import drift, history, metrics
 from tickfold.operators.archive import window_returns
-from tickfold.sources.history_files import load_history, write_history_folders
+from tickfold.plans.inputs import headed_lines, history_folders, past_returns
+from tickfold.sources.history_files import load_history
 from tickfold.sources.tables import read_table
 from tickfold.storage.files import materialize, scratch_folder
 from tickfold.storage.point_store import PointStore
 
 
-def lay_out_history(spark: SparkSession, data_dir: str) -> str:
-    """Write `history_lines` out as the CSV files that it describes, and return their folder."""
-    path = scratch_folder(spark, "history-csv")
-    write_history_folders(read_table(spark, data_dir, "history_lines"), path)
-    return path
-
-
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.with_headers(read_table(spark, data_dir, "history_lines"))
-
-
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.typed_history(_lines(spark, data_dir))
-
-
 def _new_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_returns(read_table(spark, data_dir, "tick_archive"))
 
 
 def _extended(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.extend_history(_history(spark, data_dir), _new_returns(spark, data_dir))
+    return metrics.extend_history(past_returns(spark, data_dir), _new_returns(spark, data_dir))
 
 
 def load_return_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the CSV folders into a typed table, without malformed lines and with 0 for blanks."""
-    return materialize(load_history(spark, lay_out_history(spark, data_dir)), "history")
+    return materialize(load_history(spark, history_folders(spark, data_dir)), "history")
 
 
 def history_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table of the lines that loading drops, with their place and the reason."""
-    return materialize(history.rejected_lines(_lines(spark, data_dir)), "history-rejects")
+    return materialize(history.rejected_lines(headed_lines(spark, data_dir)), "history-rejects")
 
 
 def audit_history_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, what loading keeps, drops and fills in, and whether a strict load would pass."""
-    return history.audit_folders(_lines(spark, data_dir))
+    return history.audit_folders(headed_lines(spark, data_dir))
 
 
 def history_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each symbol's whole history to disk, numbered from its latest return backwards."""
-    return materialize(history.newest_first(_lines(spark, data_dir)), "ordered-history")
+    return materialize(history.newest_first(headed_lines(spark, data_dir)), "ordered-history")
 
 
 def history_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, standard deviation and their ratio of each symbol's historical returns."""
-    statistics = metrics.return_metrics(_history(spark, data_dir))
+    statistics = metrics.return_metrics(past_returns(spark, data_dir))
     return statistics.drop("n_close").withColumnRenamed("n_open", "n")
 
 
 def extend_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history as a table and append the archive's window returns to it."""
     table = HistoryTable(spark, scratch_folder(spark, "extended-history"))
-    table.start_from(_history(spark, data_dir))
+    table.start_from(past_returns(spark, data_dir))
     table.extend(_new_returns(spark, data_dir))
     return table.read()
 
@@ -81,6 +67,6 @@ def history_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_historical_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the running statistics from the CSV history and the archive, and write the points."""
-    loaded = load_history(spark, lay_out_history(spark, data_dir))
+    loaded = load_history(spark, history_folders(spark, data_dir))
     store = PointStore(spark, scratch_folder(spark, "points"))
     return backfill_metrics(loaded, read_table(spark, data_dir, "tick_archive"), store)

@@ -6,10 +6,10 @@ Each query returns what its job has written by then.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.operators.history import typed_history, with_headers
 from tickfold.operators.points import RETURN_TAG, metrics_measurement, price_measurement
-from tickfold.plans.history.queries import lay_out_history
+from tickfold.plans.inputs import history_folders, past_returns
 from tickfold.schemas import POINT_KEY, PRICES
+from tickfold.session import SHARED_GENERATED_CODE
 from tickfold.sources.replay import Replay, with_final_heartbeat
 from tickfold.sources.tables import read_table
 from tickfold.storage.batch_table import BatchTable
@@ -30,7 +30,8 @@ class _Run:
         self._spark = rows.sparkSession
         folder = scratch_folder(self._spark, "stream")
         self._replay = Replay(rows, time_column, f"{folder}/replay", min_batches)
-        self.runner = Runner(f"{folder}/checkpoint", None, self._replay.tasks)
+        width = {"spark.sql.shuffle.partitions": str(self._replay.tasks)}
+        self.runner = Runner(f"{folder}/checkpoint", None, {**SHARED_GENERATED_CODE, **width})
         self.output_path = f"{folder}/output"
         self.store_path = f"{folder}/points"
         self.side_path = f"{folder}/set-aside"
@@ -59,7 +60,7 @@ def _feed_run(spark: SparkSession, data_dir: str, min_batches: int = 2) -> _Run:
 def market_stream_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole application and list its return and statistics points, field by field."""
     run = _feed_run(spark, data_dir)
-    history_path = lay_out_history(spark, data_dir)
+    history_path = history_folders(spark, data_dir)
     await_all(app.start_market_app(run.stream(), history_path, run.store_path, run.runner))
     return run.store.values().select(*POINT_KEY, "field", "value")
 
@@ -67,7 +68,7 @@ def market_stream_app(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the application after a third of the feed, restart it, and give its final state."""
     run = _feed_run(spark, data_dir, min_batches=3)
-    history_path = lay_out_history(spark, data_dir)
+    history_path = history_folders(spark, data_dir)
     for share in (1 / 3, 1.0):
         await_all(app.start_market_app(run.stream(share), history_path, run.store_path, run.runner))
     return RunningStatistics(spark, run.runner).current()
@@ -93,7 +94,7 @@ def stream_return_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_historical_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of the history and all live returns so far, refreshed with every return."""
     run = _feed_run(spark, data_dir)
-    history_path = lay_out_history(spark, data_dir)
+    history_path = history_folders(spark, data_dir)
     await_all(app.start_historical_metrics(run.stream(), history_path, run.store, run.runner))
     series = RunningStatistics(spark, run.runner).series()
     symbol, as_of, *statistics = series.columns
@@ -104,13 +105,9 @@ def tick_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw prices of the live feed as points, one per symbol and second."""
     run = _feed_run(spark, data_dir)
     await_all(app.start_price_points(run.stream(), run.store, run.runner))
-    return run.store.points().select(
-        "measurement",
-        "point_time",
-        "tag",
-        *(F.col("fields")[name].alias(name) for name in ("open", "close", "high", "low", "volume")),
-        F.col("write_id").alias("message_id"),
-    )
+    fields = ("open", "close", "high", "low", "volume")
+    message_id = F.col("write_id").alias("message_id")
+    return run.store.columns(*fields).select("measurement", "point_time", "tag", *fields, message_id)
 
 
 def stream_arrival_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +141,7 @@ def stream_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_return_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each live return over three standard deviations from its historical mean."""
     run = _feed_run(spark, data_dir)
-    history = typed_history(with_headers(read_table(spark, data_dir, "history_lines")))
+    history = past_returns(spark, data_dir)
     returns = live_returns(run.stream())
     await_all(signals.start_return_alerts(returns, history, run.output_path, run.runner))
     return spark.read.schema(signals.RETURN_ALERT).parquet(run.output_path)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.jobs.points import correct_late_ticks
-from tickfold.operators import messages
+from tickfold.operators import corrections, messages
 from tickfold.sources.tables import read_table
 from tickfold.storage.files import materialize, scratch_folder
 from tickfold.storage.point_store import PointStore
@@ -24,3 +24,8 @@ def late_tick_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the return points whose windows missed a late tick, and list the repairs."""
     store = PointStore(spark, scratch_folder(spark, "points"))
     return correct_late_ticks(read_table(spark, data_dir, "tick_messages"), store)
+
+
+def allowed_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For waits of 5 seconds to an hour, the share of windows that would still miss a tick."""
+    return corrections.allowed_delay_tradeoff(parse_ticks(spark, data_dir))

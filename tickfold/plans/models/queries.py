@@ -3,58 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.models import correlation, direction, factor, forecast, garch, profiles, regimes, robust
-from tickfold.operators import daily
+from tickfold.plans.inputs import current_days, daily_closes
 from tickfold.sources.tables import read_table
 
 
-def _closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.close_returns(read_table(spark, data_dir, "daily_returns"))
-
-
 def sigma_clipped_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics after repeatedly dropping returns beyond three standard deviations."""
-    return robust.sigma_clipped_metrics(_closes(spark, data_dir))
+    return robust.sigma_clipped_metrics(daily_closes(spark, data_dir))
 
 
 def bootstrap_ratio_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 90% resampling interval for each symbol's mean-to-deviation ratio."""
-    return robust.bootstrap_ratio_interval(_closes(spark, data_dir))
+    return robust.bootstrap_ratio_interval(daily_closes(spark, data_dir))
 
 
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each symbol, the five others whose daily returns move most like its own."""
-    return correlation.correlated_peers(_closes(spark, data_dir))
+    return correlation.correlated_peers(daily_closes(spark, data_dir))
 
 
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of symbols that chains of correlations of 0.6 or more connect."""
-    return correlation.correlation_clusters(_closes(spark, data_dir))
+    return correlation.correlation_clusters(daily_closes(spark, data_dir))
 
 
 def principal_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's weight in the one factor that explains most of the daily returns."""
-    return factor.principal_factor(_closes(spark, data_dir))
+    return factor.principal_factor(daily_closes(spark, data_dir))
 
 
 def garch_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model of each symbol's changing variance, and the next day's standard deviation."""
-    return garch.garch_fit(_closes(spark, data_dir))
+    return garch.garch_fit(daily_closes(spark, data_dir))
 
 
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day of every symbol labelled calm or turbulent by a hidden Markov model."""
-    return regimes.volatility_regimes(_closes(spark, data_dir))
+    return regimes.volatility_regimes(daily_closes(spark, data_dir))
 
 
 def cluster_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols sorted into four risk profiles."""
-    return profiles.cluster_symbols(_closes(spark, data_dir))
+    return profiles.cluster_symbols(daily_closes(spark, data_dir))
 
 
 def close_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close returns of the latest fifth of dates, predicted at the opening from earlier ones."""
-    current = daily.current_returns(read_table(spark, data_dir, "daily_returns"))
-    return forecast.close_return_forecast(current)
+    return forecast.close_return_forecast(current_days(spark, data_dir))
 
 
 def tick_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,14 @@
 """A Spark session with the settings the jobs run best under. No result depends on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Every streaming query runs in a session of its own. Unless sessions share their classes, each one
+# compiles and warms up the same generated code again.
+SHARED_GENERATED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+
 _COMMON = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -14,7 +19,9 @@ _COMMON = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression slows each micro-batch down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
+    **SHARED_GENERATED_CODE,
 }
 
 # Streaming state grows with the message rate, so a cluster keeps it off the heap.
@@ -43,3 +50,19 @@ def build_session(
         }
     options = {**_COMMON, **placement, **(settings or {})}
     return SparkSession.builder.appName("tickfold").config(map=options).getOrCreate()
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` to the session for the length of a `with` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -5,7 +5,7 @@ the one that its own folder is named after. Any Hadoop path works; credentials f
 come from the session's `spark.hadoop.*` settings.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickfold.functions.csv_text import is_blank
@@ -13,7 +13,8 @@ from tickfold.operators.frames import shuffle_width
 from tickfold.operators.history import FILE, header_aggregates, typed_history
 from tickfold.storage.files import materialize
 
-HEADER = "openReturn,closeReturn,index"
+# The header of a written history file, and the column under each of its names.
+HEADER = {"openReturn": "open_return", "closeReturn": "close_return", "index": "row_index"}
 
 # What Spark calls the folder of an empty partition value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -39,17 +40,19 @@ def load_history(
 def read_history_lines(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
     """The headed lines of the folder or file at `path`; `symbol` overrides the folder names.
 
-    Large files are read in parallel blocks. A first pass counts the lines of each block and finds
-    its first filled one, from which follow the file's header and each block's first line number.
+    Large files are read in parallel blocks. The size and the first filled line of each block give
+    its file's header and its own first line number. Where Spark cuts blocks depends on the number
+    of executors at that moment, so the files are scanned only once and the lines are stored.
     """
     block = ["path", "block_start"]
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
+    scanned = spark.read.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        # Counts up through a block, and is the same in both passes since the blocks are.
+        # Counts up by one through a block.
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
+    lines = materialize(scanned, "history-lines")
     blocks = lines.groupBy(*block).agg(
         F.count("*").alias("n_lines"),
         F.min("serial").alias("first_serial"),
@@ -94,11 +97,21 @@ def _place_of(uri: Column) -> tuple[Column, Column]:
     )
 
 
-def write_history_folders(lines: DataFrame, path: str, lines_per_file: int = 1_000_000) -> None:
-    """Lay a table of history lines out as CSV files under the new folder `path`.
+def write_history(history: DataFrame, path: str) -> None:
+    """Write a typed history as CSV files under the new folder `path`; a null is an empty cell."""
+    order = ("symbol", "row_index")
+    cells = (F.col(column).alias(name) for name, column in HEADER.items())
+    named = history.withColumn("symbol", F.url_encode("symbol"))
+    ordered = named.repartitionByRange(shuffle_width(history.sparkSession), *order)
+    rows = ordered.sortWithinPartitions(*order).select("symbol", *cells)
+    _symbol_folders(rows).csv(path, header=True)
 
-    A file that is longer than `lines_per_file` is written by several tasks, as several files that
-    each start with its header.
+
+def write_history_lines(lines: DataFrame, path: str, lines_per_file: int = 50_000) -> None:
+    """Lay a table of history lines out as files under the new folder `path`, text unchanged.
+
+    Each file is written on its own, under a name that Spark chooses. One that is longer than
+    `lines_per_file` becomes several that each start with its header, so no task gets all of it.
     """
     line_no = F.col("line_no")
     lines = lines.withColumn("piece", F.floor(line_no / lines_per_file))
@@ -113,27 +126,16 @@ def write_history_folders(lines: DataFrame, path: str, lines_per_file: int = 1_0
         .select(*FILE, "piece", "header.*")
         .where(line_no < F.col("piece") * lines_per_file)
     )
-    folders = ["symbol", "file"]
-    named = lines.unionByName(repeated_headers).select(
-        F.url_encode("symbol").alias("symbol"),
-        F.concat_ws("-", F.url_encode("file_name"), F.nullifzero("piece")).alias("file"),
-        line_no,
-        "line",
+    in_order = F.sort_array(F.collect_list(F.struct(line_no, "line")))
+    files = (
+        lines.unionByName(repeated_headers)
+        .repartitionByRange(shuffle_width(lines.sparkSession), *FILE, "piece")
+        .groupBy(*FILE, "piece")
+        .agg(F.array_join(in_order["line"], "\n").alias("text"))
+        .select(F.url_encode("symbol").alias("symbol"), "text")
     )
-    ordered = named.repartition(shuffle_width(lines.sparkSession), *folders).sortWithinPartitions(
-        *folders, line_no
-    )
-    ordered.drop("line_no").write.options(**_PLAIN_LOCAL_FILES).partitionBy(*folders).text(path)
+    _symbol_folders(files).option("maxRecordsPerFile", 1).text(path)
 
 
-def history_as_lines(history: DataFrame, file_name: str = "returns.csv") -> DataFrame:
-    """Render a history whose `row_index` counts each symbol's rows from 0 as CSV lines."""
-    cells = (
-        F.coalesce(F.col(name).cast("string"), F.lit(""))
-        for name in ("open_return", "close_return", "row_index")
-    )
-    row_index = F.col("row_index")
-    header = F.struct(F.lit(1).cast("bigint").alias("line_no"), F.lit(HEADER).alias("line"))
-    data = F.struct((row_index + 2).alias("line_no"), F.concat_ws(",", *cells).alias("line"))
-    lines = F.when(row_index == 0, F.array(header, data)).otherwise(F.array(data))
-    return history.select("symbol", F.lit(file_name).alias("file_name"), F.inline(lines))
+def _symbol_folders(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.options(**_PLAIN_LOCAL_FILES).partitionBy("symbol")

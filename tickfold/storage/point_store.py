@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.operators.points import logged_points
@@ -34,14 +34,22 @@ def _written_value() -> Column:
     return F.struct(*_VERSION, "value")
 
 
+def _by_field(points: DataFrame) -> GroupedData:
+    entries = _with_version(points).select("*", F.explode("fields").alias("field", "value"))
+    return entries.groupBy("point_time", "measurement", "tag", "field")
+
+
+def _gathered_fields() -> Column:
+    return F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("fields")
+
+
 def settle(points: DataFrame, *extra: Column) -> DataFrame:
     """One row per point and field, with the `value` and `write_id` of the write that wins.
 
     `extra` are further aggregates over all writes to the field.
     """
-    entries = _with_version(points).select("*", F.explode("fields").alias("field", "value"))
     winner = F.max(_written_value())
-    values = entries.groupBy("point_time", "measurement", "tag", "field").agg(
+    values = _by_field(points).agg(
         winner["value"].alias("value"), winner["write_id"].alias("write_id"), *extra
     )
     others = (name for name in values.columns if name not in POINT_KEY)
@@ -49,19 +57,21 @@ def settle(points: DataFrame, *extra: Column) -> DataFrame:
 
 
 def gather_points(values: DataFrame) -> DataFrame:
-    """Settled values as one row per point, with the highest `write_id` among its fields."""
-    return values.groupBy(*POINT_KEY).agg(
-        F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("fields"),
-        F.max("write_id").alias("write_id"),
-    )
+    """Settled values as one row per point."""
+    return values.groupBy(*POINT_KEY).agg(_gathered_fields())
 
 
 class PointStore:
-    """The store at `path`. With `points_per_write`, no file holds more points than that."""
+    """The store at `path`.
+
+    With `points_per_write`, a task hands its points to storage in writes of at most that many. Each
+    write is a row group, not a file, so a busy feed does not bury the store in small files.
+    """
 
     def __init__(self, spark: SparkSession, path: str, points_per_write: int | None = None):
         self._log = BatchTable(spark, path, _SCHEMA)
-        self._options = {"maxRecordsPerFile": points_per_write or 0}
+        limit = {"parquet.block.row.count.limit": points_per_write}
+        self._options = limit if points_per_write else {}
 
     def write(self, points: DataFrame) -> int:
         """Replace the fields that `points` name; a null erases. Returns the write's version."""
@@ -92,6 +102,17 @@ class PointStore:
         """One row per point, with its settled `fields`."""
         return gather_points(self.values())
 
+    def columns(self, *fields: str) -> DataFrame:
+        """One row per point, with a column for each of `fields` and its last `write_id`."""
+
+        def settled(name: str) -> Column:
+            written = F.struct(*_VERSION, F.col("fields")[name].alias("value"))
+            return F.max(F.when(F.map_contains_key("fields", name), written))["value"].alias(name)
+
+        last_write = F.max(F.struct(*_VERSION))["write_id"].alias("write_id")
+        points = self._log.read().groupBy("point_time", "measurement", "tag")
+        return points.agg(*map(settled, fields), last_write)
+
     def changes(self, version: int) -> DataFrame:
         """Every stored value, and whether writes from `version` on inserted, updated or kept it."""
         is_new = F.coalesce(F.col("written_at") >= version, F.lit(False))
@@ -104,6 +125,16 @@ class PointStore:
         values = settle(self._log.read(), previous.alias("previous_value"), action.alias("action"))
         return values.drop("write_id")
 
+    def compact_into(self, target: PointStore) -> None:
+        """Copy the store to `target` without overwritten values, sorted by series and time.
+
+        Each value keeps its version, so later writes settle there just as they would have here.
+        """
+        winners = _by_field(self._log.read()).agg(F.max(_written_value()).alias("winner"))
+        values = winners.select(*POINT_KEY, "field", "winner.*")
+        writes = values.groupBy(*POINT_KEY, *_VERSION).agg(_gathered_fields())
+        target._append(writes.orderBy(*POINT_KEY))
+
     def _append(self, points: DataFrame) -> None:
         # Batches are numbered by the clock, so that several jobs can write at once.
         self._log.append(_with_version(points), time.time_ns(), self._options)

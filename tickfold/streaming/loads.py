@@ -4,9 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickfold.operators.restatements import metrics_per_load
+from tickfold.operators.restatements import (
+    YEAR_KEY,
+    YEAR_SUMMARY,
+    metrics_per_load,
+    trade_year,
+    year_summaries,
+)
 from tickfold.schemas import DAILY_RETURN
 from tickfold.storage.batch_table import BatchTable
+from tickfold.storage.files import materialize
 from tickfold.streaming.runner import Runner
 
 LOAD_METRICS = (
@@ -21,17 +28,37 @@ def start_restated_metrics(
 ) -> list[StreamingQuery]:
     """Upsert `metrics_per_load` into a `table` of `LOAD_METRICS`, which is keyed by `LOAD_KEY`.
 
-    Any old day may be restated, so all versions are kept. A micro-batch rewrites a symbol's rows
-    from its earliest load in that batch on. A load may thus be split over batches or come late.
+    Any old day may be restated, so all versions are kept. But a micro-batch reads only those of the
+    years that it touches, and takes every other year from a summary of one row. It rewrites a
+    symbol's rows from its earliest load on, so a load may be split over batches or come late.
     """
     versions = runner.state(loads.sparkSession, "daily-versions", DAILY_RETURN)
+    summaries = runner.state(loads.sparkSession, "year-summaries", YEAR_SUMMARY)
 
     def refresh(batch: DataFrame, number: int) -> None:
         stored = versions.append(batch, number)
-        starts = stored.groupBy("symbol").agg(F.min("loaded_at").alias("start"))
-        known = versions.read().join(starts, "symbol")
+        touched = materialize(_touched_years(versions.read(), stored), "touched-years")
+        known = _from_least(versions.read(), "trade_date", touched, "year")
+        known = known.select("*", trade_year()).join(touched, list(YEAR_KEY))
+        other_years = summaries.read_snapshot(before=number).join(touched, list(YEAR_KEY), "anti")
+
         # Whatever was known before the start counts as loaded then, and gets no row of its own.
         log = known.withColumn("loaded_at", F.greatest("loaded_at", "start"))
-        table.append(metrics_per_load(log), number)
+        table.append(metrics_per_load(log, other_years), number)
+        summaries.append(year_summaries(known).unionByName(other_years), number)
 
     return [runner.for_each_batch("restated-metrics", loads, refresh)]
+
+
+def _touched_years(versions: DataFrame, batch: DataFrame) -> DataFrame:
+    """The `start` of each symbol's loads in `batch`, with every year loaded from then on."""
+    starts = batch.groupBy("symbol").agg(F.min("loaded_at").alias("start"))
+    recent = _from_least(versions, "loaded_at", batch, "loaded_at")
+    years = recent.groupBy("symbol", trade_year()).agg(F.max("loaded_at").alias("last_loaded_at"))
+    touched = years.join(starts, "symbol").where(F.col("last_loaded_at") >= F.col("start"))
+    return touched.drop("last_loaded_at")
+
+
+def _from_least(rows: DataFrame, column: str, bounds: DataFrame, bound: str) -> DataFrame:
+    """The rows whose `column` reaches the least `bound`. The scan skips older row groups."""
+    return rows.where(F.col(column) >= bounds.agg(F.min(bound)).scalar())

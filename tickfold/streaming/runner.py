@@ -1,12 +1,12 @@
 """How the queries of a streaming job are started, checkpointed and awaited."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickfold.session import overriding
 from tickfold.storage.batch_table import BatchTable
 from tickfold.storage.files import Location
 
@@ -23,32 +23,18 @@ _LOCAL_CHECKPOINTS = {
 }
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @dataclass(frozen=True)
 class Runner:
     """Starts queries that resume from the folder `checkpoint` if they have run there before.
 
     A batch is taken every `interval`; with None, queries work through the waiting input and stop.
-    `state_partitions` overrides the session's shuffle width, which a checkpoint fixes for good.
+    `settings` override the session's for these queries only. That is the place for their shuffle
+    width, which a checkpoint fixes for good.
     """
 
     checkpoint: str
     interval: str | None = BATCH_INTERVAL
-    state_partitions: int | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def to_table(self, name: str, stream: DataFrame, path: str) -> StreamingQuery:
         """Append each row of `stream` exactly once to the Parquet table at `path`."""
@@ -85,11 +71,9 @@ class Runner:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=self.interval)
-        settings = dict(_LOCAL_CHECKPOINTS) if Location(spark, self.checkpoint).is_local() else {}
-        if self.state_partitions is not None:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        for_disk = _LOCAL_CHECKPOINTS if Location(spark, self.checkpoint).is_local() else {}
         # A query copies the session's settings as it starts.
-        with _settings(spark, settings):
+        with overriding(spark, {**for_disk, **self.settings}):
             return writer.start()
 
 
