@@ -5,6 +5,6 @@ SELECT write_id,
            || if(tag = '', '', ',tag=' || regexp_replace(tag, '[, =]', '\\\0', 'g')) AS series_key,
        string_agg(regexp_replace(field, '[, =]', '\\\0', 'g'), ',' ORDER BY field) AS field_names,
        epoch_us(point_time) * 1000 AS time_ns,
-       list((regexp_replace(field, '[, =]', '\\\0', 'g'), value) ORDER BY field) AS pairs
+       list({name: regexp_replace(field, '[, =]', '\\\0', 'g'), value: value} ORDER BY field) AS pairs
 FROM written_fields
 GROUP BY write_id, measurement, tag, point_time
