@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
 from tickfold.functions.clock import HOUR, floor_time, parse_utc, utc_date, utc_midnight
-from tickfold.functions.counting import distinct_in_word, id_word
+from tickfold.functions.counting import distinct_in_block, id_block
 from tickfold.functions.csv_text import numeric_cells
 from tickfold.functions.moments import Moments
 from tickfold.functions.numbers import parse_decimal, simple_return
@@ -62,10 +62,11 @@ def test_quotes_enclose_whole_cells(spark):
     assert_maps(spark, "string", numeric_cells, cases)
 
 
-def test_distinct_ids_are_counted_through_their_words(spark):
+def test_distinct_ids_are_counted_through_their_blocks(spark):
     ids = [0, 0, 63, 64, 64, -1, -64, -65, 2**63 - 1, -(2**63), *range(200, 400), *range(300, 500)]
-    words = frame(spark, "id bigint", zip(ids)).groupBy(id_word("id"))
-    counts = words.agg(distinct_in_word("id").alias("n")).agg(F.sum("n"))
+    ids += [2**16 - 1, 2**16, 2**16, 2**17, -(2**16)]
+    blocks = frame(spark, "id bigint", zip(ids)).groupBy(id_block("id"))
+    counts = blocks.agg(distinct_in_block("id").alias("n")).agg(F.sum("n"))
     assert counts.first()[0] == len(set(ids))
 
 

@@ -18,7 +18,7 @@ from tickfold.storage.batch_table import BatchTable
 from tickfold.storage.point_store import PointStore
 from tickfold.streaming import app, monitors, signals
 from tickfold.streaming.feed import FeedRules, arrival_returns, live_returns
-from tickfold.streaming.intake import SideTables
+from tickfold.streaming.intake import SideTable
 from tickfold.streaming.quotes import QuoteTable, start_latest_quotes
 from tickfold.streaming.runner import Runner, await_all
 from tickfold.streaming.statistics import RunningStatistics
@@ -82,9 +82,9 @@ def test_the_application_writes_both_series_and_sets_the_rest_aside(
     await_all(app.start_market_app(stream, str(history_file), store, runner, side_path=side_path))
     assert_session_points(store)
 
-    side_tables = SideTables(spark, side_path)
-    assert_rows(side_tables.quarantined(), [(3, at(8), "bad_json", b"{", 1)])
-    assert_rows(side_tables.untimely().select("message_id", "timeliness"), [(6, "late"), (9, "early")])
+    side_table = SideTable(spark, side_path)
+    assert_rows(side_table.quarantined(), [(3, at(8), "bad_json", b"{", 1, 1)])
+    assert_rows(side_table.untimely().select("message_id", "timeliness"), [(6, "late"), (9, "early")])
     printed = capsys.readouterr().out
     assert '{"symbol": "A"' in printed and "A_HISTORICAL" in printed
 
@@ -146,14 +146,28 @@ def random_feed():
     return sorted(rows + rows[::7], key=lambda row: row[1])
 
 
+@pytest.mark.parametrize("count_ticks", [False, True])
 @pytest.mark.parametrize("returns_of", [live_returns, arrival_returns])
-def test_a_stream_in_many_batches_equals_the_table(spark, inbox, runner, tmp_path, returns_of):
+def test_a_stream_in_many_batches_equals_the_table(
+    spark, inbox, runner, tmp_path, returns_of, count_ticks
+):
     rules = FeedRules(SlidingWindow(20, 15), max_delay_seconds=20)
     rows = random_feed()
-    stream = inbox.deliver(*(rows[start : start + 97] for start in range(0, len(rows), 97)), [heartbeat(DAY)])
+    batches = (rows[start : start + 97] for start in range(0, len(rows), 97))
+    streamed = returns_of(inbox.deliver(*batches, [heartbeat(DAY)]), rules, count_ticks)
     output = str(tmp_path / "returns")
-    await_all([runner.to_table("returns", returns_of(stream, rules).drop("window"), output)])
-    assert_same(spark.read.parquet(output), returns_of(frame(spark, MESSAGE, rows), rules).drop("window"))
+    await_all([runner.to_table("returns", streamed.drop("window"), output)])
+
+    written = spark.read.parquet(output)
+    without_copies = frame(spark, MESSAGE, set(rows))
+    assert_same(written, returns_of(without_copies, rules, True).select(*written.columns))
+
+
+def test_a_busy_window_takes_one_row_of_state(inbox, runner, tmp_path):
+    rows = [message(number, 7) for number in range(500)]
+    query = runner.to_table("returns", live_returns(inbox.deliver(rows)), str(tmp_path / "returns"))
+    await_all([query])
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1]
 
 
 def test_the_queue_clock_needs_no_market_time(spark):
@@ -190,9 +204,10 @@ def test_gaps_are_found_once_across_batches_and_restarts(spark, inbox, runner, t
 
 
 def test_feed_health_counts_a_minute_that_spans_batches(spark, inbox, runner, tmp_path):
-    table = BatchTable(spark, str(tmp_path / "health"), monitors.FEED_HEALTH)
-    await_all(monitors.start_feed_health(inbox.deliver(*SESSION), table, runner))
-    assert_rows(table.read(), [(at(0), 7, 6, 1, 0, 1, 4, 2), (at(60), 3, 3, 0, 1, 0, 2, 1)])
+    path = str(tmp_path / "health")
+    await_all([runner.to_table("health", monitors.feed_health(inbox.deliver(*SESSION)), path)])
+    expected = [(at(0), 7, 6, 1, 0, 1, 4, 2), (at(60), 3, 3, 0, 1, 0, 2, 1)]
+    assert_rows(spark.read.parquet(path), expected)
 
 
 def test_alerts_keep_their_baseline_and_appear_once(spark, inbox, runner, tmp_path):

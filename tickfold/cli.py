@@ -36,7 +36,7 @@ def run_app(spark: SparkSession, args: Namespace) -> None:
         Runner(args.checkpoint, None if args.once else args.interval),
         rules=FeedRules(_window(args), args.max_delay, args.max_disorder),
         history_symbol=args.symbol,
-        side_path=args.side_tables,
+        side_path=args.side_table,
         preview_rows=args.preview_rows,
     )
     await_all(queries)
@@ -151,7 +151,7 @@ def _add_app_arguments(parser: ArgumentParser) -> None:
     _add_history(parser)
     parser.add_argument("--checkpoint", required=True, help="folder to resume from")
     parser.add_argument("--store", help="point store to write to, instead of the database")
-    parser.add_argument("--side-tables", help="folder for invalid and untimely messages")
+    parser.add_argument("--side-table", help="folder for invalid and untimely messages")
     parser.add_argument("--interval", default=BATCH_INTERVAL, help="time between two batches")
     parser.add_argument("--once", action="store_true", help="take what is waiting, then stop")
     parser.add_argument("--preview-rows", type=int, default=PREVIEW_ROWS, help="printed per batch")

@@ -1,20 +1,23 @@
-"""Exact distinct counts of integer ids that can be combined before the shuffle.
+"""Dropping copies inside an aggregation, without a shuffle of its own.
 
-`count_distinct` shuffles one row per id. Grouping by `id_word` and summing `distinct_in_word`
-afterwards gives the same count with one row per 64 neighbouring ids, and ids mostly run in
-sequence. However often an id is repeated, it sets the same bit.
+`distinct` shuffles every row and scatters the groups, so the aggregation after it shuffles them
+again. Instead, each task collects the distinct ids of a group while it aggregates. Grouping by
+`id_block` as well bounds that set, and spreads a crowded group over many tasks. Ids mostly run in
+sequence, so a group falls into few blocks, and adding the blocks up is cheap.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BLOCK_BITS = 16
 
-def id_word(id_column: str) -> Column:
-    """The number of the run of 64 ids that an id belongs to."""
-    return F.shiftright(id_column, 6)
 
+def id_block(id_column: str) -> Column:
+    """The number of the run of 65,536 ids that an id belongs to."""
+    return F.shiftright(id_column, _BLOCK_BITS)
 
-def distinct_in_word(id_column: str) -> Column:
-    """Aggregate: the number of distinct ids in a group whose rows share their `id_word`."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(id_column, 64).cast("int"))
-    return F.bit_count(F.bit_or(bit))
+
+def distinct_in_block(id_column: str) -> Column:
+    """Aggregate: the number of distinct ids in a group whose rows share their `id_block`."""
+    place_in_block = F.pmod(id_column, 2**_BLOCK_BITS).cast("int")
+    return F.size(F.collect_set(place_in_block))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.operators.daily import DAY_KEY, current_versions
+from tickfold.operators.frames import from_least
 from tickfold.schemas import DAILY_RETURN
 from tickfold.storage.batch_table import BatchTable
 
@@ -15,8 +16,9 @@ _CURRENT = (
 class DailyReturnTable:
     """One row per symbol and day under `path`, for one writer at a time.
 
-    Every version is kept in a ledger, and a merge recomputes the days that it touches from there.
-    So loads may be merged in any order or twice, and a merge that broke off can just be repeated.
+    Every version is kept in a ledger, and a merge recomputes the days that it touches from there,
+    reading no further back than the oldest of them. So loads may be merged in any order or twice,
+    and a merge that broke off can just be repeated.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -25,10 +27,10 @@ class DailyReturnTable:
 
     def merge(self, loads: DataFrame) -> None:
         """Insert the new days of `loads` and replace those that it restates."""
-        self._versions.append(loads.distinct().join(self._versions.read(), "return_id", "left_anti"))
-        touched = self._versions.read().join(
-            loads.select(*DAY_KEY).distinct(), list(DAY_KEY), "left_semi"
-        )
+        seen = from_least(self._versions.read(), "return_id", loads, "return_id")
+        self._versions.append(loads.distinct().join(seen, "return_id", "left_anti"))
+        recent = from_least(self._versions.read(), "trade_date", loads, "trade_date")
+        touched = recent.join(loads.select(*DAY_KEY).distinct(), list(DAY_KEY), "left_semi")
         self._current.append(current_versions(touched))
 
     def read(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickfold.operators.archive import window_returns
 from tickfold.operators.corrections import late_tick_corrections
 from tickfold.operators.daily import current_returns, end_of_day_metrics
-from tickfold.operators.messages import MAX_DELAY_SECONDS, parse_ticks
+from tickfold.operators.messages import MAX_DELAY_SECONDS, valid_ticks
 from tickfold.operators.metrics import running_metrics
 from tickfold.operators.points import metrics_points, return_points, write_log_lines
 from tickfold.operators.windows import DEFAULT_WINDOW, SlidingWindow
@@ -42,7 +42,7 @@ def correct_late_ticks(
     max_delay_seconds: int = MAX_DELAY_SECONDS,
 ) -> DataFrame:
     """Rewrite the return points whose windows missed a late tick, and return the corrections."""
-    corrections = late_tick_corrections(parse_ticks(messages), window, max_delay_seconds)
+    corrections = late_tick_corrections(valid_ticks(messages), window, max_delay_seconds)
     corrections = materialize(corrections, "corrections")
     store.write(return_points(corrections))
     return corrections

@@ -1,10 +1,10 @@
 """Returns, bars and checks over recorded ticks.
 
 Every function takes the archive as stored, with copies and broken rows. None of them shuffles
-just to drop the copies: end ticks are not affected by them, and counts are distinct counts.
+just to drop the copies: they fall away in the shuffle that groups or orders the ticks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from math import gcd
 from operator import and_
@@ -13,23 +13,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.functions.clock import MINUTE, floor_time, utc_date
-from tickfold.functions.counting import distinct_in_word, id_word
+from tickfold.functions.counting import id_block
 from tickfold.functions.moments import Moments, count_columns, metric_columns
 from tickfold.functions.numbers import finite_or_null, is_finite, simple_return
 from tickfold.functions.quantiles import approx_percentiles, percentile_rows
 from tickfold.operators.ordering import consecutive_pairs
 from tickfold.operators.windows import (
     DEFAULT_WINDOW,
-    MIN_TICKS,
     SlidingWindow,
+    TickLayout,
     end_ticks,
     end_to_end_return,
-    ordered_tick,
+    fold_counted_windows,
     return_columns,
 )
 from tickfold.schemas import PRICES, SIDES
 
 ARCHIVE_ORDER = ("ts", "tick_id")
+_TICK = TickLayout(ARCHIVE_ORDER)
 
 HORIZONS = (DEFAULT_WINDOW, SlidingWindow(60, 40), SlidingWindow(300, 200), SlidingWindow(900, 600))
 
@@ -46,20 +47,8 @@ def usable_ticks(archive: DataFrame) -> DataFrame:
 
 
 def window_returns(archive: DataFrame, window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:
-    """One return record per symbol and window that holds at least two ticks.
-
-    Ticks are first reduced to panes, so only those, not the ticks, are repeated for overlapping
-    windows. Grouping by id as well spreads even one crowded pane over many tasks.
-    """
-    panes = (
-        usable_ticks(archive)
-        .groupBy(id_word("tick_id"), floor_time(F.col("ts"), window.pane).alias("pane"), "symbol")
-        .agg(*end_ticks(ordered_tick(ARCHIVE_ORDER)), distinct_in_word("tick_id").alias("n_ticks"))
-    )
-    windows = panes.groupBy("symbol", window.over("pane")).agg(
-        *end_ticks("first", "last"), F.sum("n_ticks").alias("n_ticks")
-    )
-    return windows.where(F.col("n_ticks") >= MIN_TICKS).select(
+    """One return record per symbol and window that holds at least two ticks."""
+    return fold_counted_windows(usable_ticks(archive), _TICK, window).select(
         "symbol",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
@@ -77,7 +66,7 @@ def horizon_metrics(archive: DataFrame, horizons: Sequence[SlidingWindow] = HORI
     panes = (
         usable_ticks(archive)
         .groupBy(F.unix_seconds(pane).alias("second"), "symbol")
-        .agg(*end_ticks(ordered_tick(ARCHIVE_ORDER, ["close"])))
+        .agg(*end_ticks(_TICK.carrying("close").pack()))
     )
     second = F.col("second")
     candidates = [
@@ -93,7 +82,7 @@ def horizon_metrics(archive: DataFrame, horizons: Sequence[SlidingWindow] = HORI
         .where(second < F.col("start") + F.col("window_seconds"))
         .groupBy("start", "window_seconds", "symbol")
         .agg(*end_ticks("first", "last"))
-        .where(F.col("first.tick_id") != F.col("last.tick_id"))
+        .where(_TICK.ends_differ())
         .withColumn("close_return", end_to_end_return("close"))
     )
     sides = {"close": Moments.of_group("close_return")}
@@ -165,17 +154,34 @@ def _spikes(ticks: DataFrame, factor: float) -> DataFrame:
 
 def minute_bars(archive: DataFrame) -> DataFrame:
     """One price bar per symbol and minute; only positive volumes count and weigh the close."""
-    traded = F.when(F.col("volume") > 0, F.col("volume"))
+    volume = F.col("volume")
     minute = floor_time(F.col("ts"), MINUTE).alias("minute_start")
-    # Sums, unlike the other aggregates of this module, do need the copies gone.
-    ticks = usable_ticks(archive).distinct()
-    bars = ticks.groupBy(minute, "symbol").agg(
-        *end_ticks(ordered_tick(ARCHIVE_ORDER, SIDES)),
-        F.count("*").alias("n_ticks"),
+    traded = F.when(volume > 0, volume).otherwise(0.0).alias("volume")
+    # Copies would inflate the sums. As in `counting`, the id block bounds this set.
+    trades = F.collect_set(F.struct("tick_id", "close", traded))
+
+    def over_trades(amount: Callable[[Column], Column]) -> Column:
+        return F.aggregate(trades, F.lit(0.0), lambda total, trade: total + amount(trade))
+
+    pieces = (
+        usable_ticks(archive)
+        .groupBy(minute, "symbol", id_block("tick_id"))
+        .agg(
+            *end_ticks(_TICK.carrying(*SIDES).pack()),
+            F.size(trades).alias("n_ticks"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            over_trades(lambda trade: trade["volume"]).alias("volume"),
+            over_trades(lambda trade: trade["volume"] * trade["close"]).alias("turnover"),
+        )
+    )
+    bars = pieces.groupBy("minute_start", "symbol").agg(
+        *end_ticks("first", "last"),
+        F.sum("n_ticks").alias("n_ticks"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.zeroifnull(F.sum(traded)).alias("volume"),
-        F.try_divide(F.sum(traded * F.col("close")), F.sum(traded)).alias("weighted_close"),
+        F.sum(volume).alias("volume"),
+        F.try_divide(F.sum("turnover"), F.sum(volume)).alias("weighted_close"),
     )
     prices = ("first.open", "high", "low", "last.close")
     return bars.select("symbol", "minute_start", "n_ticks", *prices, "volume", "weighted_close")
@@ -186,7 +192,7 @@ def daily_history(archive: DataFrame) -> DataFrame:
     days = (
         usable_ticks(archive)
         .groupBy("symbol", utc_date(F.col("ts")).alias("trade_date"))
-        .agg(*end_ticks(ordered_tick(ARCHIVE_ORDER, SIDES)))
+        .agg(*end_ticks(_TICK.carrying(*SIDES).pack()))
     )
     by_date = Window.partitionBy("symbol").orderBy("trade_date")
     prices = {"open": F.col("first.open"), "close": F.col("last.close")}

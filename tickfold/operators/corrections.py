@@ -1,18 +1,22 @@
-"""The ticks that come too late for the live windows: what they cost, and repairing that."""
+"""The ticks that come too late for the live windows: what they cost, and repairing that.
+
+Both functions take `messages.valid_ticks`, with or without redeliveries, and ignore the ticks that
+were published before their market time.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.operators.messages import LIVE_ORDER, MAX_DELAY_SECONDS, delay_seconds, timeliness
+from tickfold.operators.messages import LIVE_TICK, MAX_DELAY_SECONDS, delay_seconds, timeliness
 from tickfold.operators.windows import (
     DEFAULT_WINDOW,
     MIN_TICKS,
     SlidingWindow,
     end_ticks,
     end_to_end_return,
-    ordered_tick,
+    fold_panes,
     return_columns,
 )
 
@@ -22,25 +26,25 @@ def late_tick_corrections(
     window: SlidingWindow = DEFAULT_WINDOW,
     max_delay_seconds: int = MAX_DELAY_SECONDS,
 ) -> DataFrame:
-    """The full return of every window that holds a late tick, from distinct parsed ticks.
+    """The full return of every window that holds a late tick.
 
     `action` is 'update' if the timely ticks alone gave a return, whose close is `old_close_return`,
-    and 'insert' if not. Ticks published before their market time are ignored.
+    and 'insert' if not.
     """
-    arrival = timeliness(max_delay_seconds)
-    timely_tick = F.when(arrival == "timely", ordered_tick(LIVE_ORDER, ["close"]))
+    arrival, n_ticks, n_late = F.col("arrival"), F.col("n_ticks"), F.col("n_late")
+    timely = arrival == "timely"
+    counted = ticks.withColumn("arrival", timeliness(max_delay_seconds)).where(arrival != "early")
     windows = (
-        ticks.where(arrival != "early")
-        .groupBy("symbol", window.over("ts"))
+        fold_panes(counted, LIVE_TICK, window, "arrival")
+        .groupBy("symbol", window.over_windows())
         .agg(
-            *end_ticks(ordered_tick(LIVE_ORDER)),
-            F.min(timely_tick).alias("first_timely"),
-            F.max(timely_tick).alias("last_timely"),
-            F.count("*").alias("n_ticks"),
-            F.count_if(arrival == "late").alias("n_late"),
+            *end_ticks("first", "last"),
+            F.min(F.when(timely, F.col("first"))).alias("first_timely"),
+            F.max(F.when(timely, F.col("last"))).alias("last_timely"),
+            F.sum(n_ticks).alias("n_ticks"),
+            F.sum(F.when(timely, 0).otherwise(n_ticks)).alias("n_late"),
         )
     )
-    n_ticks, n_late = F.col("n_ticks"), F.col("n_late")
     was_published = n_ticks - n_late >= MIN_TICKS
     old_close_return = end_to_end_return("close", "first_timely", "last_timely")
     return windows.where((n_ticks >= MIN_TICKS) & (n_late > 0)).select(
@@ -61,14 +65,14 @@ def allowed_delay_tradeoff(
 ) -> DataFrame:
     """Per allowed delay in seconds, how many window returns the stream would get wrong or miss.
 
-    Waiting longer makes more windows complete, and makes every live point that much older. Takes
-    distinct parsed ticks, and ignores those published before their market time.
+    Waiting longer makes more windows complete, and makes every live point that much older.
     """
+    has_return = F.min("message_id") < F.max("message_id")
     windows = (
         ticks.where(delay_seconds() >= 0)
         .groupBy(window.over("ts"), "symbol")
-        .agg(F.count("*").alias("n_ticks"), F.max(delay_seconds()).alias("longest"))
-        .where(F.col("n_ticks") >= MIN_TICKS)
+        .agg(has_return.alias("has_return"), F.max(delay_seconds()).alias("longest"))
+        .where("has_return")
     )
     allowed = F.explode(F.lit(list(delays))).alias("max_delay_seconds")
     incomplete = F.count_if(F.col("longest") > F.col("max_delay_seconds"))

@@ -1,46 +1,48 @@
 """Whether new window returns still look like the history that they are added to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.functions.moments import Moments
 from tickfold.operators.ordering import ROWS_PER_RANGE, with_running_totals
 from tickfold.storage.files import materialize
 
+# The two samples, and the `origin` of their rows.
+_AGES = {"old": "history", "new": "window"}
+
 
 def history_drift(extended: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Compare the old and new close returns of an extended history, per symbol with two of each.
 
-    `max_share_gap` is the exact two-sample Kolmogorov-Smirnov distance.
+    `max_share_gap` is the exact two-sample Kolmogorov-Smirnov distance. The returns are read once,
+    to count how often each value occurs; everything else follows from those frequencies.
     """
-    is_new, value = F.col("is_new"), F.col("value")
-    values = extended.select(
-        "symbol",
-        (F.col("origin") == "window").alias("is_new"),
-        F.col("close_return").alias("value"),
+    value = F.col("close_return")
+    counts = (F.count_if(F.col("origin") == origin).alias(age) for age, origin in _AGES.items())
+    frequencies = extended.where(value.isNotNull()).groupBy("symbol", value).agg(*counts)
+    sums = {f"{age}_sum": F.col(age) * value for age in _AGES}
+    weighted = materialize(frequencies, "frequencies").withColumns(sums)
+    cumulated = with_running_totals(
+        weighted, "symbol", ["close_return"], [*_AGES, *sums], rows_per_range
     )
-    values = materialize(values.where(value.isNotNull()), "close-returns")
-
-    old, new = Moments.of_group(F.when(~is_new, value)), Moments.of_group(F.when(is_new, value))
-    shifts = values.groupBy("symbol").agg(
-        old.n.alias("n_old"),
-        new.n.alias("n_new"),
-        (new.mean - old.mean).alias("mean_shift"),
-        F.try_divide(new.std, old.std).alias("std_ratio"),
+    drift = cumulated.groupBy("symbol").agg(
+        *(F.sum(age).alias(f"n_{age}") for age in _AGES),
+        F.max(_mean("new") - _mean("old")).alias("mean_shift"),
+        F.try_divide(_std("new"), _std("old")).alias("std_ratio"),
+        F.max(F.abs(_share_so_far("old") - _share_so_far("new"))).alias("max_share_gap"),
     )
-    comparable = shifts.where(F.least("n_old", "n_new") >= 2)
-    return comparable.join(_largest_share_gaps(values, rows_per_range), "symbol")
+    return drift.where(F.least("n_old", "n_new") >= 2)
 
 
-def _largest_share_gaps(values: DataFrame, rows_per_range: int) -> DataFrame:
-    is_new = F.col("is_new")
-    frequencies = values.groupBy("symbol", "value").agg(
-        F.count_if(~is_new).alias("old"), F.count_if(is_new).alias("new")
-    )
-    ages = ["old", "new"]
-    cumulated = with_running_totals(
-        materialize(frequencies, "frequencies"), "symbol", ["value"], ages, rows_per_range
-    )
-    old_share, new_share = (F.try_divide(f"running_{age}", f"total_{age}") for age in ages)
-    gap = F.abs(old_share - new_share)
-    return cumulated.groupBy("symbol").agg(F.max(gap).alias("max_share_gap"))
+def _mean(age: str) -> Column:
+    return F.try_divide(f"total_{age}_sum", f"total_{age}")
+
+
+def _share_so_far(age: str) -> Column:
+    return F.try_divide(f"running_{age}", f"total_{age}")
+
+
+def _std(age: str) -> Column:
+    """Aggregate: the sample standard deviation, exactly 0 if there is only one distinct value."""
+    squares = F.sum(F.col(age) * (F.col("close_return") - _mean(age)) ** 2)
+    varied = F.count_if(F.col(age) > 0) > 1
+    return F.when(varied, F.sqrt(F.try_divide(squares, F.sum(age) - 1))).otherwise(0.0)

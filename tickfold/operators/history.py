@@ -8,10 +8,10 @@ of lines, and `tickfold.sources.history_files.read_history_lines` from real file
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.functions.counting import distinct_in_word, id_word
+from tickfold.functions.counting import distinct_in_block, id_block
 from tickfold.functions.csv_text import is_blank, numeric_cells
 from tickfold.functions.numbers import parse_decimal
-from tickfold.operators.frames import with_costly_columns
+from tickfold.operators.frames import spread_over_cores, with_costly_columns
 from tickfold.operators.ordering import ROWS_PER_RANGE, with_running_totals
 from tickfold.schemas import SIDES
 from tickfold.storage.files import materialize
@@ -39,7 +39,7 @@ def with_headers(lines: DataFrame) -> DataFrame:
     partitions of unusually long files.
     """
     headers = lines.groupBy(*FILE).agg(*header_aggregates("line_no"))
-    return lines.join(materialize(headers, "history-headers"), list(FILE))
+    return spread_over_cores(lines).join(materialize(headers, "history-headers"), list(FILE))
 
 
 def classify_lines(lines: DataFrame, empty_as: float | None = 0.0) -> DataFrame:
@@ -122,12 +122,12 @@ def audit_folders(lines: DataFrame) -> DataFrame:
 
 
 def _index_overlaps(history: DataFrame) -> DataFrame:
-    words = (
+    blocks = (
         history.where(F.col("row_index").isNotNull())
-        .groupBy("symbol", id_word("row_index"))
-        .agg((F.count("*") - distinct_in_word("row_index")).alias("n_overlap"))
+        .groupBy("symbol", id_block("row_index"))
+        .agg((F.count("*") - distinct_in_block("row_index")).alias("n_overlap"))
     )
-    return words.groupBy("symbol").agg(F.sum("n_overlap").alias("n_overlap"))
+    return blocks.groupBy("symbol").agg(F.sum("n_overlap").alias("n_overlap"))
 
 
 def newest_first(lines: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:

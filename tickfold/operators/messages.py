@@ -10,12 +10,13 @@ from tickfold.functions.clock import parse_utc, seconds_between
 from tickfold.functions.csv_text import is_blank
 from tickfold.functions.numbers import parse_decimal
 from tickfold.operators.frames import with_costly_columns
+from tickfold.operators.windows import TickLayout
 from tickfold.schemas import PRICES
 
 TICK_COLUMNS = ("message_id", "published_at", "symbol", "ts", "id", *PRICES, "volume")
 
 # The order of a symbol's live ticks. A null id comes first; message_id makes the order total.
-LIVE_ORDER = ("ts", "id", "message_id")
+LIVE_TICK = TickLayout(("ts", "id", "message_id"))
 
 # How long after its market time a tick may be published and still count as timely.
 MAX_DELAY_SECONDS = 30
@@ -89,13 +90,18 @@ def _reason(json: Column) -> Column:
     )
 
 
+def valid_ticks(messages: DataFrame) -> DataFrame:
+    """The `TICK_COLUMNS` of every delivery that holds a valid tick. Redeliveries stay in."""
+    return decode_messages(messages).where(is_valid()).select(*TICK_COLUMNS)
+
+
 def parse_ticks(messages: DataFrame, max_disorder: str | None = "1 hour") -> DataFrame:
     """The valid ticks of a table or a stream of messages, each message once.
 
     A stream remembers message ids for `max_disorder` of queue time and ignores deliveries that
     are further behind than that. With None it remembers them forever and takes any order.
     """
-    ticks = decode_messages(messages).where(is_valid()).select(*TICK_COLUMNS)
+    ticks = valid_ticks(messages)
     if not ticks.isStreaming:
         return ticks.distinct()
     if max_disorder is not None:

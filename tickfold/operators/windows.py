@@ -1,16 +1,17 @@
 """Sliding windows, and the return of a window: its last tick against its first.
 
 Only the two end ticks matter, and they are a minimum and a maximum. Spark therefore combines
-ticks before the shuffle, and a stream keeps two ticks per open window however busy the symbol.
+ticks before the shuffle, a stream keeps two ticks per open window however busy the symbol, and
+copies of a tick change nothing. The same functions serve tables and streams.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import gcd
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickfold.functions.counting import distinct_in_block, id_block
 from tickfold.functions.numbers import simple_return
 from tickfold.schemas import PRICES
 
@@ -38,20 +39,74 @@ class SlidingWindow:
         """A `window` column that repeats each row for every window that holds its `time`."""
         return F.window(time, f"{self.length} seconds", f"{self.slide} seconds")
 
+    def over_windows(self) -> Column:
+        """As `over`, for rows that have a `window` already; they count at its last instant."""
+        return self.over(F.window_time("window"))
+
 
 DEFAULT_WINDOW = SlidingWindow()
 
 
-def ordered_tick(order: Sequence[str], values: Sequence[str] = (*PRICES, "volume")) -> Column:
-    """A tick as one struct that sorts by `order`."""
-    return F.struct(*order, *values)
+@dataclass(frozen=True)
+class TickLayout:
+    """The columns that `order` a symbol's ticks, and the `values` that an end tick carries.
+
+    The last column of `order` is an integer that identifies the tick.
+    """
+
+    order: tuple[str, ...]
+    values: tuple[str, ...] = (*PRICES, "volume")
+
+    @property
+    def id(self) -> str:
+        return self.order[-1]
+
+    def carrying(self, *values: str) -> "TickLayout":
+        """The same order with other values."""
+        return replace(self, values=values)
+
+    def pack(self) -> Column:
+        """A tick as one struct that sorts by `order`."""
+        return F.struct(*self.order, *self.values)
+
+    def ends_differ(self) -> Column:
+        """Whether `first` and `last` are two ticks, not copies of one."""
+        return F.col(f"first.{self.id}") != F.col(f"last.{self.id}")
 
 
 def end_ticks(first: Column | str, last: Column | str | None = None) -> list[Column]:
-    """Aggregates `first` and `last` of ordered ticks, or of the end ticks of smaller groups."""
+    """Aggregates `first` and `last` of packed ticks, or of the end ticks of smaller groups."""
     return [F.min(first).alias("first"), F.max(first if last is None else last).alias("last")]
 
 
+def fold_windows(ticks: DataFrame, layout: TickLayout, window: SlidingWindow) -> DataFrame:
+    """The `first` and `last` tick of each `symbol` and `window` that holds at least two."""
+    ends = ticks.groupBy("symbol", window.over("ts")).agg(*end_ticks(layout.pack()))
+    return ends.where(layout.ends_differ())
+
+
+def fold_counted_windows(ticks: DataFrame, layout: TickLayout, window: SlidingWindow) -> DataFrame:
+    """As `fold_windows`, plus the exact number of distinct ticks, `n_ticks`."""
+    windows = (
+        fold_panes(ticks, layout, window)
+        .groupBy("symbol", window.over_windows())
+        .agg(*end_ticks("first", "last"), F.sum("n_ticks").alias("n_ticks"))
+    )
+    return windows.where(F.col("n_ticks") >= MIN_TICKS)
+
+
+def fold_panes(ticks: DataFrame, layout: TickLayout, window: SlidingWindow, *by: str) -> DataFrame:
+    """`first`, `last` and `n_ticks` of the pieces that the windows of a `symbol` are made of.
+
+    A piece lies within one pane, its `window`, and has one value of `by`. Only pieces, not ticks,
+    have to be repeated for overlapping windows.
+    """
+    pane = F.window("ts", f"{window.pane} seconds")
+    return ticks.groupBy("symbol", pane, id_block(layout.id), *by).agg(
+        *end_ticks(layout.pack()), distinct_in_block(layout.id).alias("n_ticks")
+    )
+
+
 def end_to_end_return(price: str, first: str = "first", last: str = "last") -> Column:
     """The return of one price between two end ticks."""
     return simple_return(F.col(f"{last}.{price}"), F.col(f"{first}.{price}"))

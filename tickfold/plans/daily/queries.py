@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickfold.functions.clock import utc_date
 from tickfold.jobs.daily import DailyReturnTable
 from tickfold.jobs.points import publish_daily_metrics
 from tickfold.operators import daily, risk
@@ -17,10 +18,11 @@ from tickfold.storage.point_store import PointStore
 def merge_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the current table from the earlier loads, then merge the last month's loads into it."""
     log = read_table(spark, data_dir, "daily_returns")
-    month_ago = log.agg(F.max("loaded_at") - F.expr("interval 30 days")).scalar()
+    load_date = utc_date(F.col("loaded_at"))
+    month_ago = F.lit(log.agg(F.add_months(F.max(load_date), -1)).first()[0])
     table = DailyReturnTable(spark, scratch_folder(spark, "daily-returns"))
-    table.merge(log.where(F.col("loaded_at") <= month_ago))
-    table.merge(log.where(F.col("loaded_at") > month_ago))
+    table.merge(log.where(load_date <= month_ago))
+    table.merge(log.where(load_date > month_ago))
     return table.read()
 
 

@@ -3,12 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.operators.daily import close_returns, current_returns
+from tickfold.operators.frames import spread_over_cores
 from tickfold.operators.history import typed_history, with_headers
 from tickfold.sources.history_files import write_history_lines
 from tickfold.sources.tables import read_table
 from tickfold.storage.files import scratch_folder
 
 
+def queue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries in `tick_messages`, ready to be decoded on all cores."""
+    return spread_over_cores(read_table(spark, data_dir, "tick_messages"))
+
+
+def write_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of `point_writes`, ready to be unpacked on all cores."""
+    return spread_over_cores(read_table(spark, data_dir, "point_writes"))
+
+
 def current_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every day in `daily_returns`."""
     return current_returns(read_table(spark, data_dir, "daily_returns"))

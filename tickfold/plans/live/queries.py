@@ -17,7 +17,7 @@ from tickfold.storage.files import scratch_folder
 from tickfold.storage.point_store import PointStore
 from tickfold.streaming import app, loads, monitors, signals
 from tickfold.streaming.feed import LIVE_RETURN, live_returns
-from tickfold.streaming.intake import SideTables
+from tickfold.streaming.intake import SideTable
 from tickfold.streaming.quotes import QuoteTable, start_latest_quotes
 from tickfold.streaming.runner import Runner, await_all
 from tickfold.streaming.statistics import RunningStatistics
@@ -77,8 +77,8 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_return_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns per symbol over sliding windows of the live feed, written as points."""
     run = _feed_run(spark, data_dir)
-    table, side_tables = run.table(LIVE_RETURN), SideTables(spark, run.side_path)
-    await_all(app.start_return_points(run.stream(), run.store, table, side_tables, run.runner))
+    table, side_table = run.table(LIVE_RETURN), SideTable(spark, run.side_path)
+    await_all(app.start_return_points(run.stream(), run.store, table, side_table, run.runner))
     return table.read().select(
         "symbol",
         F.col("window_end").alias("point_time"),
@@ -134,7 +134,8 @@ def stream_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five symbols with the largest move in each window."""
     run = _feed_run(spark, data_dir)
     table = run.table(signals.TOP_MOVER)
-    await_all(signals.start_top_movers(live_returns(run.stream()), table, run.runner))
+    returns = live_returns(run.stream(), count_ticks=True)
+    await_all(signals.start_top_movers(returns, table, run.runner))
     return table.read()
 
 
@@ -166,9 +167,7 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute, the deliveries and the invalid, early, late and timely messages."""
     run = _feed_run(spark, data_dir)
-    table = run.table(monitors.FEED_HEALTH)
-    await_all(monitors.start_feed_health(run.stream(), table, run.runner))
-    return table.read()
+    return run.drain("feed-health", monitors.feed_health(run.stream()))
 
 
 def stream_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,28 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.jobs.points import correct_late_ticks
 from tickfold.operators import corrections, messages
-from tickfold.sources.tables import read_table
+from tickfold.plans.inputs import queue_messages
 from tickfold.storage.files import materialize, scratch_folder
 from tickfold.storage.point_store import PointStore
 
 
 def parse_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the messages into typed ticks, each message once."""
-    return messages.parse_ticks(read_table(spark, data_dir, "tick_messages"))
+    return messages.parse_ticks(queue_messages(spark, data_dir))
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every message that is no valid tick to a quarantine table, and list the reasons."""
-    decoded = messages.decode_messages(read_table(spark, data_dir, "tick_messages"))
+    decoded = messages.decode_messages(queue_messages(spark, data_dir))
     return materialize(messages.quarantine(decoded), "quarantine").drop("payload")
 
 
 def late_tick_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the return points whose windows missed a late tick, and list the repairs."""
     store = PointStore(spark, scratch_folder(spark, "points"))
-    return correct_late_ticks(read_table(spark, data_dir, "tick_messages"), store)
+    return correct_late_ticks(queue_messages(spark, data_dir), store)
 
 
 def allowed_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """For waits of 5 seconds to an hour, the share of windows that would still miss a tick."""
-    return corrections.allowed_delay_tradeoff(parse_ticks(spark, data_dir))
+    ticks = messages.valid_ticks(queue_messages(spark, data_dir))
+    return corrections.allowed_delay_tradeoff(ticks)

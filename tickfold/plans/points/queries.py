@@ -1,34 +1,39 @@
 """Queries over the time-series store and its write log `point_writes`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickfold.jobs.points import backfill_returns, export_lines
 from tickfold.operators.points import downsample, logged_points
+from tickfold.plans.inputs import write_log
 from tickfold.sources.tables import read_table
 from tickfold.storage.files import materialize, scratch_folder
 from tickfold.storage.point_server import PointServer
 from tickfold.storage.point_store import PointStore, gather_points, settle
 
 
-def _logged_store(spark: SparkSession, data_dir: str) -> PointStore:
-    store = PointStore(spark, scratch_folder(spark, "points"))
-    store.apply_log(read_table(spark, data_dir, "point_writes"))
-    return store
-
-
 def _settled_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return settle(logged_points(read_table(spark, data_dir, "point_writes")))
+    return settle(logged_points(write_log(spark, data_dir)))
 
 
 def upsert_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the log to an empty store, where a later write replaces only the fields it carries."""
-    return _logged_store(spark, data_dir).values()
+    """Build a store from the earlier writes of the log, then merge the later ones into it.
+
+    A later write replaces only the fields that it carries.
+    """
+    log = read_table(spark, data_dir, "point_writes")
+    middle = F.lit(log.agg(F.percentile_approx("write_id", 0.5)).first()[0])
+    store = PointStore(spark, scratch_folder(spark, "points"))
+    for part in (F.col("write_id") <= middle, F.col("write_id") > middle):
+        store.apply_log(log.where(part))
+    return store.values()
 
 
 def backfill_return_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archive's window returns into the store that the log built."""
-    archive = read_table(spark, data_dir, "tick_archive")
-    return backfill_returns(archive, _logged_store(spark, data_dir))
+    store = PointStore(spark, scratch_folder(spark, "points"))
+    store.apply_log(write_log(spark, data_dir))
+    return backfill_returns(read_table(spark, data_dir, "tick_archive"), store)
 
 
 def downsample_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +43,7 @@ def downsample_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the log as text lines and write them in files of at most 1000."""
-    return export_lines(read_table(spark, data_dir, "point_writes"), scratch_folder(spark, "export"))
+    return export_lines(write_log(spark, data_dir), scratch_folder(spark, "export"))
 
 
 def deliver_points_to_server(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.operators import quality
-from tickfold.operators.messages import decode_messages, is_valid, parse_ticks
-from tickfold.plans.inputs import current_days, past_returns
+from tickfold.operators.messages import parse_ticks, valid_ticks
+from tickfold.plans.inputs import current_days, past_returns, queue_messages
 from tickfold.sources.tables import read_table
 
 
 def republished_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks that the publisher sent again as a new message, so that windows count them twice."""
-    return quality.republished_ticks(parse_ticks(read_table(spark, data_dir, "tick_messages")))
+    return quality.republished_ticks(parse_ticks(queue_messages(spark, data_dir)))
 
 
 def frozen_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def frozen_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which symbols have history, which have ticks, and which look misspelled."""
-    ticks = decode_messages(read_table(spark, data_dir, "tick_messages")).where(is_valid())
+    ticks = valid_ticks(queue_messages(spark, data_dir))
     archive = read_table(spark, data_dir, "tick_archive")
     return quality.symbol_coverage(past_returns(spark, data_dir), archive, ticks)
 

@@ -11,6 +11,7 @@ import time
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from tickfold.operators.frames import from_least
 from tickfold.operators.points import logged_points
 from tickfold.schemas import POINT, POINT_KEY
 from tickfold.storage.batch_table import BatchTable
@@ -92,7 +93,8 @@ class PointStore:
         """Apply those entries of a write log (`schemas.POINT_WRITE`) that the store lacks."""
         write = ["write_id", *POINT_KEY]
         points = logged_points(writes).dropDuplicates(write)
-        self._append(points.join(self._log.read(), write, "left_anti"))
+        applied = from_least(self._log.read(), "write_id", writes, "write_id")
+        self._append(points.join(applied, write, "left_anti"))
 
     def values(self) -> DataFrame:
         """One row per point and field: `value`, its `write_id` if it has one, and `n_writes`."""

@@ -5,14 +5,14 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickfold.operators.messages import decode_messages, is_valid
+from tickfold.operators.messages import valid_ticks
 from tickfold.operators.points import PRICE_TAG, metrics_points, price_points, return_points
 from tickfold.sources.history_files import load_history
 from tickfold.storage.batch_table import BatchTable
 from tickfold.storage.point_server import POINTS_PER_WRITE
 from tickfold.storage.point_store import PointStore
 from tickfold.streaming.feed import DEFAULT_RULES, FeedRules, arrival_returns, live_returns
-from tickfold.streaming.intake import SideTables, start_intake
+from tickfold.streaming.intake import SideTable, start_intake
 from tickfold.streaming.runner import Runner
 from tickfold.streaming.statistics import RunningStatistics
 
@@ -39,13 +39,13 @@ def start_market_app(
     """Turn `messages` into two series of points per symbol: its returns and its statistics.
 
     The statistics cover the CSV history at `history_path` and every return so far. `store` is the
-    path of a point store, or any other sink. Invalid and untimely messages go to the side tables
-    under `side_path`, by default in the checkpoint folder. The first `preview_rows` messages and
+    path of a point store, or any other sink. Invalid and untimely messages go to the side table
+    at `side_path`, by default in the checkpoint folder. The first `preview_rows` messages and
     statistics points of each batch are printed.
     """
     spark = messages.sparkSession
     sink = PointStore(spark, store, POINTS_PER_WRITE) if isinstance(store, str) else store
-    side_tables = SideTables(spark, side_path or f"{runner.checkpoint}/set-aside")
+    side_table = SideTable(spark, side_path or f"{runner.checkpoint}/set-aside")
     statistics = RunningStatistics(spark, runner)
     statistics.start_from(lambda: load_history(spark, history_path, history_symbol))
 
@@ -56,8 +56,8 @@ def start_market_app(
             statistics_points.show(preview_rows, truncate=False)
 
     return [
-        runner.for_each_batch("returns-and-statistics", live_returns(messages, rules), publish),
-        *start_intake(messages, side_tables, runner, rules, preview_rows),
+        runner.for_each_result("returns-and-statistics", live_returns(messages, rules), publish),
+        *start_intake(messages, side_table, runner, rules, preview_rows),
     ]
 
 
@@ -65,14 +65,15 @@ def start_return_points(
     messages: DataFrame,
     sink: PointSink,
     table: BatchTable,
-    side_tables: SideTables,
+    side_table: SideTable,
     runner: Runner,
     rules: FeedRules = DEFAULT_RULES,
 ) -> list[StreamingQuery]:
     """Write live returns to `sink` as points, and in full to a `table` of `LIVE_RETURN`."""
+    returns = live_returns(messages, rules, count_ticks=True)
     return [
-        _publish_returns("returns", live_returns(messages, rules), sink, table, runner),
-        *start_intake(messages, side_tables, runner, rules),
+        _publish_returns("returns", returns, sink, table, runner),
+        *start_intake(messages, side_table, runner, rules),
     ]
 
 
@@ -84,7 +85,7 @@ def start_arrival_returns(
     rules: FeedRules = DEFAULT_RULES,
 ) -> list[StreamingQuery]:
     """As `start_return_points`, with windows on the queue's clock."""
-    returns = arrival_returns(messages, rules)
+    returns = arrival_returns(messages, rules, count_ticks=True)
     return [_publish_returns("arrival-returns", returns, sink, table, runner)]
 
 
@@ -95,7 +96,7 @@ def _publish_returns(
         table.append(batch, number)
         sink.write(return_points(batch))
 
-    return runner.for_each_batch(name, returns.drop("window"), publish)
+    return runner.for_each_result(name, returns.drop("window"), publish)
 
 
 def start_historical_metrics(
@@ -113,7 +114,7 @@ def start_historical_metrics(
     def publish(returns: DataFrame, batch: int) -> None:
         sink.write(metrics_points(statistics.advance(returns, batch)))
 
-    return [runner.for_each_batch("statistics", live_returns(messages, rules), publish)]
+    return [runner.for_each_result("statistics", live_returns(messages, rules), publish)]
 
 
 def start_price_points(
@@ -123,5 +124,5 @@ def start_price_points(
 
     The store decides between the ticks of one point, so the stream needs no state at all.
     """
-    points = price_points(decode_messages(messages).where(is_valid()), tag)
+    points = price_points(valid_ticks(messages), tag)
     return [runner.for_each_batch("prices", points, lambda batch, _: store.write_ticks(batch))]

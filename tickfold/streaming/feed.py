@@ -5,14 +5,13 @@ watermark trails far enough behind that it drops no tick that counts, so batch b
 show in any result. A window's return is emitted once, when the window can no longer change.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.operators.messages import (
-    LIVE_ORDER,
+    LIVE_TICK,
     MAX_DELAY_SECONDS,
     decode_messages,
     is_heartbeat,
@@ -21,10 +20,10 @@ from tickfold.operators.messages import (
 )
 from tickfold.operators.windows import (
     DEFAULT_WINDOW,
-    MIN_TICKS,
     SlidingWindow,
-    end_ticks,
-    ordered_tick,
+    TickLayout,
+    fold_counted_windows,
+    fold_windows,
     return_columns,
 )
 from tickfold.schemas import PRICES
@@ -34,6 +33,8 @@ LIVE_RETURN = (
     "high_return double, low_return double, close_return double, volume double, id string"
 )
 
+_ARRIVED_TICK = TickLayout(("ts", "message_id"), (*PRICES, "volume", "id"))
+
 
 @dataclass(frozen=True)
 class FeedRules:
@@ -61,52 +62,52 @@ class FeedRules:
 DEFAULT_RULES = FeedRules()
 
 
-def live_returns(messages: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
+def live_returns(
+    messages: DataFrame, rules: FeedRules = DEFAULT_RULES, count_ticks: bool = False
+) -> DataFrame:
     """Window returns in market time, from the valid and timely ticks of a stream or a table.
 
-    Gives the columns of `LIVE_RETURN`, and `window` for further streaming aggregation.
+    Gives the columns of `LIVE_RETURN`, and `window` for further streaming aggregation. `n_ticks`
+    is there only with `count_ticks`. It is the one column that redeliveries could change, so
+    without it the stream need not remember any message ids.
     """
     counts = is_valid() & (timeliness(rules.max_delay_seconds) == "timely")
-    ticks = _distinct_ticks(messages, counts, F.col("ts"), rules.market_watermark)
-    return _window_returns(ticks, LIVE_ORDER, ["volume"], rules.window)
+    ticks = _timed_ticks(messages, counts, "ts", rules.market_watermark)
+    return _window_returns(ticks, LIVE_TICK, rules.window, count_ticks)
 
 
-def arrival_returns(messages: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
+def arrival_returns(
+    messages: DataFrame, rules: FeedRules = DEFAULT_RULES, count_ticks: bool = False
+) -> DataFrame:
     """As `live_returns`, on the queue's clock: no tick is late, and none needs a market time."""
     counts = is_valid() | (F.col("reason") == "bad_timestamp")
-    ticks = _distinct_ticks(messages, counts, F.col("published_at"), rules.queue_watermark)
-    return _window_returns(ticks, ["ts", "message_id"], ["volume", "id"], rules.window)
+    ticks = _timed_ticks(messages, counts, "published_at", rules.queue_watermark)
+    return _window_returns(ticks, _ARRIVED_TICK, rules.window, count_ticks)
 
 
-def _distinct_ticks(messages: DataFrame, counts: Column, time: Column, watermark: str) -> DataFrame:
+def _timed_ticks(messages: DataFrame, counts: Column, time: str, watermark: str) -> DataFrame:
     """Heartbeats pass too, under the empty symbol, because they have to move the watermark."""
     heartbeat = is_heartbeat()
-    ticks = (
+    return (
         decode_messages(messages)
         .where(heartbeat | counts)
         .select(
             "message_id",
             F.when(heartbeat, "").otherwise(F.col("symbol")).alias("symbol"),
-            F.when(heartbeat, F.col("published_at")).otherwise(time).alias("ts"),
+            F.when(heartbeat, F.col("published_at")).otherwise(F.col(time)).alias("ts"),
             "id",
             *PRICES,
             "volume",
         )
+        .withWatermark("ts", watermark)
     )
-    return ticks.withWatermark("ts", watermark).dropDuplicates(["message_id", "ts"])
 
 
 def _window_returns(
-    ticks: DataFrame, order: Sequence[str], carried: Sequence[str], window: SlidingWindow
+    ticks: DataFrame, layout: TickLayout, window: SlidingWindow, count_ticks: bool
 ) -> DataFrame:
-    windows = ticks.groupBy("symbol", window.over("ts")).agg(
-        *end_ticks(ordered_tick(order, [*PRICES, *carried])), F.count("message_id").alias("n_ticks")
-    )
-    return windows.where(F.col("n_ticks") >= MIN_TICKS).select(
-        "symbol",
-        F.col("window.end").alias("window_end"),
-        "n_ticks",
-        *return_columns(),
-        "last.id",
-        "window",
+    fold, counts = (fold_counted_windows, ["n_ticks"]) if count_ticks else (fold_windows, [])
+    window_end = F.col("window.end").alias("window_end")
+    return fold(ticks, layout, window).select(
+        "symbol", window_end, *counts, *return_columns(), "last.id", "window"
     )

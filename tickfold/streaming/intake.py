@@ -17,57 +17,54 @@ from tickfold.storage.batch_table import BatchTable
 from tickfold.streaming.feed import DEFAULT_RULES, FeedRules
 from tickfold.streaming.runner import Runner
 
-_QUARANTINED = (
-    "message_id bigint, published_at timestamp, reason string, payload binary, n_bytes bigint"
-)
-_UNTIMELY = (
+_SET_ASIDE = (
     "message_id bigint, published_at timestamp, symbol string, ts timestamp, id string, "
-    "open double, high double, low double, close double, volume double, timeliness string"
+    "open double, high double, low double, close double, volume double, "
+    "payload binary, reason string, timeliness string"
 )
 
 _PREVIEW_WIDTH = 160
 
 
-class SideTables:
-    """The tables `quarantine` and `untimely` under `path`."""
+class SideTable:
+    """The deliveries that were set aside, stored at `path` with their untouched payloads.
+
+    They are written as they come, which takes neither state nor a shuffle. Reading merges the
+    deliveries of one message.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._quarantine = BatchTable(spark, f"{path}/quarantine", _QUARANTINED)
-        self._untimely = BatchTable(spark, f"{path}/untimely", _UNTIMELY)
+        self._deliveries = BatchTable(spark, path, _SET_ASIDE)
 
     def add(self, messages: DataFrame, batch: int, max_delay_seconds: int) -> None:
         """Set the invalid and the untimely among a micro-batch of messages aside."""
-        decoded = decode_messages(messages).withColumn("timeliness", timeliness(max_delay_seconds))
-        left_out = decoded.where(~is_valid() | (F.col("timeliness") != "timely")).persist()
-        try:
-            self._quarantine.append(quarantine(left_out).drop("deliveries"), batch)
-            untimely = left_out.where(is_valid()).select(*TICK_COLUMNS, "timeliness")
-            self._untimely.append(untimely.distinct(), batch)
-        finally:
-            left_out.unpersist()
+        arrival = F.when(is_valid(), timeliness(max_delay_seconds))
+        left_out = decode_messages(messages).where(~arrival.eqNullSafe("timely"))
+        rows = left_out.select(*TICK_COLUMNS, "payload", "reason", arrival.alias("timeliness"))
+        self._deliveries.append(rows, batch)
 
     def quarantined(self) -> DataFrame:
-        """Each invalid message once, with its untouched payload and the reason."""
-        return self._quarantine.read_current("message_id")
+        """Each invalid message once; see `messages.quarantine`."""
+        return quarantine(self._deliveries.read())
 
     def untimely(self) -> DataFrame:
         """Each valid tick once whose `timeliness` was 'early' or 'late'."""
-        return self._untimely.read_current("message_id")
+        ticks = self._deliveries.read().where(is_valid())
+        return ticks.select(*TICK_COLUMNS, "timeliness").distinct()
 
 
 def start_intake(
     messages: DataFrame,
-    side_tables: SideTables,
+    side_table: SideTable,
     runner: Runner,
     rules: FeedRules = DEFAULT_RULES,
     preview_rows: int = 0,
 ) -> list[StreamingQuery]:
-    """Fill `side_tables`, and print the first `preview_rows` messages of each batch."""
+    """Fill `side_table`, and print the first `preview_rows` messages of each batch."""
 
     def set_aside(batch: DataFrame, number: int) -> None:
         if preview_rows:
-            first = batch.orderBy("published_at", "message_id").limit(preview_rows)
-            first.withColumn("payload", payload_text()).show(preview_rows, _PREVIEW_WIDTH)
-        side_tables.add(batch, number, rules.max_delay_seconds)
+            batch.withColumn("payload", payload_text()).show(preview_rows, _PREVIEW_WIDTH)
+        side_table.add(batch, number, rules.max_delay_seconds)
 
     return [runner.for_each_batch("intake", messages.where(~is_heartbeat()), set_aside)]

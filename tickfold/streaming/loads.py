@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickfold.operators.frames import from_least
 from tickfold.operators.restatements import (
     YEAR_KEY,
     YEAR_SUMMARY,
@@ -38,7 +39,7 @@ def start_restated_metrics(
     def refresh(batch: DataFrame, number: int) -> None:
         stored = versions.append(batch, number)
         touched = materialize(_touched_years(versions.read(), stored), "touched-years")
-        known = _from_least(versions.read(), "trade_date", touched, "year")
+        known = from_least(versions.read(), "trade_date", touched, "year")
         known = known.select("*", trade_year()).join(touched, list(YEAR_KEY))
         other_years = summaries.read_snapshot(before=number).join(touched, list(YEAR_KEY), "anti")
 
@@ -53,12 +54,7 @@ def start_restated_metrics(
 def _touched_years(versions: DataFrame, batch: DataFrame) -> DataFrame:
     """The `start` of each symbol's loads in `batch`, with every year loaded from then on."""
     starts = batch.groupBy("symbol").agg(F.min("loaded_at").alias("start"))
-    recent = _from_least(versions, "loaded_at", batch, "loaded_at")
+    recent = from_least(versions, "loaded_at", batch, "loaded_at")
     years = recent.groupBy("symbol", trade_year()).agg(F.max("loaded_at").alias("last_loaded_at"))
     touched = years.join(starts, "symbol").where(F.col("last_loaded_at") >= F.col("start"))
     return touched.drop("last_loaded_at")
-
-
-def _from_least(rows: DataFrame, column: str, bounds: DataFrame, bound: str) -> DataFrame:
-    """The rows whose `column` reaches the least `bound`. The scan skips older row groups."""
-    return rows.where(F.col(column) >= bounds.agg(F.min(bound)).scalar())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickfold.functions.clock import MINUTE, floor_time, seconds_between, utc_date
+from tickfold.functions.counting import distinct_in_block, id_block
 from tickfold.functions.quantiles import approx_percentiles, percentile_rows
 from tickfold.operators.messages import (
     decode_messages,
@@ -19,44 +20,41 @@ from tickfold.storage.batch_table import BatchTable
 from tickfold.streaming.feed import DEFAULT_RULES, FeedRules
 from tickfold.streaming.runner import Runner
 
-FEED_HEALTH = (
-    "minute_start timestamp, n_deliveries bigint, n_messages bigint, n_invalid bigint, "
-    "n_early bigint, n_late bigint, n_timely bigint, n_symbols bigint"
-)
 FEED_GAP = "routing_key string, gap_start timestamp, gap_end timestamp, gap_seconds double"
 
 _LAST_SEEN = "routing_key string, last_seen timestamp"
 _KINDS = ("invalid", "early", "late", "timely")
 
 
-def start_feed_health(
-    messages: DataFrame, table: BatchTable, runner: Runner, rules: FeedRules = DEFAULT_RULES
-) -> list[StreamingQuery]:
-    """Fill a `table` of `FEED_HEALTH` with exact counts per minute of queue time.
+def feed_health(messages: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
+    """Exact counts per minute of queue time: deliveries, messages of each kind, and symbols.
 
-    The stream counts the deliveries of each message. All messages of a minute leave it in the same
-    micro-batch, where they are summed up.
+    A stream allows no distinct counts, so each takes a step of its own: first the messages of a
+    symbol, then the symbols of a minute.
     """
     kind = F.when(is_valid(), timeliness(rules.max_delay_seconds)).otherwise("invalid")
-    counted = (
+    messages_of = {
+        f"n_{name}": F.when(F.col("kind") == name, F.col("n_messages")).otherwise(0)
+        for name in _KINDS
+    }
+    totals = [F.sum(name).alias(name) for name in ("n_deliveries", "n_messages", *messages_of)]
+    minutes = (
         decode_messages(messages)
         .withColumns({"kind": kind, "symbol": F.when(is_valid(), F.col("symbol"))})
         .withWatermark("published_at", rules.queue_watermark)
-        .groupBy(F.window("published_at", "1 minute"), "message_id", "kind", "symbol")
-        .agg(F.count("*").alias("deliveries"))
-    )
-
-    def sum_up(batch: DataFrame, number: int) -> None:
-        minutes = batch.where(~is_heartbeat()).groupBy(F.col("window.start").alias("minute_start"))
-        health = minutes.agg(
-            F.sum("deliveries").alias("n_deliveries"),
-            F.count("*").alias("n_messages"),
-            *(F.count_if(F.col("kind") == name).alias(f"n_{name}") for name in _KINDS),
-            F.count_distinct("symbol").alias("n_symbols"),
+        .groupBy("symbol", F.window("published_at", "1 minute"), "kind", id_block("message_id"))
+        .agg(
+            F.count("message_id").alias("n_deliveries"),
+            distinct_in_block("message_id").alias("n_messages"),
         )
-        table.append(health, number)
-
-    return [runner.for_each_batch("feed-health", counted, sum_up)]
+        .withColumns(messages_of)
+        .groupBy("symbol", "window")
+        .agg(*totals)
+        .groupBy("window")
+        .agg(*totals, F.count("symbol").alias("n_symbols"))
+        .where(F.col("n_messages") > 0)
+    )
+    return minutes.select(F.col("window.start").alias("minute_start"), "*").drop("window")
 
 
 def delay_quantiles(
@@ -66,10 +64,12 @@ def delay_quantiles(
     hours = (
         decode_messages(messages)
         .where(is_valid() | is_heartbeat())
-        .select("message_id", "published_at", delay_seconds().alias("delay"))
         .withWatermark("published_at", rules.queue_watermark)
-        .dropDuplicates(["message_id", "published_at"])
-        .groupBy(F.window("published_at", "1 hour"))
+        # Unlike `dropDuplicates`, an aggregation merges redeliveries before its shuffle.
+        .groupBy(id_block("message_id"), F.window("published_at", "10 seconds"))
+        .agg(F.collect_set(F.struct("message_id", delay_seconds().alias("delay"))).alias("ticks"))
+        .select("window", F.explode("ticks.delay").alias("delay"))
+        .groupBy(F.window(F.window_time("window"), "1 hour"))
         .agg(*approx_percentiles("delay", percents))
         .where(F.col("n") > 0)
     )

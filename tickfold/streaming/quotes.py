@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickfold.functions.clock import utc_date
 from tickfold.functions.numbers import simple_return
-from tickfold.operators.messages import LIVE_ORDER, parse_ticks
-from tickfold.operators.windows import end_ticks, ordered_tick
+from tickfold.operators.messages import LIVE_TICK, parse_ticks
+from tickfold.operators.windows import end_ticks
 from tickfold.schemas import SIDES
 from tickfold.storage.batch_table import BatchTable
 from tickfold.streaming.runner import Runner
@@ -27,7 +27,7 @@ class QuoteTable:
 
     def upsert(self, ticks: DataFrame, batch: int) -> None:
         """Merge a micro-batch of ticks, none of them seen before, into the table."""
-        tick = ordered_tick(LIVE_ORDER, SIDES)
+        tick = LIVE_TICK.carrying(*SIDES).pack()
         new = ticks.select(
             "symbol",
             utc_date(F.col("ts")).alias("date"),
@@ -65,4 +65,4 @@ def start_latest_quotes(
     `max_disorder` bounds the memory for redeliveries, as in `parse_ticks`.
     """
     ticks = parse_ticks(messages, max_disorder).where(F.col("ts") <= F.col("published_at"))
-    return [runner.for_each_batch("quotes", ticks, quotes.upsert)]
+    return [runner.for_each_result("quotes", ticks, quotes.upsert)]

@@ -12,6 +12,8 @@ from tickfold.storage.files import Location
 
 BATCH_INTERVAL = "10 seconds"
 
+Handler = Callable[[DataFrame, int], None]
+
 # On a mounted disk, Spark's default checkpoint manager starts several processes per file.
 _LOCAL_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -41,12 +43,17 @@ class Runner:
         writer = stream.writeStream.format("parquet").option("path", path)
         return self._start(name, stream.sparkSession, writer)
 
-    def for_each_batch(
-        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]
-    ) -> StreamingQuery:
-        """Call `handle` with every micro-batch that has rows, and with its number.
+    def for_each_batch(self, name: str, stream: DataFrame, handle: Handler) -> StreamingQuery:
+        """Call `handle` with every micro-batch and its number.
 
-        The batch is cached for the call. After a failure it is handed over again, unchanged.
+        After a failure, the last batch is handed over again, unchanged.
+        """
+        return self._start(name, stream.sparkSession, stream.writeStream.foreachBatch(handle))
+
+    def for_each_result(self, name: str, stream: DataFrame, handle: Handler) -> StreamingQuery:
+        """As `for_each_batch`, for a stateful stream, which has rows only when a window closes.
+
+        Batches without rows are skipped. The others are cached, so `handle` may read them often.
         """
 
         def handle_unless_empty(batch: DataFrame, number: int) -> None:
@@ -58,8 +65,7 @@ class Runner:
             finally:
                 batch.unpersist()
 
-        writer = stream.writeStream.foreachBatch(handle_unless_empty)
-        return self._start(name, stream.sparkSession, writer)
+        return self.for_each_batch(name, stream, handle_unless_empty)
 
     def state(self, spark: SparkSession, name: str, schema: str) -> BatchTable:
         """A table inside the checkpoint, for what a handler carries from batch to batch."""

@@ -26,7 +26,7 @@ _LEVEL = "symbol string, window_end timestamp, n bigint, level double, is_latest
 def rolling_metrics(returns: DataFrame, window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Statistics over a second `window`, which holds the returns whose own windows end in it."""
     sides = {side: Moments.of_group(f"{side}_return") for side in SIDES}
-    windows = returns.groupBy("symbol", window.over(F.window_time("window"))).agg(
+    windows = returns.groupBy("symbol", window.over_windows()).agg(
         F.count("*").alias("n_returns"), *metric_columns(sides)
     )
     results = (name for name in windows.columns if name not in ("symbol", "window"))
@@ -65,12 +65,15 @@ def top_movers(returns: DataFrame, top: int = 5) -> DataFrame:
 def start_top_movers(
     returns: DataFrame, table: BatchTable, runner: Runner, top: int = 5
 ) -> list[StreamingQuery]:
-    """Fill a `table` of `TOP_MOVER`. All returns of one window arrive in the same micro-batch."""
+    """Fill a `table` of `TOP_MOVER` from returns that have `n_ticks`.
+
+    All returns of one window arrive in the same micro-batch, so ranking them needs no state.
+    """
 
     def rank(batch: DataFrame, number: int) -> None:
         table.append(top_movers(batch, top), number)
 
-    return [runner.for_each_batch("top-movers", returns, rank)]
+    return [runner.for_each_result("top-movers", returns, rank)]
 
 
 def start_return_alerts(
@@ -149,4 +152,4 @@ def start_decayed_volatility(
             new.select("symbol", "window_end", "n", F.sqrt("level").alias("decayed_vol")), number
         )
 
-    return [runner.for_each_batch("decayed-volatility", returns, advance)]
+    return [runner.for_each_result("decayed-volatility", returns, advance)]
