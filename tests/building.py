@@ -18,6 +18,7 @@ OPENING = datetime(2024, 3, 6, 9, 30, tzinfo=UTC)
 FIRST_DAY = date(2023, 1, 1)
 
 CLOSES = "symbol string, trade_date date, close_return double"
+CURRENT_DAYS = "symbol string, trade_date date, open_return double, close_return double"
 
 # Given as the value of a key, leaves that key out of a payload.
 ABSENT = object()

@@ -1,4 +1,4 @@
-"""Rows that are added to the input tables to stress every query. All are made up and many broken."""
+"""Rows that are added to the input tables to stress every query. All are made up, many broken."""
 
 from math import inf, nan
 

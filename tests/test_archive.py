@@ -55,6 +55,15 @@ def test_other_windows_match_a_plain_enumeration(spark, length, slide):
     assert_rows(returns.select("window_end", "n_ticks", "close_return"), expected)
 
 
+def test_a_crowded_window_is_counted_in_blocks_of_ids(spark):
+    rows = [archived(number * 20_000, 7, 10.0 + number) for number in range(-5, 16)]
+    crowded = ticks(spark, *rows, *rows[:4], *[rows[9]] * 300)
+    returns = archive.window_returns(crowded)
+    assert_rows(returns.select("n_ticks", "close_return"), [(21, 4.0)])
+    bars = archive.minute_bars(crowded)
+    assert_rows(bars.select("n_ticks", "volume", "weighted_close"), [(21, 21.0, 15.0)])
+
+
 def test_windows_must_not_leave_holes():
     with pytest.raises(ValueError):
         SlidingWindow(10, 15)
@@ -80,7 +89,8 @@ def test_suspects_get_the_first_reason_that_fits(spark):
     rows += [(22, "A", at(0), 3.0, 2.0, 1.0, 2.0, -1.0)]
     reasons = {1: "spike", 2: "non_positive", 5: "spike"}
     reasons |= {20: "incomplete", 21: "bad_volume", 22: "bad_range"}
-    assert_rows(archive.suspect_ticks(ticks(spark, *rows)).select("tick_id", "reason"), reasons.items())
+    suspects = archive.suspect_ticks(ticks(spark, *rows))
+    assert_rows(suspects.select("tick_id", "reason"), reasons.items())
 
 
 def test_minute_bars_weigh_only_positive_volumes(spark):

@@ -16,7 +16,8 @@ def run(spark, tmp_path):
     """Run a command line in which `@` stands for the test's folder."""
 
     def run_command(line):
-        args = build_parser().parse_args([word.replace("@", str(tmp_path)) for word in line.split()])
+        words = [word.replace("@", str(tmp_path)) for word in line.split()]
+        args = build_parser().parse_args(words)
         args.run(spark, args)
 
     return run_command
@@ -38,7 +39,8 @@ def history_file(tmp_path):
 
 def close_fields(spark, path):
     values = PointStore(spark, str(path)).values()
-    return values.where("field IN ('close', 'avgCloseReturn')").select("point_time", "field", "value")
+    closes = values.where("field IN ('close', 'avgCloseReturn')")
+    return closes.select("point_time", "field", "value")
 
 
 def test_a_session_is_streamed_corrected_and_compacted(spark, run, table, tmp_path):
@@ -56,6 +58,10 @@ def test_a_session_is_streamed_corrected_and_compacted(spark, run, table, tmp_pa
     run("compact --store @/store --output @/compact")
     assert_rows(close_fields(spark, tmp_path / "compact"), [(at(60), "close", 1.0), statistics])
 
+    run(f"correct --messages @/feed --store @/compact --history @/past.csv --symbol A {rules}")
+    corrected = [(at(60), "close", 1.0), (at(60), "avgCloseReturn", 0.55)]
+    assert_rows(close_fields(spark, tmp_path / "compact"), corrected)
+
 
 def test_backfill_writes_both_series(spark, run, table, tmp_path):
     table("archive", schemas.ARCHIVED_TICK, [archived(1, 5, 10.0), archived(2, 6, 13.0)])
@@ -63,6 +69,10 @@ def test_backfill_writes_both_series(spark, run, table, tmp_path):
     expected = [(at(15), "close", 0.3), (at(15), "avgCloseReturn", 0.2)]
     assert_rows(close_fields(spark, tmp_path / "store"), expected)
 
+    run("reconcile --archive @/archive --store @/store --output @/report")
+    report = spark.read.parquet(str(tmp_path / "report"))
+    assert_rows(report, [("time_seriesA", at(15).date(), 1, 0, 0, 0)])
+
 
 def test_history_is_loaded_with_its_rejects(spark, run, tmp_path):
     run("load-history --history @/past.csv --symbol A --output @/kept --rejects @/rejects")
@@ -82,7 +92,8 @@ def test_loads_are_merged_and_writes_exported(spark, run, table, tmp_path):
 
 
 def test_a_query_is_stored_under_output(spark, run, table, tmp_path):
-    table("tick_archive.parquet", schemas.ARCHIVED_TICK, [archived(1, 5, 10.0), archived(2, 6, 13.0)])
+    ticks = [archived(1, 5, 10.0), archived(2, 6, 13.0)]
+    table("tick_archive.parquet", schemas.ARCHIVED_TICK, ticks)
     run("query window_returns --data-dir @ --output @/result")
     assert_rows(spark.read.parquet(str(tmp_path / "result")).select("close_return"), [(0.3,)])
 

@@ -46,9 +46,11 @@ def test_trailing_metrics_forget_an_outlier_completely(spark):
 
 
 def test_compounding_takes_zero_and_negative_factors_as_they_are(spark):
-    metrics = daily.calendar_metrics(closes(spark, {"A": [0.1, -3.0, *[None] * 30, 1.0], "B": [-1]}))
+    series = {"A": [0.1, -3.0, *[None] * 30, 1.0], "B": [-1]}
+    metrics = daily.calendar_metrics(closes(spark, series))
     january, february = date(2023, 1, 1), date(2023, 2, 1)
-    expected = [("A", "month", january, -3.2), ("A", "month", february, 1.0), ("A", "year", january, -5.4)]
+    expected = [("A", "month", january, -3.2), ("A", "month", february, 1.0)]
+    expected += [("A", "year", january, -5.4)]
     expected += [("B", "month", january, -1.0), ("B", "year", january, -1.0)]
     assert_rows(metrics.select("symbol", "grain", "period_start", "compound_return"), expected)
 
@@ -64,7 +66,8 @@ def test_a_previous_place_may_lie_outside_the_top(spark):
         "D": months([1, None], [5, 6]),
     }
     ranking = daily.ratio_ranking(closes(spark, series), top=2, min_days=2)
-    expected = [(day(0), 1, "A", None), (day(0), 2, "B", None), (day(31), 1, "C", 3), (day(31), 2, "D", None)]
+    expected = [(day(0), 1, "A", None), (day(0), 2, "B", None)]
+    expected += [(day(31), 1, "C", 3), (day(31), 2, "D", None)]
     assert_rows(ranking.select("month_start", "place", "symbol", "previous_place"), expected)
 
 
@@ -86,7 +89,8 @@ def test_drawdown_is_measured_from_the_peak_so_far(spark):
 
 def test_the_tail_is_rounded_up_to_whole_days(spark):
     returns = closes(spark, {"A": [-0.3, -0.1, *[0.01] * 19]})
-    assert_rows(risk.value_at_risk(returns), [("A", 95, 21, 2, 0.1, 0.2), ("A", 99, 21, 1, 0.3, 0.3)])
+    expected = [("A", 95, 21, 2, 0.1, 0.2), ("A", 99, 21, 1, 0.3, 0.3)]
+    assert_rows(risk.value_at_risk(returns), expected)
 
 
 def test_a_loss_limit_knows_only_earlier_days(spark):
@@ -137,7 +141,8 @@ def test_restated_metrics_match_a_recomputation_after_every_load(spark):
 
 def test_streamed_loads_may_be_split_repeated_or_late(spark, tmp_path):
     log = sorted(restated_log(), key=lambda row: row[5])
-    inbox, runner = Inbox(spark, tmp_path / "in", DAILY_RETURN), Runner(str(tmp_path / "state"), None)
+    inbox = Inbox(spark, tmp_path / "in", DAILY_RETURN)
+    runner = Runner(str(tmp_path / "state"), None)
     table = BatchTable(spark, str(tmp_path / "metrics"), LOAD_METRICS)
     await_all(start_restated_metrics(inbox.deliver(log[:40], log[41:58]), table, runner))
     await_all(start_restated_metrics(inbox.deliver(log[57:], [log[40]]), table, runner))

@@ -25,7 +25,8 @@ def assert_maps(spark, kind, expression, cases):
 
 def test_only_finite_decimals_are_numbers(spark):
     numbers = {"1": 1.0, " -2.50 ": -2.5, "+.5": 0.5, "3.": 3.0, "1E-3": 0.001, "1e-999": 0.0}
-    others = ["", " ", ".", "1e", "1e999", "NaN", "Infinity", "1d", "0x1p3", "1,5", "1\n", "١", None]
+    others = ["", " ", ".", "1e", "1e999", "NaN", "Infinity"]
+    others += ["1d", "0x1p3", "1,5", "1\n", "١", None]
     assert_maps(spark, "string", parse_decimal, numbers | dict.fromkeys(others))
 
 
@@ -39,7 +40,8 @@ def test_simple_return_is_null_unless_finite(spark):
 def test_only_exact_real_times_are_parsed(spark):
     # The second time does not exist in the session's time zone, where clocks go forward then.
     real = ["2024-02-29 23:59:59", "2024-03-10 02:30:00", "1969-12-31 00:00:00"]
-    others = ["2023-02-29 00:00:00", "2024-03-06 24:00:00", "2024-03-06T09:30:00", "2024-3-6 9:30:00"]
+    others = ["2023-02-29 00:00:00", "2024-03-06 24:00:00"]
+    others += ["2024-03-06T09:30:00", "2024-3-6 9:30:00"]
     others += ["2024-03-06 09:30:60", "2024-03-06 09:30:00.5", " 2024-03-06 09:30:00", "2024-03-06"]
     times = {text: datetime.fromisoformat(f"{text}Z") for text in real}
     assert_maps(spark, "string", parse_utc, times | dict.fromkeys(others))
@@ -47,7 +49,8 @@ def test_only_exact_real_times_are_parsed(spark):
 
 def test_periods_and_dates_are_utc_also_before_the_epoch(spark):
     time = F.lit(datetime(1969, 12, 31, 23, 59, 59, 500_000, tzinfo=UTC))
-    parts = spark.range(1).select(floor_time(time, HOUR), utc_date(time), utc_midnight(utc_date(time)))
+    columns = floor_time(time, HOUR), utc_date(time), utc_midnight(utc_date(time))
+    parts = spark.range(1).select(*columns)
     midnight = datetime(1969, 12, 31, tzinfo=UTC)
     assert rows_of(parts) == [(midnight.replace(hour=23), date(1969, 12, 31), midnight)]
 

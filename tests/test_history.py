@@ -99,20 +99,23 @@ def test_a_written_history_loads_back_without_rejects(spark, tmp_path):
     assert headers == {"openReturn,closeReturn,index"}
     lines = read_history_lines(spark, str(tmp_path / "csv"))
     assert history.rejected_lines(lines).isEmpty()
-    assert sorted(rows_of(history.typed_history(lines, empty_as=None)), key=str) == sorted(rows, key=str)
+    loaded = rows_of(history.typed_history(lines, empty_as=None))
+    assert sorted(loaded, key=str) == sorted(rows, key=str)
 
 
 def test_rejects_and_audit_account_for_every_line(spark):
     lines = headed(spark, file_lines("A", "a", LINES) + file_lines("A", "b", ["only,header"]))
     rejects = history.rejected_lines(lines).select("line_no", "reason", "n_fields")
-    expected = [(7, "field_count", 2), (8, "field_count", 4), (9, "bad_number", 3), (10, "bad_number", 3)]
+    expected = [(7, "field_count", 2), (8, "field_count", 4)]
+    expected += [(9, "bad_number", 3), (10, "bad_number", 3)]
     assert_rows(rejects, expected)
     assert_rows(history.audit_folders(lines), [("A", 2, 1, 4, 2, 2, 1, 1, False)])
 
 
 def test_newest_first_puts_missing_indexes_last(spark):
     lines = headed(spark, file_lines("A", "a", LINES) + file_lines("A", "b", ["x,y,z", "0,0,1"]))
-    ordered = history.newest_first(lines, rows_per_range=2).select("position", "file_name", "line_no")
+    numbered = history.newest_first(lines, rows_per_range=2)
+    ordered = numbered.select("position", "file_name", "line_no")
     assert_rows(ordered, [(1, "a", 4), (2, "b", 2), (3, "a", 11), (4, "a", 3), (5, "a", 6)])
 
 

@@ -3,7 +3,7 @@
 from tests.building import ABSENT, Inbox, at, frame, heartbeat, message, payload
 from tests.comparing import assert_rows, rows_of
 from tickfold.operators.corrections import allowed_delay_tradeoff, late_tick_corrections
-from tickfold.operators.messages import decode_messages, parse_ticks, quarantine
+from tickfold.operators.messages import decode_messages, parse_ticks, quarantine, valid_ticks
 from tickfold.schemas import MESSAGE
 from tickfold.sources.messages import from_kafka, message_stream
 from tickfold.streaming.runner import Runner, await_all
@@ -106,12 +106,13 @@ LATE_SESSION = [
 
 
 def test_late_ticks_update_or_insert_their_windows(spark):
-    corrections = late_tick_corrections(parse_ticks(frame(spark, MESSAGE, LATE_SESSION)))
+    corrections = late_tick_corrections(valid_ticks(frame(spark, MESSAGE, LATE_SESSION * 2)))
     columns = ("symbol", "window_end", "action", "n_ticks", "close_return", "old_close_return")
     expected = [("A", at(15), "update", 3, 0.2, 0.1), ("B", at(15), "insert", 2, -0.5, None)]
     assert_rows(corrections.select(*columns), expected)
 
 
 def test_waiting_longer_completes_more_windows(spark):
-    tradeoff = allowed_delay_tradeoff(parse_ticks(frame(spark, MESSAGE, LATE_SESSION)), (30, 31, 600))
+    ticks = valid_ticks(frame(spark, MESSAGE, [*LATE_SESSION, message(9, 99)] * 2))
+    tradeoff = allowed_delay_tradeoff(ticks, (30, 31, 600))
     assert_rows(tradeoff, [(30, 3, 2, 2 / 3), (31, 3, 1, 1 / 3), (600, 3, 0, 0.0)])

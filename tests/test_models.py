@@ -8,10 +8,19 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.building import archived, closes, day, frame
+from tests.building import CURRENT_DAYS, archived, closes, day, frame
 from tests.comparing import assert_rows, assert_same, rows_of
 from tickfold.functions.clock import DAY
-from tickfold.models import correlation, direction, factor, forecast, garch, profiles, regimes, robust
+from tickfold.models import (
+    correlation,
+    direction,
+    factor,
+    forecast,
+    garch,
+    profiles,
+    regimes,
+    robust,
+)
 from tickfold.schemas import ARCHIVED_TICK
 
 
@@ -33,7 +42,7 @@ def market():
 
 
 def table_of(series):
-    return pd.DataFrame({symbol: pd.Series(values, dtype=float) for symbol, values in series.items()})
+    return pd.DataFrame({symbol: pd.Series(series[symbol], dtype=float) for symbol in series})
 
 
 def varied(series, min_days):
@@ -56,7 +65,8 @@ def test_peers_match_all_pairs_however_symbols_fall_into_blocks(spark, market):
         pairs = [pair for pair in correlations(market) if pair[0] == symbol]
         best = sorted(pairs, key=lambda pair: (-round(pair[3], 9), pair[1]))[:3]
         expected += [(symbol, place, *pair[1:]) for place, pair in enumerate(best, start=1)]
-    assert_rows(correlation.correlated_peers(closes(spark, market), 3, symbols_per_block=3), expected)
+    peers = correlation.correlated_peers(closes(spark, market), 3, symbols_per_block=3)
+    assert_rows(peers, expected)
 
 
 def test_clusters_match_merging_every_link(spark, market):
@@ -66,8 +76,9 @@ def test_clusters_match_merging_every_link(spark, market):
         merged = clusters[one] | clusters[other]
         clusters |= dict.fromkeys(merged, merged)
     degrees = Counter(one for one, _ in links)
-    expected = [(symbol, min(group), len(group), degrees[symbol]) for symbol, group in clusters.items()]
-    assert_rows(correlation.correlation_clusters(closes(spark, market), symbols_per_block=3), expected)
+    expected = [(name, min(group), len(group), degrees[name]) for name, group in clusters.items()]
+    found = correlation.correlation_clusters(closes(spark, market), symbols_per_block=3)
+    assert_rows(found, expected)
 
 
 def test_the_factor_is_the_leading_eigenvector(spark, market):
@@ -94,7 +105,7 @@ def test_garch_is_as_good_as_the_best_of_a_grid(spark, market):
     table = varied(market, 50)
     fits = garch.garch_fit(closes(spark, market)).collect()
     assert {fit.symbol for fit in fits} == set(table.columns)
-    grid = [(alpha / 50, beta / 50) for alpha, beta in product(range(50), repeat=2) if alpha + beta < 50]
+    grid = [(alpha / 50, beta / 50) for alpha in range(50) for beta in range(50 - alpha)]
     for fit in fits:
         returns = table[fit.symbol].dropna().to_numpy()
         assert min(fit.alpha, fit.beta) >= 0 and fit.alpha + fit.beta <= 0.999
@@ -127,11 +138,12 @@ def test_the_interval_lies_near_the_percentiles_of_many_more_draws(spark, market
 
 def test_profiles_are_close_to_the_best_of_all_groupings(spark, market):
     series = {symbol: market[symbol] for symbol in [*list(market)[:7], "twin", "constant", "short"]}
-    found = profiles.cluster_symbols(closes(spark, series)).toPandas().set_index("symbol").sort_index()
+    found = profiles.cluster_symbols(closes(spark, series)).orderBy("symbol").toPandas()
 
     table = varied(series, 30)
     scores = (table - table.mean()) / table.std(ddof=0)
-    statistics = pd.concat([table.mean(), table.std(), (scores**3).mean(), (scores**4).mean()], axis=1)
+    shape = [(scores**power).mean() for power in (3, 4)]
+    statistics = pd.concat([table.mean(), table.std(), *shape], axis=1)
     points = ((statistics.rank(method="min") - 1) / len(statistics)).sort_index().to_numpy()
     assert found[list(profiles.RANKS)].to_numpy() == pytest.approx(points)
 
@@ -142,7 +154,8 @@ def test_profiles_are_close_to_the_best_of_all_groupings(spark, market):
     assert list(found["profile"].unique()) == [0, 1, 2, 3]
     assert found["distance"].to_numpy() == pytest.approx(distances(found["profile"].to_numpy()))
     groupings = (np.array([0, *labels]) for labels in product(range(4), repeat=len(points) - 1))
-    assert (found["distance"] ** 2).sum() <= 1.25 * min((distances(one) ** 2).sum() for one in groupings)
+    least = min((distances(grouping) ** 2).sum() for grouping in groupings)
+    assert (found["distance"] ** 2).sum() <= 1.25 * least
 
 
 def test_equal_symbols_share_one_profile(spark, market):
@@ -155,7 +168,7 @@ def test_regimes_recover_planted_spells_despite_a_split(spark):
     returns = np.random.default_rng(0).normal(size=600) * np.where(turbulent, 0.03, 0.01)
     returns[50] = -0.5
     series = {"A": returns, "constant": [0.1] * 40, "one": [0.1]}
-    labelled = regimes.volatility_regimes(closes(spark, series)).toPandas().sort_values("trade_date")
+    labelled = regimes.volatility_regimes(closes(spark, series)).orderBy("trade_date").toPandas()
     own, others = (labelled[(labelled["symbol"] == "A") == is_own] for is_own in (True, False))
     assert ((own["regime"] == "turbulent") == turbulent).mean() > 0.95
     assert sorted(own["regime_std"].unique()) == pytest.approx([0.01, 0.03], rel=0.2)
@@ -168,11 +181,11 @@ def test_the_forecast_is_the_least_squares_fit_on_earlier_days(spark):
     actual = 0.1 + 0.8 * opens + random.normal(size=51) / 10
     rows = [("A", day(2 * number), *pair) for number, pair in enumerate(zip(opens, actual))]
     rows += [("A", day(3), None, 5.0), ("one day", day(999), 0.1, 0.1)]
-    current = frame(spark, "symbol string, trade_date date, open_return double, close_return double", rows)
+    current = frame(spark, CURRENT_DAYS, rows)
 
     inputs = np.column_stack([np.ones(50), opens[1:], opens[:-1], actual[:-1]])
     predicted = inputs @ np.linalg.lstsq(inputs[:40], actual[1:41])[0]
-    expected = [("A", day(2 * number), actual[number], predicted[number - 1]) for number in range(41, 51)]
+    expected = [("A", day(2 * n), actual[n], predicted[n - 1]) for n in range(41, 51)]
     assert_rows(forecast.close_return_forecast(current), expected)
 
 
@@ -180,8 +193,9 @@ def test_the_direction_model_learns_that_moves_revert(spark):
     random = np.random.default_rng(0)
     moves = np.cumprod(np.where(random.random(900) < 0.8, -1, 1))
     prices = 100.0 + np.cumsum(moves)
-    rows = [archived(number, number // 300 * DAY + number % 300, prices[number]) for number in range(900)]
+    rows = [archived(n, n // 300 * DAY + n % 300, prices[n]) for n in range(900)]
     ticks = frame(spark, ARCHIVED_TICK, [*rows, *rows[::9], archived(-1, 2 * DAY + 5, None)])
     scored = direction.tick_direction_model(ticks).collect()
-    assert {row.tick_id: row.went_up for row in scored} == {n: moves[n + 1] > 0 for n in range(601, 899)}
+    outcomes = {row.tick_id: row.went_up for row in scored}
+    assert outcomes == {n: moves[n + 1] > 0 for n in range(601, 899)}
     assert mean((row.probability_up - row.went_up) ** 2 for row in scored) < 0.19

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.building import archived, at, frame
 from tests.comparing import assert_rows, assert_same
-from tickfold.jobs.points import backfill_returns, export_lines
+from tickfold.jobs.points import backfill_returns, export_lines, reconcile_returns
 from tickfold.operators.points import downsample, line_of_point
 from tickfold.schemas import ARCHIVED_TICK, POINT, POINT_WRITE
 from tickfold.session import overriding
@@ -97,6 +97,18 @@ def test_a_second_backfill_changes_no_value(spark, tmp_path):
     assert second.where("value != previous_value OR action = 'inserted'").isEmpty()
 
 
+def test_reconciling_tells_stale_missing_and_unexpected_points_apart(spark, tmp_path):
+    def archive(last_prices):
+        rows = [archived(start, start + 5, 10.0, volume=None) for start in last_prices]
+        rows += [archived(-start, start + 6, price) for start, price in last_prices.items()]
+        return frame(spark, ARCHIVED_TICK, rows)
+
+    store = PointStore(spark, str(tmp_path))
+    backfill_returns(archive({10: 11.0, 20: 12.0, 30: 13.0}), store)
+    report = reconcile_returns(archive({10: 11.0, 20: 9.0, 40: 9.0, 50: 9.0}), store)
+    assert_rows(report, [("time_seriesA", at(0).date(), 1, 1, 2, 1)])
+
+
 def test_no_write_to_the_store_exceeds_its_limit(spark, tmp_path):
     PointStore(spark, str(tmp_path), points_per_write=1000).write(many_points(spark, 2500))
     (file,) = tmp_path.glob("*/*.parquet")
@@ -107,9 +119,11 @@ def test_no_write_to_the_store_exceeds_its_limit(spark, tmp_path):
 
 def test_hourly_summaries_end_with_the_latest_value(spark):
     schema = "measurement string, tag string, field string, point_time timestamp, value double"
-    rows = [("m", "", "v", at(second), value) for second, value in [(5, 2.0), (0, 6.0), (1800, 1.0)]]
+    values = {5: 2.0, 0: 6.0, 1800: 1.0}
+    rows = [("m", "", "v", at(second), value) for second, value in values.items()]
     expected = [(at(-1800), 2, 2.0, 6.0, 4.0, 2.0), (at(1800), 1, 1.0, 1.0, 1.0, 1.0)]
-    assert_rows(downsample(frame(spark, schema, rows)).drop("measurement", "tag", "field"), expected)
+    hours = downsample(frame(spark, schema, rows))
+    assert_rows(hours.drop("measurement", "tag", "field"), expected)
 
 
 def test_exports_repeat_no_line_and_keep_files_small(spark, tmp_path):
@@ -174,7 +188,7 @@ def test_delivery_fails_on_a_rejection_and_after_the_last_attempt(spark, tmp_pat
 def test_the_server_comes_from_the_session_and_hides_its_token(spark):
     # The token is made up for this test.
     settings = {"url": "http://database.invalid", "timeoutMillis": "50", "token": "made-up"}
-    with overriding(spark, {f"spark.tickfold.server.{key}": text for key, text in settings.items()}):
+    with overriding(spark, {f"spark.tickfold.server.{key}": settings[key] for key in settings}):
         server = PointServer.from_session(spark)
     assert (server.url, server.timeout_millis) == ("http://database.invalid", 50)
     assert server.headers == {"Authorization": "Token made-up"}

@@ -1,6 +1,6 @@
 """The checks for faults across rows."""
 
-from tests.building import archived, at, day, frame, message
+from tests.building import CURRENT_DAYS, archived, at, day, frame, message
 from tests.comparing import assert_rows
 from tickfold.operators import quality
 from tickfold.operators.messages import parse_ticks
@@ -8,7 +8,8 @@ from tickfold.schemas import ARCHIVED_TICK, MESSAGE
 
 
 def test_a_redelivery_is_no_republication(spark):
-    rows = [*[message(1, 0, id="x")] * 2, message(2, 0, id="x", symbol="B"), message(3, 0), message(4, 0)]
+    rows = [*[message(1, 0, id="x")] * 2, message(2, 0, id="x", symbol="B")]
+    rows += [message(3, 0), message(4, 0)]
     rows += [message(5, 0, id="y"), message(6, 0, delay=9, id="y")]
     rows += [message(7, 0, id="z"), message(8, 0, 101, id="z")]
     found = quality.republished_ticks(parse_ticks(frame(spark, MESSAGE, rows)))
@@ -18,7 +19,16 @@ def test_a_redelivery_is_no_republication(spark):
 def test_a_frozen_spell_ends_with_the_first_minute_that_moves(spark):
     prices = {0: 5.0, 30: 5.0, 60: 5.0, 600: 5.0, 660: 5.0, 690: 6.0, 720: 5.0, 780: 5.0}
     rows = [archived(second, second, price) for second, price in prices.items()]
-    assert_rows(quality.frozen_quotes(frame(spark, ARCHIVED_TICK, rows)), [("A", at(0), at(600), 5.0, 3)])
+    spells = quality.frozen_quotes(frame(spark, ARCHIVED_TICK, rows))
+    assert_rows(spells, [("A", at(0), at(600), 5.0, 3)])
+
+
+def test_a_spike_bends_only_the_raw_statistics(spark):
+    prices = {5: 10.0, 6: 11.0, 7: 110.0, 25: 10.0, 26: 13.0}
+    rows = [archived(second, second, price) for second, price in prices.items()]
+    impact = quality.suspect_tick_impact(frame(spark, ARCHIVED_TICK, rows * 2))
+    columns = ("n_raw", "n_sound", "avg_raw_return", "avg_sound_return")
+    assert_rows(impact.select(*columns), [(2, 2, 5.15, 0.2)])
 
 
 def test_coverage_tells_misspelled_from_new_symbols(spark):
@@ -41,8 +51,9 @@ def test_a_day_is_missing_only_if_another_symbol_has_it(spark):
 
 
 def test_a_split_moves_open_and_close_by_the_same_whole_factor(spark):
-    moves = [(-0.5, -0.49), (9.1, 9.0), (0.0, -0.5), (-1.0, -1.0), (None, -0.5), (0.01, 0.0), (-0.6, -0.6)]
+    moves = [(-0.5, -0.49), (9.1, 9.0)]
+    moves += [(0.0, -0.5), (-1.0, -1.0), (None, -0.5), (0.01, 0.0), (-0.6, -0.6)]
     rows = [("A", day(number), *move) for number, move in enumerate(moves)]
-    current = frame(spark, "symbol string, trade_date date, open_return double, close_return double", rows)
+    current = frame(spark, CURRENT_DAYS, rows)
     splits = quality.suspected_splits(current).select("trade_date", "new_shares")
     assert_rows(splits, [(day(0), 2.0), (day(1), 0.1)])

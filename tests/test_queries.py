@@ -12,7 +12,7 @@ from tickfold.plans.sql import has_sql
 QUERIES = all_queries()
 
 
-@pytest.mark.parametrize("name", filter(has_sql, QUERIES))
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
 def test_query_matches_its_sql(spark, data_dir, name):
     expected = run_sql(name, data_dir)
     assert expected.num_rows

@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 from tests.building import ABSENT, Inbox, at, frame, heartbeat, message
 from tests.comparing import assert_rows, assert_same
 from tickfold.functions.clock import DAY
+from tickfold.operators.messages import delay_seconds, parse_ticks
 from tickfold.operators.windows import SlidingWindow
 from tickfold.schemas import MESSAGE
 from tickfold.sources.replay import Replay
 from tickfold.storage.batch_table import BatchTable
 from tickfold.storage.point_store import PointStore
 from tickfold.streaming import app, monitors, signals
-from tickfold.streaming.feed import FeedRules, arrival_returns, live_returns
+from tickfold.streaming.feed import (
+    LIVE_RETURN,
+    FeedRules,
+    arrival_returns,
+    live_minute_bars,
+    live_returns,
+)
 from tickfold.streaming.intake import SideTable
 from tickfold.streaming.quotes import QuoteTable, start_latest_quotes
 from tickfold.streaming.runner import Runner, await_all
@@ -26,7 +33,12 @@ from tickfold.streaming.statistics import RunningStatistics
 # Three batches. Symbol A gains 10% in the window that ends at 15 and loses 20% in that at 115.
 SESSION = [
     [message(1, 5, 100), message(2, 6, 500), (3, at(8), "A", b"{"), message(4, 35, symbol="B")],
-    [message(2, 6, 500), message(5, 7, 110, delay=30), message(6, 8, 1, delay=31), message(7, 105, 50)],
+    [
+        message(2, 6, 500),
+        message(5, 7, 110, delay=30),
+        message(6, 8, 1, delay=31),
+        message(7, 105, 50),
+    ],
     [message(8, 106, 40), message(9, 9999, delay=-9890), heartbeat(1000)],
 ]
 PAST = [0.01, 0.03]
@@ -83,8 +95,9 @@ def test_the_application_writes_both_series_and_sets_the_rest_aside(
     assert_session_points(store)
 
     side_table = SideTable(spark, side_path)
-    assert_rows(side_table.quarantined(), [(3, at(8), "bad_json", b"{", 1, 1)])
-    assert_rows(side_table.untimely().select("message_id", "timeliness"), [(6, "late"), (9, "early")])
+    assert_rows(side_table.quarantined(), [(3, at(8), "bad_json", b"{")])
+    untimely = side_table.untimely().select("message_id", "timeliness")
+    assert_rows(untimely, [(6, "late"), (9, "early")])
     printed = capsys.readouterr().out
     assert '{"symbol": "A"' in printed and "A_HISTORICAL" in printed
 
@@ -163,6 +176,35 @@ def test_a_stream_in_many_batches_equals_the_table(
     assert_same(written, returns_of(without_copies, rules, True).select(*written.columns))
 
 
+def test_every_message_that_no_window_takes_is_set_aside_once(
+    spark, inbox, runner, store, tmp_path
+):
+    rules = FeedRules(SlidingWindow(40, 15), max_delay_seconds=20)
+    broken = [(-second, at(second), None, b"{") for second in range(1, 300, 7)]
+    rows = sorted(random_feed() + broken * 2, key=lambda row: row[1])
+    stream = inbox.deliver(rows[:200], rows[190:], [heartbeat(DAY)])
+    table = BatchTable(spark, str(tmp_path / "returns"), LIVE_RETURN)
+    side_table = SideTable(spark, str(tmp_path / "aside"))
+    await_all(app.start_return_points(stream, store, table, side_table, runner, rules))
+
+    messages = frame(spark, MESSAGE, rows)
+    assert_same(table.read(), live_returns(messages, rules, count_ticks=True).drop("window"))
+    assert_rows(side_table.quarantined().select("message_id"), [row[:1] for row in broken])
+    untimely = parse_ticks(messages).where(~delay_seconds().between(0, 20))
+    assert_same(side_table.untimely().drop("timeliness"), untimely)
+
+
+def test_live_bars_count_each_timely_tick_once(spark, inbox, runner, tmp_path):
+    path = str(tmp_path / "bars")
+    await_all([runner.to_table("bars", live_minute_bars(inbox.deliver(*SESSION)), path)])
+    expected = [
+        ("A", at(0), 3, 100.0, 500.0, 100.0, 110.0, 21.0, 710 / 3),
+        ("B", at(0), 1, 100.0, 100.0, 100.0, 100.0, 7.0, 100.0),
+        ("A", at(60), 2, 50.0, 50.0, 40.0, 40.0, 14.0, 45.0),
+    ]
+    assert_rows(spark.read.parquet(path), expected)
+
+
 def test_a_busy_window_takes_one_row_of_state(inbox, runner, tmp_path):
     rows = [message(number, 7) for number in range(500)]
     query = runner.to_table("returns", live_returns(inbox.deliver(rows)), str(tmp_path / "returns"))
@@ -213,7 +255,7 @@ def test_feed_health_counts_a_minute_that_spans_batches(spark, inbox, runner, tm
 def test_alerts_keep_their_baseline_and_appear_once(spark, inbox, runner, tmp_path):
     path = str(tmp_path / "alerts")
     for batches, past in ((SESSION[:2], PAST), (SESSION[2:], [5.0, -5.0])):
-        history = frame(spark, "symbol string, close_return double", [("A", value) for value in past])
+        history = frame(spark, "symbol string, close_return double", [("A", one) for one in past])
         returns = live_returns(inbox.deliver(*batches))
         await_all(signals.start_return_alerts(returns, history, path, runner))
     expected = [(at(15), 0.08 / stdev(PAST)), (at(115), -0.22 / stdev(PAST))]
@@ -227,7 +269,7 @@ def test_decay_matches_its_recurrence_over_long_series(spark, decay):
     rows = [("A", at(number), change) for number, change in enumerate(changes)]
     returns = frame(spark, "symbol string, window_end timestamp, close_return double", rows)
     carried = frame(spark, "symbol string, n bigint, level double", [("A", 10, 2.0)])
-    levels = accumulate(changes, lambda level, new: decay * level + (1 - decay) * new**2, initial=2.0)
+    levels = accumulate(changes, lambda old, new: decay * old + (1 - decay) * new**2, initial=2.0)
     continued = signals.continue_decay(carried, returns, decay)
     assert_rows(continued.select("n", "level"), enumerate(levels, start=10))
 
@@ -235,15 +277,20 @@ def test_decay_matches_its_recurrence_over_long_series(spark, decay):
 def test_the_second_window_is_a_parameter(spark):
     returns = live_returns(frame(spark, MESSAGE, sum(SESSION, [])))
     rolling = signals.rolling_metrics(returns, SlidingWindow(600, 600))
-    assert_rows(rolling.select("window_end", "n_returns", "avg_close_return"), [(at(600), 2, -0.05)])
+    expected = [(at(600), 2, -0.05)]
+    assert_rows(rolling.select("window_end", "n_returns", "avg_close_return"), expected)
 
 
 def test_a_replay_gives_every_row_once_and_oldest_first(spark, runner, tmp_path):
-    rows = spark.range(900).select("id", F.timestamp_seconds(-F.floor(F.col("id") / 400)).alias("time"))
+    rows = spark.range(900).withColumn("time", F.timestamp_seconds(-F.floor(F.col("id") / 400)))
     replay = Replay(rows, "time", str(tmp_path / "replay"), min_batches=4)
     replay.release()
     batches = []
-    await_all([runner.for_each_batch("all", replay.stream(), lambda rows, _: batches.append(rows.collect()))])
+
+    def keep(batch, _):
+        batches.append(batch.collect())
+
+    await_all([runner.for_each_batch("all", replay.stream(), keep)])
     assert len(batches) == 4
     assert sorted(row.id for batch in batches for row in batch) == list(range(900))
     times = [time for batch in batches for time in sorted(row.time for row in batch)]

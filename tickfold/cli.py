@@ -12,7 +12,9 @@ from tickfold.jobs.points import (
     backfill_metrics,
     backfill_returns,
     correct_late_ticks,
+    correct_metrics,
     export_lines,
+    reconcile_returns,
 )
 from tickfold.operators.history import rejected_lines, typed_history
 from tickfold.operators.windows import SlidingWindow
@@ -50,6 +52,12 @@ def run_load_history(spark: SparkSession, args: Namespace) -> None:
     typed_history(lines, args.strict).write.parquet(args.output)
 
 
+def run_reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Report per series and day how far the stored return points differ from the archive's."""
+    archive = _read(spark, args.archive, schemas.ARCHIVED_TICK)
+    _report(reconcile_returns(archive, PointStore(spark, args.store), _window(args)), args)
+
+
 def run_backfill(spark: SparkSession, args: Namespace) -> None:
     """Recompute the return points of archived ticks, and with a history their statistics."""
     archive = _read(spark, args.archive, schemas.ARCHIVED_TICK)
@@ -61,11 +69,14 @@ def run_backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_correct(spark: SparkSession, args: Namespace) -> None:
-    """Repair the return points whose windows missed a late tick."""
+    """Repair the return points that missed a late tick, and with a history their statistics."""
     messages = _read(spark, args.messages, schemas.MESSAGE)
     store = PointStore(spark, args.store)
     corrections = correct_late_ticks(messages, store, _window(args), args.max_delay)
     corrections.groupBy("action").count().show()
+    if args.history:
+        history = load_history(spark, args.history, args.symbol)
+        correct_metrics(history, messages, store, _window(args))
 
 
 def run_merge_daily(spark: SparkSession, args: Namespace) -> None:
@@ -90,7 +101,10 @@ def run_compact(spark: SparkSession, args: Namespace) -> None:
 
 def run_query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over the input tables, and print or store its result."""
-    result = all_queries()[args.name](spark, args.data_dir)
+    _report(all_queries()[args.name](spark, args.data_dir), args)
+
+
+def _report(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -183,11 +197,16 @@ def build_parser() -> ArgumentParser:
     load.add_argument("--rejects", help="new table for the dropped lines")
     load.add_argument("--strict", action="store_true", help="fail on a non-numeric return")
 
+    reconcile = command("reconcile", run_reconcile, archive="table of ticks", store="point store")
+    reconcile.add_argument("--output", help="new table for the report")
+    _add_window(reconcile)
+
     backfill = command("backfill", run_backfill, archive="table of ticks", store="point store")
     _add_history(backfill, required=False)
     _add_window(backfill)
 
     correct = command("correct", run_correct, messages="table of messages", store="point store")
+    _add_history(correct, required=False)
     _add_window(correct)
     _add_max_delay(correct)
 

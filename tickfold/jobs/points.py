@@ -4,18 +4,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.operators.archive import window_returns
-from tickfold.operators.corrections import late_tick_corrections
+from tickfold.operators.corrections import complete_returns, late_tick_corrections
 from tickfold.operators.daily import current_returns, end_of_day_metrics
 from tickfold.operators.messages import MAX_DELAY_SECONDS, valid_ticks
 from tickfold.operators.metrics import running_metrics
-from tickfold.operators.points import metrics_points, return_points, write_log_lines
+from tickfold.operators.points import (
+    PRICE_MEASUREMENT_PREFIX,
+    RETURN_FIELDS,
+    RETURN_TAG,
+    metrics_points,
+    reconcile,
+    return_points,
+    write_log_lines,
+)
 from tickfold.operators.windows import DEFAULT_WINDOW, SlidingWindow
+from tickfold.schemas import POINT_KEY
 from tickfold.storage.batch_table import BatchTable
 from tickfold.storage.files import materialize
 from tickfold.storage.point_server import POINTS_PER_WRITE
 from tickfold.storage.point_store import PointStore
 
 
+def reconcile_returns(
+    archive: DataFrame, store: PointStore, window: SlidingWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Compare the stored return points with the archive's, to see which days need a backfill."""
+    fields = (F.col("fields")[name].alias(name) for name in RETURN_FIELDS)
+    expected = return_points(window_returns(archive, window)).select(*POINT_KEY, *fields)
+    of_prices = F.col("measurement").startswith(PRICE_MEASUREMENT_PREFIX)
+    stored = store.columns(*RETURN_FIELDS).where(of_prices & (F.col("tag") == RETURN_TAG))
+    return reconcile(expected, stored)
+
+
 def backfill_returns(
     archive: DataFrame, store: PointStore, window: SlidingWindow = DEFAULT_WINDOW
 ) -> DataFrame:
@@ -48,12 +68,31 @@ def correct_late_ticks(
     return corrections
 
 
+def correct_metrics(
+    history: DataFrame,
+    messages: DataFrame,
+    store: PointStore,
+    window: SlidingWindow = DEFAULT_WINDOW,
+) -> DataFrame:
+    """Rewrite the live statistics points so that they include the late ticks, and return them.
+
+    A corrected return changes every later statistic of its symbol, so `messages` must be all that
+    the stream has seen since it loaded `history`.
+    """
+    returns = complete_returns(valid_ticks(messages), window)
+    metrics = materialize(running_metrics(history, returns, shape=False), "metrics")
+    store.write(metrics_points(metrics))
+    return metrics
+
+
 def publish_daily_metrics(daily_log: DataFrame, store: PointStore) -> None:
     """Write one point per symbol with the statistics of all its daily returns."""
     store.write(metrics_points(end_of_day_metrics(current_returns(daily_log))))
 
 
-def export_lines(writes: DataFrame, path: str, points_per_file: int = POINTS_PER_WRITE) -> DataFrame:
+def export_lines(
+    writes: DataFrame, path: str, points_per_file: int = POINTS_PER_WRITE
+) -> DataFrame:
     """Export a write log as text files under `path`, and return the lines of the whole log.
 
     Each export is a folder named after the highest `write_id` in it, and the next one takes up the

@@ -109,7 +109,7 @@ def correlated_peers(
     min_days: int = MIN_DAYS,
     symbols_per_block: int = SYMBOLS_PER_BLOCK,
 ) -> DataFrame:
-    """For each symbol, the `top` others with the highest correlation; ties go to the lesser name."""
+    """For each symbol, the `top` others of highest correlation; ties go to the lesser name."""
 
     def best_in_tile(tile: Tile) -> pd.DataFrame:
         score = np.round(tile.correlation, _RANK_DECIMALS)

@@ -56,7 +56,8 @@ def fit_garch(returns: np.ndarray) -> dict[str, float]:
 def garch_fit(closes: DataFrame, min_days: int = 50) -> DataFrame:
     """Fit every symbol that has `min_days` returns, not all equal."""
     schema = (
-        "n bigint, long_run_variance double, alpha double, beta double, loss double, next_std double"
+        "n bigint, long_run_variance double, alpha double, beta double, "
+        "loss double, next_std double"
     )
     series = varied_series(closes, min_days)
     return fit_each_symbol(series, lambda _, returns: fit_garch(returns), schema)

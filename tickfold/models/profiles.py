@@ -54,7 +54,7 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _one_run(
     points: np.ndarray, weights: np.ndarray, groups: int, random: np.random.Generator
 ) -> np.ndarray:
-    """k-means++ seeding (Arthur and Vassilvitskii, 2007) and Lloyd's iteration on distinct points."""
+    """k-means++ seeding (Arthur and Vassilvitskii, 2007), followed by Lloyd's iteration."""
     centres, odds = points[:0], weights
     for _ in range(groups):
         centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])

@@ -45,10 +45,13 @@ def sigma_clipped_metrics(closes: DataFrame, deviations: float = 3.0) -> DataFra
         "avg_close_return double, std_close_return double"
     )
     ratio = F.try_divide("avg_close_return", "std_close_return")
-    return fit_each_symbol(spread_symbols(closes), fit, schema).withColumn("volatility_close", ratio)
+    clipped = fit_each_symbol(spread_symbols(closes), fit, schema)
+    return clipped.withColumn("volatility_close", ratio)
 
 
-def resampled_ratios(returns: np.ndarray, resamples: int, random: np.random.Generator) -> np.ndarray:
+def resampled_ratios(
+    returns: np.ndarray, resamples: int, random: np.random.Generator
+) -> np.ndarray:
     """The mean-to-deviation ratios of `resamples` draws with replacement that are not constant."""
     size = len(returns)
     ratios = np.empty(0)

@@ -4,7 +4,7 @@ Every function takes the archive as stored, with copies and broken rows. None of
 just to drop the copies: they fall away in the shuffle that groups or orders the ticks.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from math import gcd
 from operator import and_
@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.functions.clock import MINUTE, floor_time, utc_date
-from tickfold.functions.counting import id_block
 from tickfold.functions.moments import Moments, count_columns, metric_columns
 from tickfold.functions.numbers import finite_or_null, is_finite, simple_return
 from tickfold.functions.quantiles import approx_percentiles, percentile_rows
+from tickfold.operators.bars import fold_minutes
 from tickfold.operators.ordering import consecutive_pairs
 from tickfold.operators.windows import (
     DEFAULT_WINDOW,
@@ -48,7 +48,8 @@ def usable_ticks(archive: DataFrame) -> DataFrame:
 
 def window_returns(archive: DataFrame, window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:
     """One return record per symbol and window that holds at least two ticks."""
-    return fold_counted_windows(usable_ticks(archive), _TICK, window).select(
+    windows = fold_counted_windows(usable_ticks(archive), _TICK, window)
+    return windows.where(_TICK.ends_differ()).select(
         "symbol",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
@@ -153,38 +154,8 @@ def _spikes(ticks: DataFrame, factor: float) -> DataFrame:
 
 
 def minute_bars(archive: DataFrame) -> DataFrame:
-    """One price bar per symbol and minute; only positive volumes count and weigh the close."""
-    volume = F.col("volume")
-    minute = floor_time(F.col("ts"), MINUTE).alias("minute_start")
-    traded = F.when(volume > 0, volume).otherwise(0.0).alias("volume")
-    # Copies would inflate the sums. As in `counting`, the id block bounds this set.
-    trades = F.collect_set(F.struct("tick_id", "close", traded))
-
-    def over_trades(amount: Callable[[Column], Column]) -> Column:
-        return F.aggregate(trades, F.lit(0.0), lambda total, trade: total + amount(trade))
-
-    pieces = (
-        usable_ticks(archive)
-        .groupBy(minute, "symbol", id_block("tick_id"))
-        .agg(
-            *end_ticks(_TICK.carrying(*SIDES).pack()),
-            F.size(trades).alias("n_ticks"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            over_trades(lambda trade: trade["volume"]).alias("volume"),
-            over_trades(lambda trade: trade["volume"] * trade["close"]).alias("turnover"),
-        )
-    )
-    bars = pieces.groupBy("minute_start", "symbol").agg(
-        *end_ticks("first", "last"),
-        F.sum("n_ticks").alias("n_ticks"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.sum(volume).alias("volume"),
-        F.try_divide(F.sum("turnover"), F.sum(volume)).alias("weighted_close"),
-    )
-    prices = ("first.open", "high", "low", "last.close")
-    return bars.select("symbol", "minute_start", "n_ticks", *prices, "volume", "weighted_close")
+    """One price bar per symbol and minute; see `bars.fold_minutes`."""
+    return fold_minutes(usable_ticks(archive), _TICK)
 
 
 def daily_history(archive: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The ticks that come too late for the live windows: what they cost, and repairing that.
 
-Both functions take `messages.valid_ticks`, with or without redeliveries, and ignore the ticks that
+The functions take `messages.valid_ticks`, with or without redeliveries, and ignore the ticks that
 were published before their market time.
 """
 
@@ -17,10 +17,18 @@ from tickfold.operators.windows import (
     end_ticks,
     end_to_end_return,
     fold_panes,
+    fold_windows,
     return_columns,
 )
 
 
+def complete_returns(ticks: DataFrame, window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:
+    """The return of every window as it would have been had no tick come late."""
+    windows = fold_windows(ticks.where(delay_seconds() >= 0), LIVE_TICK, window)
+    window_end = F.col("window.end").alias("window_end")
+    return windows.where(LIVE_TICK.ends_differ()).select("symbol", window_end, *return_columns())
+
+
 def late_tick_corrections(
     ticks: DataFrame,
     window: SlidingWindow = DEFAULT_WINDOW,

@@ -38,7 +38,7 @@ def current_returns(log: DataFrame) -> DataFrame:
 
 
 def close_returns(log: DataFrame) -> DataFrame:
-    """`symbol`, `trade_date` and `close_return` of the days whose current close return is finite."""
+    """`symbol`, `trade_date` and the current `close_return` of each day where that is finite."""
     closes = current_returns(log).select(*DAY_KEY, "close_return")
     return closes.where(F.col("close_return").isNotNull())
 
@@ -77,11 +77,11 @@ def calendar_metrics(closes: DataFrame) -> DataFrame:
         for grain in ("month", "year")
     )
     sides = {"close": Moments.of_group("close_return")}
-    compound_return = F.product(1 + F.col("close_return")) - 1
+    compound_return = (F.product(1 + F.col("close_return")) - 1).alias("compound_return")
     return (
         closes.select("symbol", "close_return", F.inline(F.array(*periods)))
         .groupBy("symbol", "grain", "period_start")
-        .agg(*count_columns(sides), *metric_columns(sides), compound_return.alias("compound_return"))
+        .agg(*count_columns(sides), *metric_columns(sides), compound_return)
     )
 
 

@@ -93,7 +93,7 @@ def accumulate(rows: DataFrame, columns: Sequence[str], order: WindowSpec) -> Da
     for name in columns:
         centre = F.col(f"{name}_centre")
         terms = Moments.unpack(name).power_sums(centre)
-        totals = {f"{name}_sum{power}": F.sum(term).over(so_far) for power, term in enumerate(terms)}
+        totals = {f"{name}_sum{k}": F.sum(term).over(so_far) for k, term in enumerate(terms)}
         sums.update(totals)
         merged[name] = Moments.from_power_sums([F.col(total) for total in totals], centre).pack()
     return rows.withColumns(centres).withColumns(sums).withColumns(merged).select(*rows.columns)
@@ -113,7 +113,7 @@ def continue_moments(
     return accumulate(rows, SIDES, Window.partitionBy(*by).orderBy("window_end"))
 
 
-def running_metrics(history: DataFrame, returns: DataFrame) -> DataFrame:
+def running_metrics(history: DataFrame, returns: DataFrame, shape: bool = True) -> DataFrame:
     """For each window return, the statistics of its symbol's history and returns up to `as_of`.
 
     A symbol's series is worked on hour by hour in parallel. Only one summary row per hour goes
@@ -133,7 +133,7 @@ def running_metrics(history: DataFrame, returns: DataFrame) -> DataFrame:
         .where(F.col("hour").isNotNull())
     )
     running = continue_moments(carried, returns, ["symbol", "hour"])
-    return metrics_as_of(running, shape=True)
+    return metrics_as_of(running, shape)
 
 
 def metrics_as_of(running: DataFrame, shape: bool = False) -> DataFrame:

@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.functions.clock import HOUR, floor_time
+from tickfold.functions.clock import HOUR, floor_time, utc_date
 from tickfold.functions.line_protocol import epoch_nanoseconds, field_names, point_line, series_key
 from tickfold.functions.numbers import finite_or_null, is_finite
 from tickfold.operators.frames import with_costly_columns
-from tickfold.schemas import PRICES
+from tickfold.schemas import POINT_KEY, PRICES
 
 # The names under which dashboards find the two series of a symbol.
 PRICE_MEASUREMENT_PREFIX = "time_series"
@@ -17,7 +17,8 @@ METRICS_MEASUREMENT_SUFFIX = "_HISTORICAL"
 RETURN_TAG = "return"
 PRICE_TAG = "price"
 
-# The fields of a statistics point, and the result column behind each.
+# The fields of a return point and of a statistics point, and the result column behind each.
+RETURN_FIELDS = {**{price: f"{price}_return" for price in PRICES}, "volume": "volume"}
 METRIC_FIELDS = {
     "avgOpenReturn": "avg_open_return",
     "avgCloseReturn": "avg_close_return",
@@ -57,8 +58,8 @@ def point_columns(
 
 def return_points(returns: DataFrame) -> DataFrame:
     """A point at the end of each window, with its four returns and its volume."""
-    fields = {**{price: f"{price}_return" for price in PRICES}, "volume": "volume"}
-    return returns.select(*point_columns(price_measurement(), RETURN_TAG, "window_end", fields))
+    columns = point_columns(price_measurement(), RETURN_TAG, "window_end", RETURN_FIELDS)
+    return returns.select(*columns)
 
 
 def metrics_points(metrics: DataFrame) -> DataFrame:
@@ -124,3 +125,29 @@ def downsample(values: DataFrame) -> DataFrame:
         F.avg("value").alias("avg_value"),
         F.max_by("value", "point_time").alias("last_value"),
     )
+
+
+def reconcile(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Count the matching, stale, missing and unexpected points per measurement and UTC date.
+
+    Both sides have one row per point, with a column for each of the expected fields. A point
+    without any value counts as absent.
+    """
+    fields = [name for name in expected.columns if name not in POINT_KEY]
+
+    def packed(points: DataFrame, name: str) -> DataFrame:
+        return points.dropna("all", subset=fields).select(*POINT_KEY, F.struct(*fields).alias(name))
+
+    verdict = (
+        F.when(F.col("stored").isNull(), "missing")
+        .when(F.col("expected").isNull(), "unexpected")
+        .when(F.col("stored") == F.col("expected"), "matching")
+        .otherwise("stale")
+    )
+    counts = (
+        F.count_if(verdict == name).alias(f"n_{name}")
+        for name in ("matching", "stale", "missing", "unexpected")
+    )
+    both = packed(expected, "expected").join(packed(stored, "stored"), list(POINT_KEY), "full")
+    point_date = utc_date(F.col("point_time")).alias("point_date")
+    return both.groupBy("measurement", point_date).agg(*counts)

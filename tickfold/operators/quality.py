@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.functions.clock import MINUTE, floor_time, utc_date
-from tickfold.operators.archive import usable_ticks
+from tickfold.functions.moments import Moments, count_columns, metric_columns
+from tickfold.operators.archive import suspect_ticks, usable_ticks, window_returns
 from tickfold.operators.daily import DAY_KEY, by_date
 from tickfold.schemas import PRICES, SIDES
+from tickfold.storage.files import materialize
 
 
 def republished_ticks(ticks: DataFrame) -> DataFrame:
@@ -59,6 +61,23 @@ def frozen_quotes(archive: DataFrame, min_minutes: int = 3) -> DataFrame:
     return spells.where(F.col("n_minutes") >= min_minutes).drop("date", "spell")
 
 
+def suspect_tick_impact(archive: DataFrame) -> DataFrame:
+    """Each symbol's close return statistics with its suspect ticks ('raw') and without ('sound').
+
+    Spark broadcasts the suspects if their measured size allows it, and otherwise splits the join
+    partitions that hold much-copied ticks.
+    """
+    suspects = materialize(suspect_ticks(archive).select("tick_id"), "suspects")
+    variants = {"raw": archive, "sound": archive.join(suspects, "tick_id", "left_anti")}
+    raw, sound = (
+        window_returns(ticks).select("symbol", F.col("close_return").alias(name)).dropna()
+        for name, ticks in variants.items()
+    )
+    moments = {name: Moments.of_group(name) for name in variants}
+    returns = raw.unionByName(sound, allowMissingColumns=True)
+    return returns.groupBy("symbol").agg(*count_columns(moments), *metric_columns(moments))
+
+
 def symbol_coverage(history: DataFrame, archive: DataFrame, ticks: DataFrame) -> DataFrame:
     """Where each symbol occurs, and a `status` that tells what its statistics would rest on.
 

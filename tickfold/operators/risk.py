@@ -62,7 +62,9 @@ def value_at_risk(closes: DataFrame, confidences: Sequence[int] = (95, 99)) -> D
     )
 
 
-def risk_backtest(closes: DataFrame, deviations: float = NORMAL_99, min_days: int = 30) -> DataFrame:
+def risk_backtest(
+    closes: DataFrame, deviations: float = NORMAL_99, min_days: int = 30
+) -> DataFrame:
     """Per symbol and year, how often a return fell below a limit set from all earlier days."""
     earlier_days = by_date().rowsBetween(Window.unboundedPreceding, -1)
     framed, earlier = with_frame_moments(closes, "close_return", earlier_days)

@@ -70,7 +70,7 @@ class TickLayout:
         return F.struct(*self.order, *self.values)
 
     def ends_differ(self) -> Column:
-        """Whether `first` and `last` are two ticks, not copies of one."""
+        """Whether `first` and `last` are two ticks, not copies of one, and so give a return."""
         return F.col(f"first.{self.id}") != F.col(f"last.{self.id}")
 
 
@@ -79,20 +79,19 @@ def end_ticks(first: Column | str, last: Column | str | None = None) -> list[Col
     return [F.min(first).alias("first"), F.max(first if last is None else last).alias("last")]
 
 
-def fold_windows(ticks: DataFrame, layout: TickLayout, window: SlidingWindow) -> DataFrame:
-    """The `first` and `last` tick of each `symbol` and `window` that holds at least two."""
-    ends = ticks.groupBy("symbol", window.over("ts")).agg(*end_ticks(layout.pack()))
-    return ends.where(layout.ends_differ())
+def fold_windows(
+    ticks: DataFrame, layout: TickLayout, window: SlidingWindow, *by: str
+) -> DataFrame:
+    """The `first` and `last` tick per `symbol`, `window` and `by`."""
+    return ticks.groupBy("symbol", window.over("ts"), *by).agg(*end_ticks(layout.pack()))
 
 
-def fold_counted_windows(ticks: DataFrame, layout: TickLayout, window: SlidingWindow) -> DataFrame:
+def fold_counted_windows(
+    ticks: DataFrame, layout: TickLayout, window: SlidingWindow, *by: str
+) -> DataFrame:
     """As `fold_windows`, plus the exact number of distinct ticks, `n_ticks`."""
-    windows = (
-        fold_panes(ticks, layout, window)
-        .groupBy("symbol", window.over_windows())
-        .agg(*end_ticks("first", "last"), F.sum("n_ticks").alias("n_ticks"))
-    )
-    return windows.where(F.col("n_ticks") >= MIN_TICKS)
+    windows = fold_panes(ticks, layout, window, *by).groupBy("symbol", window.over_windows(), *by)
+    return windows.agg(*end_ticks("first", "last"), F.sum("n_ticks").alias("n_ticks"))
 
 
 def fold_panes(ticks: DataFrame, layout: TickLayout, window: SlidingWindow, *by: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickfold.operators import archive
+from tickfold.operators import archive, diagnostics
 from tickfold.sources.history_files import write_history
 from tickfold.sources.tables import read_table
 from tickfold.storage.files import materialize, scratch_folder
@@ -30,7 +30,7 @@ def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute day-over-day returns and write them as the CSV history that the stream starts from."""
+    """Compute day-over-day returns and write them as the CSV history that a stream starts from."""
     days = archive.daily_history(read_table(spark, data_dir, "tick_archive"))
     days = materialize(days, "daily-history")
     write_history(days, scratch_folder(spark, "history-csv"))
@@ -42,6 +42,16 @@ def horizon_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.horizon_metrics(read_table(spark, data_dir, "tick_archive"))
 
 
+def return_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each window's close return repeats that of the window it overlaps."""
+    return diagnostics.autocorrelation(window_returns(spark, data_dir))
+
+
+def intraday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each symbol's window returns by time of day, in slots of five minutes."""
+    return diagnostics.intraday_profile(window_returns(spark, data_dir))
+
+
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's price variation per day, from its minute-to-minute returns."""
     return archive.realized_volatility(read_table(spark, data_dir, "tick_archive"))

@@ -16,7 +16,7 @@ from tickfold.storage.batch_table import BatchTable
 from tickfold.storage.files import scratch_folder
 from tickfold.storage.point_store import PointStore
 from tickfold.streaming import app, loads, monitors, signals
-from tickfold.streaming.feed import LIVE_RETURN, live_returns
+from tickfold.streaming.feed import LIVE_RETURN, live_minute_bars, live_returns
 from tickfold.streaming.intake import SideTable
 from tickfold.streaming.quotes import QuoteTable, start_latest_quotes
 from tickfold.streaming.runner import Runner, await_all
@@ -57,6 +57,13 @@ def _feed_run(spark: SparkSession, data_dir: str, min_batches: int = 2) -> _Run:
     return _Run(messages, "published_at", min_batches)
 
 
+def _run_return_points(spark: SparkSession, data_dir: str) -> tuple[BatchTable, SideTable]:
+    run = _feed_run(spark, data_dir)
+    table, side_table = run.table(LIVE_RETURN), SideTable(spark, run.side_path)
+    await_all(app.start_return_points(run.stream(), run.store, table, side_table, run.runner))
+    return table, side_table
+
+
 def market_stream_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole application and list its return and statistics points, field by field."""
     run = _feed_run(spark, data_dir)
@@ -76,9 +83,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_return_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns per symbol over sliding windows of the live feed, written as points."""
-    run = _feed_run(spark, data_dir)
-    table, side_table = run.table(LIVE_RETURN), SideTable(spark, run.side_path)
-    await_all(app.start_return_points(run.stream(), run.store, table, side_table, run.runner))
+    table, _ = _run_return_points(spark, data_dir)
     return table.read().select(
         "symbol",
         F.col("window_end").alias("point_time"),
@@ -91,6 +96,12 @@ def stream_return_points(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_untimely_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The early and late ticks that the return stream left out, from its side table."""
+    _, side_table = _run_return_points(spark, data_dir)
+    return side_table.untimely()
+
+
 def stream_historical_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of the history and all live returns so far, refreshed with every return."""
     run = _feed_run(spark, data_dir)
@@ -107,7 +118,8 @@ def tick_points(spark: SparkSession, data_dir: str) -> DataFrame:
     await_all(app.start_price_points(run.stream(), run.store, run.runner))
     fields = ("open", "close", "high", "low", "volume")
     message_id = F.col("write_id").alias("message_id")
-    return run.store.columns(*fields).select("measurement", "point_time", "tag", *fields, message_id)
+    points = run.store.columns(*fields)
+    return points.select("measurement", "point_time", "tag", *fields, message_id)
 
 
 def stream_arrival_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +130,12 @@ def stream_arrival_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("id")
 
 
+def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute price bars of the live feed, each written as soon as it is final."""
+    run = _feed_run(spark, data_dir)
+    return run.drain("minute-bars", live_minute_bars(run.stream()))
+
+
 def stream_rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short-term statistics from a second sliding window over the live returns."""
     run = _feed_run(spark, data_dir)

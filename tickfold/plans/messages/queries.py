@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickfold.jobs.points import correct_late_ticks
+from tickfold.jobs.points import correct_late_ticks, correct_metrics
 from tickfold.operators import corrections, messages
-from tickfold.plans.inputs import queue_messages
+from tickfold.plans.inputs import past_returns, queue_messages
 from tickfold.storage.files import materialize, scratch_folder
 from tickfold.storage.point_store import PointStore
 
@@ -26,6 +26,12 @@ def late_tick_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return correct_late_ticks(queue_messages(spark, data_dir), store)
 
 
+def late_tick_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the running statistics of the live sessions, this time with their late ticks."""
+    store = PointStore(spark, scratch_folder(spark, "points"))
+    return correct_metrics(past_returns(spark, data_dir), queue_messages(spark, data_dir), store)
+
+
 def allowed_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """For waits of 5 seconds to an hour, the share of windows that would still miss a tick."""
     ticks = messages.valid_ticks(queue_messages(spark, data_dir))

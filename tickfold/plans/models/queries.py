@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickfold.models import correlation, direction, factor, forecast, garch, profiles, regimes, robust
+from tickfold.models import (
+    correlation,
+    direction,
+    factor,
+    forecast,
+    garch,
+    profiles,
+    regimes,
+    robust,
+)
 from tickfold.plans.inputs import current_days, daily_closes
 from tickfold.sources.tables import read_table
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.jobs.points import backfill_returns, export_lines
+from tickfold.jobs.points import backfill_returns, export_lines, reconcile_returns
 from tickfold.operators.points import downsample, logged_points
 from tickfold.plans.inputs import write_log
 from tickfold.sources.tables import read_table
@@ -12,6 +12,12 @@ from tickfold.storage.point_server import PointServer
 from tickfold.storage.point_store import PointStore, gather_points, settle
 
 
+def _logged_store(spark: SparkSession, data_dir: str) -> PointStore:
+    store = PointStore(spark, scratch_folder(spark, "points"))
+    store.apply_log(write_log(spark, data_dir))
+    return store
+
+
 def _settled_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return settle(logged_points(write_log(spark, data_dir)))
 
@@ -31,9 +37,14 @@ def upsert_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_return_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archive's window returns into the store that the log built."""
-    store = PointStore(spark, scratch_folder(spark, "points"))
-    store.apply_log(write_log(spark, data_dir))
-    return backfill_returns(read_table(spark, data_dir, "tick_archive"), store)
+    archive = read_table(spark, data_dir, "tick_archive")
+    return backfill_returns(archive, _logged_store(spark, data_dir))
+
+
+def reconcile_return_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and day, how many stored return points match the archive or need a backfill."""
+    archive = read_table(spark, data_dir, "tick_archive")
+    return reconcile_returns(archive, _logged_store(spark, data_dir))
 
 
 def downsample_points(spark: SparkSession, data_dir: str) -> DataFrame:

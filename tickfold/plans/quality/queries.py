@@ -18,6 +18,11 @@ def frozen_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.frozen_quotes(read_table(spark, data_dir, "tick_archive"))
 
 
+def suspect_tick_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the suspect ticks bend each symbol's statistics: the same with and without them."""
+    return quality.suspect_tick_impact(read_table(spark, data_dir, "tick_archive"))
+
+
 def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which symbols have history, which have ticks, and which look misspelled."""
     ticks = valid_ticks(queue_messages(spark, data_dir))

@@ -38,7 +38,9 @@ def from_text(lines: DataFrame) -> DataFrame:
     )
 
 
-def message_stream(spark: SparkSession, source_format: str, options: Mapping[str, str]) -> DataFrame:
+def message_stream(
+    spark: SparkSession, source_format: str, options: Mapping[str, str]
+) -> DataFrame:
     """Open a Spark streaming source with `options`, such as `path` or `subscribe`.
 
     Besides files, text and Kafka, any connector works that yields the message columns.

@@ -87,7 +87,8 @@ class PointServer:
         while batch := list(islice(lines, self.points_per_request)):
             body = "\n".join(batch).encode()
             outcome = ("sent", self._send(body)) if self.url else ("dry_run", 0)
-            yield pd.DataFrame([(hashlib.sha256(body).hexdigest(), len(batch), len(body), *outcome)])
+            receipt = hashlib.sha256(body).hexdigest(), len(batch), len(body), *outcome
+            yield pd.DataFrame([receipt])
 
     def _send(self, body: bytes) -> int:
         """Post `body` until it is accepted, and return the number of attempts."""

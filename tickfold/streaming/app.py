@@ -12,8 +12,8 @@ from tickfold.storage.batch_table import BatchTable
 from tickfold.storage.point_server import POINTS_PER_WRITE
 from tickfold.storage.point_store import PointStore
 from tickfold.streaming.feed import DEFAULT_RULES, FeedRules, arrival_returns, live_returns
-from tickfold.streaming.intake import SideTable, start_intake
-from tickfold.streaming.runner import Runner
+from tickfold.streaming.intake import SideTable, start_intake, start_preview
+from tickfold.streaming.runner import Handler, Runner
 from tickfold.streaming.statistics import RunningStatistics
 
 PREVIEW_ROWS = 10
@@ -55,10 +55,8 @@ def start_market_app(
         if preview_rows:
             statistics_points.show(preview_rows, truncate=False)
 
-    return [
-        runner.for_each_result("returns-and-statistics", live_returns(messages, rules), publish),
-        *start_intake(messages, side_table, runner, rules, preview_rows),
-    ]
+    intake = start_intake(messages, publish, side_table, runner, rules)
+    return [intake, start_preview(messages, runner, preview_rows)] if preview_rows else [intake]
 
 
 def start_return_points(
@@ -70,11 +68,8 @@ def start_return_points(
     rules: FeedRules = DEFAULT_RULES,
 ) -> list[StreamingQuery]:
     """Write live returns to `sink` as points, and in full to a `table` of `LIVE_RETURN`."""
-    returns = live_returns(messages, rules, count_ticks=True)
-    return [
-        _publish_returns("returns", returns, sink, table, runner),
-        *start_intake(messages, side_table, runner, rules),
-    ]
+    publish = _return_publisher(sink, table)
+    return [start_intake(messages, publish, side_table, runner, rules, count_ticks=True)]
 
 
 def start_arrival_returns(
@@ -85,18 +80,16 @@ def start_arrival_returns(
     rules: FeedRules = DEFAULT_RULES,
 ) -> list[StreamingQuery]:
     """As `start_return_points`, with windows on the queue's clock."""
-    returns = arrival_returns(messages, rules, count_ticks=True)
-    return [_publish_returns("arrival-returns", returns, sink, table, runner)]
+    returns = arrival_returns(messages, rules, count_ticks=True).drop("window")
+    return [runner.for_each_result("arrival-returns", returns, _return_publisher(sink, table))]
 
 
-def _publish_returns(
-    name: str, returns: DataFrame, sink: PointSink, table: BatchTable, runner: Runner
-) -> StreamingQuery:
-    def publish(batch: DataFrame, number: int) -> None:
-        table.append(batch, number)
-        sink.write(return_points(batch))
+def _return_publisher(sink: PointSink, table: BatchTable) -> Handler:
+    def publish(returns: DataFrame, batch: int) -> None:
+        table.append(returns, batch)
+        sink.write(return_points(returns))
 
-    return runner.for_each_result(name, returns.drop("window"), publish)
+    return publish
 
 
 def start_historical_metrics(

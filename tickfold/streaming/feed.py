@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickfold.functions.clock import seconds_between
+from tickfold.operators.bars import fold_minutes
 from tickfold.operators.messages import (
     LIVE_TICK,
     MAX_DELAY_SECONDS,
@@ -71,8 +73,7 @@ def live_returns(
     is there only with `count_ticks`. It is the one column that redeliveries could change, so
     without it the stream need not remember any message ids.
     """
-    counts = is_valid() & (timeliness(rules.max_delay_seconds) == "timely")
-    ticks = _timed_ticks(messages, counts, "ts", rules.market_watermark)
+    ticks = _timed_ticks(messages, _is_timely(rules), "ts", rules.market_watermark)
     return _window_returns(ticks, LIVE_TICK, rules.window, count_ticks)
 
 
@@ -85,19 +86,54 @@ def arrival_returns(
     return _window_returns(ticks, _ARRIVED_TICK, rules.window, count_ticks)
 
 
+def triaged_returns(
+    messages: DataFrame, rules: FeedRules = DEFAULT_RULES, count_ticks: bool = False
+) -> DataFrame:
+    """The rows of `live_returns`, and one row for each message that they leave out.
+
+    Such a message is in the column `set_aside`, which is null for a return. Decoding is most of the
+    work of a feed, and a second query for these messages would do it all again. So each of them
+    passes the aggregation as a group of its own, which also merges its redeliveries.
+    """
+    ticks = _timed_ticks(messages, _is_timely(rules), "ts", rules.market_watermark)
+    fold = fold_counted_windows if count_ticks else fold_windows
+    windows = fold(ticks, LIVE_TICK, rules.window, "set_aside")
+    waited = seconds_between(F.col("set_aside.published_at"), F.col("window.end"))
+    is_first_window_of_message = waited <= rules.window.slide
+    kept = windows.where(LIVE_TICK.ends_differ() | is_first_window_of_message)
+    return kept.select(*_return_record(count_ticks), "set_aside")
+
+
+def live_minute_bars(messages: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
+    """One-minute price bars of the valid and timely ticks; see `bars.fold_minutes`."""
+    ticks = _timed_ticks(messages, _is_timely(rules), "ts", rules.market_watermark)
+    bars = fold_minutes(ticks.where(F.col("set_aside").isNull()), LIVE_TICK)
+    return bars.where(F.col("n_ticks") > 0)
+
+
+def _is_timely(rules: FeedRules) -> Column:
+    return is_valid() & (timeliness(rules.max_delay_seconds) == "timely")
+
+
 def _timed_ticks(messages: DataFrame, counts: Column, time: str, watermark: str) -> DataFrame:
-    """Heartbeats pass too, under the empty symbol, because they have to move the watermark."""
-    heartbeat = is_heartbeat()
+    """The ticks for which `counts` holds, with the column `time` as their `ts`.
+
+    All other rows get the empty symbol and the queue's time. They are `set_aside` unless they are
+    heartbeats, whose only task is to move the watermark.
+    """
+    is_tick = F.col("is_tick")
+    delivery = F.struct("message_id", "published_at", "payload")
     return (
         decode_messages(messages)
-        .where(heartbeat | counts)
+        .withColumn("is_tick", counts & ~is_heartbeat())
         .select(
             "message_id",
-            F.when(heartbeat, "").otherwise(F.col("symbol")).alias("symbol"),
-            F.when(heartbeat, F.col("published_at")).otherwise(F.col(time)).alias("ts"),
+            F.when(is_tick, F.col("symbol")).otherwise("").alias("symbol"),
+            F.when(is_tick, F.col(time)).otherwise(F.col("published_at")).alias("ts"),
             "id",
             *PRICES,
             "volume",
+            F.when(~is_tick & ~is_heartbeat(), delivery).alias("set_aside"),
         )
         .withWatermark("ts", watermark)
     )
@@ -106,8 +142,12 @@ def _timed_ticks(messages: DataFrame, counts: Column, time: str, watermark: str)
 def _window_returns(
     ticks: DataFrame, layout: TickLayout, window: SlidingWindow, count_ticks: bool
 ) -> DataFrame:
-    fold, counts = (fold_counted_windows, ["n_ticks"]) if count_ticks else (fold_windows, [])
+    fold = fold_counted_windows if count_ticks else fold_windows
+    windows = fold(ticks.where(F.col("set_aside").isNull()), layout, window)
+    return windows.where(layout.ends_differ()).select(*_return_record(count_ticks), "window")
+
+
+def _return_record(count_ticks: bool) -> list[Column | str]:
+    counts = ["n_ticks"] if count_ticks else []
     window_end = F.col("window.end").alias("window_end")
-    return fold(ticks, layout, window).select(
-        "symbol", window_end, *counts, *return_columns(), "last.id", "window"
-    )
+    return ["symbol", window_end, *counts, *return_columns(), "last.id"]

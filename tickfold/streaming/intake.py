@@ -1,4 +1,4 @@
-"""Keeping the messages that the return stream leaves out, so that none disappears unseen."""
+"""Taking the feed in: returns go to a handler, and whatever they leave out to a side table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +10,11 @@ from tickfold.operators.messages import (
     is_heartbeat,
     is_valid,
     payload_text,
-    quarantine,
     timeliness,
 )
 from tickfold.storage.batch_table import BatchTable
-from tickfold.streaming.feed import DEFAULT_RULES, FeedRules
-from tickfold.streaming.runner import Runner
+from tickfold.streaming.feed import FeedRules, triaged_returns
+from tickfold.streaming.runner import Handler, Runner
 
 _SET_ASIDE = (
     "message_id bigint, published_at timestamp, symbol string, ts timestamp, id string, "
@@ -27,44 +26,49 @@ _PREVIEW_WIDTH = 160
 
 
 class SideTable:
-    """The deliveries that were set aside, stored at `path` with their untouched payloads.
-
-    They are written as they come, which takes neither state nor a shuffle. Reading merges the
-    deliveries of one message.
-    """
+    """The messages that were set aside, each stored once at `path` with its untouched payload."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._deliveries = BatchTable(spark, path, _SET_ASIDE)
+        self._messages = BatchTable(spark, path, _SET_ASIDE)
 
     def add(self, messages: DataFrame, batch: int, max_delay_seconds: int) -> None:
-        """Set the invalid and the untimely among a micro-batch of messages aside."""
-        arrival = F.when(is_valid(), timeliness(max_delay_seconds))
-        left_out = decode_messages(messages).where(~arrival.eqNullSafe("timely"))
-        rows = left_out.select(*TICK_COLUMNS, "payload", "reason", arrival.alias("timeliness"))
-        self._deliveries.append(rows, batch)
+        """Store the invalid or untimely `messages` of a micro-batch, with what is wrong."""
+        arrival = F.when(is_valid(), timeliness(max_delay_seconds)).alias("timeliness")
+        rows = decode_messages(messages).select(*TICK_COLUMNS, "payload", "reason", arrival)
+        self._messages.append(rows, batch)
 
     def quarantined(self) -> DataFrame:
-        """Each invalid message once; see `messages.quarantine`."""
-        return quarantine(self._deliveries.read())
+        """The invalid messages, each with its `reason`."""
+        invalid = self._messages.read().where(~is_valid())
+        return invalid.select("message_id", "published_at", "reason", "payload")
 
     def untimely(self) -> DataFrame:
-        """Each valid tick once whose `timeliness` was 'early' or 'late'."""
-        ticks = self._deliveries.read().where(is_valid())
-        return ticks.select(*TICK_COLUMNS, "timeliness").distinct()
+        """The valid ticks whose `timeliness` was 'early' or 'late'."""
+        return self._messages.read().where(is_valid()).select(*TICK_COLUMNS, "timeliness")
 
 
 def start_intake(
     messages: DataFrame,
+    handle_returns: Handler,
     side_table: SideTable,
     runner: Runner,
-    rules: FeedRules = DEFAULT_RULES,
-    preview_rows: int = 0,
-) -> list[StreamingQuery]:
-    """Fill `side_table`, and print the first `preview_rows` messages of each batch."""
+    rules: FeedRules,
+    count_ticks: bool = False,
+) -> StreamingQuery:
+    """Call `handle_returns` for each batch that has `live_returns`, and fill `side_table`."""
+
+    def split(batch: DataFrame, number: int) -> None:
+        is_return = F.col("set_aside").isNull()
+        returns, left_out = batch.where(is_return), batch.where(~is_return)
+        if not left_out.isEmpty():
+            side_table.add(left_out.select("set_aside.*"), number, rules.max_delay_seconds)
+        if not returns.isEmpty():
+            handle_returns(returns.drop("set_aside"), number)
+
+    return runner.for_each_result("returns", triaged_returns(messages, rules, count_ticks), split)
 
-    def set_aside(batch: DataFrame, number: int) -> None:
-        if preview_rows:
-            batch.withColumn("payload", payload_text()).show(preview_rows, _PREVIEW_WIDTH)
-        side_table.add(batch, number, rules.max_delay_seconds)
 
-    return [runner.for_each_batch("intake", messages.where(~is_heartbeat()), set_aside)]
+def start_preview(messages: DataFrame, runner: Runner, rows: int) -> StreamingQuery:
+    """Print the first `rows` messages of each batch. The others are not even read."""
+    texts = messages.where(~is_heartbeat()).withColumn("payload", payload_text())
+    return runner.for_each_batch("preview", texts, lambda some, _: some.show(rows, _PREVIEW_WIDTH))

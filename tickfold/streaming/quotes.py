@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickfold.functions.clock import utc_date
 from tickfold.functions.numbers import simple_return
-from tickfold.operators.messages import LIVE_TICK, parse_ticks
+from tickfold.operators.messages import LIVE_TICK, valid_ticks
 from tickfold.operators.windows import end_ticks
 from tickfold.schemas import SIDES
 from tickfold.storage.batch_table import BatchTable
@@ -62,7 +62,21 @@ def start_latest_quotes(
 ) -> list[StreamingQuery]:
     """Keep `quotes` up to date with every valid tick that is not dated after its publication.
 
-    `max_disorder` bounds the memory for redeliveries, as in `parse_ticks`.
+    `max_disorder` bounds the memory for redeliveries, as in `messages.parse_ticks`.
     """
-    ticks = parse_ticks(messages, max_disorder).where(F.col("ts") <= F.col("published_at"))
-    return [runner.for_each_result("quotes", ticks, quotes.upsert)]
+    ticks = valid_ticks(messages).where(F.col("ts") <= F.col("published_at"))
+    ticks = ticks.select(*LIVE_TICK.order, "published_at", "symbol", *SIDES)
+    if max_disorder is not None:
+        ticks = ticks.withWatermark("published_at", max_disorder)
+    return [runner.for_each_result("quotes", _first_sightings(ticks), quotes.upsert, "update")]
+
+
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """In update mode, each distinct row once, in the first micro-batch that has it.
+
+    `dropDuplicates` would send all copies of a row to one task, whereas an aggregation merges them
+    before its shuffle. A row is new as long as its first and its latest batch are the same.
+    """
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return stamped.groupBy(*rows.columns).agg(is_new).where("is_new").drop("is_new")

@@ -50,10 +50,12 @@ class Runner:
         """
         return self._start(name, stream.sparkSession, stream.writeStream.foreachBatch(handle))
 
-    def for_each_result(self, name: str, stream: DataFrame, handle: Handler) -> StreamingQuery:
-        """As `for_each_batch`, for a stateful stream, which has rows only when a window closes.
+    def for_each_result(
+        self, name: str, stream: DataFrame, handle: Handler, output_mode: str = "append"
+    ) -> StreamingQuery:
+        """As `for_each_batch`, for a stateful stream, whose batches often have no rows.
 
-        Batches without rows are skipped. The others are cached, so `handle` may read them often.
+        Those are skipped. The others are cached, so `handle` may read them often.
         """
 
         def handle_unless_empty(batch: DataFrame, number: int) -> None:
@@ -65,7 +67,8 @@ class Runner:
             finally:
                 batch.unpersist()
 
-        return self.for_each_batch(name, stream, handle_unless_empty)
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_unless_empty)
+        return self._start(name, stream.sparkSession, writer)
 
     def state(self, spark: SparkSession, name: str, schema: str) -> BatchTable:
         """A table inside the checkpoint, for what a handler carries from batch to batch."""

@@ -147,7 +147,8 @@ def start_decayed_volatility(
 
     def advance(batch: DataFrame, number: int) -> None:
         carried = levels.read_snapshot(before=number).where("is_latest")
-        new = levels.append(continue_decay(carried, batch, decay), number).dropna(subset="window_end")
+        stored = levels.append(continue_decay(carried, batch, decay), number)
+        new = stored.dropna(subset="window_end")
         table.append(
             new.select("symbol", "window_end", "n", F.sqrt("level").alias("decayed_vol")), number
         )
