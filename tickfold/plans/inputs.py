@@ -32,7 +32,7 @@ def daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of `history_lines`, each with the place and width of its file's header."""
-    return with_headers(read_table(spark, data_dir, "history_lines"))
+    return with_headers(spread_over_cores(read_table(spark, data_dir, "history_lines")))
 
 
 def past_returns(spark: SparkSession, data_dir: str) -> DataFrame:
