@@ -32,13 +32,13 @@ def test_a_window_compares_each_price_of_its_last_tick_with_its_first(spark):
         ("A", at(0), at(15), 3, 0.1, 0.2, 0.3, -0.5, 30.0, 3),
         ("A", at(10), at(25), 2, 1.0, -1 / 12, 31 / 13, 4.5, None, 4),
     ]
-    assert_rows(archive.window_returns(ticks(spark, *rows)), expected)
+    assert_rows(archive.window_returns(ticks(spark, *rows), count_ticks=True), expected)
 
 
 def test_ties_in_time_go_by_id_and_a_zero_price_gives_no_return(spark):
     rows = ticks(spark, archived(900, 7, 5.0), archived(3, 7, 0.0), archived(70, 7, 1.0))
-    returns = archive.window_returns(rows).select("n_ticks", "close_return", "last_tick_id")
-    assert_rows(returns, [(3, None, 900)])
+    returns = archive.window_returns(rows, count_ticks=True)
+    assert_rows(returns.select("n_ticks", "close_return", "last_tick_id"), [(3, None, 900)])
 
 
 @pytest.mark.parametrize("length, slide", [(7, 3), (60, 60)])
@@ -51,14 +51,16 @@ def test_other_windows_match_a_plain_enumeration(spark, length, slide):
         if len(inside) > 1:
             first, last = 100 + inside[0][1], 100 + inside[-1][1]
             expected.append((at(start + length), len(inside), (last - first) / first))
-    returns = archive.window_returns(ticks(spark, *rows), SlidingWindow(length, slide))
+    recorded, window = ticks(spark, *rows, *rows), SlidingWindow(length, slide)
+    returns = archive.window_returns(recorded, window, count_ticks=True)
     assert_rows(returns.select("window_end", "n_ticks", "close_return"), expected)
+    assert_same(archive.window_returns(recorded, window), returns.drop("n_ticks"))
 
 
 def test_a_crowded_window_is_counted_in_blocks_of_ids(spark):
     rows = [archived(number * 20_000, 7, 10.0 + number) for number in range(-5, 16)]
     crowded = ticks(spark, *rows, *rows[:4], *[rows[9]] * 300)
-    returns = archive.window_returns(crowded)
+    returns = archive.window_returns(crowded, count_ticks=True)
     assert_rows(returns.select("n_ticks", "close_return"), [(21, 4.0)])
     bars = archive.minute_bars(crowded)
     assert_rows(bars.select("n_ticks", "volume", "weighted_close"), [(21, 21.0, 15.0)])

@@ -35,7 +35,7 @@ def test_a_payload_is_parsed_once_and_inside_the_jvm(spark, data_dir, plan):
 
 def test_window_returns_combine_ticks_before_they_shuffle(spark, data_dir, plan):
     text = plan(archive.window_returns(read_table(spark, data_dir, "tick_archive")))
-    assert steps(text, "Scan") == 1 and steps(text, "Window") == 0
+    assert steps(text, "Scan") == steps(text, "Exchange") == 1 and steps(text, "Window") == 0
     assert text.index("partial_min") < text.index("hashpartitioning")
     assert re.search(r"PushedFilters: .*IsNotNull\(symbol\)", text)
 

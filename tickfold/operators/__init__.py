@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames."""
+"""DataFrame transformations.
+
+Building a column expression takes a call to the JVM for each of its nodes. The large ones that a
+stream needs in every micro-batch therefore come from cached functions; columns are immutable.
+"""

@@ -24,8 +24,9 @@ from tickfold.operators.windows import (
     TickLayout,
     end_ticks,
     end_to_end_return,
-    fold_counted_windows,
+    fold_windows,
     return_columns,
+    window_columns,
 )
 from tickfold.schemas import PRICES, SIDES
 
@@ -46,14 +47,18 @@ def usable_ticks(archive: DataFrame) -> DataFrame:
     return archive.where(_is_complete()).withColumn("volume", finite_or_null(F.col("volume")))
 
 
-def window_returns(archive: DataFrame, window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:
-    """One return record per symbol and window that holds at least two ticks."""
-    windows = fold_counted_windows(usable_ticks(archive), _TICK, window)
+def window_returns(
+    archive: DataFrame, window: SlidingWindow = DEFAULT_WINDOW, count_ticks: bool = False
+) -> DataFrame:
+    """One return record per symbol and window that holds at least two ticks.
+
+    `count_ticks` adds their number, `n_ticks`; see `windows.fold_windows`.
+    """
+    windows = fold_windows(usable_ticks(archive), _TICK, window, count_ticks)
     return windows.where(_TICK.ends_differ()).select(
         "symbol",
         F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "n_ticks",
+        *window_columns(count_ticks),
         *return_columns(),
         F.col("last.tick_id").alias("last_tick_id"),
     )

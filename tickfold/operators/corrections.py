@@ -19,14 +19,15 @@ from tickfold.operators.windows import (
     fold_panes,
     fold_windows,
     return_columns,
+    window_columns,
 )
 
 
 def complete_returns(ticks: DataFrame, window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:
     """The return of every window as it would have been had no tick come late."""
     windows = fold_windows(ticks.where(delay_seconds() >= 0), LIVE_TICK, window)
-    window_end = F.col("window.end").alias("window_end")
-    return windows.where(LIVE_TICK.ends_differ()).select("symbol", window_end, *return_columns())
+    with_return = windows.where(LIVE_TICK.ends_differ())
+    return with_return.select("symbol", *window_columns(), *return_columns())
 
 
 def late_tick_corrections(
@@ -43,7 +44,7 @@ def late_tick_corrections(
     timely = arrival == "timely"
     counted = ticks.withColumn("arrival", timeliness(max_delay_seconds)).where(arrival != "early")
     windows = (
-        fold_panes(counted, LIVE_TICK, window, "arrival")
+        fold_panes(counted, LIVE_TICK, window, ["arrival"])
         .groupBy("symbol", window.over_windows())
         .agg(
             *end_ticks("first", "last"),

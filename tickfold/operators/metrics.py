@@ -4,8 +4,9 @@ Inputs have the columns `symbol`, `open_return` and `close_return`; null returns
 """
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickfold.functions.clock import HOUR, floor_time
@@ -70,8 +71,13 @@ def pooled_metrics(extended: DataFrame) -> DataFrame:
 
 def summarize(returns: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame:
     """Reduce returns to one row per `by`, with their moments packed into `open` and `close`."""
-    packed = (Moments.of_group(f"{side}_return").pack().alias(side) for side in SIDES)
-    return returns.groupBy(*by).agg(*packed)
+    return returns.groupBy(*by).agg(*pack_sides())
+
+
+@cache
+def pack_sides() -> tuple[Column, ...]:
+    """Aggregates: the moments of the open and the close returns, as `open` and `close`."""
+    return tuple(Moments.of_group(f"{side}_return").pack().alias(side) for side in SIDES)
 
 
 def unpack_sides() -> dict[str, Moments]:
@@ -86,19 +92,23 @@ def accumulate(rows: DataFrame, columns: Sequence[str], order: WindowSpec) -> Da
     precision is lost when the sums are centred again.
     """
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    centres = {
-        f"{name}_centre": F.first(f"{name}.mean", ignorenulls=True).over(so_far) for name in columns
-    }
-    sums, merged = {}, {}
+    centres, sums, merged = {}, {}, {}
     for name in columns:
-        centre = F.col(f"{name}_centre")
-        terms = Moments.unpack(name).power_sums(centre)
-        totals = {f"{name}_sum{k}": F.sum(term).over(so_far) for k, term in enumerate(terms)}
-        sums.update(totals)
-        merged[name] = Moments.from_power_sums([F.col(total) for total in totals], centre).pack()
+        centres[f"{name}_centre"] = F.first(f"{name}.mean", ignorenulls=True).over(so_far)
+        terms, merged[name] = _about_centre(name)
+        sums.update({total: F.sum(term).over(so_far) for total, term in terms.items()})
     return rows.withColumns(centres).withColumns(sums).withColumns(merged).select(*rows.columns)
 
 
+@cache
+def _about_centre(name: str) -> tuple[dict[str, Column], Column]:
+    """A row's power sums, by the names of their totals, and the moments that those totals give."""
+    centre = F.col(f"{name}_centre")
+    power_sums = Moments.unpack(name).power_sums(centre)
+    terms = {f"{name}_sum{power}": term for power, term in enumerate(power_sums)}
+    return terms, Moments.from_power_sums([F.col(total) for total in terms], centre).pack()
+
+
 def continue_moments(
     carried: DataFrame, returns: DataFrame, by: Sequence[str] = ("symbol",)
 ) -> DataFrame:
@@ -138,14 +148,14 @@ def running_metrics(history: DataFrame, returns: DataFrame, shape: bool = True)
 
 def metrics_as_of(running: DataFrame, shape: bool = False) -> DataFrame:
     """The statistics at each window return of a result of `continue_moments`."""
+    at_returns = running.where(F.col("window_end").isNotNull())
+    return at_returns.select("symbol", F.col("window_end").alias("as_of"), *_statistics(shape))
+
+
+@cache
+def _statistics(shape: bool) -> tuple[Column, ...]:
     sides = unpack_sides()
-    return running.where(F.col("window_end").isNotNull()).select(
-        "symbol",
-        F.col("window_end").alias("as_of"),
-        *count_columns(sides),
-        *metric_columns(sides),
-        *(shape_columns(sides) if shape else []),
-    )
+    return *count_columns(sides), *metric_columns(sides), *(shape_columns(sides) if shape else [])
 
 
 def with_frame_moments(rows: DataFrame, value: str, frame: WindowSpec) -> tuple[DataFrame, Moments]:

@@ -1,6 +1,8 @@
 """Time-series points (`schemas.POINT`): building them from results, and working with them."""
 
 from collections.abc import Mapping
+from functools import cache
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,15 +49,20 @@ def point_columns(
     measurement: Column, tag: str, time: str, fields: Mapping[str, str]
 ) -> list[Column]:
     """The columns of a point. `fields` maps names to columns; a value is null unless finite."""
-    entries = ((F.lit(name), finite_or_null(F.col(column))) for name, column in fields.items())
     return [
         measurement.alias("measurement"),
         F.lit(tag).alias("tag"),
         F.col(time).alias("point_time"),
-        F.create_map(*(part for entry in entries for part in entry)).alias("fields"),
+        _field_map(*fields.items()).alias("fields"),
     ]
 
 
+@cache
+def _field_map(*fields: tuple[str, str]) -> Column:
+    entries = ((F.lit(name), finite_or_null(F.col(column))) for name, column in fields)
+    return F.create_map(*chain.from_iterable(entries))
+
+
 def return_points(returns: DataFrame) -> DataFrame:
     """A point at the end of each window, with its four returns and its volume."""
     columns = point_columns(price_measurement(), RETURN_TAG, "window_end", RETURN_FIELDS)

@@ -5,6 +5,8 @@ behind for good. Versions that last are accumulated; the few that get replaced a
 for the loads at which they were current.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,15 +54,20 @@ def metrics_per_load(log: DataFrame, other_years: DataFrame | None = None) -> Da
         loads = loads.unionByName(other_years.drop("year"), allowMissingColumns=True)
 
     by_load = Window.partitionBy("symbol").orderBy("current_at")
-    sides = {"close": Moments.unpack("close").merge(Moments.unpack("passing"))}
     return (
         accumulate(loads, ["close"], by_load)
         .withColumn("n_days", F.sum("n_days").over(by_load))
         .where(F.col("loaded_at").isNotNull())
-        .select("symbol", "loaded_at", "n_days", *count_columns(sides), *metric_columns(sides))
+        .select("symbol", "loaded_at", "n_days", *_statistics())
     )
 
 
+@cache
+def _statistics() -> tuple[Column, ...]:
+    sides = {"close": Moments.unpack("close").merge(Moments.unpack("passing"))}
+    return *count_columns(sides), *metric_columns(sides)
+
+
 def _versions(log: DataFrame) -> DataFrame:
     """Each load's best version of a day, and the steps between which it is current.
 

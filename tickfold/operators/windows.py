@@ -5,7 +5,9 @@ ticks before the shuffle, a stream keeps two ticks per open window however busy
 copies of a tick change nothing. The same functions serve tables and streams.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 from math import gcd
 
 from pyspark.sql import Column, DataFrame
@@ -80,21 +82,25 @@ def end_ticks(first: Column | str, last: Column | str | None = None) -> list[Col
 
 
 def fold_windows(
-    ticks: DataFrame, layout: TickLayout, window: SlidingWindow, *by: str
+    ticks: DataFrame,
+    layout: TickLayout,
+    window: SlidingWindow,
+    count_ticks: bool = False,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """The `first` and `last` tick per `symbol`, `window` and `by`."""
-    return ticks.groupBy("symbol", window.over("ts"), *by).agg(*end_ticks(layout.pack()))
+    """The `first` and `last` tick per `symbol`, `window` and `by`.
 
-
-def fold_counted_windows(
-    ticks: DataFrame, layout: TickLayout, window: SlidingWindow, *by: str
-) -> DataFrame:
-    """As `fold_windows`, plus the exact number of distinct ticks, `n_ticks`."""
-    windows = fold_panes(ticks, layout, window, *by).groupBy("symbol", window.over_windows(), *by)
+    `count_ticks` adds the exact number of distinct ticks, `n_ticks`, which takes a second shuffle.
+    """
+    if not count_ticks:
+        return ticks.groupBy("symbol", window.over("ts"), *by).agg(*end_ticks(layout.pack()))
+    windows = fold_panes(ticks, layout, window, by).groupBy("symbol", window.over_windows(), *by)
     return windows.agg(*end_ticks("first", "last"), F.sum("n_ticks").alias("n_ticks"))
 
 
-def fold_panes(ticks: DataFrame, layout: TickLayout, window: SlidingWindow, *by: str) -> DataFrame:
+def fold_panes(
+    ticks: DataFrame, layout: TickLayout, window: SlidingWindow, by: Sequence[str] = ()
+) -> DataFrame:
     """`first`, `last` and `n_ticks` of the pieces that the windows of a `symbol` are made of.
 
     A piece lies within one pane, its `window`, and has one value of `by`. Only pieces, not ticks,
@@ -111,7 +117,14 @@ def end_to_end_return(price: str, first: str = "first", last: str = "last") -> C
     return simple_return(F.col(f"{last}.{price}"), F.col(f"{first}.{price}"))
 
 
-def return_columns() -> list[Column]:
+def window_columns(count_ticks: bool = False) -> list[Column]:
+    """From `fold_windows`: `window_end`, and `n_ticks` if the ticks were counted."""
+    window_end = F.col("window.end").alias("window_end")
+    return [window_end, F.col("n_ticks")] if count_ticks else [window_end]
+
+
+@cache
+def return_columns() -> tuple[Column, ...]:
     """From `end_ticks`: `<price>_return` for the four prices, and the last tick's `volume`."""
-    returns = [end_to_end_return(price).alias(f"{price}_return") for price in PRICES]
-    return [*returns, F.col("last.volume").alias("volume")]
+    returns = (end_to_end_return(price).alias(f"{price}_return") for price in PRICES)
+    return *returns, F.col("last.volume").alias("volume")

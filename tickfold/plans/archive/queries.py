@@ -3,60 +3,58 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.operators import archive, diagnostics
+from tickfold.plans.inputs import archived_returns, archived_ticks
 from tickfold.sources.history_files import write_history
-from tickfold.sources.tables import read_table
 from tickfold.storage.files import materialize, scratch_folder
 
 
 def window_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One return record per symbol and 15-second window, every 10 seconds."""
-    return archive.window_returns(read_table(spark, data_dir, "tick_archive"))
+    return archive.window_returns(archived_ticks(spark, data_dir), count_ticks=True)
 
 
 def tick_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns of each tick against its symbol's previous tick."""
-    return archive.tick_returns(read_table(spark, data_dir, "tick_archive"))
+    return archive.tick_returns(archived_ticks(spark, data_dir))
 
 
 def suspect_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks that would distort returns: incomplete bars, impossible prices and isolated spikes."""
-    return archive.suspect_ticks(read_table(spark, data_dir, "tick_archive"))
+    return archive.suspect_ticks(archived_ticks(spark, data_dir))
 
 
 def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table of one-minute price bars with volume and volume-weighted price."""
-    bars = archive.minute_bars(read_table(spark, data_dir, "tick_archive"))
-    return materialize(bars, "minute-bars")
+    return materialize(archive.minute_bars(archived_ticks(spark, data_dir)), "minute-bars")
 
 
 def build_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute day-over-day returns and write them as the CSV history that a stream starts from."""
-    days = archive.daily_history(read_table(spark, data_dir, "tick_archive"))
-    days = materialize(days, "daily-history")
+    days = materialize(archive.daily_history(archived_ticks(spark, data_dir)), "daily-history")
     write_history(days, scratch_folder(spark, "history-csv"))
     return days
 
 
 def horizon_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return statistics for windows of 15 seconds to 15 minutes, to help choose a window length."""
-    return archive.horizon_metrics(read_table(spark, data_dir, "tick_archive"))
+    return archive.horizon_metrics(archived_ticks(spark, data_dir))
 
 
 def return_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each window's close return repeats that of the window it overlaps."""
-    return diagnostics.autocorrelation(window_returns(spark, data_dir))
+    return diagnostics.autocorrelation(archived_returns(spark, data_dir))
 
 
 def intraday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each symbol's window returns by time of day, in slots of five minutes."""
-    return diagnostics.intraday_profile(window_returns(spark, data_dir))
+    return diagnostics.intraday_profile(archived_returns(spark, data_dir))
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's price variation per day, from its minute-to-minute returns."""
-    return archive.realized_volatility(read_table(spark, data_dir, "tick_archive"))
+    return archive.realized_volatility(archived_ticks(spark, data_dir))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate tail and median tick-to-tick returns per symbol."""
-    return archive.return_quantiles(read_table(spark, data_dir, "tick_archive"))
+    return archive.return_quantiles(archived_ticks(spark, data_dir))

@@ -5,20 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tickfold.jobs.history import HistoryTable
 from tickfold.jobs.points import backfill_metrics
 from tickfold.operators import drift, history, metrics
-from tickfold.operators.archive import window_returns
-from tickfold.plans.inputs import headed_lines, history_folders, past_returns
+from tickfold.plans.inputs import (
+    archived_returns,
+    archived_ticks,
+    headed_lines,
+    history_folders,
+    past_returns,
+)
 from tickfold.sources.history_files import load_history
-from tickfold.sources.tables import read_table
 from tickfold.storage.files import materialize, scratch_folder
 from tickfold.storage.point_store import PointStore
 
 
-def _new_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return window_returns(read_table(spark, data_dir, "tick_archive"))
-
-
 def _extended(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.extend_history(past_returns(spark, data_dir), _new_returns(spark, data_dir))
+    return metrics.extend_history(past_returns(spark, data_dir), archived_returns(spark, data_dir))
 
 
 def load_return_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def extend_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history as a table and append the archive's window returns to it."""
     table = HistoryTable(spark, scratch_folder(spark, "extended-history"))
     table.start_from(past_returns(spark, data_dir))
-    table.extend(_new_returns(spark, data_dir))
+    table.extend(archived_returns(spark, data_dir))
     return table.read()
 
 
@@ -69,4 +69,4 @@ def backfill_historical_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     """Rebuild the running statistics from the CSV history and the archive, and write the points."""
     loaded = load_history(spark, history_folders(spark, data_dir))
     store = PointStore(spark, scratch_folder(spark, "points"))
-    return backfill_metrics(loaded, read_table(spark, data_dir, "tick_archive"), store)
+    return backfill_metrics(loaded, archived_ticks(spark, data_dir), store)

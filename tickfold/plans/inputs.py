@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickfold.operators.archive import window_returns
 from tickfold.operators.daily import close_returns, current_returns
 from tickfold.operators.frames import spread_over_cores
 from tickfold.operators.history import typed_history, with_headers
@@ -20,6 +21,16 @@ def write_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_over_cores(read_table(spark, data_dir, "point_writes"))
 
 
+def archived_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of `tick_archive`, with their copies and flaws."""
+    return read_table(spark, data_dir, "tick_archive")
+
+
+def archived_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The window returns of `tick_archive`."""
+    return window_returns(archived_ticks(spark, data_dir))
+
+
 def current_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every day in `daily_returns`."""
     return current_returns(read_table(spark, data_dir, "daily_returns"))

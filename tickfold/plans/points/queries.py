@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickfold.jobs.points import backfill_returns, export_lines, reconcile_returns
 from tickfold.operators.points import downsample, logged_points
-from tickfold.plans.inputs import write_log
+from tickfold.plans.inputs import archived_ticks, write_log
 from tickfold.sources.tables import read_table
 from tickfold.storage.files import materialize, scratch_folder
 from tickfold.storage.point_server import PointServer
@@ -37,14 +37,12 @@ def upsert_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_return_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archive's window returns into the store that the log built."""
-    archive = read_table(spark, data_dir, "tick_archive")
-    return backfill_returns(archive, _logged_store(spark, data_dir))
+    return backfill_returns(archived_ticks(spark, data_dir), _logged_store(spark, data_dir))
 
 
 def reconcile_return_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series and day, how many stored return points match the archive or need a backfill."""
-    archive = read_table(spark, data_dir, "tick_archive")
-    return reconcile_returns(archive, _logged_store(spark, data_dir))
+    return reconcile_returns(archived_ticks(spark, data_dir), _logged_store(spark, data_dir))
 
 
 def downsample_points(spark: SparkSession, data_dir: str) -> DataFrame:

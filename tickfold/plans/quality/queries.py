@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.operators import quality
 from tickfold.operators.messages import parse_ticks, valid_ticks
-from tickfold.plans.inputs import current_days, past_returns, queue_messages
+from tickfold.plans.inputs import archived_ticks, current_days, past_returns, queue_messages
 from tickfold.sources.tables import read_table
 
 
@@ -15,18 +15,18 @@ def republished_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frozen_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of three minutes or more in which a symbol kept ticking at one unchanged close."""
-    return quality.frozen_quotes(read_table(spark, data_dir, "tick_archive"))
+    return quality.frozen_quotes(archived_ticks(spark, data_dir))
 
 
 def suspect_tick_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the suspect ticks bend each symbol's statistics: the same with and without them."""
-    return quality.suspect_tick_impact(read_table(spark, data_dir, "tick_archive"))
+    return quality.suspect_tick_impact(archived_ticks(spark, data_dir))
 
 
 def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which symbols have history, which have ticks, and which look misspelled."""
     ticks = valid_ticks(queue_messages(spark, data_dir))
-    archive = read_table(spark, data_dir, "tick_archive")
+    archive = archived_ticks(spark, data_dir)
     return quality.symbol_coverage(past_returns(spark, data_dir), archive, ticks)
 
 

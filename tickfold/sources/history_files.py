@@ -115,21 +115,13 @@ def write_history_lines(lines: DataFrame, path: str, lines_per_file: int = 50_00
     """
     line_no = F.col("line_no")
     lines = lines.withColumn("piece", F.floor(line_no / lines_per_file))
-    later_pieces = lines.where(line_no >= lines_per_file).select(*FILE, "piece").distinct()
-    headers = (
-        lines.where(~is_blank(F.col("line")))
-        .groupBy(*FILE)
-        .agg(F.min(F.struct(line_no, "line")).alias("header"))
-    )
-    repeated_headers = (
-        later_pieces.join(headers, list(FILE))
-        .select(*FILE, "piece", "header.*")
-        .where(line_no < F.col("piece") * lines_per_file)
-    )
+    beyond_first_piece = lines.where(line_no >= lines_per_file)
+    if not beyond_first_piece.isEmpty():
+        later_pieces = beyond_first_piece.select(*FILE, "piece").distinct()
+        lines = lines.unionByName(_repeated_headers(lines, later_pieces))
     in_order = F.sort_array(F.collect_list(F.struct(line_no, "line")))
     files = (
-        lines.unionByName(repeated_headers)
-        .repartitionByRange(shuffle_width(lines.sparkSession), *FILE, "piece")
+        lines.repartitionByRange(shuffle_width(lines.sparkSession), *FILE, "piece")
         .groupBy(*FILE, "piece")
         .agg(F.array_join(in_order["line"], "\n").alias("text"))
         .select(F.url_encode("symbol").alias("symbol"), "text")
@@ -137,5 +129,14 @@ def write_history_lines(lines: DataFrame, path: str, lines_per_file: int = 50_00
     _symbol_folders(files).option("maxRecordsPerFile", 1).text(path)
 
 
+def _repeated_headers(lines: DataFrame, pieces: DataFrame) -> DataFrame:
+    """A copy of its file's header for each of `pieces` that begins after that header."""
+    first_filled = F.min(F.struct("line_no", "line", "piece")).alias("header")
+    headers = lines.where(~is_blank(F.col("line"))).groupBy(*FILE).agg(first_filled)
+    headless = pieces.join(headers, list(FILE)).where(F.col("header.piece") < F.col("piece"))
+    copies = headless.select(*FILE, "piece", "header.line_no", "header.line")
+    return materialize(copies, "repeated-headers")
+
+
 def _symbol_folders(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**_PLAIN_LOCAL_FILES).partitionBy("symbol")

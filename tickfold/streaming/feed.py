@@ -24,9 +24,9 @@ from tickfold.operators.windows import (
     DEFAULT_WINDOW,
     SlidingWindow,
     TickLayout,
-    fold_counted_windows,
     fold_windows,
     return_columns,
+    window_columns,
 )
 from tickfold.schemas import PRICES
 
@@ -73,7 +73,7 @@ def live_returns(
     is there only with `count_ticks`. It is the one column that redeliveries could change, so
     without it the stream need not remember any message ids.
     """
-    ticks = _timed_ticks(messages, _is_timely(rules), "ts", rules.market_watermark)
+    ticks = _without_set_aside(_on_market_clock(messages, rules))
     return _window_returns(ticks, LIVE_TICK, rules.window, count_ticks)
 
 
@@ -81,9 +81,9 @@ def arrival_returns(
     messages: DataFrame, rules: FeedRules = DEFAULT_RULES, count_ticks: bool = False
 ) -> DataFrame:
     """As `live_returns`, on the queue's clock: no tick is late, and none needs a market time."""
-    counts = is_valid() | (F.col("reason") == "bad_timestamp")
-    ticks = _timed_ticks(messages, counts, "published_at", rules.queue_watermark)
-    return _window_returns(ticks, _ARRIVED_TICK, rules.window, count_ticks)
+    objection = F.nullif(F.col("reason"), F.lit("bad_timestamp"))
+    rows = _on_clock(messages, "published_at", rules.queue_watermark, objection)
+    return _window_returns(_without_set_aside(rows), _ARRIVED_TICK, rules.window, count_ticks)
 
 
 def triaged_returns(
@@ -91,13 +91,12 @@ def triaged_returns(
 ) -> DataFrame:
     """The rows of `live_returns`, and one row for each message that they leave out.
 
-    Such a message is in the column `set_aside`, which is null for a return. Decoding is most of the
-    work of a feed, and a second query for these messages would do it all again. So each of them
-    passes the aggregation as a group of its own, which also merges its redeliveries.
+    Such a message and its `reason` are in the column `set_aside`, which is null for a return.
+    Decoding is most of the work of a feed, and a second query for these messages would do it all
+    again. So each passes the aggregation as a group of its own, which also merges its redeliveries.
     """
-    ticks = _timed_ticks(messages, _is_timely(rules), "ts", rules.market_watermark)
-    fold = fold_counted_windows if count_ticks else fold_windows
-    windows = fold(ticks, LIVE_TICK, rules.window, "set_aside")
+    rows = _on_market_clock(messages, rules)
+    windows = fold_windows(rows, LIVE_TICK, rules.window, count_ticks, by=["set_aside"])
     waited = seconds_between(F.col("set_aside.published_at"), F.col("window.end"))
     is_first_window_of_message = waited <= rules.window.slide
     kept = windows.where(LIVE_TICK.ends_differ() | is_first_window_of_message)
@@ -106,26 +105,26 @@ def triaged_returns(
 
 def live_minute_bars(messages: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
     """One-minute price bars of the valid and timely ticks; see `bars.fold_minutes`."""
-    ticks = _timed_ticks(messages, _is_timely(rules), "ts", rules.market_watermark)
-    bars = fold_minutes(ticks.where(F.col("set_aside").isNull()), LIVE_TICK)
-    return bars.where(F.col("n_ticks") > 0)
+    ticks = _without_set_aside(_on_market_clock(messages, rules))
+    return fold_minutes(ticks, LIVE_TICK).where(F.col("n_ticks") > 0)
 
 
-def _is_timely(rules: FeedRules) -> Column:
-    return is_valid() & (timeliness(rules.max_delay_seconds) == "timely")
+def _on_market_clock(messages: DataFrame, rules: FeedRules) -> DataFrame:
+    untimely = F.nullif(timeliness(rules.max_delay_seconds), F.lit("timely"))
+    return _on_clock(messages, "ts", rules.market_watermark, F.coalesce("reason", untimely))
 
 
-def _timed_ticks(messages: DataFrame, counts: Column, time: str, watermark: str) -> DataFrame:
-    """The ticks for which `counts` holds, with the column `time` as their `ts`.
+def _on_clock(messages: DataFrame, time: str, watermark: str, objection: Column) -> DataFrame:
+    """Decoded messages as ticks, with the column `time` as their watermarked `ts`.
 
-    All other rows get the empty symbol and the queue's time. They are `set_aside` unless they are
-    heartbeats, whose only task is to move the watermark.
+    A message with an `objection` is `set_aside` for that reason. It gets the empty symbol and the
+    queue's time, as does a heartbeat, whose only task is to move the watermark.
     """
-    is_tick = F.col("is_tick")
-    delivery = F.struct("message_id", "published_at", "payload")
+    is_tick = is_valid() & ~is_heartbeat()
+    message = F.struct("message_id", "published_at", "reason", "payload")
     return (
         decode_messages(messages)
-        .withColumn("is_tick", counts & ~is_heartbeat())
+        .withColumn("reason", objection)
         .select(
             "message_id",
             F.when(is_tick, F.col("symbol")).otherwise("").alias("symbol"),
@@ -133,21 +132,22 @@ def _timed_ticks(messages: DataFrame, counts: Column, time: str, watermark: str)
             "id",
             *PRICES,
             "volume",
-            F.when(~is_tick & ~is_heartbeat(), delivery).alias("set_aside"),
+            F.when(~is_valid() & ~is_heartbeat(), message).alias("set_aside"),
         )
         .withWatermark("ts", watermark)
     )
 
 
+def _without_set_aside(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("set_aside").isNull())
+
+
 def _window_returns(
     ticks: DataFrame, layout: TickLayout, window: SlidingWindow, count_ticks: bool
 ) -> DataFrame:
-    fold = fold_counted_windows if count_ticks else fold_windows
-    windows = fold(ticks.where(F.col("set_aside").isNull()), layout, window)
+    windows = fold_windows(ticks, layout, window, count_ticks)
     return windows.where(layout.ends_differ()).select(*_return_record(count_ticks), "window")
 
 
 def _return_record(count_ticks: bool) -> list[Column | str]:
-    counts = ["n_ticks"] if count_ticks else []
-    window_end = F.col("window.end").alias("window_end")
-    return ["symbol", window_end, *counts, *return_columns(), "last.id"]
+    return ["symbol", *window_columns(count_ticks), *return_columns(), "last.id"]

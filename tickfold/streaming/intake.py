@@ -4,23 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickfold.operators.messages import (
-    TICK_COLUMNS,
-    decode_messages,
-    is_heartbeat,
-    is_valid,
-    payload_text,
-    timeliness,
-)
+from tickfold.operators.messages import TICK_COLUMNS, decode_messages, is_heartbeat, payload_text
 from tickfold.storage.batch_table import BatchTable
 from tickfold.streaming.feed import FeedRules, triaged_returns
 from tickfold.streaming.runner import Handler, Runner
 
-_SET_ASIDE = (
-    "message_id bigint, published_at timestamp, symbol string, ts timestamp, id string, "
-    "open double, high double, low double, close double, volume double, "
-    "payload binary, reason string, timeliness string"
-)
+_SET_ASIDE = "message_id bigint, published_at timestamp, reason string, payload binary"
+_UNTIMELY_REASONS = ["early", "late"]
 
 _PREVIEW_WIDTH = 160
 
@@ -31,20 +21,19 @@ class SideTable:
     def __init__(self, spark: SparkSession, path: str):
         self._messages = BatchTable(spark, path, _SET_ASIDE)
 
-    def add(self, messages: DataFrame, batch: int, max_delay_seconds: int) -> None:
-        """Store the invalid or untimely `messages` of a micro-batch, with what is wrong."""
-        arrival = F.when(is_valid(), timeliness(max_delay_seconds)).alias("timeliness")
-        rows = decode_messages(messages).select(*TICK_COLUMNS, "payload", "reason", arrival)
-        self._messages.append(rows, batch)
+    def add(self, messages: DataFrame, batch: int) -> None:
+        """Store the messages that a micro-batch left out."""
+        self._messages.append(messages, batch)
 
     def quarantined(self) -> DataFrame:
         """The invalid messages, each with its `reason`."""
-        invalid = self._messages.read().where(~is_valid())
-        return invalid.select("message_id", "published_at", "reason", "payload")
+        return self._messages.read().where(~F.col("reason").isin(_UNTIMELY_REASONS))
 
     def untimely(self) -> DataFrame:
         """The valid ticks whose `timeliness` was 'early' or 'late'."""
-        return self._messages.read().where(is_valid()).select(*TICK_COLUMNS, "timeliness")
+        messages = self._messages.read().where(F.col("reason").isin(_UNTIMELY_REASONS))
+        ticks = decode_messages(messages.withColumnRenamed("reason", "timeliness"))
+        return ticks.select(*TICK_COLUMNS, "timeliness")
 
 
 def start_intake(
@@ -61,7 +50,7 @@ def start_intake(
         is_return = F.col("set_aside").isNull()
         returns, left_out = batch.where(is_return), batch.where(~is_return)
         if not left_out.isEmpty():
-            side_table.add(left_out.select("set_aside.*"), number, rules.max_delay_seconds)
+            side_table.add(left_out.select("set_aside.*"), number)
         if not returns.isEmpty():
             handle_returns(returns.drop("set_aside"), number)
 

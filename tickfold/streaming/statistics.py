@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickfold.functions.moments import MOMENTS_TYPE, Moments, metric_columns
-from tickfold.operators.metrics import continue_moments, metrics_as_of, unpack_sides
+from tickfold.functions.moments import MOMENTS_TYPE, metric_columns
+from tickfold.operators.metrics import continue_moments, metrics_as_of, pack_sides, unpack_sides
 from tickfold.schemas import SIDES
 from tickfold.streaming.runner import Runner
 
@@ -43,7 +43,7 @@ class RunningStatistics:
                 F.count("*").alias("n_history"),
                 F.lit(0).cast("bigint").alias("n_windows"),
                 no_time.alias("last_window_end"),
-                *(Moments.of_group(f"{side}_return").pack().alias(side) for side in SIDES),
+                *pack_sides(),
             )
         )
         self._snapshots.append(start, 0)
