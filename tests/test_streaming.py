@@ -1,6 +1,7 @@
 """The streaming jobs across batches, restarts and failures. Broken payloads are made up."""
 
 import random
+import time
 from itertools import accumulate
 from statistics import mean, stdev
 
@@ -26,6 +27,7 @@ from tickfold.streaming.feed import (
     live_returns,
 )
 from tickfold.streaming.intake import SideTable
+from tickfold.streaming.progress import ProgressLog
 from tickfold.streaming.quotes import QuoteTable, start_latest_quotes
 from tickfold.streaming.runner import Runner, await_all
 from tickfold.streaming.statistics import RunningStatistics
@@ -93,6 +95,7 @@ def test_the_application_writes_both_series_and_sets_the_rest_aside(
     stream = inbox.deliver(*SESSION)
     await_all(app.start_market_app(stream, str(history_file), store, runner, side_path=side_path))
     assert_session_points(store)
+    assert all(len(list(batch.glob("*.parquet"))) <= 2 for batch in tmp_path.glob("points/batch=*"))
 
     side_table = SideTable(spark, side_path)
     assert_rows(side_table.quarantined(), [(3, at(8), "bad_json", b"{")])
@@ -212,6 +215,20 @@ def test_a_busy_window_takes_one_row_of_state(inbox, runner, tmp_path):
     assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1]
 
 
+def test_a_message_behind_the_watermark_is_logged(spark, inbox, runner, tmp_path, caplog):
+    stream = inbox.deliver([message(1, 500)], [message(2, 501)], [message(3, 0)])
+    listener = ProgressLog()
+    spark.streams.addListener(listener)
+    try:
+        await_all([runner.to_table("returns", live_returns(stream), str(tmp_path / "returns"))])
+        deadline = time.monotonic() + 30
+        while "out of order" not in caplog.text and time.monotonic() < deadline:
+            time.sleep(0.1)
+    finally:
+        spark.streams.removeListener(listener)
+    assert "batch 2: dropped messages" in caplog.text
+
+
 def test_the_queue_clock_needs_no_market_time(spark):
     rows = [message(2, 5, 10, delay=0, timestamp=ABSENT), message(1, 0, 20, delay=9, timestamp="?")]
     returns = arrival_returns(frame(spark, MESSAGE, rows))
@@ -293,5 +310,5 @@ def test_a_replay_gives_every_row_once_and_oldest_first(spark, runner, tmp_path)
     await_all([runner.for_each_batch("all", replay.stream(), keep)])
     assert len(batches) == 4
     assert sorted(row.id for batch in batches for row in batch) == list(range(900))
-    times = [time for batch in batches for time in sorted(row.time for row in batch)]
+    times = [one for batch in batches for one in sorted(row.time for row in batch)]
     assert times == sorted(times)

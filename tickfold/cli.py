@@ -1,6 +1,7 @@
 """The command line: the streaming application, the maintenance jobs and the ready-made queries."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
@@ -26,11 +27,13 @@ from tickfold.storage.point_server import PointServer
 from tickfold.storage.point_store import PointStore
 from tickfold.streaming.app import PREVIEW_ROWS, start_market_app
 from tickfold.streaming.feed import DEFAULT_RULES, FeedRules
+from tickfold.streaming.progress import ProgressLog
 from tickfold.streaming.runner import BATCH_INTERVAL, Runner, await_all
 
 
 def run_app(spark: SparkSession, args: Namespace) -> None:
     """Turn a live message stream into return points and statistics points."""
+    spark.streams.addListener(ProgressLog())
     queries = start_market_app(
         message_stream(spark, args.source, dict(args.option)),
         args.history,
@@ -225,6 +228,8 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in `argv`, by default the process's own."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tickfold").setLevel(logging.INFO)
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")

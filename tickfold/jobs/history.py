@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickfold.operators.frames import from_least
 from tickfold.operators.metrics import history_rows, window_rows
 from tickfold.storage.batch_table import BatchTable
+from tickfold.storage.files import materialize
 
 _SCHEMA = (
     "symbol string, origin string, open_return double, close_return double, "
@@ -25,10 +27,13 @@ class HistoryTable:
         self._batches.append(history_rows(history), _LOADED_BATCH)
 
     def extend(self, window_returns: DataFrame) -> None:
-        """Append the windows that the table does not have yet."""
+        """Append the windows that the table lacks, reading no further back than the oldest."""
         rows = window_rows(window_returns)
-        new = rows.join(self.read(), ["symbol", "window_end"], "left_anti")
-        self._batches.append(new.select(*rows.columns))
+        if self._batches.last_batch() not in (None, _LOADED_BATCH):
+            rows = materialize(rows, "new-windows")
+            known = from_least(self.read(), "window_end", rows, "window_end")
+            rows = rows.join(known, ["symbol", "window_end"], "left_anti").select(*rows.columns)
+        self._batches.append(rows)
 
     def read(self) -> DataFrame:
         """All rows; `origin` is 'history' or 'window'."""

@@ -1,5 +1,6 @@
 """How the queries of a streaming job are started, checkpointed and awaited."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -14,6 +15,9 @@ BATCH_INTERVAL = "10 seconds"
 
 Handler = Callable[[DataFrame, int], None]
 
+# Results are far fewer than messages. At the stream's own width they would make tiny files.
+_RESULTS_PER_TASK = 20_000
+
 # On a mounted disk, Spark's default checkpoint manager starts several processes per file.
 _LOCAL_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -62,8 +66,8 @@ class Runner:
             batch.persist()
             try:
                 # Unlike `isEmpty`, a count runs every partition, as stateful operators require.
-                if batch.count():
-                    handle(batch, number)
+                if size := batch.count():
+                    handle(batch.coalesce(math.ceil(size / _RESULTS_PER_TASK)), number)
             finally:
                 batch.unpersist()
 
