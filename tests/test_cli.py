@@ -1,5 +1,7 @@
 """The commands, from their arguments to the files that they leave."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,7 +10,9 @@ from tests.comparing import assert_rows
 from tickfold import schemas
 from tickfold.cli import build_parser, main
 from tickfold.jobs.daily import DailyReturnTable
+from tickfold.plans.catalog import all_queries
 from tickfold.storage.point_store import PointStore
+from tickfold.streaming.watchers import WATCHERS
 
 
 @pytest.fixture
@@ -63,6 +67,39 @@ def test_a_session_is_streamed_corrected_and_compacted(spark, run, table, tmp_pa
     assert_rows(close_fields(spark, tmp_path / "compact"), corrected)
 
 
+# A symbol that gains 30% in the window that ends at 15, and ticks once more two minutes later.
+SHORT_FEED = [message(1, 5, 10), message(2, 6, 13), message(3, 126, 13), heartbeat(9999)]
+ON_SHORT_FEED = "--source parquet --option path=@/feed --checkpoint @/state --output @/out --once"
+
+# Per job, a column of its table and the values that this feed puts there.
+WATCHED = {
+    "minute-bars": ("n_ticks", [2, 1]),
+    "latest-quotes": ("last.close", [13.0]),
+    "rolling-metrics": ("avg_close_return", [0.3, 0.3]),
+    "market-breadth": ("n_up", [1]),
+    "top-movers": ("close_return", [0.3]),
+    "decayed-volatility": ("decayed_vol", [0.3]),
+    "feed-health": ("n_timely", [2, 1]),
+    "feed-delays": ("delay_seconds", [1.0, 1.0, 1.0]),
+    "feed-gaps": ("gap_seconds", [120.0]),
+}
+
+
+@pytest.mark.parametrize("job", WATCHERS)
+def test_a_watcher_fills_its_table(spark, run, table, tmp_path, job):
+    table("feed", schemas.MESSAGE, SHORT_FEED)
+    run(f"watch {job} {ON_SHORT_FEED}")
+    column, values = WATCHED[job]
+    assert_rows(spark.read.parquet(str(tmp_path / "out")).select(column), zip(values))
+
+
+def test_alerts_are_measured_against_the_history(spark, run, table, tmp_path):
+    table("feed", schemas.MESSAGE, SHORT_FEED)
+    (tmp_path / "calm.csv").write_text("open,close\n0,-0.1\n0,0\n0,0.1\n")
+    run(f"alerts --history @/calm.csv --symbol A --deviations 2.5 {ON_SHORT_FEED}")
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), [("A", at(15), 0.3, 0.0, 0.1, 3.0)])
+
+
 def test_backfill_writes_both_series(spark, run, table, tmp_path):
     table("archive", schemas.ARCHIVED_TICK, [archived(1, 5, 10.0), archived(2, 6, 13.0)])
     run("backfill --archive @/archive --history @/past.csv --symbol A --store @/store")
@@ -106,3 +143,8 @@ def test_points_are_never_silently_sent_nowhere(run):
 def test_list_describes_the_queries(capsys):
     main(["list"])
     assert "window_returns" in capsys.readouterr().out.split()
+
+
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"- `{name}`: " not in readme] == []

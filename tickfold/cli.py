@@ -6,6 +6,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tickfold import schemas
 from tickfold.jobs.daily import DailyReturnTable
@@ -26,25 +27,40 @@ from tickfold.sources.messages import message_stream
 from tickfold.storage.point_server import PointServer
 from tickfold.storage.point_store import PointStore
 from tickfold.streaming.app import PREVIEW_ROWS, start_market_app
-from tickfold.streaming.feed import DEFAULT_RULES, FeedRules
+from tickfold.streaming.feed import DEFAULT_RULES, FeedRules, live_returns
 from tickfold.streaming.progress import ProgressLog
 from tickfold.streaming.runner import BATCH_INTERVAL, Runner, await_all
+from tickfold.streaming.signals import ALERT_DEVIATIONS, start_return_alerts
+from tickfold.streaming.watchers import WATCHERS
 
 
 def run_app(spark: SparkSession, args: Namespace) -> None:
     """Turn a live message stream into return points and statistics points."""
-    spark.streams.addListener(ProgressLog())
+    messages, runner, rules = _open_feed(spark, args)
     queries = start_market_app(
-        message_stream(spark, args.source, dict(args.option)),
+        messages,
         args.history,
         args.store or _configured_server(spark),
-        Runner(args.checkpoint, None if args.once else args.interval),
-        rules=FeedRules(_window(args), args.max_delay, args.max_disorder),
+        runner,
+        rules=rules,
         history_symbol=args.symbol,
         side_path=args.side_table,
         preview_rows=args.preview_rows,
     )
-    await_all(queries)
+    _run_feed(spark, queries)
+
+
+def run_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Write an alert for each live return that lies far from its historical mean."""
+    messages, runner, rules = _open_feed(spark, args)
+    returns, history = live_returns(messages, rules), load_history(spark, args.history, args.symbol)
+    _run_feed(spark, start_return_alerts(returns, history, args.output, runner, args.deviations))
+
+
+def run_watch(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of a market signal, or of the feed's health, up to date."""
+    messages, runner, rules = _open_feed(spark, args)
+    _run_feed(spark, WATCHERS[args.job](messages, args.output, runner, rules))
 
 
 def run_load_history(spark: SparkSession, args: Namespace) -> None:
@@ -107,6 +123,23 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
     _report(all_queries()[args.name](spark, args.data_dir), args)
 
 
+def _open_feed(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Runner, FeedRules]:
+    return (
+        message_stream(spark, args.source, dict(args.option)),
+        Runner(args.checkpoint, None if args.once else args.interval),
+        FeedRules(_window(args), args.max_delay, args.max_disorder),
+    )
+
+
+def _run_feed(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
+    progress_log = ProgressLog()
+    spark.streams.addListener(progress_log)
+    try:
+        await_all(queries)
+    finally:
+        spark.streams.removeListener(progress_log)
+
+
 def _report(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -162,16 +195,12 @@ def _add_history(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--symbol", help="whose history it is, if no folder name says so")
 
 
-def _add_app_arguments(parser: ArgumentParser) -> None:
+def _add_feed(parser: ArgumentParser) -> None:
     parser.add_argument("--source", required=True, help="stream format: kafka, text, parquet...")
     _add_settings(parser, "--option", "option of the source, such as path=... or subscribe=...")
-    _add_history(parser)
     parser.add_argument("--checkpoint", required=True, help="folder to resume from")
-    parser.add_argument("--store", help="point store to write to, instead of the database")
-    parser.add_argument("--side-table", help="folder for invalid and untimely messages")
     parser.add_argument("--interval", default=BATCH_INTERVAL, help="time between two batches")
     parser.add_argument("--once", action="store_true", help="take what is waiting, then stop")
-    parser.add_argument("--preview-rows", type=int, default=PREVIEW_ROWS, help="printed per batch")
     _add_window(parser)
     _add_max_delay(parser)
     _add_seconds(
@@ -193,7 +222,21 @@ def build_parser() -> ArgumentParser:
             subparser.add_argument(f"--{path.replace('_', '-')}", required=True, help=purpose)
         return subparser
 
-    _add_app_arguments(command("app", run_app))
+    app = command("app", run_app)
+    _add_feed(app)
+    _add_history(app)
+    app.add_argument("--store", help="point store to write to, instead of the database")
+    app.add_argument("--side-table", help="table for invalid and untimely messages")
+    app.add_argument("--preview-rows", type=int, default=PREVIEW_ROWS, help="printed per batch")
+
+    alerts = command("alerts", run_alerts, output="table of alerts")
+    _add_feed(alerts)
+    _add_history(alerts)
+    alerts.add_argument("--deviations", type=float, default=ALERT_DEVIATIONS, help="alert limit")
+
+    watch = command("watch", run_watch, output="table to fill")
+    watch.add_argument("job", choices=WATCHERS)
+    _add_feed(watch)
 
     load = command("load-history", run_load_history, output="new table")
     _add_history(load)

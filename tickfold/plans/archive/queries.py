@@ -9,27 +9,44 @@ from tickfold.storage.files import materialize, scratch_folder
 
 
 def window_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One return record per symbol and 15-second window, every 10 seconds."""
+    """One return record per symbol and 15-second window, every 10 seconds.
+
+    Each price of a window's last tick is compared with the same price of its first. This is what
+    the live stream computes, here for recorded sessions.
+    """
     return archive.window_returns(archived_ticks(spark, data_dir), count_ticks=True)
 
 
 def tick_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The returns of each tick against its symbol's previous tick."""
+    """The returns of each tick against its symbol's previous tick.
+
+    These are the finest returns there are. The previous tick may lie on an earlier day.
+    """
     return archive.tick_returns(archived_ticks(spark, data_dir))
 
 
 def suspect_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticks that would distort returns: incomplete bars, impossible prices and isolated spikes."""
+    """Ticks that would distort returns: incomplete bars, impossible prices and isolated spikes.
+
+    One row per suspect tick, with the first reason that fits. The archive itself is stored
+    unchecked.
+    """
     return archive.suspect_ticks(archived_ticks(spark, data_dir))
 
 
 def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a table of one-minute price bars with volume and volume-weighted price."""
+    """Write a table of one-minute price bars with volume and volume-weighted price.
+
+    Charts and slower analyses read these instead of the ticks. A minute without a tick has no bar.
+    """
     return materialize(archive.minute_bars(archived_ticks(spark, data_dir)), "minute-bars")
 
 
 def build_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute day-over-day returns and write them as the CSV history that a stream starts from."""
+    """Compute day-over-day returns and write them as the CSV history that a stream starts from.
+
+    One row per symbol and trading day. The written folders load without rejects.
+    """
     days = materialize(archive.daily_history(archived_ticks(spark, data_dir)), "daily-history")
     write_history(days, scratch_folder(spark, "history-csv"))
     return days
@@ -51,10 +68,16 @@ def intraday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's price variation per day, from its minute-to-minute returns."""
+    """Each symbol's price variation per day, from its minute-to-minute returns.
+
+    Unlike the statistics' `volatility`, which is a ratio, this measures how much the price moved.
+    """
     return archive.realized_volatility(archived_ticks(spark, data_dir))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate tail and median tick-to-tick returns per symbol."""
+    """Approximate tail and median tick-to-tick returns per symbol.
+
+    One row per symbol and percent. Mergeable summaries give them without sorting the returns.
+    """
     return archive.return_quantiles(archived_ticks(spark, data_dir))

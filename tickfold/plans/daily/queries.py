@@ -16,7 +16,10 @@ from tickfold.storage.point_store import PointStore
 
 
 def merge_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the current table from the earlier loads, then merge the last month's loads into it."""
+    """Build the current table from the earlier loads, then merge the last month's loads into it.
+
+    One row per symbol and day, from its highest `return_id`. Loads may come in any order or twice.
+    """
     log = read_table(spark, data_dir, "daily_returns")
     load_date = utc_date(F.col("loaded_at"))
     month_ago = F.lit(log.agg(F.add_months(F.max(load_date), -1)).first()[0])
@@ -27,53 +30,85 @@ def merge_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shape_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Skewness and excess kurtosis of each symbol's open and close returns."""
+    """Skewness and excess kurtosis of each symbol's open and close returns.
+
+    They show how lopsided and fat-tailed the returns are, which mean and deviation do not.
+    """
     columns = (f"{name}_{side}" for name in ("n", "skewness", "kurtosis") for side in SIDES)
     return return_metrics(current_days(spark, data_dir), shape=True).select("symbol", *columns)
 
 
 def metrics_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each symbol's end-of-day statistics as one point, and list the stored fields."""
+    """Publish each symbol's end-of-day statistics as one point, and list the stored fields.
+
+    The point lies at the midnight after the symbol's last day, in the series that dashboards read.
+    """
     store = PointStore(spark, scratch_folder(spark, "points"))
     publish_daily_metrics(read_table(spark, data_dir, "daily_returns"), store)
     return store.values().select("measurement", "field", "tag", "point_time", "value")
 
 
 def trailing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moving statistics over each symbol's last 20 close returns."""
+    """Moving statistics over each symbol's last 20 close returns.
+
+    One row per symbol and day, to see how its return and risk change over time.
+    """
     return daily.trailing_metrics(daily_closes(spark, data_dir))
 
 
 def calendar_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly and yearly statistics and compounded return per symbol."""
+    """Monthly and yearly statistics and compounded return per symbol.
+
+    One row per symbol, `grain` and period, as performance reports need them.
+    """
     return daily.calendar_metrics(daily_closes(spark, data_dir))
 
 
 def ratio_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ten best symbols by mean-to-deviation ratio, with their previous place."""
+    """Each month's ten best symbols by mean-to-deviation ratio, with their previous place.
+
+    The previous place, which may lie beyond ten, tells steady leaders from newcomers.
+    """
     return daily.ratio_ranking(daily_closes(spark, data_dir))
 
 
 def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of each symbol's close returns in bins of half a percent."""
+    """The distribution of each symbol's close returns in bins of half a percent.
+
+    The two end bins hold the tails beyond ten percent, so skew and outliers can be seen at a
+    glance.
+    """
     return daily.return_histogram(daily_closes(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's compounded return and its worst fall from a peak."""
+    """Each symbol's compounded return and its worst fall from a peak.
+
+    That is the most an investor could have lost by buying at the worst moment.
+    """
     return risk.max_drawdown(daily_closes(spark, data_dir))
 
 
 def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-day historical value at risk and expected shortfall at 95% and 99%."""
+    """One-day historical value at risk and expected shortfall at 95% and 99%.
+
+    Both are exact and given as positive losses: where the worst days begin, and their mean.
+    """
     return risk.value_at_risk(daily_closes(spark, data_dir))
 
 
 def risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often a 99% loss limit from the running statistics was broken the next day."""
+    """How often a 99% loss limit from the running statistics was broken the next day.
+
+    One row per symbol and year. A rate well above one percent means that the limit is too lax.
+    """
     return risk.risk_backtest(daily_closes(spark, data_dir))
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each symbol's returns follows the market."""
+    """How much of each symbol's returns follows the market.
+
+    The market is the mean of all symbols. `beta` is the slope against it, `alpha` what is left
+    over.
+    """
     return risk.market_beta(daily_closes(spark, data_dir))

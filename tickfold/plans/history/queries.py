@@ -22,33 +22,53 @@ def _extended(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_return_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the CSV folders into a typed table, without malformed lines and with 0 for blanks."""
+    """Read the CSV folders into a typed table, without malformed lines and with 0 for blanks.
+
+    One row per kept line. Later jobs can use the written table and need not parse the files again.
+    """
     return materialize(load_history(spark, history_folders(spark, data_dir)), "history")
 
 
 def history_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a table of the lines that loading drops, with their place and the reason."""
+    """Write a table of the lines that loading drops, with their place and the reason.
+
+    Together with the loaded rows, they account for every data line of the files.
+    """
     return materialize(history.rejected_lines(headed_lines(spark, data_dir)), "history-rejects")
 
 
 def audit_history_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol, what loading keeps, drops and fills in, and whether a strict load would pass."""
+    """Per symbol, what loading keeps, drops and fills in, and whether a strict load would pass.
+
+    Run it before the application starts: a history is taken in once, and its flaws then stay in the
+    statistics.
+    """
     return history.audit_folders(headed_lines(spark, data_dir))
 
 
 def history_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each symbol's whole history to disk, numbered from its latest return backwards."""
+    """Write each symbol's whole history to disk, numbered from its latest return backwards.
+
+    A symbol's latest n returns are then a plain filter, `position <= n`.
+    """
     return materialize(history.newest_first(headed_lines(spark, data_dir)), "ordered-history")
 
 
 def history_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, standard deviation and their ratio of each symbol's historical returns."""
+    """Mean, standard deviation and their ratio of each symbol's historical returns.
+
+    These are the values that the live statistics start from.
+    """
     statistics = metrics.return_metrics(past_returns(spark, data_dir))
     return statistics.drop("n_close").withColumnRenamed("n_open", "n")
 
 
 def extend_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history as a table and append the archive's window returns to it."""
+    """Store the history as a table and append the archive's window returns to it.
+
+    `origin` tells the two kinds of rows apart. Equal returns are all kept, but a second run adds no
+    window again.
+    """
     table = HistoryTable(spark, scratch_folder(spark, "extended-history"))
     table.start_from(past_returns(spark, data_dir))
     table.extend(archived_returns(spark, data_dir))
@@ -56,17 +76,28 @@ def extend_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pooled_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics over all symbols together: of the history, of the window returns and of both."""
+    """Statistics over all symbols together: of the history, of the window returns and of both.
+
+    Always three rows. They show how far the new returns move the market-wide figures.
+    """
     return metrics.pooled_metrics(_extended(spark, data_dir))
 
 
 def history_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each symbol's window returns differ from the history that they are added to."""
+    """How far each symbol's window returns differ from the history that they are added to.
+
+    A large shift, deviation ratio or distribution gap means that the running statistics mix two
+    different things.
+    """
     return drift.history_drift(_extended(spark, data_dir))
 
 
 def backfill_historical_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the running statistics from the CSV history and the archive, and write the points."""
+    """Rebuild the running statistics from the CSV history and the archive, and write the points.
+
+    One row per archived window return, with skewness and kurtosis. Use it after an outage or a
+    change of the history; a second run replaces its own points.
+    """
     loaded = load_history(spark, history_folders(spark, data_dir))
     store = PointStore(spark, scratch_folder(spark, "points"))
     return backfill_metrics(loaded, archived_ticks(spark, data_dir), store)

@@ -65,7 +65,11 @@ def _run_return_points(spark: SparkSession, data_dir: str) -> tuple[BatchTable,
 
 
 def market_stream_app(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole application and list its return and statistics points, field by field."""
+    """Run the whole application and list its return and statistics points, field by field.
+
+    The CSV history is loaded once. Every live window return then gives two points at the window's
+    end: the return itself, and the symbol's statistics over the history and all returns so far.
+    """
     run = _feed_run(spark, data_dir)
     history_path = history_folders(spark, data_dir)
     await_all(app.start_market_app(run.stream(), history_path, run.store_path, run.runner))
@@ -73,7 +77,11 @@ def market_stream_app(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the application after a third of the feed, restart it, and give its final state."""
+    """Stop the application after a third of the feed, restart it, and give its final state.
+
+    One row per symbol. The values equal those of an unbroken run, because open windows and
+    accumulated statistics come back from the checkpoint and the history is not added again.
+    """
     run = _feed_run(spark, data_dir, min_batches=3)
     history_path = history_folders(spark, data_dir)
     for share in (1 / 3, 1.0):
@@ -82,7 +90,11 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_return_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Returns per symbol over sliding windows of the live feed, written as points."""
+    """Returns per symbol over sliding windows of the live feed, written as points.
+
+    One row per symbol and window with two or more timely ticks. Invalid and untimely messages go to
+    a side table and do not stop the stream.
+    """
     table, _ = _run_return_points(spark, data_dir)
     return table.read().select(
         "symbol",
@@ -103,7 +115,11 @@ def stream_untimely_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_historical_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statistics of the history and all live returns so far, refreshed with every return."""
+    """The statistics of the history and all live returns so far, refreshed with every return.
+
+    One row per live return, which is also written as a point. Only five moments per symbol and side
+    are carried between batches, so a refresh never reads the history again.
+    """
     run = _feed_run(spark, data_dir)
     history_path = history_folders(spark, data_dir)
     await_all(app.start_historical_metrics(run.stream(), history_path, run.store, run.runner))
@@ -113,7 +129,11 @@ def stream_historical_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw prices of the live feed as points, one per symbol and second."""
+    """The raw prices of the live feed as points, one per symbol and second.
+
+    However late a tick is, it counts. Of the ticks that share a second, the last by id wins, since
+    the store holds one point per series and time.
+    """
     run = _feed_run(spark, data_dir)
     await_all(app.start_price_points(run.stream(), run.store, run.runner))
     fields = ("open", "close", "high", "low", "volume")
@@ -123,7 +143,10 @@ def tick_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_arrival_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Window returns on the queue's clock, where no message is ever late."""
+    """Window returns on the queue's clock, where no message is ever late.
+
+    This is the fallback for a publisher whose own timestamps are missing or cannot be trusted.
+    """
     run = _feed_run(spark, data_dir)
     table = run.table(LIVE_RETURN)
     await_all(app.start_arrival_returns(run.stream(), run.store, table, run.runner))
@@ -137,19 +160,29 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Short-term statistics from a second sliding window over the live returns."""
+    """Short-term statistics from a second sliding window over the live returns.
+
+    One row per symbol and second window. Unlike the running statistics, which a long history makes
+    sluggish, these show what a symbol is doing right now.
+    """
     run = _feed_run(spark, data_dir)
     return run.drain("rolling-metrics", signals.rolling_metrics(live_returns(run.stream())))
 
 
 def stream_market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per window for the whole market: risers, fallers, mean return and spread."""
+    """One record per window for the whole market: risers, fallers, mean return and spread.
+
+    It tells a move of the whole market from that of a few symbols. Every symbol weighs the same.
+    """
     run = _feed_run(spark, data_dir)
     return run.drain("market-breadth", signals.market_breadth(live_returns(run.stream())))
 
 
 def stream_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five symbols with the largest move in each window."""
+    """The five symbols with the largest move in each window.
+
+    Moves are ranked by the size of the close return, up or down, to feed a watch list.
+    """
     run = _feed_run(spark, data_dir)
     table = run.table(signals.TOP_MOVER)
     returns = live_returns(run.stream(), count_ticks=True)
@@ -158,7 +191,10 @@ def stream_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_return_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for each live return over three standard deviations from its historical mean."""
+    """An alert for each live return over three standard deviations from its historical mean.
+
+    The history's statistics stay fixed during a run, so a wild spell cannot raise its own limit.
+    """
     run = _feed_run(spark, data_dir)
     history = past_returns(spark, data_dir)
     returns = live_returns(run.stream())
@@ -167,7 +203,10 @@ def stream_return_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_decayed_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A running estimate of each symbol's return size that favours recent windows."""
+    """A running estimate of each symbol's return size that favours recent windows.
+
+    One row per live close return. Each new squared return weighs 0.06 against 0.94 for the past.
+    """
     run = _feed_run(spark, data_dir)
     table = run.table(signals.DECAYED_VOLATILITY)
     await_all(signals.start_decayed_volatility(live_returns(run.stream()), table, run.runner))
@@ -175,7 +214,10 @@ def stream_decayed_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's latest price and its return since that day's open."""
+    """Each symbol's latest price and its return since that day's open.
+
+    The table is upserted after every batch. A late tick can change the open, never a newer price.
+    """
     run = _feed_run(spark, data_dir)
     quotes = QuoteTable(spark, run.output_path)
     await_all(start_latest_quotes(run.stream(), quotes, run.runner))
@@ -183,13 +225,20 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per minute, the deliveries and the invalid, early, late and timely messages."""
+    """Per minute, the deliveries and the invalid, early, late and timely messages.
+
+    A publisher that breaks or lags shows here first; in the returns its ticks would just be
+    missing.
+    """
     run = _feed_run(spark, data_dir)
     return run.drain("feed-health", monitors.feed_health(run.stream()))
 
 
 def stream_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times when a routing key fell silent for over a minute."""
+    """The times when a routing key fell silent for over a minute.
+
+    Its returns and statistics were stale meanwhile. The night between two dates is no gap.
+    """
     run = _feed_run(spark, data_dir)
     table = run.table(monitors.FEED_GAP)
     await_all(monitors.start_feed_gaps(run.stream(), table, run.runner))
@@ -203,7 +252,11 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_restated_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's daily statistics as they were known after every load."""
+    """Each symbol's daily statistics as they were known after every load.
+
+    One row per symbol and load. A restated day replaces its old value from that load on, and
+    earlier rows stay as they were, so a backtest can use only what was known at the time.
+    """
     run = _Run(read_table(spark, data_dir, "daily_returns"), "loaded_at")
     table = run.table(loads.LOAD_METRICS)
     await_all(loads.start_restated_metrics(run.stream(), table, run.runner))

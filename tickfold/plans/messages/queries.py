@@ -10,24 +10,39 @@ from tickfold.storage.point_store import PointStore
 
 
 def parse_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the messages into typed ticks, each message once."""
+    """Decode the messages into typed ticks, each message once.
+
+    Numbers may be bare or quoted and unknown keys are ignored. Whatever is no valid tick is left to
+    `quarantine_messages`.
+    """
     return messages.parse_ticks(queue_messages(spark, data_dir))
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every message that is no valid tick to a quarantine table, and list the reasons."""
+    """Write every message that is no valid tick to a quarantine table, and list the reasons.
+
+    The table keeps each payload untouched, so it can be shown to the publisher or repaired and fed
+    in again.
+    """
     decoded = messages.decode_messages(queue_messages(spark, data_dir))
     return materialize(messages.quarantine(decoded), "quarantine").drop("payload")
 
 
 def late_tick_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the return points whose windows missed a late tick, and list the repairs."""
+    """Repair the return points whose windows missed a late tick, and list the repairs.
+
+    The stream cannot wait for every tick. This job runs after the session and updates or inserts
+    just the affected points.
+    """
     store = PointStore(spark, scratch_folder(spark, "points"))
     return correct_late_ticks(queue_messages(spark, data_dir), store)
 
 
 def late_tick_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the running statistics of the live sessions, this time with their late ticks."""
+    """Rewrite the running statistics of the live sessions, this time with their late ticks.
+
+    One row per window return. A corrected return leaves every later statistic of its symbol stale.
+    """
     store = PointStore(spark, scratch_folder(spark, "points"))
     return correct_metrics(past_returns(spark, data_dir), queue_messages(spark, data_dir), store)
 

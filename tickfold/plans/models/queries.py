@@ -17,50 +17,81 @@ from tickfold.sources.tables import read_table
 
 
 def sigma_clipped_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics after repeatedly dropping returns beyond three standard deviations."""
+    """Statistics after repeatedly dropping returns beyond three standard deviations.
+
+    One unadjusted split can dominate a plain deviation; these values describe the ordinary days.
+    """
     return robust.sigma_clipped_metrics(daily_closes(spark, data_dir))
 
 
 def bootstrap_ratio_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 90% resampling interval for each symbol's mean-to-deviation ratio."""
+    """A 90% resampling interval for each symbol's mean-to-deviation ratio.
+
+    If the interval holds 0, the symbol's apparent edge may be noise.
+    """
     return robust.bootstrap_ratio_interval(daily_closes(spark, data_dir))
 
 
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each symbol, the five others whose daily returns move most like its own."""
+    """For each symbol, the five others whose daily returns move most like its own.
+
+    Peers serve as hedges and stand-ins. Each pair is compared on just the days that both have.
+    """
     return correlation.correlated_peers(daily_closes(spark, data_dir))
 
 
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of symbols that chains of correlations of 0.6 or more connect."""
+    """Groups of symbols that chains of correlations of 0.6 or more connect.
+
+    Holding several symbols of one group spreads little risk. An unlinked symbol is its own group.
+    """
     return correlation.correlation_clusters(daily_closes(spark, data_dir))
 
 
 def principal_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's weight in the one factor that explains most of the daily returns."""
+    """Each symbol's weight in the one factor that explains most of the daily returns.
+
+    `explained_share` tells how much of all movement is common to the symbols.
+    """
     return factor.principal_factor(daily_closes(spark, data_dir))
 
 
 def garch_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A model of each symbol's changing variance, and the next day's standard deviation."""
+    """A model of each symbol's changing variance, and the next day's standard deviation.
+
+    Wild days follow wild days, so this forecasts risk better than the long-run deviation does.
+    """
     return garch.garch_fit(daily_closes(spark, data_dir))
 
 
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day of every symbol labelled calm or turbulent by a hidden Markov model."""
+    """Every day of every symbol labelled calm or turbulent by a hidden Markov model.
+
+    The labels use hindsight. They are for studying past spells, not for trading on them.
+    """
     return regimes.volatility_regimes(daily_closes(spark, data_dir))
 
 
 def cluster_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Symbols sorted into four risk profiles."""
+    """Symbols sorted into four risk profiles.
+
+    Symbols of one profile rank alike in mean, deviation, skewness and kurtosis, and can share
+    limits.
+    """
     return profiles.cluster_symbols(daily_closes(spark, data_dir))
 
 
 def close_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Close returns of the latest fifth of dates, predicted at the opening from earlier ones."""
+    """Close returns of the latest fifth of dates, predicted at the opening from earlier ones.
+
+    One row per held-out day, with the actual return beside the prediction to judge the model by.
+    """
     return forecast.close_return_forecast(current_days(spark, data_dir))
 
 
 def tick_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the latest archived day, the learned chance that each next price move is up."""
+    """For the latest archived day, the learned chance that each next price move is up.
+
+    The model learns from earlier days only, and each row has the outcome to score it against.
+    """
     return direction.tick_direction_model(read_table(spark, data_dir, "tick_archive"))

@@ -36,7 +36,11 @@ def upsert_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_return_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the archive's window returns into the store that the log built."""
+    """Merge the archive's window returns into the store that the log built.
+
+    Lists every stored value afterwards, and whether it was inserted, updated or kept. Nothing is
+    deleted, and a second run changes no value.
+    """
     return backfill_returns(archived_ticks(spark, data_dir), _logged_store(spark, data_dir))
 
 
@@ -51,7 +55,10 @@ def downsample_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render the log as text lines and write them in files of at most 1000."""
+    """Render the log as text lines and write them in files of at most 1000.
+
+    One row per write that has a value. A time-series database loads the files as they are.
+    """
     return export_lines(write_log(spark, data_dir), scratch_folder(spark, "export"))
 
 

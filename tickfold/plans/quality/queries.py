@@ -14,7 +14,10 @@ def republished_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frozen_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spells of three minutes or more in which a symbol kept ticking at one unchanged close."""
+    """Spells of three minutes or more in which a symbol kept ticking at one unchanged close.
+
+    A stuck feed gives returns of 0, which make a symbol look calmer than it is.
+    """
     return quality.frozen_quotes(archived_ticks(spark, data_dir))
 
 
@@ -24,17 +27,27 @@ def suspect_tick_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which symbols have history, which have ticks, and which look misspelled."""
+    """Which symbols have history, which have ticks, and which look misspelled.
+
+    A symbol without history starts its statistics from nothing, and a misspelling takes ticks away
+    from the real symbol.
+    """
     ticks = valid_ticks(queue_messages(spark, data_dir))
     archive = archived_ticks(spark, data_dir)
     return quality.symbol_coverage(past_returns(spark, data_dir), archive, ticks)
 
 
 def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trading days that are missing from the middle of a symbol's daily returns."""
+    """The trading days that are missing from the middle of a symbol's daily returns.
+
+    One row per hole. Compounded returns and drawdowns across a hole are incomplete.
+    """
     return quality.missing_days(read_table(spark, data_dir, "daily_returns"))
 
 
 def suspected_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily returns that look like a stock split for which prices were not adjusted."""
+    """Daily returns that look like a stock split for which prices were not adjusted.
+
+    Such a return is no gain or loss, yet it dominates its symbol's statistics.
+    """
     return quality.suspected_splits(current_days(spark, data_dir))

@@ -46,6 +46,7 @@ def build_session(
         placement = {
             "spark.master": f"local[{local_cores}]",
             "spark.sql.shuffle.partitions": str(local_cores),
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(local_cores),
             "spark.ui.showConsoleProgress": "false",
         }
     options = {**_COMMON, **placement, **(settings or {})}

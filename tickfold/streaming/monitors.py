@@ -58,7 +58,7 @@ def feed_health(messages: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFr
 
 
 def delay_quantiles(
-    messages: DataFrame, percents: Sequence[int] = (50, 95, 99), rules: FeedRules = DEFAULT_RULES
+    messages: DataFrame, rules: FeedRules = DEFAULT_RULES, percents: Sequence[int] = (50, 95, 99)
 ) -> DataFrame:
     """Approximate percentiles of the valid ticks' delay, per hour of queue time."""
     hours = (

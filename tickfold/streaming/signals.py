@@ -19,6 +19,9 @@ RETURN_ALERT = (
     "history_avg double, history_std double, z_score double"
 )
 
+# How many standard deviations from its historical mean a return may lie without an alert.
+ALERT_DEVIATIONS = 3.0
+
 _BASELINE = "symbol string, history_avg double, history_std double"
 _LEVEL = "symbol string, window_end timestamp, n bigint, level double, is_latest boolean"
 
@@ -77,7 +80,11 @@ def start_top_movers(
 
 
 def start_return_alerts(
-    returns: DataFrame, history: DataFrame, path: str, runner: Runner, deviations: float = 3.0
+    returns: DataFrame,
+    history: DataFrame,
+    path: str,
+    runner: Runner,
+    deviations: float = ALERT_DEVIATIONS,
 ) -> list[StreamingQuery]:
     """Write an alert to the table at `path` for each close return far from its historical mean.
 
