@@ -6,7 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
+from tickfold.models.correlation import correlated_peers
 from tickfold.operators import archive, daily
+from tickfold.operators.history import audit_folders, with_headers
 from tickfold.operators.messages import parse_ticks
 from tickfold.operators.metrics import return_metrics
 from tickfold.sources.tables import read_table
@@ -46,6 +48,18 @@ def test_all_statistics_share_one_scan_of_the_columns_they_need(spark, data_dir,
     assert steps(text, "Scan") == 1 and "loaded_at" not in text
 
 
+def test_the_audit_parses_each_line_once(spark, data_dir, plan):
+    text = plan(audit_folders(with_headers(read_table(spark, data_dir, "history_lines"))))
+    assert text.count("split(") == 1
+
+
+def test_each_correlation_tile_is_sent_straight_to_its_own_task(spark, data_dir, plan):
+    closes = daily.close_returns(read_table(spark, data_dir, "daily_returns"))
+    text = plan(correlated_peers(closes))
+    assert "hashpartitioning(tile" not in text and steps(text, "Exchange") == 2
+    assert "Join" not in text and "Cartesian" not in text
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -77,28 +77,30 @@ def _map_tiles(
     # Enough blocks to bound their size, and to give every core a pair of them.
     blocks = max(math.ceil(series.count() / symbols_per_block), math.isqrt(2 * cores))
 
-    def correlate_blocks(key: tuple[int, int], both: pd.DataFrame) -> pd.DataFrame:
+    def correlate_blocks(key: tuple[int, int, int], both: pd.DataFrame) -> pd.DataFrame:
+        _, low, high = key
         calendar = np.unique(np.concatenate(both["days"].tolist()))
-        left, right = (both[both["block"] == block].sort_values("symbol") for block in key)
+        left, right = (both[both["block"] == block].sort_values("symbol") for block in (low, high))
         if left.empty or right.empty:
             return pd.DataFrame()
         matrices = (dense_matrix(side, calendar, np.nan) for side in (left, right))
         names = (side["symbol"].to_numpy() for side in (left, right))
         tile = Tile(*names, *correlate(*matrices, min_days))
-        if key[0] == key[1]:
+        if low == high:
             np.fill_diagonal(tile.correlation, np.nan)
             symmetric = np.minimum(tile.correlation, tile.correlation.T)
             return reduce_tile(tile._replace(correlation=symmetric))
         return pd.concat([reduce_tile(tile), reduce_tile(tile.mirrored())])
 
-    pair = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     return (
         series.where(F.size("days") >= min_days)
         .withColumn("block", F.pmod(F.xxhash64("symbol"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns(pair)
-        .repartition(math.comb(blocks + 1, 2), *pair)
-        .groupBy(*pair)
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        # Numbered without gaps, each tile gets a task of its own; hashing would pile some up.
+        .withColumn("tile", F.expr("int(high * (high + 1) div 2 + low)"))
+        .repartitionById(math.comb(blocks + 1, 2), "tile")
+        .groupBy("tile", "low", "high")
         .applyInPandas(correlate_blocks, schema)
     )
 

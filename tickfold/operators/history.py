@@ -102,32 +102,35 @@ def audit_folders(lines: DataFrame) -> DataFrame:
 
     `n_overlap` counts the kept lines whose index another kept line already has.
     """
-    verdict = F.col("verdict")
+    verdict, is_file = F.col("verdict"), F.col("file_name").isNotNull()
     kept = verdict == "kept"
-    classified = classify_lines(lines)
-    files = classified.groupBy(*FILE).agg(
-        F.count_if(kept).alias("n_kept"),
-        F.count_if(verdict == "field_count").alias("n_field_count"),
-        F.count_if(verdict == "bad_number").alias("n_bad_number"),
-        F.sum(F.when(kept, F.col("n_empty")).otherwise(0)).alias("n_zero_filled"),
+    counts = {
+        "n_kept": F.count_if(kept),
+        "n_field_count": F.count_if(verdict == "field_count"),
+        "n_bad_number": F.count_if(verdict == "bad_number"),
+        "n_zero_filled": F.sum(F.when(kept, F.col("n_empty")).otherwise(0)),
+    }
+    # A line is parsed once and then tallied twice: under its file, and under its index.
+    tallies = F.array(
+        F.struct("file_name", F.lit(None).alias("index")),
+        F.struct(F.lit(None).alias("file_name"), F.when(kept, F.col("row_index")).alias("index")),
     )
-    counts = [name for name in files.columns if name not in FILE]
-    folders = files.groupBy("symbol").agg(
-        F.count("*").alias("n_files"),
-        F.count_if(F.col("n_kept") == 0).alias("n_empty_files"),
-        *(F.sum(name).alias(name) for name in counts),
+    parts = (
+        classify_lines(lines)
+        .select("symbol", "verdict", "n_empty", F.inline(tallies))
+        .groupBy("symbol", "file_name", id_block("index"))
+        .agg(
+            *(count.alias(name) for name, count in counts.items()),
+            (F.count("index") - distinct_in_block("index")).alias("n_overlap"),
+        )
     )
-    audited = folders.join(_index_overlaps(classified.where(kept)), "symbol", "left")
-    return audited.fillna(0, "n_overlap").withColumn("strict_ok", F.col("n_bad_number") == 0)
-
-
-def _index_overlaps(history: DataFrame) -> DataFrame:
-    blocks = (
-        history.where(F.col("row_index").isNotNull())
-        .groupBy("symbol", id_block("row_index"))
-        .agg((F.count("*") - distinct_in_block("row_index")).alias("n_overlap"))
+    folders = parts.groupBy("symbol").agg(
+        F.count_if(is_file).alias("n_files"),
+        F.count_if(is_file & (F.col("n_kept") == 0)).alias("n_empty_files"),
+        *(F.sum(F.when(is_file, F.col(name))).alias(name) for name in counts),
+        F.sum("n_overlap").alias("n_overlap"),
     )
-    return blocks.groupBy("symbol").agg(F.sum("n_overlap").alias("n_overlap"))
+    return folders.withColumn("strict_ok", F.col("n_bad_number") == 0)
 
 
 def newest_first(lines: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:

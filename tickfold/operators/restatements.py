@@ -3,6 +3,10 @@
 A restated value is never subtracted from running sums, which would leave its floating-point traces
 behind for good. Versions that last are accumulated; the few that get replaced are merged in only
 for the loads at which they were current.
+
+Rows are reduced to one per symbol, day and load before a symbol's series meets in one task. The
+calendar and the number of loads bound that series, so a long log is best streamed in batches, as
+`streaming.loads` does.
 """
 
 from functools import cache

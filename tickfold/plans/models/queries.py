@@ -84,7 +84,7 @@ def cluster_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def close_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close returns of the latest fifth of dates, predicted at the opening from earlier ones.
 
-    One row per held-out day, with the actual return beside the prediction to judge the model by.
+    One row per held-out day, with the actual return beside the prediction to score the model by.
     """
     return forecast.close_return_forecast(current_days(spark, data_dir))
 
