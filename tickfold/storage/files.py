@@ -24,6 +24,10 @@ class Location:
         """Whether it lies on a mounted disk, as opposed to HDFS or an object store."""
         return self._system.getUri().getScheme() == "file"
 
+    def uri(self) -> str:
+        """Its full address, with scheme and host."""
+        return self._system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._hadoop_path)
 
@@ -35,6 +39,14 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._hadoop_path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
+        stream = self._system.create(self._hadoop_path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def set_modified(self, epoch_millis: int) -> None:
         self._system.setTimes(self._hadoop_path, epoch_millis, -1)
 
