@@ -87,7 +87,7 @@ def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 8000,
-    steps: int = 500,
+    steps: int = 300,
     batch_size: int = 32,
     learning_rate: float = 0.3,
     bucket_bits: int = 17,
