@@ -25,7 +25,7 @@ from tickfold.llm.pii_labelers import (
     sigmoid,
     vote_weights,
 )
-from tickfold.llm.pii_patterns import CANDIDATE_KINDS, KINDS, Span, base_spans
+from tickfold.llm.pii_patterns import BASE_KINDS, CANDIDATE_KINDS, KINDS, Span, base_spans
 from tickfold.storage.files import materialize
 
 SPANS = "pii_spans array<struct<kind: string, start: long, end: long>>"
@@ -44,26 +44,21 @@ class SpanClassifier:
     threshold: float
 
     def log_odds(self, kinds: np.ndarray, votes: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Per candidate, the evidence of its votes plus that of its features."""
         voted = (vote_weights(self.accuracies)[kinds] * votes).sum(axis=1)
         return voted + self.feature_weights[features].sum(axis=1)
 
     def spans(self, texts: pa.Array) -> list[list[Span]]:
-        """Per text, its base spans and the accepted candidates that reach beyond those."""
+        """Per text, its base spans and the accepted candidates that lie within no other span."""
         found: list[list[Span]] = [[] for _ in range(len(texts))]
-        covered = {}
         for row in _matching(texts, r"@|[0-9][ ().-]*[0-9]"):
-            text = texts[row].as_py()
-            found[row], covered[row] = list(base_spans(text)), bytearray(len(text))
-            for _, start, end in found[row]:
-                covered[row][start:end] = b"\1" * (end - start)
-
+            found[row] += base_spans(texts[row].as_py())
         if candidates := list(_candidates(texts)):
             rows, spans, *evidence = zip(*candidates)
             accepted = sigmoid(self.log_odds(*map(np.array, evidence))) >= self.threshold
-            for row, span, is_accepted in zip(rows, spans, accepted):
-                if is_accepted and (row not in covered or 0 in covered[row][span.start : span.end]):
-                    found[row].append(span)
-        return [sorted(own, key=lambda span: (span.start, KINDS.index(span.kind))) for own in found]
+            for at in np.flatnonzero(accepted):
+                found[rows[at]].append(spans[at])
+        return [own and _without_nested(own) for own in found]
 
 
 def fit_span_classifier(
@@ -185,6 +180,15 @@ def _regress(features: np.ndarray, soft_labels: np.ndarray, steps: int) -> np.nd
     return weights
 
 
+def _without_nested(spans: list[Span]) -> list[Span]:
+    kept, reached = [], 0
+    for span in sorted(spans, key=lambda span: (span.start, -span.end)):
+        if span.end > reached or span.kind in BASE_KINDS:
+            kept.append(span)
+        reached = max(reached, span.end)
+    return sorted(kept, key=lambda span: (span.start, KINDS.index(span.kind)))
+
+
 def _mask(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
     for kind, start, end in spans:

@@ -89,7 +89,8 @@ class CandidateKind(NamedTuple):
 
 _CAPITAL = r"[A-ZÀ-ÖØ-Þ]"
 _NAME = rf"{_CAPITAL}[a-zß-öø-ÿ]{{1,24}}"
-_TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Sr|Sra|Mme)\."
+_TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Sr", "Sra", "Mme")
+_AFTER_TITLE = "|".join(rf"(?<=\b{title}\. )" for title in _TITLES)
 _AT = r"(?: ?[\[(]at[\])] ?| at )"
 _DOT = r"(?: ?[\[(]dot[\])] ?| dot )"
 
@@ -115,7 +116,6 @@ CANDIDATE_KINDS = (
         pattern=r"(?:\+[0-9]{1,3} )?(?:\([0-9]{2,4}\) ?|\b[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}\b",
         cues="phone tel telephone call mobile cell fax telefon téléphone teléfono",
         layout=r"\+.*|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}",
-        is_valid=is_phone,
     ),
     CandidateKind(
         "national_id",
@@ -145,8 +145,8 @@ CANDIDATE_KINDS = (
     ),
     CandidateKind(
         "name",
-        hint=rf"{_CAPITAL}[a-zß-öø-ÿ]+ {_CAPITAL}[a-zß-öø-ÿ]|{_TITLE} ",
-        pattern=rf"\b(?:{_TITLE} |(?={_NAME} {_NAME}\b))((?:{_NAME} )?(?!{_TITLE}){_NAME})\b",
+        hint=rf"{_CAPITAL}[a-zß-öø-ÿ]+ {_CAPITAL}[a-zß-öø-ÿ]|(?:{'|'.join(_TITLES)})\. ",
+        pattern=rf"\b(?={_CAPITAL})(?=((?:{_NAME} |{_AFTER_TITLE}){_NAME})\b)",
         cues="mr mrs ms dr prof dear name named patient regards herr frau mme sr sra",
     ),
 )
