@@ -10,6 +10,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,14 @@ from tickfold.llm.pii_labelers import (
     sigmoid,
     vote_weights,
 )
-from tickfold.llm.pii_patterns import BASE_KINDS, CANDIDATE_KINDS, KINDS, Span, base_spans
+from tickfold.llm.pii_patterns import (
+    BASE_KINDS,
+    CANDIDATE_KINDS,
+    KINDS,
+    CandidateKind,
+    Span,
+    base_spans,
+)
 from tickfold.storage.files import materialize
 
 SPANS = "pii_spans array<struct<kind: string, start: long, end: long>>"
@@ -134,22 +142,21 @@ def _candidates(texts: pa.Array) -> Iterator[tuple[int, Span, int, list[int], li
     hinted = texts.take(pa.array(rows, pa.int64()))
     for number, kind in enumerate(CANDIDATE_KINDS):
         pattern = re.compile(kind.pattern)
+        # Repetitive text puts the same span in the same context many times.
+        evidence = cache(partial(_evidence, kind))
         for at in _matching(hinted, kind.hint):
             text = hinted[at].as_py()
             for match in pattern.finditer(text):
                 start, end = match.span(pattern.groups)
                 before = text[max(0, start - _CONTEXT_CHARACTERS) : start]
-                after = text[end : end + _CONTEXT_CHARACTERS]
-                candidate = Candidate(
-                    kind,
-                    text[start:end],
-                    _words(text[start:end]),
-                    _words(before)[-_CONTEXT_WORDS:],
-                    _words(after)[:_CONTEXT_WORDS],
-                    before[-1:] + after[:1],
-                )
-                votes = [labeler.vote(candidate) for labeler in LABELERS]
-                yield rows[at], Span(kind.name, start, end), number, votes, _features(candidate)
+                judged = evidence(before, text[start:end], text[end : end + _CONTEXT_CHARACTERS])
+                yield rows[at], Span(kind.name, start, end), number, *judged
+
+
+def _evidence(kind: CandidateKind, before: str, text: str, after: str) -> tuple[list, list]:
+    context = _words(before)[-_CONTEXT_WORDS:], _words(after)[:_CONTEXT_WORDS]
+    candidate = Candidate(kind, text, _words(text), *context, before[-1:] + after[:1])
+    return [labeler.vote(candidate) for labeler in LABELERS], _features(candidate)
 
 
 def _words(text: str) -> list[str]:

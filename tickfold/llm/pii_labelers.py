@@ -132,11 +132,12 @@ def estimate_accuracies(
 ) -> np.ndarray:
     """Expectation-maximisation over the distinct rows of `votes`, which occur `counts` times.
 
-    Labelers are taken to err independently. One that never votes beside another keeps its prior.
+    Labelers are taken to err independently, and no more often than a coin would; otherwise swapping
+    the two classes would fit as well. One that never votes beside another keeps its prior.
     """
     accuracies, cast = priors, counts @ np.abs(votes)
     for _ in range(iterations):
         personal = sigmoid(votes @ vote_weights(accuracies))
         right = (counts * personal) @ (votes > 0) + (counts * (1 - personal)) @ (votes < 0)
-        accuracies = (right + _PRIOR_VOTES * priors) / (cast + _PRIOR_VOTES)
+        accuracies = np.maximum((right + _PRIOR_VOTES * priors) / (cast + _PRIOR_VOTES), 0.5)
     return accuracies
