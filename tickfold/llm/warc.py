@@ -13,7 +13,9 @@ import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain
+from string import punctuation
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -105,7 +107,7 @@ def scan_extents(spark: SparkSession, folder: str, split_bytes: int = 2**26) ->
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri, size, start in (row.values() for batch in batches for row in batch.to_pylist()):
-            system, path = FileSystem.from_uri(uri)
+            system, path = FileSystem.from_uri(quote(uri, safe=punctuation))
             file = path.removeprefix(FileSystem.from_uri(root)[1]).lstrip("/")
             with io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES) as source:
                 reader = _Reader(source, size, is_compressed=path.endswith(".gz"))
