@@ -44,25 +44,54 @@ def join_salted(
     return members.select("*", salt(member)).join(repeated, [key, "salt"], how).drop("salt")
 
 
+def own_block(member: str, blocks: str) -> Column:
+    """The block, out of the number in the column `blocks`, that a member of a `group` is dealt to."""
+    return F.pmod(F.xxhash64(member, "group"), F.col(blocks))
+
+
+def pair_blocks(members: DataFrame, member: str) -> DataFrame:
+    """Add the `block` and `partners` by which any two members of a `group` meet in one tile.
+
+    A member takes up its `share` of a block. Members that are `settled` are known to match each
+    other, and meet only the others. A group of nearly equal members thus needs few tiles or none.
+    """
+
+    def blocks(is_counted: Column) -> Column:
+        return F.ceil(F.sum(F.when(is_counted, F.col("share")).otherwise(0)))
+
+    settled, unsettled = F.col("settled"), F.col("unsettled_blocks")
+    sizes = members.groupBy("group").agg(
+        blocks(~settled).alias("unsettled_blocks"),
+        blocks(settled).alias("settled_blocks"),
+        salts_used(member),
+    )
+    block = F.when(settled, unsettled + own_block(member, "settled_blocks"))
+    met = F.when(settled, unsettled).otherwise(unsettled + F.col("settled_blocks"))
+    return join_salted(members, sizes.where(unsettled > 0), "group", member).select(
+        *members.drop("share", "settled").columns,
+        block.otherwise(own_block(member, "unsettled_blocks")).alias("block"),
+        F.sequence(F.lit(0), met - 1).alias("partners"),
+    )
+
+
 def map_tiles(
     members: DataFrame,
-    member: str,
     order: str,
     kernel: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
-    """Let any two members of a `group` meet in a task, without making a row of their pair.
+    """Let the members of a `group` meet in tasks, without making a row of any pair.
 
-    A group is dealt into as many blocks as its column `blocks` says. A tile is one block or two,
-    so it has a bounded size. `kernel` gets whole tiles, each sorted by `order`, and their offsets.
-    Its rows carry their own `block` and the tile's `low_block` and `high_block`.
+    A member goes to one tile for each of the blocks in its `partners`. A tile is that block and the
+    member's own `block`, so it has a bounded size. `kernel` gets whole tiles, each sorted by
+    `order`, and their offsets. Its rows also carry their tile's `low_block` and `high_block`.
     """
-    block = F.pmod(F.xxhash64(member), F.col("blocks"))
-    partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     ends = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
-    placed = members.select("*", block.alias("block"), partner.alias("partner")).withColumns(ends)
-    tiles = placed.drop("blocks", "partner").repartition(*_TILE).sortWithinPartitions(*_TILE, order)
-    return tiles.mapInArrow(lambda batches: (kernel(*run) for run in _whole_tiles(batches)), schema)
+    placed = members.withColumn("partner", F.explode("partners")).withColumns(ends)
+    tiles = placed.drop("partners", "partner").repartition(*_TILE)
+    return tiles.sortWithinPartitions(*_TILE, order).mapInArrow(
+        lambda batches: (kernel(*run) for run in _whole_tiles(batches)), schema
+    )
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

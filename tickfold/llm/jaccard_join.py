@@ -3,7 +3,7 @@
 Copies are reduced to one representative. An LSH forest gathers the representatives into
 neighbourhoods of likely matches, and all pairs of a neighbourhood are then verified on their
 shingles. Pairs exist only as cells of a tile's matrix. What leaves a tile is a count of links and
-one spanning edge per document.
+one spanning edge per document. A crowd of close variants of one text needs no tiles at all.
 """
 
 import hashlib
@@ -12,12 +12,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.llm.arrays import bytes_of, offsets_of, owners, ranges, unite
 from tickfold.llm.batches import map_batches
-from tickfold.llm.groups import broadcast_if_small, join_salted, map_tiles, salts_used
+from tickfold.llm.groups import (
+    broadcast_if_small,
+    join_salted,
+    map_tiles,
+    own_block,
+    pair_blocks,
+    salts_used,
+)
 from tickfold.llm.lsh_forest import LshForest
 from tickfold.llm.words import SPACE, hash_runs, hash_words, split_words
 from tickfold.operators.components import connected_components
@@ -27,6 +34,8 @@ from tickfold.storage.files import materialize
 _BLOCK_WORDS = 2**19
 # The cells of the document-by-shingle matrix that are multiplied at a time.
 _MATRIX_CELLS = 2**21
+# The members whose shingles make the centre of a large neighbourhood.
+_VOTERS = 9
 
 
 def jaccard_join(
@@ -52,18 +61,15 @@ def jaccard_join(
     signed = materialize(_sign(texts, shingle_words, forest), "signatures")
     distinct = materialize(_representatives(signed), "distinct-texts")
 
-    neighbourhoods = connected_components(
-        materialize(forest.candidate_links(distinct, threshold).distinct(), "candidate-links")
-    )
-    members = materialize(_members(neighbourhoods, distinct, block_documents), "neighbourhoods")
+    members = _members(forest.neighbourhoods(distinct, threshold), distinct, block_documents)
+    members = _settle_cores(materialize(members, "neighbourhoods"), texts, shingle_words, threshold)
     tiles = map_tiles(
-        texts.join(broadcast_if_small(members), ["doc_id", "version"]).distinct(),
-        member="doc_id",
+        _with_texts(pair_blocks(members, "doc_id"), members, texts),
         order="block",
         kernel=lambda rows, offsets: _verify(rows, offsets, shingle_words, threshold),
         schema="doc_id long, other_id long, links long",
     )
-    verified = materialize(tiles, "verified-links")
+    verified = materialize(tiles.union(_core_links(members)), "verified-links")
 
     classes = connected_components(verified.select("doc_id", "other_id")).toDF("doc_id", "least")
     links = verified.groupBy("doc_id").agg(F.sum("links").alias("links"))
@@ -143,14 +149,63 @@ def _representatives(signed: DataFrame) -> DataFrame:
 
 
 def _members(neighbourhoods: DataFrame, distinct: DataFrame, block_documents: int) -> DataFrame:
-    """The documents of each neighbourhood (`group`), and the `blocks` that it is verified in."""
+    """The documents of each neighbourhood (`group`), and the `share` of a block that each takes."""
     centres = neighbourhoods.select("least", "least").distinct()
-    placed = neighbourhoods.union(centres).toDF("doc_id", "group")
-    members = placed.join(distinct.select("doc_id", "version", "n_words", "copies"), "doc_id")
+    placed = neighbourhoods.union(centres).toDF("doc_id", "group").join(distinct, "doc_id")
     share = F.greatest(F.col("n_words") / _BLOCK_WORDS, F.lit(1 / block_documents))
-    blocks = F.ceil(F.sum(F.least(share, F.lit(1.0)))).alias("blocks")
-    sizes = members.groupBy("group").agg(blocks, salts_used("doc_id"))
-    return join_salted(members, sizes, "group", "doc_id").drop("n_words")
+    return placed.select("group", "doc_id", "version", "copies", F.least(share, F.lit(1.0)).alias("share"))
+
+
+def _with_texts(rows: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the text to `rows`, which are some of `members`. No other text is shuffled."""
+    key = ["doc_id", "version"]
+    wanted = texts.join(broadcast_if_small(members.select(key)), key, "semi").distinct()
+    return rows.join(wanted, key)
+
+
+def _settle_cores(members: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Mark the core of each neighbourhood that needs several blocks as `settled`.
+
+    The Jaccard distance is a metric. So the documents within half the allowed distance of one set
+    of shingles are all linked to each other, which takes no comparison of pairs to prove. That set
+    is made of the shingles that most of a few members have.
+    """
+    voters = (F.min_by("doc_id", F.xxhash64("doc_id", F.lit(seed))) for seed in range(_VOTERS))
+    sizes = members.groupBy("group").agg(
+        F.ceil(F.sum("share")).alias("blocks"), F.array(*voters).alias("voters"), salts_used("doc_id")
+    )
+    large = sizes.where(F.col("blocks") > 1)
+    if large.isEmpty():
+        return members.withColumn("settled", F.lit(False))
+
+    def role(block: Column, partners: Column) -> Column:
+        return F.struct(block.alias("block"), partners.alias("partners"))
+
+    # The voters form the block -1, which meets every other block.
+    as_member = role(own_block("doc_id", "blocks"), F.array(F.lit(-1)))
+    as_voter = role(F.lit(-1), F.sequence(F.lit(0), F.col("blocks") - 1))
+    roles = F.array(as_member, F.when(F.array_contains("voters", F.col("doc_id")), as_voter))
+    cast = join_salted(members, large, "group", "doc_id").select(
+        "group", "doc_id", "version", F.inline(F.array_compact(roles))
+    )
+    cores = map_tiles(
+        _with_texts(cast, members, texts),
+        order="block",
+        kernel=lambda rows, offsets: _near_centre(rows, offsets, width, (1 + threshold) / 2),
+        schema="doc_id long, settled boolean",
+    )
+    marked = members.join(cores, "doc_id", "left").fillna(False, "settled")
+    return materialize(marked, "neighbourhood-cores")
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    """What `_verify` would give for all pairs of each core."""
+    cores = members.where("settled")
+    totals = cores.groupBy("group").agg(
+        F.min("doc_id").alias("other_id"), F.sum("copies").alias("total"), salts_used("doc_id")
+    )
+    links = (F.col("total") - F.col("copies")).alias("links")
+    return join_salted(cores, totals, "group", "doc_id").select("doc_id", "other_id", links)
 
 
 def _number_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -186,17 +241,34 @@ def _similarities(
     return common / (sizes[left, None] + sizes[right] - common)
 
 
+def _near_centre(rows: pa.RecordBatch, tiles: np.ndarray, width: int, least: float) -> pa.RecordBatch:
+    """Whether each member is more than `least` similar to what most of its tile's voters have."""
+    shingles, offsets = _number_shingles(rows["text"], width)
+    sets = [np.unique(shingles[first:last]) for first, last in pairwise(offsets)]
+    is_voter, settled = rows["block"].to_numpy() < 0, []
+    for start, stop in pairwise(tiles):
+        voters = sets[start : start + is_voter[start:stop].sum()]
+        proposed, votes = np.unique(np.concatenate(voters), return_counts=True)
+        centre = proposed[2 * votes > len(voters)]
+        for own in sets[start:stop]:
+            common = len(np.intersect1d(own, centre, assume_unique=True))
+            settled.append(common > (least + 1e-9) * (len(own) + len(centre) - common))
+    return pa.record_batch({"doc_id": rows["doc_id"], "settled": settled}).filter(~is_voter)
+
+
 def _verify(rows: pa.RecordBatch, tiles: np.ndarray, width: int, threshold: float) -> pa.RecordBatch:
     """Per linked document of these tiles: its links there, and a document that it is chained to."""
     shingles, offsets = _number_shingles(rows["text"], width)
-    ids, copies, blocks = (rows[name].to_numpy() for name in ("doc_id", "copies", "block"))
+    names = ("doc_id", "copies", "block", "low_block", "high_block")
+    ids, copies, blocks, lows, highs = (rows[name].to_numpy() for name in names)
     links, others = np.zeros_like(ids), ids.copy()
     for start, stop in pairwise(tiles):
         # A tile of one block compares it with itself. A tile of two compares only across them.
-        count, low = stop - start, np.count_nonzero(blocks[start:stop] == blocks[start])
-        left, right = slice(0, low), slice(low % count, count)
+        count, own = stop - start, blocks[start:stop]
+        left = slice(0, own.searchsorted(lows[start], "right"))
+        right = slice(own.searchsorted(highs[start]), count)
         matches = _similarities(shingles, offsets[start : stop + 1], left, right) >= threshold
-        one, other = np.nonzero(np.triu(matches, 1) if low == count else matches)
+        one, other = np.nonzero(np.triu(matches, 1) if left == right else matches)
         other += right.start
         np.add.at(links[start:stop], one, copies[start:stop][other])
         np.add.at(links[start:stop], other, copies[start:stop][one])

@@ -10,11 +10,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.llm.arrays import assured_successes, bytes_of, mix, odd_multipliers, owners, unite
-from tickfold.llm.groups import join_salted, map_tiles, salts_used
+from tickfold.llm.groups import join_salted, map_tiles, own_block, pair_blocks, salts_used
+from tickfold.operators.components import connected_components
+from tickfold.storage.files import materialize
 
 # Shingles that are min-hashed at a time, few enough to stay in the processor's cache.
 _CACHED_SHINGLES = 2**16
@@ -31,7 +33,7 @@ class LshForest:
     trees: int = 32
     depth: int = 8
     target_recall: float = 0.9999
-    block_leaves: int = 2048
+    block_leaves: int = 1024
     seed: int = 1
 
     def signatures(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -58,34 +60,62 @@ class LshForest:
                 return prefix
         raise ValueError(f"{self.trees} trees cannot reach the target recall at {threshold}")
 
-    def candidate_links(self, sets: DataFrame, threshold: float) -> DataFrame:
-        """From `doc_id` and `signature`, edges that connect the two sets of every candidate pair.
+    def neighbourhoods(self, sets: DataFrame, threshold: float) -> DataFrame:
+        """From a stored table of `doc_id` and `signature`, the components of the candidate pairs.
 
         Candidates share the shortest prefix in some tree, and their whole signatures agree too
-        well to rule the threshold out. The edges span them: at most one per leaf and tile.
-        """
-        prefix = self.shortest_prefix(threshold)
-        certainty = self.target_recall / self.recall(threshold, prefix)
-        agreement = assured_successes(self.trees * self.depth, threshold, certainty)
+        well to rule the threshold out. Returns the result of `connected_components`.
 
+        A large subtree is first searched block by block. That connects a crowd of near copies,
+        however large. Only the leaves outside that crowd are then compared across blocks.
+        """
         tree = F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))).alias("tree")
-        label = F.substring("signature", F.col("tree") * self.depth + 1, self.depth)
-        subtree = F.xxhash64("tree", F.substring(label, 1, prefix)).alias("group")
+        prefix = F.substring(self._label(), 1, self.shortest_prefix(threshold))
+        subtree = F.xxhash64("tree", prefix).alias("group")
         leaves = sets.select("doc_id", "signature", tree).select("doc_id", "tree", subtree)
         sizes = leaves.groupBy("group").agg(F.count("*").alias("size"), salts_used("doc_id"))
         blocks = F.ceil(F.col("size") / self.block_leaves).alias("blocks")
         shared = sizes.where(F.col("size") > 1).select("group", "salts", blocks)
-
-        # Most leaves are alone in their subtree, so only the others are given their signature.
-        crowded = join_salted(leaves, shared, "group", "doc_id")
-        signed = crowded.join(sets.select("doc_id", "signature"), "doc_id")
-        return map_tiles(
-            signed.withColumn("label", label).drop("tree"),
-            member="doc_id",
+        # Most leaves are alone in their subtree, and go no further.
+        crowded = materialize(join_salted(leaves, shared, "group", "doc_id"), "leaves")
+
+        dealt = crowded.withColumn("block", own_block("doc_id", "blocks"))
+        within = self._search(dealt.withColumn("partners", F.array("block")), sets, threshold)
+        found, divided = connected_components(within), crowded.where(F.col("blocks") > 1)
+        if divided.isEmpty():
+            return found
+        marked = _settle_largest(divided, found).withColumn("share", F.lit(1 / self.block_leaves))
+        across = self._search(pair_blocks(marked, "doc_id"), sets, threshold)
+        return found if across.isEmpty() else connected_components(found.union(across))
+
+    def _label(self) -> Column:
+        return F.substring("signature", F.col("tree") * self.depth + 1, self.depth)
+
+    def _search(self, leaves: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+        """Stored edges that span the candidate pairs of these tiles: at most one per leaf and tile."""
+        certainty = self.target_recall / self.recall(threshold, self.shortest_prefix(threshold))
+        agreement = assured_successes(self.trees * self.depth, threshold, certainty)
+        signed = leaves.join(sets.select("doc_id", "signature"), "doc_id")
+        columns = ("group", "block", "partners", "doc_id", "signature")
+        edges = map_tiles(
+            signed.select(*columns, self._label().alias("label")),
             order="label",
             kernel=lambda rows, offsets: _climb(rows, offsets, agreement),
             schema="doc_id long, other_id long",
         )
+        return materialize(edges.distinct(), "candidate-links")
+
+
+def _settle_largest(leaves: DataFrame, components: DataFrame) -> DataFrame:
+    """Mark the leaves of the component that has the most in their subtree as `settled`."""
+    joined = leaves.join(components.toDF("doc_id", "least"), "doc_id", "left")
+    placed = joined.withColumn("least", F.coalesce("least", "doc_id"))
+    parts = placed.groupBy("group", "least").agg(F.count("*").alias("size"), salts_used("doc_id"))
+    largest = F.max(F.struct("size", "least"))["least"].alias("largest")
+    subtrees = parts.groupBy("group").agg(largest, F.bit_or("salts").alias("salts"))
+    marked = join_salted(placed, subtrees, "group", "doc_id")
+    settled = (F.col("least") == F.col("largest")).alias("settled")
+    return materialize(marked.select("group", "doc_id", "tree", settled), "settled-leaves")
 
 
 def _climb(leaves: pa.RecordBatch, offsets: np.ndarray, agreement: int) -> pa.RecordBatch:
