@@ -9,18 +9,24 @@ from tickfold.schemas import ARCHIVED_TICK, MESSAGE
 
 def test_a_redelivery_is_no_republication(spark):
     rows = [*[message(1, 0, id="x")] * 2, message(2, 0, id="x", symbol="B")]
-    rows += [message(3, 0), message(4, 0)]
+    rows += [message(3, 0), message(4, 0), *[message(9, 0, 101)] * 2, message(10, 0, volume=None)]
     rows += [message(5, 0, id="y"), message(6, 0, delay=9, id="y")]
     rows += [message(7, 0, id="z"), message(8, 0, 101, id="z")]
-    found = quality.republished_ticks(parse_ticks(frame(spark, MESSAGE, rows)))
-    assert_rows(found, [("y", "A", 2, at(1), at(9), False), ("z", "A", 2, at(1), at(1), True)])
+    expected = [
+        (None, "A", at(0), "content", 2, at(1), at(1), False),
+        ("y", "A", at(0), "id", 2, at(1), at(9), False),
+        ("z", "A", at(0), "id", 2, at(1), at(1), True),
+    ]
+    assert_rows(quality.republished_ticks(parse_ticks(frame(spark, MESSAGE, rows))), expected)
 
 
-def test_a_frozen_spell_ends_with_the_first_minute_that_moves(spark):
-    prices = {0: 5.0, 30: 5.0, 60: 5.0, 600: 5.0, 660: 5.0, 690: 6.0, 720: 5.0, 780: 5.0}
+def test_a_frozen_spell_goes_by_elapsed_time_and_not_by_calendar_minutes(spark):
+    prices = {0: 1.0, **dict.fromkeys(range(5, 236, 5), 2.0), 238: 3.0}
+    # Three calendar minutes in 61 seconds, two lone ticks, and exactly three minutes.
+    prices |= {299: 4.0, 330: 4.0, 360: 4.0, 400: 5.0, 900: 5.0, 1000: 2.0, 1001: 2.0, 1180: 2.0}
     rows = [archived(second, second, price) for second, price in prices.items()]
-    spells = quality.frozen_quotes(frame(spark, ARCHIVED_TICK, rows))
-    assert_rows(spells, [("A", at(0), at(600), 5.0, 3)])
+    spells = quality.frozen_quotes(frame(spark, ARCHIVED_TICK, rows * 2))
+    assert_rows(spells, [("A", at(5), at(235), 2.0, 47), ("A", at(1000), at(1180), 2.0, 3)])
 
 
 def test_a_spike_bends_only_the_raw_statistics(spark):

@@ -3,62 +3,58 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickfold.functions.clock import MINUTE, floor_time, utc_date
+from tickfold.functions.clock import MINUTE, seconds_between, utc_date
 from tickfold.functions.moments import Moments, count_columns, metric_columns
-from tickfold.operators.archive import suspect_ticks, usable_ticks, window_returns
+from tickfold.operators.archive import ARCHIVE_ORDER, suspect_ticks, usable_ticks, window_returns
 from tickfold.operators.daily import DAY_KEY, by_date
+from tickfold.operators.ordering import consecutive_pairs, with_running_totals
 from tickfold.schemas import PRICES, SIDES
 from tickfold.storage.files import materialize
 
 
 def republished_ticks(ticks: DataFrame) -> DataFrame:
-    """The tick ids of a symbol that several distinct messages carry.
+    """The ticks of a symbol that several distinct messages carry.
 
-    Unlike a redelivery, each such message counts as a tick of its own in the windows. `differs`
-    tells whether they disagree on the time, a price or the volume.
+    Unlike a redelivery, each such message counts as a tick of its own in the windows. Messages are
+    `matched_by` their 'id', and those without one by their 'content': time, prices and volume.
+    `differs` tells whether the messages of an id disagree on that content, and `ts` is the earliest.
     """
-    content = F.struct("ts", *PRICES, "volume")
-    ids = ticks.where(F.col("id").isNotNull()).groupBy("id", "symbol")
-    published = ids.agg(
+    content, has_id = F.struct("ts", *PRICES, "volume"), F.col("id").isNotNull()
+    same = ticks.groupBy("id", "symbol", F.when(~has_id, content).alias("content"))
+    published = same.agg(
+        F.min("ts").alias("ts"),
+        F.when(has_id, "id").otherwise("content").alias("matched_by"),
         F.count("*").alias("n_messages"),
         F.min("published_at").alias("first_published_at"),
         F.max("published_at").alias("last_published_at"),
         (F.min(content) < F.max(content)).alias("differs"),
     )
-    return published.where(F.col("n_messages") > 1)
+    return published.where(F.col("n_messages") > 1).drop("content")
 
 
-def frozen_quotes(archive: DataFrame, min_minutes: int = 3) -> DataFrame:
+def frozen_quotes(archive: DataFrame, min_seconds: int = 3 * MINUTE, min_ticks: int = 3) -> DataFrame:
     """The spells within a day in which a symbol kept ticking but its close never changed.
 
-    A spell is made of whole minutes, and counts only those that have a tick.
+    A spell is a run of `min_ticks` or more consecutive ticks whose ends are `min_seconds` apart.
     """
-    minutes = (
-        usable_ticks(archive)
-        .groupBy("symbol", floor_time(F.col("ts"), MINUTE).alias("minute"))
-        .agg(
-            F.when(F.min("close") == F.max("close"), F.min("close")).alias("close"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-        )
-        .withColumn("date", utc_date(F.col("minute")))
+    closes = usable_ticks(archive).select("symbol", *ARCHIVE_ORDER, "close")
+    unchanged = consecutive_pairs(closes, "symbol", ARCHIVE_ORDER).where(
+        (F.col("close") == F.col("previous.close"))
+        & (utc_date(F.col("ts")) == utc_date(F.col("previous.ts")))
     )
-    # A partition of this window holds at most the 1440 minutes of a day.
-    in_day = Window.partitionBy("symbol", "date").orderBy("minute")
-    close = F.col("close")
-    spells = (
-        minutes.withColumn("changed", ~close.eqNullSafe(F.lag(close).over(in_day)))
-        .withColumn("spell", F.count_if("changed").over(in_day))
-        .where(close.isNotNull())
-        .groupBy("symbol", "date", "spell")
-        .agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.min(close).alias("close"),
-            F.count("*").alias("n_minutes"),
-        )
+    # A tick opens a spell if it is in such a pair, but never as the second.
+    ends = F.posexplode(F.array("previous", F.struct(*ARCHIVE_ORDER, "close")))
+    ticks = unchanged.select("symbol", ends).select("symbol", "pos", "col.*")
+    marked = ticks.groupBy(closes.columns).agg((1 - F.max("pos")).alias("opens"))
+    numbered = with_running_totals(materialize(marked, "frozen"), "symbol", ARCHIVE_ORDER, ["opens"])
+    spells = numbered.groupBy("symbol", "running_opens").agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.min("close").alias("close"),
+        F.count("*").alias("n_ticks"),
     )
-    return spells.where(F.col("n_minutes") >= min_minutes).drop("date", "spell")
+    lasted = seconds_between(F.col("first_ts"), F.col("last_ts")) >= min_seconds
+    return spells.where(lasted & (F.col("n_ticks") >= min_ticks)).drop("running_opens")
 
 
 def suspect_tick_impact(archive: DataFrame) -> DataFrame:

@@ -1,18 +1,12 @@
 -- uses: usable_ticks
--- Within a spell, a minute's number in its day and its number among equal closes rise in step.
-WITH minutes AS (
-    SELECT symbol, trade_date, minute_start, min(ts) AS first_ts, max(ts) AS last_ts,
-           CASE WHEN count(DISTINCT close) = 1 THEN min(close) END AS close
-    FROM usable_ticks
-    GROUP BY symbol, trade_date, minute_start
-), spells AS (
+-- Within a spell, a tick's number in its day and its number among equal closes rise in step.
+WITH spells AS (
     SELECT *,
-           row_number() OVER (PARTITION BY symbol, trade_date ORDER BY minute_start)
-           - row_number() OVER (PARTITION BY symbol, trade_date, close ORDER BY minute_start) AS spell
-    FROM minutes
+           row_number() OVER (PARTITION BY symbol, trade_date ORDER BY ts, tick_id)
+           - row_number() OVER (PARTITION BY symbol, trade_date, close ORDER BY ts, tick_id) AS spell
+    FROM usable_ticks
 )
-SELECT symbol, min(first_ts) AS first_ts, max(last_ts) AS last_ts, close, count(*) AS n_minutes
+SELECT symbol, min(ts) AS first_ts, max(ts) AS last_ts, close, count(*) AS n_ticks
 FROM spells
-WHERE close IS NOT NULL
 GROUP BY symbol, trade_date, close, spell
-HAVING count(*) >= 3
+HAVING count(*) >= 3 AND epoch_us(max(ts)) - epoch_us(min(ts)) >= 180000000
