@@ -17,6 +17,7 @@ from tickfold.models import (
     factor,
     forecast,
     garch,
+    portfolio,
     profiles,
     regimes,
     robust,
@@ -158,6 +159,34 @@ def test_profiles_are_close_to_the_best_of_all_groupings(spark, market):
     assert (found["distance"] ** 2).sum() <= 1.25 * least
 
 
+def test_profiles_of_many_symbols_are_fitted_on_all_of_them(spark):
+    random = np.random.default_rng(0)
+    shapes = random.normal(size=(4, 30)) ** np.arange(1, 5)[:, None]
+    series = {f"S{n:04}": shapes[n % 4] + random.normal(size=30) / 1e4 for n in range(2400)}
+    found = profiles.cluster_symbols(closes(spark, series), restarts=3)
+    assert_rows(found.select("symbol", "profile"), [(name, int(name[1:]) % 4) for name in series])
+
+
+@pytest.mark.parametrize("symbols_per_block", [4, portfolio.SYMBOLS_PER_BLOCK])
+def test_no_mix_is_calmer_than_the_portfolio(spark, market, symbols_per_block):
+    table = varied(market, 30).sort_index(axis=1)
+    deviations = ((table - table.mean()) / np.sqrt(table.count() - 1)).fillna(0).to_numpy()
+    found = portfolio.min_variance_portfolio(closes(spark, market), symbols_per_block=symbols_per_block)
+    assert_rows(found.drop("weight", "portfolio_std"), zip(table.columns, table.count(), table.std()))
+    weights, stds = np.array(rows_of(found.orderBy("symbol").select("weight", "portfolio_std"))).T
+    assert weights.min() >= 0 and weights.sum() == pytest.approx(1)
+    mix = deviations @ weights
+    assert stds == pytest.approx(np.linalg.norm(mix))
+    # Every mix reaches at least as far in the direction of this one as its least symbol does.
+    assert mix @ mix <= 1.01 * (mix @ deviations).min() ** 2 / (mix @ mix)
+
+
+def test_more_symbols_than_days_cancel_out(spark):
+    series = dict(zip(map(str, range(300)), np.random.default_rng(0).normal(size=(300, 30)) / 50))
+    found = portfolio.min_variance_portfolio(closes(spark, series))
+    assert found.first().portfolio_std ** 2 <= 1e-12
+
+
 def test_equal_symbols_share_one_profile(spark, market):
     found = profiles.cluster_symbols(closes(spark, dict.fromkeys("ABC", market["S00"])))
     assert_rows(found.select("profile", "distance"), [(0, 0.0)] * 3)
@@ -172,7 +201,14 @@ def test_regimes_recover_planted_spells_despite_a_split(spark):
     own, others = (labelled[(labelled["symbol"] == "A") == is_own] for is_own in (True, False))
     assert ((own["regime"] == "turbulent") == turbulent).mean() > 0.95
     assert sorted(own["regime_std"].unique()) == pytest.approx([0.01, 0.03], rel=0.2)
-    assert list(others["regime"]) == ["calm"] * 41
+    assert own["converged"].all() and list(others["regime"]) == [None] * 41
+
+
+def test_a_short_series_is_fitted_and_a_fit_that_is_cut_off_says_so(spark):
+    returns = closes(spark, {"A": [0.001, -0.001] * 6 + [0.1, -0.1] * 4})
+    labelled = regimes.volatility_regimes(returns).orderBy("trade_date")
+    assert [row.regime for row in labelled.collect()] == ["calm"] * 12 + ["turbulent"] * 8
+    assert regimes.volatility_regimes(returns, max_iterations=1).where("converged").isEmpty()
 
 
 def test_the_forecast_is_the_least_squares_fit_on_earlier_days(spark):

@@ -1,22 +1,25 @@
 """Exact correlations between symbols, each pair over just the days that both have.
 
 No shortcut finds the best peers exactly when days are missing, so every pair is computed, but none
-is joined or shuffled as a row. Symbols are hashed into blocks of bounded size. A task correlates
-two blocks with a few matrix products and passes on only a handful of rows per symbol.
+is joined or shuffled as a row. Symbols are hashed into blocks of bounded size, and each block is
+stored once. A task reads two blocks, correlates them with a few matrix products and passes on only
+a handful of rows per symbol.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.models.series import MIN_DAYS, dense_matrix, packed_series
 from tickfold.operators.components import connected_components
-from tickfold.storage.files import materialize
+from tickfold.storage.files import Location, materialize, scratch_folder
 
 SYMBOLS_PER_BLOCK = 1000
 
@@ -57,14 +60,28 @@ def correlate(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.nd
     comparable = (n >= min_days) & (squares_x > 0) & (squares_y > 0)
     correlation[~comparable] = np.nan
     doubtful = (spread_x < _MIN_CONDITION * squares_x) | (spread_y < _MIN_CONDITION * squares_y)
-    for row, column in np.argwhere(comparable & doubtful):
-        pair = np.stack([left[row], right[column]])
-        pair = pair[:, np.isfinite(pair).all(axis=0)]
-        varied = np.ptp(pair, axis=1).all()
-        correlation[row, column] = np.corrcoef(pair)[0, 1] if varied else np.nan
+    pairs = np.argwhere(comparable & doubtful)
+    for start in range(0, len(pairs), len(left)):
+        rows, columns = pairs[start : start + len(left)].T
+        correlation[rows, columns] = _correlate_rows(left[rows], right[columns])
     return n.astype(np.int64), np.clip(correlation, -1.0, 1.0)
 
 
+def _correlate_rows(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The correlation of each row with its counterpart, centred on the days that the two share."""
+    shared = np.isfinite(left) & np.isfinite(right)
+
+    def centred(side: np.ndarray) -> np.ndarray:
+        values = np.where(shared, side, np.nan)
+        # A constant row becomes exactly zero in this first step.
+        values -= np.nanmin(values, axis=1, keepdims=True)
+        return np.nan_to_num(values - np.nanmean(values, axis=1, keepdims=True))
+
+    x, y = centred(left), centred(right)
+    with np.errstate(invalid="ignore"):
+        return (x * y).sum(axis=1) / np.sqrt((x**2).sum(axis=1) * (y**2).sum(axis=1))
+
+
 def _map_tiles(
     series: DataFrame,
     reduce_tile: Callable[[Tile], pd.DataFrame],
@@ -73,36 +90,39 @@ def _map_tiles(
     symbols_per_block: int,
 ) -> DataFrame:
     """Apply `reduce_tile` to every ordered pair of blocks of the stored, packed `series`."""
-    cores = series.sparkSession.sparkContext.defaultParallelism
+    spark = series.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     # Enough blocks to bound their size, and to give every core a pair of them.
-    blocks = max(math.ceil(series.count() / symbols_per_block), math.isqrt(2 * cores))
-
-    def correlate_blocks(key: tuple[int, int, int], both: pd.DataFrame) -> pd.DataFrame:
-        _, low, high = key
-        calendar = np.unique(np.concatenate(both["days"].tolist()))
-        left, right = (both[both["block"] == block].sort_values("symbol") for block in (low, high))
-        if left.empty or right.empty:
-            return pd.DataFrame()
+    count = max(math.ceil(series.count() / symbols_per_block), math.isqrt(2 * cores))
+    folder = Location(spark, scratch_folder(spark, "series-blocks"))
+    long_enough = series.where(F.size("days") >= min_days)
+    placed = long_enough.withColumn("block", F.pmod(F.xxhash64("symbol"), count))
+    placed.repartition("block").write.partitionBy("block").parquet(folder.path)
+    uri, blocks = folder.uri(), folder.names("block=*")
+
+    def correlate_blocks(low: int, high: int) -> Iterator[pd.DataFrame]:
+        system, root = FileSystem.from_uri(uri)
+        tables = (pq.read_table(f"{root}/{blocks[at]}", filesystem=system) for at in (low, high))
+        left, right = (table.to_pandas().sort_values("symbol") for table in tables)
+        calendar = np.unique(np.concatenate([*left["days"], *right["days"]]))
         matrices = (dense_matrix(side, calendar, np.nan) for side in (left, right))
         names = (side["symbol"].to_numpy() for side in (left, right))
         tile = Tile(*names, *correlate(*matrices, min_days))
         if low == high:
             np.fill_diagonal(tile.correlation, np.nan)
             symmetric = np.minimum(tile.correlation, tile.correlation.T)
-            return reduce_tile(tile._replace(correlation=symmetric))
-        return pd.concat([reduce_tile(tile), reduce_tile(tile.mirrored())])
-
-    return (
-        series.where(F.size("days") >= min_days)
-        .withColumn("block", F.pmod(F.xxhash64("symbol"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        # Numbered without gaps, each tile gets a task of its own; hashing would pile some up.
-        .withColumn("tile", F.expr("int(high * (high + 1) div 2 + low)"))
-        .repartitionById(math.comb(blocks + 1, 2), "tile")
-        .groupBy("tile", "low", "high")
-        .applyInPandas(correlate_blocks, schema)
-    )
+            yield reduce_tile(tile._replace(correlation=symmetric))
+        else:
+            yield from (reduce_tile(tile), reduce_tile(tile.mirrored()))
+
+    def correlate_tiles(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Tiles are numbered through the lower triangle of the blocks, row by row.
+        for tile in (number for frame in frames for number in frame["id"]):
+            high = (math.isqrt(8 * tile + 1) - 1) // 2
+            yield from correlate_blocks(tile - math.comb(high + 1, 2), high)
+
+    tiles = math.comb(len(blocks) + 1, 2)
+    return spark.range(tiles, numPartitions=max(tiles, 1)).mapInPandas(correlate_tiles, schema)
 
 
 def correlated_peers(

@@ -1,11 +1,14 @@
 """Risk profiles: k-means over where each symbol ranks in mean, deviation, skewness and kurtosis.
 
-A single run of k-means can end far from the best grouping, and many runs over all symbols are
-costly. So many runs on a sample of bounded size choose the starting centres, and Lloyd's iteration
-on Spark then settles them over all symbols.
+A single run of k-means can end far from the best grouping. So Spark's k-means runs several times over
+all symbols, and the best centres are then settled until every group has a member.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +19,7 @@ from tickfold.storage.files import materialize
 
 RANKS = ("avg_rank", "std_rank", "skewness_rank", "kurtosis_rank")
 
-SAMPLE_POINTS = 2000
-_RESTARTS = 40
+_CONCURRENT_RUNS = 6
 
 # Iteration ends when no centre moves further than this.
 _TOLERANCE = 1e-3
@@ -47,32 +49,19 @@ def risk_ranks(closes: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     return values.join(shares, ["statistic", "value"]).groupBy("symbol").agg(*ranks)
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-
-def _one_run(
-    points: np.ndarray, weights: np.ndarray, groups: int, random: np.random.Generator
-) -> np.ndarray:
-    """k-means++ seeding (Arthur and Vassilvitskii, 2007), followed by Lloyd's iteration."""
-    centres, odds = points[:0], weights
-    for _ in range(groups):
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * _squared_distances(points, centres).min(axis=1)
-    while True:
-        members = np.eye(groups)[_squared_distances(points, centres).argmin(axis=1)].T * weights
-        sizes = members.sum(axis=1, keepdims=True)
-        means = np.divide(members @ points, sizes, out=centres.copy(), where=sizes > 0)
-        if np.allclose(means, centres, rtol=0, atol=1e-9):
-            return means
-        centres = means
+def _best_centres(points: DataFrame, groups: int, restarts: int) -> np.ndarray:
+    """The centres of the cheapest of several runs of k-means, each with its own k-means|| start."""
+    vectors = points.select(array_to_vector(F.array(*RANKS)).alias("features")).persist()
 
+    def run(seed: int) -> tuple[float, list]:
+        model = KMeans(k=groups, seed=seed, tol=_TOLERANCE).fit(vectors)
+        return model.summary.trainingCost, model.clusterCenters()
 
-def starting_centres(points: np.ndarray, weights: np.ndarray, groups: int) -> np.ndarray:
-    """The best centres that several runs find for distinct, weighted `points`."""
-    random = np.random.default_rng(0)
-    runs = (_one_run(points, weights, min(groups, len(points)), random) for _ in range(_RESTARTS))
-    return min(runs, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
+    try:
+        with ThreadPoolExecutor(_CONCURRENT_RUNS) as pool:
+            return np.array(min(pool.map(run, range(restarts)), key=lambda result: result[0])[1])
+    finally:
+        vectors.unpersist()
 
 
 def _distances(centres: np.ndarray) -> Column:
@@ -89,7 +78,7 @@ def _with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
 
 
 def cluster_symbols(
-    closes: DataFrame, groups: int = 4, min_days: int = MIN_DAYS, sample_points: int = SAMPLE_POINTS
+    closes: DataFrame, groups: int = 4, min_days: int = MIN_DAYS, restarts: int = 12
 ) -> DataFrame:
     """Each symbol's `risk_ranks`, its `profile` and its `distance` from that profile's mean.
 
@@ -97,21 +86,20 @@ def cluster_symbols(
     are fewer distinct points.
     """
     points = materialize(risk_ranks(closes, min_days), "risk-ranks")
-    # Points that many symbols share are sampled first, since they weigh the most.
-    distinct = points.groupBy(*RANKS).count().orderBy(F.desc("count"), F.xxhash64(*RANKS))
-    sample = np.array(distinct.limit(max(sample_points, groups)).collect())
-    if not len(sample):
-        return points.withColumns({"profile": F.lit(0), "distance": F.lit(0.0)})
+    groups = min(groups, points.select(*RANKS).distinct().count())
+    if groups <= 1:
+        whole = points.agg(*(F.zeroifnull(F.avg(rank)) for rank in RANKS)).first()
+        return points.withColumns({"profile": F.lit(0), "distance": _distances(np.array([whole]))[0]})
 
-    centres = starting_centres(sample[:, :-1], sample[:, -1], groups)
+    centres = _best_centres(points, groups, restarts)
     while True:
         assigned = _with_nearest(points, centres)
         summary = F.min("symbol").alias("least"), F.array(*map(F.avg, RANKS)).alias("mean")
         found = sorted(assigned.groupBy("nearest").agg(*summary).collect())
         means = np.array([group["mean"] for group in found])
-        if len(means) < len(centres):
+        if len(means) < groups:
             farthest = assigned.select(*RANKS, F.array_min("distances").alias("gap")).distinct()
-            fillers = farthest.orderBy(F.desc("gap")).select(*RANKS).take(len(centres) - len(means))
+            fillers = farthest.orderBy(F.desc("gap")).select(*RANKS).take(groups - len(means))
             means = np.vstack([means, fillers])
         elif np.linalg.norm(means - centres, axis=1).max() <= _TOLERANCE:
             break

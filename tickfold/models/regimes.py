@@ -4,23 +4,21 @@ Both states share the symbol's median return and differ in variance. Each symbol
 own, by expectation-maximisation.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from tickfold.models.series import MIN_DAYS, spread_symbols
+from tickfold.models.series import spread_symbols
 
 _SCHEMA = (
     "symbol string, trade_date date, close_return double, "
-    "regime string, probability_turbulent double, regime_std double"
+    "regime string, probability_turbulent double, regime_std double, converged boolean"
 )
 
-_MAX_ITERATIONS = 200
 _TOLERANCE = 1e-3
 
-# A move counts as at most this many typical ones, or one stock split would be a regime to itself.
-_MAX_MOVE = 10.0
-
 # Days of staying and of switching that are assumed before any are seen; regimes should last.
 _PRIOR_TRANSITIONS = np.array([[19.0, 1.0], [1.0, 19.0]])
 
@@ -28,6 +26,14 @@ _PRIOR_TRANSITIONS = np.array([[19.0, 1.0], [1.0, 19.0]])
 _MIN_VARIANCE_SHARE = 0.01
 
 
+class RegimeFit(NamedTuple):
+    """Each day's chance of turbulence, and the calm and the turbulent standard deviation."""
+
+    chances: np.ndarray
+    deviations: np.ndarray
+    converged: bool
+
+
 def _running_products(matrices: np.ndarray) -> np.ndarray:
     """All prefix products of positive matrices along the last axis, each up to a factor.
 
@@ -57,44 +63,54 @@ def smoothed_transitions(
     return joint / joint.sum(axis=(0, 1))
 
 
-def fit_regimes(returns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each day's chance of turbulence, and the calm and the turbulent standard deviation."""
+def fit_regimes(returns: np.ndarray, max_move: float, max_iterations: int) -> RegimeFit:
+    """Fit the model to returns that are not all equal."""
     moves = np.abs(returns - np.median(returns))
     typical = np.median(moves[moves > 0])
-    squares = np.minimum(moves / typical, _MAX_MOVE) ** 2
+    squares = np.minimum(moves / typical, max_move) ** 2
     variances = squares.mean() * np.array([0.5, 2.0])
     counts = _PRIOR_TRANSITIONS
     chances = np.zeros((2, len(returns)))
-    for _ in range(_MAX_ITERATIONS):
+    converged = False
+    for _ in range(max_iterations):
         joint = smoothed_transitions(squares, variances, counts / counts.sum(axis=1, keepdims=True))
         earlier, chances = chances, joint.sum(axis=0)
         counts = _PRIOR_TRANSITIONS + joint.sum(axis=2)
         # One ordinary day is added to both states, so that an unused state stays defined.
         variances = (chances @ squares + squares.mean()) / (chances.sum(axis=1) + 1)
         variances = np.maximum(variances, _MIN_VARIANCE_SHARE * squares.mean())
-        if np.abs(chances - earlier).max() < _TOLERANCE:
+        if converged := np.abs(chances - earlier).max() < _TOLERANCE:
             break
-    return np.minimum(chances[variances.argmax()], 1.0), typical * np.sqrt(np.sort(variances))
+    turbulent = np.minimum(chances[variances.argmax()], 1.0)
+    return RegimeFit(turbulent, typical * np.sqrt(np.sort(variances)), bool(converged))
 
 
-def volatility_regimes(closes: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
+def volatility_regimes(
+    closes: DataFrame, max_move: float = 10.0, max_iterations: int = 2000
+) -> DataFrame:
     """Label every day 'calm' or 'turbulent', in hindsight, with the chance of the latter.
 
-    A symbol with under `min_days` returns, or only equal ones, is calm throughout.
+    A short series is fitted like any other, and the prior keeps its chances near a half. A symbol
+    whose returns are all equal has no regimes to tell apart, and gets nulls. `converged` is false
+    where a fit was still moving after `max_iterations`.
+
+    A move counts as at most `max_move` typical ones, or one stock split would be a regime to
+    itself. That lowers `regime_std` where there are such moves; `math.inf` turns it off.
     """
 
     def label(series: pd.DataFrame) -> pd.DataFrame:
         series = series.sort_values("trade_date")
         returns = series["close_return"].to_numpy()
-        if len(returns) >= min_days and np.ptp(returns) > 0:
-            chance, deviations = fit_regimes(returns)
-        else:
-            chance, deviations = np.zeros(len(returns)), np.full(2, (returns - returns[0]).std())
-        turbulent = chance > 0.5
+        if not np.ptp(returns):
+            unknown = ("regime", "probability_turbulent", "regime_std", "converged")
+            return series.assign(**dict.fromkeys(unknown))
+        fit = fit_regimes(returns, max_move, max_iterations)
+        turbulent = fit.chances > 0.5
         return series.assign(
             regime=np.where(turbulent, "turbulent", "calm"),
-            probability_turbulent=chance,
-            regime_std=deviations[turbulent.astype(int)],
+            probability_turbulent=fit.chances,
+            regime_std=fit.deviations[turbulent.astype(int)],
+            converged=fit.converged,
         )
 
     return spread_symbols(closes).groupBy("symbol").applyInPandas(label, _SCHEMA)

@@ -8,6 +8,7 @@ from tickfold.models import (
     factor,
     forecast,
     garch,
+    portfolio,
     profiles,
     regimes,
     robust,
@@ -56,6 +57,14 @@ def principal_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     return factor.principal_factor(daily_closes(spark, data_dir))
 
 
+def min_variance_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mix of all symbols, without short positions, whose daily return varies least.
+
+    One row per symbol, also if its weight is 0. It shows how much risk spreading can remove.
+    """
+    return portfolio.min_variance_portfolio(daily_closes(spark, data_dir))
+
+
 def garch_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model of each symbol's changing variance, and the next day's standard deviation.
 
