@@ -3,14 +3,14 @@
 import random
 from datetime import date
 from itertools import permutations
-from math import inf, nan
+from math import inf, log2, nan
 from statistics import mean, stdev
 
 from tests.building import Inbox, at, closes, day, frame
 from tests.comparing import assert_rows
 from tickfold.jobs.daily import DailyReturnTable
 from tickfold.operators import daily, risk
-from tickfold.operators.restatements import metrics_per_load
+from tickfold.operators.restatements import metrics_per_load, version_blocks
 from tickfold.schemas import DAILY_RETURN
 from tickfold.storage.batch_table import BatchTable
 from tickfold.streaming.loads import LOAD_KEY, LOAD_METRICS, start_restated_metrics
@@ -71,6 +71,20 @@ def test_a_previous_place_may_lie_outside_the_top(spark):
     assert_rows(ranking.select("month_start", "place", "symbol", "previous_place"), expected)
 
 
+def test_a_month_holds_the_leaders_of_the_month_before(spark):
+    def months(*returns):
+        return [one for own, length in zip(returns, (31, 28, 31)) for one in [*own, *[None] * 31][:length]]
+
+    series = {
+        "A": months([0.3, 0.4], [0.1, -0.5], [0.2]),
+        "B": months([0.1, 0.2], [0.5, 1.0], []),
+        "C": months([0.1], [], [9.0]),
+    }
+    backtest = daily.ratio_strategy_backtest(closes(spark, series), top=1, min_days=2)
+    expected = [(day(31), 1, 1, -0.45, 0.775, 0.55, 1.775), (day(59), 1, 1, 0.0, 0.1, 0.55, 1.9525)]
+    assert_rows(backtest, expected)
+
+
 def test_the_end_bins_hold_the_tails(spark):
     histogram = daily.return_histogram(closes(spark, {"A": [-1e300, -1e-9, 0.0, 0.0049, 1e300]}))
     expected = [(-21, 1, 0.2), (-1, 1, 0.4), (0, 2, 0.8), (20, 1, 1.0)]
@@ -139,6 +153,15 @@ def test_restated_metrics_match_a_recomputation_after_every_load(spark):
     assert_rows(metrics_per_load(frame(spark, DAILY_RETURN, log * 2)), known_after_each_load(log))
 
 
+def test_restating_a_whole_history_takes_n_log_n_rows(spark):
+    days, generator = 1300, random.Random(0)
+    log = [(n, "A", day(n), 0.0, generator.gauss(0, 1), at(n)) for n in range(days)]
+    log += [(days + n, "A", day(n), 0.0, generator.gauss(0, 1), at(days)) for n in range(days)]
+    loads = frame(spark, DAILY_RETURN, log)
+    assert_rows(metrics_per_load(loads), known_after_each_load(log))
+    assert version_blocks(loads).count() <= len(log) * log2(days)
+
+
 def test_streamed_loads_may_be_split_repeated_or_late(spark, tmp_path):
     log = sorted(restated_log(), key=lambda row: row[5])
     inbox = Inbox(spark, tmp_path / "in", DAILY_RETURN)

@@ -82,9 +82,10 @@ class Moments:
         return cls(sums[0], centre + drift, F.greatest(m2, F.lit(0.0)), m3, m4)
 
     @classmethod
-    def unpack(cls, column: str) -> Moments:
+    def unpack(cls, column: Column | str) -> Moments:
         """Read a column of `MOMENTS_TYPE`."""
-        return cls(*(F.col(f"{column}.{part}") for part in cls.__dataclass_fields__))
+        packed = F.col(column) if isinstance(column, str) else column
+        return cls(*(packed[part] for part in cls.__dataclass_fields__))
 
     def pack(self) -> Column:
         """One column of `MOMENTS_TYPE`."""

@@ -13,6 +13,7 @@ from tickfold.functions.moments import Moments, count_columns, metric_columns
 from tickfold.functions.numbers import finite_or_null
 from tickfold.operators.metrics import with_frame_moments
 from tickfold.schemas import SIDES
+from tickfold.storage.files import materialize
 
 DAY_KEY = ("symbol", "trade_date")
 
@@ -85,22 +86,34 @@ def calendar_metrics(closes: DataFrame) -> DataFrame:
     )
 
 
+def _monthly_scores(closes: DataFrame, min_days: int) -> DataFrame:
+    """A stored row per symbol and month. Its `standing` sorts the best first; null if unranked."""
+    moments, ratio = Moments.of_group("close_return"), F.col("volatility_close")
+    months = closes.groupBy(F.trunc("trade_date", "month").alias("month_start"), "symbol").agg(
+        moments.n.alias("n_close"),
+        moments.ratio.alias("volatility_close"),
+        (F.product(1 + F.col("close_return")) - 1).alias("month_return"),
+    )
+    # Rounded, so that the order of summation cannot decide between equal symbols.
+    standing = F.struct(-F.round(ratio, 9), "symbol")
+    is_ranked = (F.col("n_close") >= min_days) & ratio.isNotNull()
+    return materialize(months, "monthly-scores").withColumn("standing", F.when(is_ranked, standing))
+
+
+def _leaders(scores: DataFrame, top: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("month_start").orderBy("standing"))
+    leaders = scores.withColumn("place", place).where(F.col("place") <= top).drop("standing")
+    return materialize(leaders, "monthly-leaders")
+
+
 def ratio_ranking(closes: DataFrame, top: int = 10, min_days: int = 10) -> DataFrame:
     """Each month's `top` symbols by mean-to-deviation ratio, with their place the month before.
 
     No month is ever sorted in full. The leaders come from a top-k that each task starts on its own,
     and a previous place is a count of the symbols that did at least as well.
     """
-    moments = Moments.of_group("close_return")
-    scores = (
-        closes.groupBy(F.trunc("trade_date", "month").alias("month_start"), "symbol")
-        .agg(moments.n.alias("n_close"), moments.ratio.alias("volatility_close"))
-        .where((F.col("n_close") >= min_days) & F.col("volatility_close").isNotNull())
-        # Rounded, so that the order of summation cannot decide between equal symbols.
-        .withColumn("standing", F.struct(-F.round("volatility_close", 9), "symbol"))
-    )
-    place = F.row_number().over(Window.partitionBy("month_start").orderBy("standing"))
-    leaders = scores.withColumn("place", place).where(F.col("place") <= top).drop("standing")
+    scores = _monthly_scores(closes, min_days).dropna(subset="standing")
+    leaders = _leaders(scores, top)
 
     # Both broadcasts hold at most `top` rows per calendar month.
     leader = ["month_start", "symbol"]
@@ -119,6 +132,44 @@ def ratio_ranking(closes: DataFrame, top: int = 10, min_days: int = 10) -> DataF
     )
 
 
+def ratio_strategy_backtest(closes: DataFrame, top: int = 10, min_days: int = 10) -> DataFrame:
+    """Hold the `top` of each month's `ratio_ranking` through the next month, in equal shares.
+
+    The benchmark holds all symbols that were ranked. A symbol without a day in the month returns 0,
+    and there are no costs. One row per month that has a candidate and any day.
+    """
+    months = _monthly_scores(closes, min_days)
+    scores = months.dropna(subset="standing")
+    leaders = _leaders(scores, top)
+
+    def later(rows: DataFrame, by_months: int, mark: str) -> DataFrame:
+        month = F.add_months("month_start", by_months).alias("month_start")
+        return rows.select(month, "symbol", F.lit(True).alias(mark))
+
+    # The broadcasts hold at most `top` rows per calendar month, and the window holds one.
+    key, earned = ["month_start", "symbol"], F.zeroifnull("month_return")
+    results = (
+        later(scores, 1, "is_candidate")
+        .join(F.broadcast(months.select("month_start").distinct()), "month_start", "semi")
+        .join(months, key, "left")
+        .join(F.broadcast(later(leaders, 1, "is_held")), key, "left")
+        .join(F.broadcast(later(leaders, 2, "was_held")), key, "left")
+        .groupBy("month_start")
+        .agg(
+            F.count("is_held").cast("int").alias("n_held"),
+            F.count_if(F.col("is_held") & F.col("was_held").isNull()).cast("int").alias("n_entered"),
+            F.avg(F.when(F.col("is_held"), earned)).alias("strategy_return"),
+            F.avg(earned).alias("benchmark_return"),
+        )
+    )
+    so_far = Window.orderBy("month_start")
+    wealth = {
+        f"{name}_wealth": F.product(1 + F.col(f"{name}_return")).over(so_far)
+        for name in ("strategy", "benchmark")
+    }
+    return results.withColumns(wealth)
+
+
 def return_histogram(closes: DataFrame, bins_per_unit: int = 200, tail_bin: int = 20) -> DataFrame:
     """Each symbol's close returns in bins of 1 / `bins_per_unit`; bin 0 starts at a return of 0.
 

@@ -1,12 +1,11 @@
 """Statistics of daily returns as they were known after each load.
 
 A restated value is never subtracted from running sums, which would leave its floating-point traces
-behind for good. Versions that last are accumulated; the few that get replaced are merged in only
-for the loads at which they were current.
+behind for good. Versions that last are accumulated. The loads at which a replaced version was current
+are cut into blocks whose lengths are powers of two, and each load merges the blocks that it lies
+in. So n versions give at most 2 n log n rows, however long each of them was current.
 
-Rows are reduced to one per symbol, day and load before a symbol's series meets in one task. The
-calendar and the number of loads bound that series, so a long log is best streamed in batches, as
-`streaming.loads` does.
+Only one row per load of a symbol meets in one task.
 """
 
 from functools import cache
@@ -17,11 +16,14 @@ from pyspark.sql import functions as F
 from tickfold.functions.moments import MOMENTS_TYPE, Moments, count_columns, metric_columns
 from tickfold.functions.numbers import finite_or_null
 from tickfold.operators.daily import DAY_KEY, current_returns, newest
+from tickfold.operators.frames import with_costly_columns
 from tickfold.operators.metrics import accumulate
 
 YEAR_SUMMARY = f"symbol string, year date, n_days bigint, close {MOMENTS_TYPE}"
 YEAR_KEY = ("symbol", "year")
 
+_ARRIVAL = -1
+
 
 def trade_year() -> Column:
     """The first day of the calendar year of `trade_date`."""
@@ -41,18 +43,21 @@ def metrics_per_load(log: DataFrame, other_years: DataFrame | None = None) -> Da
     `other_years` are the `year_summaries` of years that were known before `log` and that it does
     not touch. They count in every row.
     """
-    step, replaced_at, takes_over = F.col("step"), F.col("replaced_at"), F.col("takes_over")
-    value = F.when(takes_over, F.col("close_return"))
-    last_step = F.when(value.isNotNull(), replaced_at - 1)
-    spans = _versions(log).withColumn(
-        "current_at", F.explode(F.sequence(step, F.coalesce(last_step, step)))
+    arrives, value = F.col("level") == _ARRIVAL, F.col("value")
+    blocks = version_blocks(log).groupBy("symbol", "level", "block").agg(
+        F.max(F.when(arrives, F.col("loaded_at"))).alias("loaded_at"),
+        F.count_if(arrives & F.col("is_first")).alias("n_days"),
+        Moments.of_group(F.when(~arrives | F.col("replaced_at").isNull(), value)).pack().alias("own"),
     )
-    loads = spans.groupBy("symbol", "current_at").agg(
+    width = _width(F.greatest("level", F.lit(0)))
+    covered = F.explode(F.sequence(F.col("block") * width, (F.col("block") + 1) * width - 1))
+    gathered = blocks.withColumn("current_at", covered).groupBy("symbol", "current_at").agg(
         F.max("loaded_at").alias("loaded_at"),
-        F.count_if(F.col("is_first") & (step == F.col("current_at"))).alias("n_days"),
-        Moments.of_group(F.when(replaced_at.isNull(), value)).pack().alias("close"),
-        Moments.of_group(F.when(replaced_at.isNotNull(), value)).pack().alias("passing"),
+        F.sum("n_days").alias("n_days"),
+        F.max(F.when(arrives, F.col("own"))).alias("close"),
+        F.sort_array(F.collect_list(F.when(~arrives, F.col("own")))).alias("blocks"),
     )
+    loads = with_costly_columns(gathered, {"passing": _merged_blocks()}).drop("blocks")
     if other_years is not None:
         # Having no `current_at`, they sort before the first load.
         loads = loads.unionByName(other_years.drop("year"), allowMissingColumns=True)
@@ -66,6 +71,44 @@ def metrics_per_load(log: DataFrame, other_years: DataFrame | None = None) -> Da
     )
 
 
+def version_blocks(log: DataFrame) -> DataFrame:
+    """Each version once for its arrival, and if it gets replaced, once per block of its loads.
+
+    The `block` of a `level` holds the steps from block * 2^level on. An arrival has the level -1,
+    and its step as its block.
+    """
+    step, value = F.col("step"), F.when(F.col("takes_over"), F.col("close_return"))
+    end = F.coalesce(F.when(value.isNotNull(), F.col("replaced_at")), step)
+
+    def placed(level: Column, block: Column) -> Column:
+        return F.struct(level.alias("level"), block.cast("bigint").alias("block"))
+
+    def edge_blocks(level: Column) -> Column:
+        """The first and last block within the span, unless a block twice as long covers them."""
+        low, high = F.ceil(step / _width(level)), F.floor(end / _width(level))
+        return F.array(
+            F.when((low < high) & (low % 2 == 1), placed(level, low)),
+            F.when((low < high) & (high % 2 == 1), placed(level, high - 1)),
+        )
+
+    levels = F.sequence(F.lit(0), F.length(F.bin(end - step)) - 1)
+    blocks = F.array_compact(F.flatten(F.transform(levels, edge_blocks)))
+    places = F.inline(F.array_prepend(blocks, placed(F.lit(_ARRIVAL), step)))
+    return _versions(log).select("*", value.alias("value"), places)
+
+
+def _width(level: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1), level)
+
+
+@cache
+def _merged_blocks() -> Column:
+    nothing = Moments.of_value(F.lit(None).cast("double")).pack()
+    return F.aggregate(
+        "blocks", nothing, lambda total, own: Moments.unpack(total).merge(Moments.unpack(own)).pack()
+    )
+
+
 @cache
 def _statistics() -> tuple[Column, ...]:
     sides = {"close": Moments.unpack("close").merge(Moments.unpack("passing"))}
@@ -85,10 +128,10 @@ def _versions(log: DataFrame) -> DataFrame:
     earlier = day.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
     later = day.orderBy(F.desc("loaded_at")).rowsBetween(Window.unboundedPreceding, -1)
     best_before = F.col("best_before")
+    step = F.row_number().over(Window.partitionBy("symbol").orderBy("loaded_at"))
+    steps = log.select("symbol", "loaded_at").distinct().withColumn("step", step)
     return (
-        arrivals.withColumn(
-            "step", F.dense_rank().over(Window.partitionBy("symbol").orderBy("loaded_at"))
-        )
+        arrivals.join(steps, ["symbol", "loaded_at"])
         .withColumn("best_before", F.max("return_id").over(earlier))
         .withColumn("is_first", best_before.isNull())
         .withColumn("takes_over", best_before.isNull() | (F.col("return_id") > best_before))

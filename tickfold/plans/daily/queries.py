@@ -72,6 +72,15 @@ def ratio_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.ratio_ranking(daily_closes(spark, data_dir))
 
 
+def ratio_strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What holding each month's ten best symbols through the next month would have earned.
+
+    One row per month, beside the return of holding all ranked symbols. It shows whether the ratio
+    of one month says anything about the next.
+    """
+    return daily.ratio_strategy_backtest(daily_closes(spark, data_dir))
+
+
 def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of each symbol's close returns in bins of half a percent.
 
