@@ -86,7 +86,8 @@ def test_laid_out_lines_load_like_the_table(spark, tmp_path):
     symbols = ["A", "a", "", "..", "é/ %2F=+", "_hidden", "007"]
     rows = [row for symbol in symbols for row in file_lines(symbol, "x.csv", LINES)]
     rows += file_lines("A", "y.csv", ["", "", "", "", "", "1,2", "3,4", "5,6", "7,8"])
-    write_history_lines(frame(spark, HISTORY_LINE, rows), str(tmp_path / "csv"), lines_per_file=4)
+    rows += file_lines("A", "z.csv", ["1,2", "1,2", "3,4\r5,6", "7,8\r", "1,2", "9,9\r"])
+    write_history_lines(frame(spark, HISTORY_LINE, rows), str(tmp_path / "csv"), bytes_per_file=40)
     assert len(list((tmp_path / "csv").glob("symbol=*"))) == len(symbols)
     loaded = load_history(spark, str(tmp_path / "csv"))
     assert_same(loaded, history.typed_history(headed(spark, rows)))

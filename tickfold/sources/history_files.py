@@ -8,10 +8,16 @@ come from the session's `spark.hadoop.*` settings.
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickfold.functions.csv_text import is_blank
+from tickfold.functions.csv_text import is_blank, numeric_cells
 from tickfold.operators.frames import shuffle_width
-from tickfold.operators.history import FILE, header_aggregates, typed_history
-from tickfold.storage.files import materialize
+from tickfold.operators.history import (
+    FILE,
+    HISTORY_COLUMNS,
+    classify_lines,
+    header_aggregates,
+    typed_history,
+)
+from tickfold.storage.files import PLAIN_LOCAL_FILES, materialize
 
 # The header of a written history file, and the column under each of its names.
 HEADER = {"openReturn": "open_return", "closeReturn": "close_return", "index": "row_index"}
@@ -19,12 +25,6 @@ HEADER = {"openReturn": "open_return", "closeReturn": "close_return", "index": "
 # What Spark calls the folder of an empty partition value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# On a local disk, write plain files without Hadoop's hidden checksum twins.
-_PLAIN_LOCAL_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 def load_history(
     spark: SparkSession,
@@ -33,8 +33,40 @@ def load_history(
     strict: bool = False,
     empty_as: float | None = 0.0,
 ) -> DataFrame:
-    """The typed history in the folder or file at `path`; see `history.typed_history`."""
-    return typed_history(read_history_lines(spark, path, symbol), strict, empty_as)
+    """The typed history in the folder or file at `path`; see `history.typed_history`.
+
+    Only a strict load needs line numbers. A plain one reduces each file to the width of its header,
+    and then parses straight from the files, where a header of names falls away as not numeric.
+    """
+    if strict:
+        return typed_history(read_history_lines(spark, path, symbol), strict, empty_as)
+    lines, line = _scan(spark, path), F.col("line")
+    traits = {
+        "header_fields": F.size(numeric_cells(line)),
+        "header_hash": F.xxhash64(line),
+        "is_named": line.rlike(r'\A"?[A-Za-z]'),
+    }
+    blocks = lines.where(~is_blank(line)).withColumn("serial", F.monotonically_increasing_id())
+    firsts = blocks.groupBy("path", "block_start").agg(
+        *(F.min_by(value, "serial").alias(name) for name, value in traits.items())
+    )
+    files = firsts.groupBy("path").agg(*(F.min_by(name, "block_start").alias(name) for name in traits))
+    headers = materialize(files.withColumn("symbol", _place_of(symbol)[0]), "history-headers")
+
+    def kept(some: DataFrame, of_headers: DataFrame) -> DataFrame:
+        unnumbered = dict.fromkeys(("line_no", "header_line_no"), F.lit(None).cast("bigint"))
+        headed = some.join(of_headers, "path").withColumns(unnumbered)
+        return classify_lines(headed, empty_as).where(F.col("verdict") == "kept")
+
+    # A header of numbers is one of the lines that equal it, and all the others are data.
+    like_header = F.xxhash64(line) == F.col("header_hash")
+    rows = kept(lines, headers).where(~like_header).select(*HISTORY_COLUMNS)
+    unnamed = headers.where(~F.col("is_named"))
+    if unnamed.isEmpty():
+        return rows
+    equals = kept(lines, unnamed).where(like_header).groupBy("path", *HISTORY_COLUMNS).count()
+    repeats = F.explode(F.array_repeat(F.lit(0), F.col("count").cast("int") - 1))
+    return rows.union(equals.select(*HISTORY_COLUMNS, repeats).drop("col"))
 
 
 def read_history_lines(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
@@ -45,13 +77,8 @@ def read_history_lines(spark: SparkSession, path: str, symbol: str | None = None
     of executors at that moment, so the files are scanned only once and the lines are stored.
     """
     block = ["path", "block_start"]
-    scanned = spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        # Counts up by one through a block.
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
-    )
+    # The serial counts up by one through a block.
+    scanned = _scan(spark, path).withColumn("serial", F.monotonically_increasing_id())
     lines = materialize(scanned, "history-lines")
     blocks = lines.groupBy(*block).agg(
         F.count("*").alias("n_lines"),
@@ -65,11 +92,11 @@ def read_history_lines(spark: SparkSession, path: str, symbol: str | None = None
         "header_line_no": F.col("header_line_no") + F.col("offset"),
         "header_fields": F.col("header_fields"),
     }
-    folder_symbol, file_name = _place_of(F.col("path"))
+    file_symbol, file_name = _place_of(symbol)
     blocks = blocks.withColumn("offset", lines_before + 1 - F.col("first_serial")).select(
         *block,
         "offset",
-        (folder_symbol if symbol is None else F.lit(symbol)).alias("symbol"),
+        file_symbol.alias("symbol"),
         file_name.alias("file_name"),
         *(F.first(value, True).over(whole_file).alias(name) for name, value in header.items()),
     )
@@ -78,19 +105,31 @@ def read_history_lines(spark: SparkSession, path: str, symbol: str | None = None
     return numbered.select(*FILE, line_no, "line", *header)
 
 
-def _place_of(uri: Column) -> tuple[Column, Column]:
-    """The symbol that a file belongs to, and its name within that symbol's folder."""
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` with its `path` and `block_start`. A line ends at LF or CR LF, not at CR alone."""
+    text = F.col("value")
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        line.alias("line"),
+    )
+
+
+def _place_of(symbol: str | None) -> tuple[Column, Column]:
+    """The symbol of the file at `path`, unless it is given, and its name in that symbol's folder."""
 
     def unescape(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    path = unescape(uri)
+    path = unescape(F.col("path"))
     labelled, plain = r"(?s).*/symbol=([^/]*)/(.*)", r"([^/]*)/([^/]*)\z"
     label = F.regexp_extract(path, labelled, 1)
     labelled_symbol = F.when(label == _EMPTY_PARTITION, "").otherwise(F.url_decode(unescape(label)))
     is_labelled = path.rlike(labelled)
+    of_folder = F.when(is_labelled, labelled_symbol).otherwise(F.regexp_extract(path, plain, 1))
     return (
-        F.when(is_labelled, labelled_symbol).otherwise(F.regexp_extract(path, plain, 1)),
+        of_folder if symbol is None else F.lit(symbol),
         F.when(is_labelled, F.regexp_extract(path, labelled, 2)).otherwise(
             F.regexp_extract(path, plain, 2)
         ),
@@ -107,36 +146,31 @@ def write_history(history: DataFrame, path: str) -> None:
     _symbol_folders(rows).csv(path, header=True)
 
 
-def write_history_lines(lines: DataFrame, path: str, lines_per_file: int = 50_000) -> None:
+def write_history_lines(lines: DataFrame, path: str, bytes_per_file: int = 2**25) -> None:
     """Lay a table of history lines out as files under the new folder `path`, text unchanged.
 
-    Each file is written on its own, under a name that Spark chooses. One that is longer than
-    `lines_per_file` becomes several that each start with its header, so no task gets all of it.
+    A file is written in pieces, under names that Spark chooses. Each piece starts with the header
+    and has as many lines as are sure to fit `bytes_per_file`, so no task gets more of one file.
     """
-    line_no = F.col("line_no")
-    lines = lines.withColumn("piece", F.floor(line_no / lines_per_file))
-    beyond_first_piece = lines.where(line_no >= lines_per_file)
-    if not beyond_first_piece.isEmpty():
-        later_pieces = beyond_first_piece.select(*FILE, "piece").distinct()
-        lines = lines.unionByName(_repeated_headers(lines, later_pieces))
-    in_order = F.sort_array(F.collect_list(F.struct(line_no, "line")))
+    line_no, line = F.col("line_no"), F.col("line")
+    # The reader takes one carriage return off the end of a line, so a line's own one is doubled.
+    ended = F.when(line.endswith("\r"), F.concat(line, F.lit("\r"))).otherwise(line)
+    entry = F.struct(line_no, ended.alias("line"))
+    layouts = lines.groupBy(*FILE).agg(
+        F.min(F.when(~is_blank(line), entry)).alias("header"),
+        F.ceil(bytes_per_file / (F.max(F.octet_length(line)) + 2)).alias("piece_lines"),
+    )
+    entries = F.array_union(F.collect_list(entry), F.array_compact(F.array(F.first("header"))))
     files = (
-        lines.repartitionByRange(shuffle_width(lines.sparkSession), *FILE, "piece")
+        lines.join(materialize(layouts, "file-layouts"), list(FILE))
+        .withColumn("piece", F.floor(line_no / F.col("piece_lines")))
+        .repartitionByRange(shuffle_width(lines.sparkSession), *FILE, "piece")
         .groupBy(*FILE, "piece")
-        .agg(F.array_join(in_order["line"], "\n").alias("text"))
+        .agg(F.array_join(F.sort_array(entries)["line"], "\n").alias("text"))
         .select(F.url_encode("symbol").alias("symbol"), "text")
     )
     _symbol_folders(files).option("maxRecordsPerFile", 1).text(path)
 
 
-def _repeated_headers(lines: DataFrame, pieces: DataFrame) -> DataFrame:
-    """A copy of its file's header for each of `pieces` that begins after that header."""
-    first_filled = F.min(F.struct("line_no", "line", "piece")).alias("header")
-    headers = lines.where(~is_blank(F.col("line"))).groupBy(*FILE).agg(first_filled)
-    headless = pieces.join(headers, list(FILE)).where(F.col("header.piece") < F.col("piece"))
-    copies = headless.select(*FILE, "piece", "header.line_no", "header.line")
-    return materialize(copies, "repeated-headers")
-
-
 def _symbol_folders(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.options(**_PLAIN_LOCAL_FILES).partitionBy("symbol")
+    return rows.write.options(**PLAIN_LOCAL_FILES).partitionBy("symbol")

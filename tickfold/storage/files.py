@@ -7,6 +7,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Write options: on a local disk, leave out Hadoop's hidden checksum twin of each file.
+PLAIN_LOCAL_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+# The folders that this process has named and filled. They are the only ones that it removes.
+_own_folders: set[str] = set()
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration and credentials."""
@@ -31,14 +40,42 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._hadoop_path)
 
+    def paths(self, pattern: str) -> list[str]:
+        """The paths below this folder that match the glob `pattern`."""
+        matches = self._system.globStatus((self / pattern)._hadoop_path) or []
+        return [match.getPath().toString() for match in matches]
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries of this folder that match the glob `pattern`."""
-        matches = self._system.globStatus((self / pattern)._hadoop_path) or []
-        return [match.getPath().getName() for match in matches]
+        return [path.rpartition("/")[2] for path in self.paths(pattern)]
+
+    def new_folder(self, prefix: str) -> Location:
+        """A place for a folder inside this one, under a name that nothing else has."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        _own_folders.add(folder.path)
+        return folder
+
+    def is_own(self) -> bool:
+        """Whether this process made it by `new_folder`, or directly inside such a folder."""
+        return self.path in _own_folders or self.path.rpartition("/")[0] in _own_folders
+
+    def remove_if_own(self) -> None:
+        """Remove it with all that it holds, if it `is_own`. Anything else is left as it is."""
+        if self.is_own():
+            self._system.delete(self._hadoop_path, True)
+            _own_folders.discard(self.path)
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._hadoop_path)
 
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        stream = self._system.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_bytes(self, content: bytes) -> None:
         """Create a small file, which must not exist yet."""
         stream = self._system.create(self._hadoop_path, False)
@@ -54,6 +91,9 @@ class Location:
         """Rename to `target`, which must not exist yet."""
         if target.exists() or not self._system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
+        if self.is_own():
+            _own_folders.discard(self.path)
+            _own_folders.add(target.path)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -71,6 +111,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows. Spark can see that it has none, and drops that side of a plan."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as a new Parquet table and return that table."""
     rows.write.parquet(path)
