@@ -1,5 +1,6 @@
 """Points: their text form, the store, exports and delivery to a database."""
 
+import shutil
 import uuid
 from dataclasses import replace
 from math import nan
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 
 from tests.building import archived, at, frame
 from tests.comparing import assert_rows, assert_same
+from tickfold.functions.clock import DAY
 from tickfold.jobs.points import backfill_returns, export_lines, reconcile_returns
 from tickfold.operators.points import downsample, line_of_point
 from tickfold.schemas import ARCHIVED_TICK, POINT, POINT_WRITE
 from tickfold.session import overriding
 from tickfold.storage.batch_table import BatchTable
+from tickfold.storage.files import Location
 from tickfold.storage.point_server import PointServer
 from tickfold.storage.point_store import PointStore
 
@@ -75,14 +78,73 @@ def test_a_log_settles_by_write_id_in_any_order_and_only_once(spark, tmp_path):
 
 def test_a_compacted_store_holds_and_settles_the_same(spark, tmp_path):
     store, compacted = (PointStore(spark, str(tmp_path / name)) for name in ("old", "new"))
-    store.apply_log(write_log(spark, (1, [("a", 1.0)]), (4, [("a", 4.0)]), (2, [("b", 2.0)])))
-    store.compact_into(compacted)
+    for either in (store, compacted):
+        either.apply_log(write_log(spark, (1, [("a", 1.0)]), (4, [("a", 4.0)]), (2, [("b", 2.0)])))
+    compacted.maintain()
     assert spark.read.parquet(str(tmp_path / "new")).count() == 2
     for either in (store, compacted):
         either.apply_log(write_log(spark, (3, [("a", 3.0), ("b", 3.0)])))
     assert_same(compacted.values().drop("n_writes"), store.values().drop("n_writes"))
 
 
+def three_days(spark, path):
+    """A store in which the one value of each of three days has been written twice."""
+    store = PointStore(spark, str(path))
+    for value in (1.0, 2.0):
+        store.write(frame(spark, POINT, [("m", "t", at(n * DAY), {"v": value}) for n in range(3)]))
+    return store
+
+
+def stored_files(path):
+    return {file.relative_to(path) for file in path.rglob("*.parquet")}
+
+
+def test_one_date_is_read_without_the_others(spark, tmp_path):
+    values = three_days(spark, tmp_path).on(at(DAY).date()).values()
+    assert_rows(values.select("point_time", "value"), [(at(DAY), 2.0)])
+    assert all("2024-03-07" in file for file in values.inputFiles())
+
+
+def test_maintenance_expires_old_dates_and_then_leaves_untouched_ones_alone(spark, tmp_path):
+    store = three_days(spark, tmp_path)
+    store.write(frame(spark, POINT, [("m", "t", at(9 * DAY), {"v": None})]))
+    kept = [(at(number * DAY).date(), "compacted", 2, 1, 0, 1, 1) for number in (1, 2)]
+    report = store.maintain(keep_dates=2).drop("measurement", "tag")
+    assert_rows(report, [(at(0).date(), "expired", 2, 1, 1, 0, 0), *kept])
+    before = stored_files(tmp_path)
+    assert len(before) == 3 and not any(tmp_path.glob("point_date=2024-03-06/*"))
+
+    store.write(frame(spark, POINT, [("m", "t", at(DAY), {"v": 3.0})]))
+    assert_rows(store.maintain().select("point_date"), [(at(DAY).date(),)])
+    assert [file.parts[0] for file in before - stored_files(tmp_path)] == ["point_date=2024-03-07"]
+    assert_rows(store.values().select("point_time", "value"), [(at(DAY), 3.0), (at(2 * DAY), 2.0)])
+
+
+def test_maintenance_removes_nothing_that_another_process_wrote(spark, tmp_path):
+    three_days(spark, tmp_path / "own")
+    foreign = Path(shutil.copytree(tmp_path / "own", tmp_path / "foreign"))
+    store, before = PointStore(spark, str(foreign)), stored_files(foreign)
+    for _ in range(2):
+        store.maintain(keep_dates=1)
+        assert_rows(store.values().select("point_time", "value", "n_writes"), [(at(2 * DAY), 2.0, 1)])
+    assert before < stored_files(foreign)
+    assert set(store.obsolete_folders()) == {str(foreign / file.parent) for file in before}
+
+
+def test_maintenance_that_broke_off_can_be_repeated(spark, tmp_path, monkeypatch):
+    def fail(_):
+        raise OSError("disk lost")
+
+    store = three_days(spark, tmp_path)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="disk lost"):
+        patched.setattr(Location, "remove_if_own", fail)
+        store.maintain()
+    assert_rows(store.values().select("value"), [(2.0,)] * 3)
+    store.maintain()
+    assert_rows(store.values().select("value", "n_writes"), [(2.0, 1)] * 3)
+    assert store.obsolete_folders() == []
+
+
 def test_a_second_backfill_changes_no_value(spark, tmp_path):
     store = PointStore(spark, str(tmp_path))
     stale = [(1, "time_seriesA", "return", at(15), [("close", 9.0), ("volume", 9.0)])]
@@ -95,6 +157,7 @@ def test_a_second_backfill_changes_no_value(spark, tmp_path):
     assert_rows(first, [*inserted, ("close", 0.5, 9.0, "updated"), ("volume", 9.0, 9.0, "kept")])
     second = backfill_returns(ticks, store)
     assert second.where("value != previous_value OR action = 'inserted'").isEmpty()
+    assert_rows(reconcile_returns(ticks, store), [("time_seriesA", at(0).date(), 1, 0, 0, 0, 1)])
 
 
 def test_reconciling_tells_stale_missing_and_unexpected_points_apart(spark, tmp_path):
@@ -106,14 +169,12 @@ def test_reconciling_tells_stale_missing_and_unexpected_points_apart(spark, tmp_
     store = PointStore(spark, str(tmp_path))
     backfill_returns(archive({10: 11.0, 20: 12.0, 30: 13.0}), store)
     report = reconcile_returns(archive({10: 11.0, 20: 9.0, 40: 9.0, 50: 9.0}), store)
-    assert_rows(report, [("time_seriesA", at(0).date(), 1, 1, 2, 1)])
+    assert_rows(report, [("time_seriesA", at(0).date(), 1, 1, 2, 1, 0)])
 
 
 def test_no_write_to_the_store_exceeds_its_limit(spark, tmp_path):
     PointStore(spark, str(tmp_path), points_per_write=1000).write(many_points(spark, 2500))
-    (file,) = tmp_path.glob("*/*.parquet")
-    metadata = pq.read_metadata(file)
-    sizes = [metadata.row_group(number).num_rows for number in range(metadata.num_row_groups)]
+    sizes = [pq.read_metadata(file).num_rows for file in sorted(tmp_path.rglob("*.parquet"))]
     assert sizes == [1000, 1000, 500]
 
 
@@ -135,6 +196,26 @@ def test_exports_repeat_no_line_and_keep_files_small(spark, tmp_path):
     assert sum(files, []) == [f"m v={number}.0 1709717400000000000" for number in range(8)]
 
 
+def test_an_export_takes_up_a_write_that_came_late_and_one_that_broke_off(spark, tmp_path):
+    writes = {number: (number, [("v", float(number))]) for number in (1, 2, 3)}
+    export_lines(write_log(spark, writes[1], writes[3]), str(tmp_path / "whole"))
+    shutil.copytree(tmp_path / "whole" / "_exported", tmp_path / "broken" / "_exported")
+    for folder in (tmp_path / "whole", tmp_path / "broken"):
+        unloadable = (4, [("line\nbreak", 1.0)])
+        assert export_lines(write_log(spark, *writes.values(), unloadable), str(folder)).count() == 4
+        expected = [(f"m v={number}.0 1709717400000000000",) for number in writes]
+        assert_rows(spark.read.text(str(folder)).select("value"), expected)
+
+
+def test_superseded_snapshots_are_removed(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    (tmp_path / "batch=0").mkdir()
+    for batch in range(1, 9):
+        table.append_snapshot(spark.range(batch), batch)
+    assert sorted(path.name for path in tmp_path.iterdir()) == [f"batch={n}" for n in (0, 6, 7, 8)]
+    assert table.read_snapshot(before=8).count() == 7
+
+
 def test_a_batch_appears_whole_and_only_once(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
     failing = spark.range(100).where(F.assert_true(F.col("id") < 99).isNull())
@@ -172,6 +253,18 @@ def test_points_are_posted_a_thousand_at_a_time_and_retried(spark, tmp_path):
     assert sorted(lines) == sorted(f"m v=1.0 {second * 10**9}" for second in range(2500))
 
 
+def test_points_that_a_database_would_misread_are_set_aside(spark, tmp_path):
+    sound = [("a b,c=d", "x =,", "é f"), ("back\\slash", "", "v")]
+    misread = [("A\nB", "", "v"), ("m", "\r", "v"), ("#m", "", "v"), ("", "t", "v")]
+    misread += [("m\\", "", "v"), ("m\\", "t", "v"), ("m", "t\\", "v"), ("m", "", "v\\")]
+    rows = [(name, tag, at(0), {field: 1.0}) for name, tag, field in sound + misread]
+    rows.append(("m", "", at(0).replace(year=9999), {"v": 1.0}))
+    (tmp_path / "sent").mkdir()
+    server = replace(recording_server(tmp_path / "sent", []), set_aside_path=f"{tmp_path}/aside")
+    assert server.deliver(frame(spark, POINT, rows)).agg(F.sum("n_points")).first()[0] == len(sound)
+    assert spark.read.parquet(f"{tmp_path}/aside").count() == len(misread) + 1
+
+
 def test_delivery_fails_on_a_rejection_and_after_the_last_attempt(spark, tmp_path):
     def reject(request, _):
         (tmp_path / uuid.uuid4().hex).touch()

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickfold.functions.line_protocol import is_loadable
 from tickfold.operators.archive import window_returns
 from tickfold.operators.corrections import complete_returns, late_tick_corrections
 from tickfold.operators.daily import current_returns, end_of_day_metrics
+from tickfold.operators.frames import from_least
 from tickfold.operators.messages import MAX_DELAY_SECONDS, valid_ticks
 from tickfold.operators.metrics import running_metrics
 from tickfold.operators.points import (
@@ -95,15 +97,24 @@ def export_lines(
 ) -> DataFrame:
     """Export a write log as text files under `path`, and return the lines of the whole log.
 
-    Each export is a folder named after the highest `write_id` in it, and the next one takes up the
-    log from there. Loading folders and files in the order of their numbers replays the writes.
+    Each export is a numbered folder with the writes that no earlier one has, in the order of their
+    ids. The hidden table `_exported` lists them and is written first, so an export that broke off
+    is completed by the next. A line that a database would misread is in that table only.
     """
     lines = materialize(write_log_lines(writes), "lines")
+    ledger = BatchTable(writes.sparkSession, f"{path}/_exported", "write_id bigint, line string")
     exports = BatchTable(writes.sparkSession, path, "line string", "text")
-    exported = exports.last_batch()
-    new = lines if exported is None else lines.where(F.col("write_id") > exported)
-    highest = new.agg(F.max("write_id")).first()[0]
-    if highest is not None:
-        in_order = new.orderBy("write_id").select("line")
-        exports.append(in_order, highest, {"maxRecordsPerFile": points_per_file})
+
+    def write_latest() -> None:
+        in_order = ledger.read_snapshot().where(is_loadable(F.col("line"))).orderBy("write_id")
+        limit = {"maxRecordsPerFile": points_per_file}
+        exports.append(in_order.select("line"), ledger.last_batch(), limit)
+
+    new = lines.select("write_id", "line")
+    if ledger.last_batch() is not None:
+        write_latest()
+        new = new.join(from_least(ledger.read(), "write_id", lines, "write_id"), "write_id", "anti")
+    if not new.isEmpty():
+        ledger.append(new)
+        write_latest()
     return lines

@@ -1,8 +1,9 @@
 """Time-series points (`schemas.POINT`): building them from results, and working with them."""
 
 from collections.abc import Mapping
-from functools import cache
+from functools import cache, reduce
 from itertools import chain
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,13 @@ def metrics_measurement() -> Column:
     return F.concat("symbol", F.lit(METRICS_MEASUREMENT_SUFFIX))
 
 
+def is_return_or_statistics() -> Column:
+    """Whether a point belongs to one of the two series that the application writes."""
+    name = F.col("measurement")
+    is_named = name.startswith(PRICE_MEASUREMENT_PREFIX) | name.endswith(METRICS_MEASUREMENT_SUFFIX)
+    return is_named & (F.col("tag") == RETURN_TAG)
+
+
 def point_columns(
     measurement: Column, tag: str, time: str, fields: Mapping[str, str]
 ) -> list[Column]:
@@ -138,23 +146,29 @@ def reconcile(expected: DataFrame, stored: DataFrame) -> DataFrame:
     """Count the matching, stale, missing and unexpected points per measurement and UTC date.
 
     Both sides have one row per point, with a column for each of the expected fields. A point
-    without any value counts as absent.
+    without any value counts as absent. It is stale if an expected value is not stored, which a
+    backfill mends. Values that it has where none is expected are counted in `n_leftover_fields`,
+    since a backfill leaves those alone.
     """
     fields = [name for name in expected.columns if name not in POINT_KEY]
 
     def packed(points: DataFrame, name: str) -> DataFrame:
         return points.dropna("all", subset=fields).select(*POINT_KEY, F.struct(*fields).alias(name))
 
+    pairs = [(F.col("expected")[name], F.col("stored")[name]) for name in fields]
+    is_stored = (wanted.isNull() | wanted.eqNullSafe(held) for wanted, held in pairs)
+    leftovers = sum((wanted.isNull() & held.isNotNull()).cast("int") for wanted, held in pairs)
     verdict = (
         F.when(F.col("stored").isNull(), "missing")
         .when(F.col("expected").isNull(), "unexpected")
-        .when(F.col("stored") == F.col("expected"), "matching")
+        .when(reduce(and_, is_stored), "matching")
         .otherwise("stale")
     )
     counts = (
         F.count_if(verdict == name).alias(f"n_{name}")
         for name in ("matching", "stale", "missing", "unexpected")
     )
+    n_leftover = F.sum(F.when(verdict != "unexpected", leftovers).otherwise(0))
     both = packed(expected, "expected").join(packed(stored, "stored"), list(POINT_KEY), "full")
-    point_date = utc_date(F.col("point_time")).alias("point_date")
-    return both.groupBy("measurement", point_date).agg(*counts)
+    days = both.groupBy("measurement", utc_date(F.col("point_time")).alias("point_date"))
+    return days.agg(*counts, n_leftover.alias("n_leftover_fields"))

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.jobs.points import backfill_returns, export_lines, reconcile_returns
-from tickfold.operators.points import downsample, logged_points
+from tickfold.operators.points import downsample, is_return_or_statistics, logged_points
 from tickfold.plans.inputs import archived_ticks, write_log
-from tickfold.sources.tables import read_table
 from tickfold.storage.files import materialize, scratch_folder
 from tickfold.storage.point_server import PointServer
 from tickfold.storage.point_store import PointStore, gather_points, settle
@@ -18,6 +17,15 @@ def _logged_store(spark: SparkSession, data_dir: str) -> PointStore:
     return store
 
 
+def _store_in_batches(spark: SparkSession, data_dir: str) -> PointStore:
+    log = write_log(spark, data_dir)
+    middle = F.lit(log.agg(F.percentile_approx("write_id", 0.5)).first()[0])
+    store = PointStore(spark, scratch_folder(spark, "points"))
+    for part in (F.col("write_id") <= middle, F.col("write_id") > middle):
+        store.apply_log(log.where(part))
+    return store
+
+
 def _settled_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return settle(logged_points(write_log(spark, data_dir)))
 
@@ -27,12 +35,15 @@ def upsert_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A later write replaces only the fields that it carries.
     """
-    log = read_table(spark, data_dir, "point_writes")
-    middle = F.lit(log.agg(F.percentile_approx("write_id", 0.5)).first()[0])
-    store = PointStore(spark, scratch_folder(spark, "points"))
-    for part in (F.col("write_id") <= middle, F.col("write_id") > middle):
-        store.apply_log(log.where(part))
-    return store.values()
+    return _store_in_batches(spark, data_dir).values()
+
+
+def compact_point_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold overwritten values away, expire all but the latest three dates, and report on both.
+
+    One row per series and date. Every written entry was superseded, has expired or is still held.
+    """
+    return _store_in_batches(spark, data_dir).maintain(keep_dates=3)
 
 
 def backfill_return_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +74,10 @@ def export_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deliver_points_to_server(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the settled points to the configured database, and return a receipt per request.
+    """Send the settled return and statistics points to the database, with a receipt per request.
 
     Unless the session sets `spark.tickfold.server.url`, nothing is sent and every receipt says
     'dry_run'.
     """
-    return PointServer.from_session(spark).deliver(gather_points(_settled_log(spark, data_dir)))
+    values = _settled_log(spark, data_dir).where(is_return_or_statistics())
+    return PointServer.from_session(spark).deliver(materialize(gather_points(values), "outgoing"))

@@ -1,12 +1,14 @@
 """A table that grows by whole, numbered batches."""
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.storage.files import Location
+from tickfold.storage.files import Location, empty_table
+
+# Besides the newest snapshot, one is kept for a replay and one more for readers under way.
+_SNAPSHOTS_KEPT = 3
 
 
 class BatchTable:
@@ -28,8 +30,11 @@ class BatchTable:
 
     def last_batch(self) -> int | None:
         """The highest number written so far."""
-        numbers = (int(name.removeprefix("batch=")) for name in self._root.names("batch=*"))
-        return max(numbers, default=None)
+        return max(self._numbers(), default=None)
+
+    def own_batches(self) -> list[int]:
+        """The numbers of the batches that this process wrote, in rising order."""
+        return [batch for batch in self._numbers() if self._folder(batch).is_own()]
 
     def append(
         self, rows: DataFrame, batch: int | None = None, options: Mapping[str, object] | None = None
@@ -39,11 +44,22 @@ class BatchTable:
             last = self.last_batch()
             batch = 0 if last is None else last + 1
         if not self.has(batch):
-            staged = self._root / f"_staged-{uuid.uuid4().hex}"
+            staged = self._root.new_folder("_staged")
             rows.write.save(staged.path, self._format, **(options or {}))
             staged.move_to(self._folder(batch))
         return self._load(self._folder(batch))
 
+    def append_snapshot(self, rows: DataFrame, batch: int) -> DataFrame:
+        """As `append`, for a batch that supersedes all earlier ones. Old ones are discarded."""
+        stored = self.append(rows, batch)
+        for old in self._numbers()[:-_SNAPSHOTS_KEPT]:
+            self.discard(old)
+        return stored
+
+    def discard(self, batch: int) -> None:
+        """Remove a batch if this process wrote it. One from an earlier run stays."""
+        self._folder(batch).remove_if_own()
+
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self._read_numbered().drop("batch")
@@ -61,11 +77,13 @@ class BatchTable:
 
         A micro-batch passes its own number, so a replay starts from the same state again.
         """
-        if before is None:
-            batch = self.last_batch()
-        else:
-            batch = next(filter(self.has, reversed(range(before))), None)
-        return self._empty(self._schema) if batch is None else self._load(self._folder(batch))
+        numbers = [batch for batch in self._numbers() if before is None or batch < before]
+        if not numbers:
+            return empty_table(self._spark, self._schema)
+        return self._load(self._folder(numbers[-1]))
+
+    def _numbers(self) -> list[int]:
+        return sorted(int(name.removeprefix("batch=")) for name in self._root.names("batch=*"))
 
     def _folder(self, batch: int) -> Location:
         return self._root / f"batch={batch}"
@@ -73,10 +91,8 @@ class BatchTable:
     def _load(self, folder: Location, schema: str | None = None) -> DataFrame:
         return self._spark.read.load(folder.path, self._format, schema or self._schema)
 
-    def _empty(self, schema: str) -> DataFrame:
-        # The limit lets Spark see that there are no rows and drop this side of a plan.
-        return self._spark.createDataFrame([], schema).limit(0)
-
     def _read_numbered(self) -> DataFrame:
         schema = f"{self._schema}, batch bigint"
-        return self._load(self._root, schema) if self._root.exists() else self._empty(schema)
+        if not self._root.exists():
+            return empty_table(self._spark, schema)
+        return self._load(self._root, schema)

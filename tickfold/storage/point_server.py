@@ -1,6 +1,7 @@
 """Sending points to a time-series database that takes line protocol over HTTP."""
 
 import hashlib
+import logging
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -14,8 +15,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickfold.functions.line_protocol import is_loadable
 from tickfold.operators.points import line_of_point
-from tickfold.storage.files import materialize
+from tickfold.storage.batch_table import BatchTable
+from tickfold.storage.files import materialize, scratch_folder
 
 # How the database is fed by default.
 POINTS_PER_WRITE = 1000
@@ -23,6 +26,8 @@ TIMEOUT_MILLIS = 3000
 
 _RECEIPT = "body_sha256 string, n_points bigint, n_bytes bigint, status string, attempts int"
 
+_log = logging.getLogger(__name__)
+
 
 def post(request: Request, timeout_seconds: float) -> None:
     """Send one request. Raises an `OSError` unless the server accepts it in time."""
@@ -44,6 +49,9 @@ class PointServer:
 
     Every task sends its own points. Writing a point again changes nothing in the database, so
     retried requests and retried tasks are harmless. `headers` is the place for credentials.
+
+    A point that the database would misread, such as one with a line break in its symbol, is not
+    sent. Its `line` goes to the table at `set_aside_path`, by default a new scratch folder.
     """
 
     url: str | None
@@ -54,10 +62,11 @@ class PointServer:
     backoff_seconds: float = 0.5
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     transport: Callable[[Request, float], None] = post
+    set_aside_path: str | None = None
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "PointServer":
-        """The server in the settings `spark.tickfold.server.{url,database,timeoutMillis,token}`."""
+        """The server in `spark.tickfold.server.{url,database,timeoutMillis,token,setAside}`."""
 
         def setting(name: str, default: str | None = None) -> str | None:
             return spark.conf.get(f"spark.tickfold.server.{name}", default)
@@ -68,6 +77,7 @@ class PointServer:
             setting("database", "market"),
             int(setting("timeoutMillis", str(TIMEOUT_MILLIS))),
             headers={"Authorization": f"Token {token}"} if token else {},
+            set_aside_path=setting("setAside"),
         )
 
     def write(self, points: DataFrame) -> None:
@@ -80,7 +90,13 @@ class PointServer:
 
     def _receipts(self, points: DataFrame) -> DataFrame:
         lines = points.select(F.explode(F.array(line_of_point())).alias("line")).dropna()
-        return lines.mapInPandas(self._send_partition, _RECEIPT)
+        loadable = is_loadable(F.col("line"))
+        if not lines.where(~loadable).isEmpty():
+            path = self.set_aside_path or scratch_folder(points.sparkSession, "unsent-points")
+            table = BatchTable(points.sparkSession, path, "line string")
+            unsent = table.append(lines.where(~loadable), time.time_ns())
+            _log.warning("set %d points aside in %s", unsent.count(), path)
+        return lines.where(loadable).mapInPandas(self._send_partition, _RECEIPT)
 
     def _send_partition(self, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lines = chain.from_iterable(frame["line"] for frame in frames)

@@ -1,20 +1,26 @@
 """A time-series store on Parquet: writes are appended, and reading settles them field by field.
 
 A write therefore costs as much as its own points, however large the store has grown, and repeating
-it changes no value. Filters on `measurement`, `tag` and `point_time` reach the files.
+it changes no value. Each UTC date of `point_time` has a folder of its own, with a folder for every
+write to it, so a date is read, compacted and expired without touching the others.
 """
 
 from __future__ import annotations
 
 import time
+from collections import defaultdict
+from collections.abc import Iterable
+from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from tickfold.functions.clock import utc_date
 from tickfold.operators.frames import from_least
 from tickfold.operators.points import logged_points
 from tickfold.schemas import POINT, POINT_KEY
-from tickfold.storage.batch_table import BatchTable
+from tickfold.storage.files import PLAIN_LOCAL_FILES, Location, empty_table, materialize
 
 # Of two writes to a field, the greater in these columns wins; a null is the least. Computed points
 # carry the time of their write. Logged writes and ticks bring their own order instead, so that it
@@ -22,6 +28,11 @@ from tickfold.storage.batch_table import BatchTable
 _VERSION = {"written_at": "bigint", "source_id": "string", "write_id": "bigint"}
 _SCHEMA = ", ".join([POINT, *(f"{name} {kind}" for name, kind in _VERSION.items())])
 
+# A file in a compacted folder that names the folders of its date which it stands in for.
+_REPLACES = "_replaces"
+
+_SERIES_DAY = ["measurement", "tag", "point_date"]
+
 
 def _with_version(points: DataFrame) -> DataFrame:
     version = (
@@ -31,6 +42,10 @@ def _with_version(points: DataFrame) -> DataFrame:
     return points.select(*POINT_KEY, "fields", *version)
 
 
+def _dated(points: DataFrame) -> DataFrame:
+    return points.withColumn("point_date", utc_date(F.col("point_time")))
+
+
 def _written_value() -> Column:
     return F.struct(*_VERSION, "value")
 
@@ -63,16 +78,27 @@ def gather_points(values: DataFrame) -> DataFrame:
 
 
 class PointStore:
-    """The store at `path`.
+    """The store at `path`. Several jobs may write to it at once, and one may maintain it.
 
-    With `points_per_write`, a task hands its points to storage in writes of at most that many. Each
-    write is a row group, not a file, so a busy feed does not bury the store in small files.
+    With `points_per_write`, points are handed to storage in files of at most that many. With
+    `dates`, everything that reads sees only those.
     """
 
-    def __init__(self, spark: SparkSession, path: str, points_per_write: int | None = None):
-        self._log = BatchTable(spark, path, _SCHEMA)
-        limit = {"parquet.block.row.count.limit": points_per_write}
-        self._options = limit if points_per_write else {}
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        points_per_write: int | None = None,
+        dates: Iterable[date | str] | None = None,
+    ):
+        self._spark = spark
+        self._root = Location(spark, path)
+        self._points_per_write = points_per_write
+        self._dates = ["*"] if dates is None else list(map(str, dates))
+
+    def on(self, *dates: date | str) -> PointStore:
+        """The same store, reading only the folders of these UTC dates."""
+        return PointStore(self._spark, self._root.path, self._points_per_write, dates)
 
     def write(self, points: DataFrame) -> int:
         """Replace the fields that `points` name; a null erases. Returns the write's version."""
@@ -87,18 +113,21 @@ class PointStore:
 
     def write_ticks(self, points: DataFrame) -> None:
         """Write `price_points`. Of the ticks of one point, the last by id and message wins."""
-        self._append(points.withColumnsRenamed({"id": "source_id", "message_id": "write_id"}))
+        order = (F.col("id").alias("source_id"), F.col("message_id").alias("write_id"))
+        last = F.max_by(F.struct(*order, "fields"), F.struct(*order)).alias("last")
+        reduced = points.groupBy("point_time", "measurement", "tag").agg(last)
+        self._append(reduced.select(*POINT_KEY, "last.*"))
 
     def apply_log(self, writes: DataFrame) -> None:
         """Apply those entries of a write log (`schemas.POINT_WRITE`) that the store lacks."""
         write = ["write_id", *POINT_KEY]
         points = logged_points(writes).dropDuplicates(write)
-        applied = from_least(self._log.read(), "write_id", writes, "write_id")
+        applied = from_least(self._read(), "write_id", writes, "write_id")
         self._append(points.join(applied, write, "left_anti"))
 
     def values(self) -> DataFrame:
-        """One row per point and field: `value`, its `write_id` if it has one, and `n_writes`."""
-        return settle(self._log.read(), F.count("*").alias("n_writes"))
+        """One row per point and field: `value`, its `write_id` if any, and the stored `n_writes`."""
+        return settle(self._read(), F.count("*").alias("n_writes"))
 
     def points(self) -> DataFrame:
         """One row per point, with its settled `fields`."""
@@ -112,7 +141,7 @@ class PointStore:
             return F.max(F.when(F.map_contains_key("fields", name), written))["value"].alias(name)
 
         last_write = F.max(F.struct(*_VERSION))["write_id"].alias("write_id")
-        points = self._log.read().groupBy("point_time", "measurement", "tag")
+        points = self._read().groupBy("point_time", "measurement", "tag")
         return points.agg(*map(settled, fields), last_write)
 
     def changes(self, version: int) -> DataFrame:
@@ -124,19 +153,128 @@ class PointStore:
             .when(previous.isNull(), "inserted")
             .otherwise("updated")
         )
-        values = settle(self._log.read(), previous.alias("previous_value"), action.alias("action"))
+        values = settle(self._read(), previous.alias("previous_value"), action.alias("action"))
         return values.drop("write_id")
 
-    def compact_into(self, target: PointStore) -> None:
-        """Copy the store to `target` without overwritten values, sorted by series and time.
+    def maintain(self, keep_dates: int | None = None) -> DataFrame:
+        """Compact the dates with new writes, and expire all but the latest `keep_dates` with a value.
+
+        A date changes by one rename, so a run that broke off loses nothing and can be repeated.
+        Each value keeps its version, so later writes settle as they would have without it. The
+        folders that are no longer read are removed if this process wrote them; `obsolete_folders`
+        names the others.
+
+        Returns, per series and date, the `action` and how many entries were `n_written`,
+        `n_superseded` and `n_expired`, and the `n_values` and `n_points` that the store then holds.
+        Without `keep_dates`, nothing expires, and dates without new writes are not even read.
+        """
+        if keep_dates is not None and keep_dates < 1:
+            raise ValueError("at least one date must be kept")
+        current, _ = self._folders()
+        touched = {day for day, names in current.items() if not _is_compact(names)}
+        examined = self.on(*(touched if keep_dates is None else current))
+        counts = F.sum("n_writes").alias("n_written"), F.count("*").alias("n_settled")
+        before = materialize(_dated(examined.values()).groupBy(_SERIES_DAY).agg(*counts), "store-days")
+
+        latest = before.select("point_date").distinct().orderBy(F.desc("point_date"))
+        kept = [row.point_date for row in latest.take(keep_dates)] if keep_dates else []
+        oldest_kept = str(min(kept, default=date.min))
+        expired = {day for day in current if day < oldest_kept}
+        if touched or expired:
+            self._replace({day: current[day] for day in touched | expired}, expired)
+        self._sweep()
+
+        held = F.count("*").alias("n_values"), F.count_distinct("point_time").alias("n_points")
+        after = _dated(examined.values()).groupBy(_SERIES_DAY).agg(*held)
+        is_kept = F.col("point_date") >= oldest_kept
+        return before.join(after, _SERIES_DAY, "left").select(
+            *_SERIES_DAY,
+            F.when(is_kept, "compacted").otherwise("expired").alias("action"),
+            "n_written",
+            (F.col("n_written") - F.col("n_settled")).alias("n_superseded"),
+            F.when(is_kept, 0).otherwise(F.col("n_settled")).alias("n_expired"),
+            *(F.zeroifnull(name).alias(name) for name in ("n_values", "n_points")),
+        )
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that maintenance has replaced but that another process wrote.
 
-        Each value keeps its version, so later writes settle there just as they would have here.
+        The store never reads them again, so its owner may delete them.
         """
-        winners = _by_field(self._log.read()).agg(F.max(_written_value()).alias("winner"))
+        _, replaced = self._folders()
+        return [self._folder(day, name).path for day, names in replaced.items() for name in names]
+
+    def _folder(self, day: str, name: str) -> Location:
+        return self._root / f"point_date={day}/{name}"
+
+    def _folders(self) -> tuple[dict[str, set[str]], dict[str, set[str]]]:
+        """By date, the names of the folders that hold its writes, and of the replaced ones."""
+        current, replaced = defaultdict(set), {}
+        for day in self._dates:
+            for path in self._root.paths(f"point_date={day}/*=*"):
+                folder, name = path.split("/")[-2:]
+                current[folder.removeprefix("point_date=")].add(name)
+        for day, names in current.items():
+            lists = (self._folder(day, name) / _REPLACES for name in names if not _is_write(name))
+            replaced[day] = names & set(chain(*(own.read_bytes().decode().split() for own in lists)))
+            names -= replaced[day] | {name for name in names if name.startswith("expired=")}
+        return {day: names for day, names in current.items() if names}, replaced
+
+    def _read(self, folders: dict[str, set[str]] | None = None) -> DataFrame:
+        folders = self._folders()[0] if folders is None else folders
+        root = self._root.path
+        paths = [f"{root}/point_date={day}/{name}" for day in folders for name in folders[day]]
+        if not paths:
+            return empty_table(self._spark, _SCHEMA)
+        return self._spark.read.schema(_SCHEMA).parquet(*paths, recursiveFileLookup=True)
+
+    def _stage(self, points: DataFrame, points_per_file: int | None = None) -> Location:
+        """Write `points` into a hidden folder, by date."""
+        staged = self._root.new_folder("_staged")
+        writer = _dated(_with_version(points)).write.partitionBy("point_date")
+        writer.options(maxRecordsPerFile=points_per_file or 0, **PLAIN_LOCAL_FILES).parquet(staged.path)
+        return staged
+
+    def _publish(self, staged: Location, day: str, kind: str) -> None:
+        # Folders are numbered by the clock, so that several jobs can write at once.
+        (self._root / f"point_date={day}").make_folder()
+        (staged / f"point_date={day}").move_to(self._folder(day, f"{kind}={time.time_ns()}"))
+
+    def _append(self, points: DataFrame) -> None:
+        staged = self._stage(points, self._points_per_write)
+        for folder in staged.names("point_date=*"):
+            self._publish(staged, folder.removeprefix("point_date="), "write")
+        staged.remove_if_own()
+
+    def _replace(self, folders: dict[str, set[str]], expired: set[str]) -> None:
+        """Put one folder in place of those of each date: their winning values, or nothing."""
+        kept = {day: names for day, names in folders.items() if day not in expired}
+        winners = _by_field(self._read(kept)).agg(F.max(_written_value()).alias("winner"))
         values = winners.select(*POINT_KEY, "field", "winner.*")
         writes = values.groupBy(*POINT_KEY, *_VERSION).agg(_gathered_fields())
-        target._append(writes.orderBy(*POINT_KEY))
+        staged = self._stage(writes.repartitionByRange(utc_date(F.col("point_time")), *POINT_KEY))
 
-    def _append(self, points: DataFrame) -> None:
-        # Batches are numbered by the clock, so that several jobs can write at once.
-        self._log.append(_with_version(points), time.time_ns(), self._options)
+        _, replaced = self._folders()
+        for day, names in folders.items():
+            listed = "\n".join(sorted(names | replaced[day]))
+            (staged / f"point_date={day}/{_REPLACES}").write_bytes(listed.encode())
+            self._publish(staged, day, "expired" if day in expired else "compacted")
+        staged.remove_if_own()
+
+    def _sweep(self) -> None:
+        """Remove the replaced folders of this process, and the marks that then hide nothing."""
+        for day, names in self._folders()[1].items():
+            for name in names:
+                self._folder(day, name).remove_if_own()
+            left = (self._root / f"point_date={day}").names("*=*")
+            if all(name.startswith("expired=") for name in left):
+                for name in left:
+                    self._folder(day, name).remove_if_own()
+
+
+def _is_write(name: str) -> bool:
+    return name.startswith("write=")
+
+
+def _is_compact(names: set[str]) -> bool:
+    return len(names) == 1 and not any(map(_is_write, names))
