@@ -1,7 +1,7 @@
 """Comparing Spark results with SQL, with each other and with rows written out by hand."""
 
 from collections.abc import Iterable, Sequence
-from math import isclose
+from math import isclose, isnan
 
 import duckdb
 import pyarrow as pa
@@ -28,7 +28,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float | int):
-        return isclose(left, right, rel_tol=1e-9, abs_tol=1e-11)
+        return isclose(left, right, rel_tol=1e-9, abs_tol=1e-11) or (isnan(left) and isnan(right))
     return left == right
 
 

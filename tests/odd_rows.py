@@ -18,6 +18,8 @@ _MESSAGES = [
     (-11, at(17), None, None),
     (-12, at(18), "", b"\xff\xfe"),
     (-13, at(400), "", payload(399) + b" and more"),
+    (-14, at(19), None, payload(18, symbol=7203)),
+    (-15, at(19), None, payload(18, symbol="7203")),
 ]
 
 _ARCHIVE = [

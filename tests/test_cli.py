@@ -4,8 +4,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
-from tests.building import archived, arrow_table, at, day, heartbeat, message
+from tests.building import archived, arrow_table, at, day, message, payload
 from tests.comparing import assert_rows
 from tickfold import schemas
 from tickfold.cli import build_parser, main
@@ -48,7 +49,7 @@ def close_fields(spark, path):
 
 
 def test_a_session_is_streamed_corrected_and_compacted(spark, run, table, tmp_path):
-    rows = [message(1, 0, 10), message(2, 30, 13), message(3, 50, 20, delay=6), heartbeat(999)]
+    rows = [message(1, 0, 10), message(2, 30, 13), message(3, 50, 20, delay=6)]
     table("feed", schemas.MESSAGE, rows)
     rules = "--window 60 --slide 60 --max-delay 5"
     run(
@@ -59,16 +60,70 @@ def test_a_session_is_streamed_corrected_and_compacted(spark, run, table, tmp_pa
     assert_rows(close_fields(spark, tmp_path / "store"), [(at(60), "close", 0.3), statistics])
 
     run(f"correct --messages @/feed --store @/store {rules}")
-    run("compact --store @/store --output @/compact")
-    assert_rows(close_fields(spark, tmp_path / "compact"), [(at(60), "close", 1.0), statistics])
+    run("compact --store @/store --keep-dates 1")
+    assert_rows(close_fields(spark, tmp_path / "store"), [(at(60), "close", 1.0), statistics])
 
-    run(f"correct --messages @/feed --store @/compact --history @/past.csv --symbol A {rules}")
+    run(f"correct --messages @/feed --store @/store --history @/past.csv --symbol A {rules}")
     corrected = [(at(60), "close", 1.0), (at(60), "avgCloseReturn", 0.55)]
-    assert_rows(close_fields(spark, tmp_path / "compact"), corrected)
+    assert_rows(close_fields(spark, tmp_path / "store"), corrected)
+
+
+def test_a_recording_gives_all_its_points_once(spark, run, tmp_path):
+    symbols = [f"S{number}" for number in range(40)]
+    (tmp_path / "feed").mkdir()
+    # Each symbol rises within one second. Symbol A comes far out of order, and twice the same.
+    second = [*(payload(5, 110, symbol=name) for name in symbols), payload(-994, 120), b"junk"]
+    first = [*[payload(9995)] * 2, *(payload(5, symbol=name) for name in symbols), payload(-995)]
+    for name, lines in (("2.txt", second), ("1.txt", first)):
+        (tmp_path / "feed" / name).write_bytes(b"\n".join(lines))
+    for _ in range(2):
+        run(
+            "app --source text --option path=@/feed --history @/past.csv --symbol A "
+            "--store @/store --checkpoint @/checkpoint --once"
+        )
+    expected = [(at(15), "close", 0.1), (at(15), "avgCloseReturn", 0.1)] * len(symbols)
+    expected += [(at(-985), "close", 0.2), (at(-985), "avgCloseReturn", 0.15)]
+    expected += [(at(10_005), "close", 0.0), (at(10_005), "avgCloseReturn", 0.1)]
+    assert_rows(close_fields(spark, tmp_path / "store"), expected)
+    assert PointStore(spark, str(tmp_path / "store")).values().where("n_writes > 1").isEmpty()
+
+
+def test_a_source_with_text_ids_runs_on_the_arrival_clock(spark, run, table, tmp_path):
+    rows = [(f"m-{price}", at(7), payload(price=price, timestamp="?")) for price in range(10, 41)]
+    table("feed", "name string, sent timestamp, body binary", rows * 2)
+    run(
+        "app --source parquet --option path=@/feed --schema `name`string,`sent`timestamp,`body`binary "
+        "--payload-column body --id-column name --time-column sent --arrival-clock --history @/past.csv "
+        "--symbol A --store @/store --closing-table @/closing --checkpoint @/checkpoint --once"
+    )
+    closing = spark.read.parquet(str(tmp_path / "closing"))
+    assert_rows(closing.select("session_end", "last_close_return", "n_close"), [(at(7), 3.0, 2)])
+
+
+def test_a_strict_history_stops_the_start(run, table):
+    table("feed", schemas.MESSAGE, [])
+    with pytest.raises(PySparkException, match="non-numeric return"):
+        run(
+            "app --source parquet --option path=@/feed --history @/past.csv --strict-history "
+            "--store @/store --checkpoint @/checkpoint --once"
+        )
+
+
+def test_live_ticks_are_archived_once_and_then_backfilled(spark, run, table, tmp_path):
+    table("recorded", schemas.ARCHIVED_TICK, [archived(7, 5, 10.0)] * 2)
+    live = [message(7, 6, 13, id="b"), message(8, 6, 99, id="a", delay=999)]
+    for rows in (live, [*live, message(9, 500)]):
+        table("feed", schemas.MESSAGE, rows * 2)
+        run("archive --messages @/feed --archive @/archive --start-from @/recorded")
+    ids = spark.read.parquet(str(tmp_path / "archive")).select("origin", "source_id", "tick_id")
+    assert_rows(ids, [("archive", 7, 7), ("feed", 8, 8), ("feed", 7, 9), ("feed", 9, 10)])
+
+    run("backfill --archive @/archive --store @/store")
+    assert_rows(close_fields(spark, tmp_path / "store"), [(at(15), "close", 0.3)])
 
 
 # A symbol that gains 30% in the window that ends at 15, and ticks once more two minutes later.
-SHORT_FEED = [message(1, 5, 10), message(2, 6, 13), message(3, 126, 13), heartbeat(9999)]
+SHORT_FEED = [message(1, 5, 10), message(2, 6, 13), message(3, 126, 13)]
 ON_SHORT_FEED = "--source parquet --option path=@/feed --checkpoint @/state --output @/out --once"
 
 # Per job, a column of its table and the values that this feed puts there.
@@ -108,7 +163,7 @@ def test_backfill_writes_both_series(spark, run, table, tmp_path):
 
     run("reconcile --archive @/archive --store @/store --output @/report")
     report = spark.read.parquet(str(tmp_path / "report"))
-    assert_rows(report, [("time_seriesA", at(15).date(), 1, 0, 0, 0)])
+    assert_rows(report, [("time_seriesA", at(15).date(), 1, 0, 0, 0, 0)])
 
 
 def test_history_is_loaded_with_its_rejects(spark, run, tmp_path):
@@ -124,7 +179,7 @@ def test_loads_are_merged_and_writes_exported(spark, run, table, tmp_path):
 
     table("writes", schemas.POINT_WRITE, [(4, "m", "t", at(0), [("v", 1.0)])])
     run("export --writes @/writes --output @/lines")
-    (file,) = (tmp_path / "lines").glob("batch=4/part-*")
+    (file,) = (tmp_path / "lines").glob("batch=0/part-*")
     assert file.read_text() == "m,tag=t v=1.0 1709717400000000000\n"
 
 

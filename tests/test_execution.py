@@ -11,6 +11,7 @@ from tickfold.operators import archive, daily
 from tickfold.operators.history import audit_folders, with_headers
 from tickfold.operators.messages import parse_ticks
 from tickfold.operators.metrics import return_metrics
+from tickfold.sources.history_files import load_history
 from tickfold.sources.tables import read_table
 from tickfold.storage.files import scratch_folder
 
@@ -53,13 +54,31 @@ def test_the_audit_parses_each_line_once(spark, data_dir, plan):
     assert text.count("split(") == 1
 
 
-def test_each_correlation_tile_is_sent_straight_to_its_own_task(spark, data_dir, plan):
+def test_correlation_tiles_read_their_blocks_and_shuffle_only_results(spark, data_dir, plan):
     closes = daily.close_returns(read_table(spark, data_dir, "daily_returns"))
     text = plan(correlated_peers(closes))
-    assert "hashpartitioning(tile" not in text and steps(text, "Exchange") == 2
+    assert "returns#" not in text and steps(text, "Exchange") == 1
     assert "Join" not in text and "Cartesian" not in text
 
 
+def test_the_ranking_reads_the_daily_returns_once(spark, data_dir):
+    passes = spark.sparkContext.accumulator(0)
+
+    def count_passes(batches):
+        passes.add(1)
+        yield from batches
+
+    closes = daily.close_returns(read_table(spark, data_dir, "daily_returns")).coalesce(1)
+    assert daily.ratio_ranking(closes.mapInArrow(count_passes, closes.schema)).collect()
+    assert passes.value == 1
+
+
+def test_a_plain_history_load_parses_straight_from_its_files(spark, tmp_path, plan):
+    (tmp_path / "past.csv").write_text("open,close\n1,2\n")
+    text = plan(load_history(spark, str(tmp_path)))
+    assert steps(text, "Scan text") == 1 and "history-lines" not in text
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 

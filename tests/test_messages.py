@@ -5,7 +5,8 @@ from tests.comparing import assert_rows, rows_of
 from tickfold.operators.corrections import allowed_delay_tradeoff, late_tick_corrections
 from tickfold.operators.messages import decode_messages, parse_ticks, quarantine, valid_ticks
 from tickfold.schemas import MESSAGE
-from tickfold.sources.messages import from_kafka, message_stream
+from tickfold.session import overriding
+from tickfold.sources.messages import MessageColumns, from_columns, from_kafka, message_stream
 from tickfold.streaming.runner import Runner, await_all
 
 REASONS = {
@@ -22,7 +23,10 @@ REASONS = {
         b"\xff\xfe",
         b'{"deep":' + b"[" * 5000,
     ],
-    "missing_symbol": [b"{}", payload(symbol=None), payload(symbol="  "), payload(symbol=ABSENT)],
+    "missing_symbol": [
+        b"{}",
+        *(payload(symbol=value) for value in (None, "  ", ABSENT, 123, True, [], {"a": 1})),
+    ],
     "missing_price": [payload(low=ABSENT), payload(low=None), payload(low="", high="x")],
     "bad_number": [
         payload(low="NaN"),
@@ -35,7 +39,7 @@ REASONS = {
     "bad_timestamp": [payload(timestamp=ABSENT), payload(timestamp=1709717400)],
     None: [
         b" \n" + payload() + b" trailing text",
-        payload(volume=""),
+        payload(volume="", symbol="123"),
         payload(note="x" * 30_000, unparsed="a key like any other", Symbol=None),
         payload().replace(b'{"', b'{"open": "overridden", "'),
     ],
@@ -70,11 +74,12 @@ def test_a_message_is_either_one_tick_or_quarantined_once(spark):
     assert_rows(quarantine(decode_messages(messages)), [(3, at(0), "bad_json", b"{", 1, 3)])
 
 
-def test_a_stream_drops_redeliveries_across_batches(spark, tmp_path):
-    stream = Inbox(spark, tmp_path / "in").deliver([message(1, 0)], [message(2, 5), message(1, 0)])
+def test_a_stream_in_reverse_gives_each_message_once(spark, tmp_path):
+    newest, older, oldest = (message(number, -10**5 * number) for number in (1, 2, 3))
+    stream = Inbox(spark, tmp_path / "in").deliver([newest], [older, newest], [oldest] * 2)
     runner = Runner(str(tmp_path / "checkpoint"), None)
     await_all([runner.to_table("ticks", parse_ticks(stream), str(tmp_path / "ticks"))])
-    assert_rows(spark.read.parquet(str(tmp_path / "ticks")).select("message_id"), [(1,), (2,)])
+    assert_rows(spark.read.parquet(str(tmp_path / "ticks")).select("message_id"), zip([1, 2, 3]))
 
 
 def test_kafka_records_get_an_id_from_partition_and_offset(spark):
@@ -83,14 +88,27 @@ def test_kafka_records_get_an_id_from_partition_and_offset(spark):
     assert_rows(from_kafka(records), [(5, at(0), "A", b"x"), (2**47 + 5, at(1), None, b"y")])
 
 
-def test_text_files_are_a_source_of_one_message_per_line(spark, tmp_path):
+def test_text_lines_are_separate_messages_in_the_order_of_names_and_lines(spark, tmp_path):
+    lines = [str(number // 2).encode() for number in range(300)]
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "feed.txt").write_bytes(b"\n".join([payload(0), b"junk", payload(1, 101)]))
+    (tmp_path / "in" / "feed.1").write_bytes(b"\n".join(lines[200:]))
+    (tmp_path / "in" / "feed").write_bytes(b"\n".join(lines[:200]))
     stream = message_stream(spark, "text", {"path": str(tmp_path / "in")})
-    runner = Runner(str(tmp_path / "checkpoint"), None)
-    await_all([runner.to_table("ticks", parse_ticks(stream), str(tmp_path / "ticks"))])
-    ticks = spark.read.parquet(str(tmp_path / "ticks"))
-    assert_rows(ticks.select("ts", "close"), [(at(0), 100.0), (at(1), 101.0)])
+    small = {"spark.sql.files.maxPartitionBytes": "128", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with overriding(spark, small):
+        await_all([Runner(str(tmp_path / "state"), None).to_table("all", stream, f"{tmp_path}/out")])
+    messages = spark.read.parquet(f"{tmp_path}/out").orderBy("origin", "message_id").collect()
+    assert [row.payload for row in messages] == lines
+    assert len({row.message_id for row in messages}) == len(lines)
+
+
+def test_any_columns_can_hold_a_message_and_its_id_may_be_text(spark):
+    rows = [("m-1", 1, "x"), ("m-1", 1, "x"), ("m-2", 1, "x"), (None, 2, "y"), (None, 3, None)]
+    columns = MessageColumns(payload="body", id="name", time="timestamp_seconds(sent)")
+    mapped = from_columns(frame(spark, "name string, sent int, body string", rows), columns).collect()
+    assert [row.origin for row in mapped] == [name for name, _, _ in rows]
+    first, again, second, nameless, heartbeat_id = (row.message_id for row in mapped)
+    assert first == again != second and nameless is not None and heartbeat_id is None
 
 
 LATE_SESSION = [

@@ -23,7 +23,11 @@ def test_query_matches_its_sql(spark, data_dir, name):
     "name",
     [
         "market_stream_app",
+        "stream_session_close",
         "stream_restated_metrics",
+        "archive_live_ticks",
+        "compact_point_store",
+        "min_variance_portfolio",
         "backfill_historical_metrics",
         "history_drift",
         "tick_returns",
@@ -83,8 +87,8 @@ def test_exported_lines_read_back_as_the_written_values(spark, data_dir):
         assert rest == ""
 
 
-def test_delivery_covers_every_settled_point_once(spark, data_dir):
+def test_delivery_covers_every_return_and_statistics_point_once(spark, data_dir):
     receipts = QUERIES["deliver_points_to_server"](spark, data_dir).collect()
-    points = {row[:3] for row in rows_of(run_sql("upsert_points", data_dir))}
+    points = {row[:3] for row in rows_of(run_sql("upsert_points", data_dir)) if row[1] == "return"}
     assert sum(receipt.n_points for receipt in receipts) == len(points)
     assert all(receipt.n_points <= 1000 and receipt.status == "dry_run" for receipt in receipts)

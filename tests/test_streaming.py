@@ -2,6 +2,7 @@
 
 import random
 import time
+from dataclasses import replace
 from itertools import accumulate
 from statistics import mean, stdev
 
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 
 from tests.building import ABSENT, Inbox, at, frame, heartbeat, message
 from tests.comparing import assert_rows, assert_same
-from tickfold.functions.clock import DAY
+from tests.test_points import recording_server
+from tickfold.functions.clock import DAY, HOUR
 from tickfold.operators.messages import delay_seconds, parse_ticks
 from tickfold.operators.windows import SlidingWindow
 from tickfold.schemas import MESSAGE
+from tickfold.session import ROCKSDB_STATE
 from tickfold.sources.replay import Replay
 from tickfold.storage.batch_table import BatchTable
 from tickfold.storage.point_store import PointStore
@@ -26,10 +29,11 @@ from tickfold.streaming.feed import (
     live_minute_bars,
     live_returns,
 )
-from tickfold.streaming.intake import SideTable
+from tickfold.streaming.intake import Intake, SideTable
 from tickfold.streaming.progress import ProgressLog
 from tickfold.streaming.quotes import QuoteTable, start_latest_quotes
 from tickfold.streaming.runner import Runner, await_all
+from tickfold.streaming.sessions import SESSION_CLOSE
 from tickfold.streaming.statistics import RunningStatistics
 
 # Three batches. Symbol A gains 10% in the window that ends at 15 and loses 20% in that at 115.
@@ -41,10 +45,13 @@ SESSION = [
         message(6, 8, 1, delay=31),
         message(7, 105, 50),
     ],
-    [message(8, 106, 40), message(9, 9999, delay=-9890), heartbeat(1000)],
+    [message(8, 106, 40), message(9, 9999, delay=-9890)],
 ]
 PAST = [0.01, 0.03]
 
+# For a run after which more of the feed is to come.
+UNFINISHED = FeedRules(quiet_seconds=None)
+
 
 @pytest.fixture
 def inbox(spark, tmp_path):
@@ -95,10 +102,10 @@ def test_the_application_writes_both_series_and_sets_the_rest_aside(
     stream = inbox.deliver(*SESSION)
     await_all(app.start_market_app(stream, str(history_file), store, runner, side_path=side_path))
     assert_session_points(store)
-    assert all(len(list(batch.glob("*.parquet"))) <= 2 for batch in tmp_path.glob("points/batch=*"))
+    assert all(len(list(write.glob("*.parquet"))) <= 2 for write in tmp_path.glob("points/*/write=*"))
 
     side_table = SideTable(spark, side_path)
-    assert_rows(side_table.quarantined(), [(3, at(8), "bad_json", b"{")])
+    assert_rows(side_table.quarantined(), [(3, at(8), "bad_json", b"{", None)])
     untimely = side_table.untimely().select("message_id", "timeliness")
     assert_rows(untimely, [(6, "late"), (9, "early")])
     printed = capsys.readouterr().out
@@ -108,8 +115,9 @@ def test_the_application_writes_both_series_and_sets_the_rest_aside(
 def test_a_running_application_is_stopped_and_resumed(spark, inbox, runner, history_file, store):
     live = Runner(runner.checkpoint, "100 milliseconds", runner.settings)
     queries = app.start_market_app(inbox.deliver(SESSION[0]), str(history_file), store, live)
-    for query in queries:
+    for query in queries[:-1]:
         query.processAllAvailable()
+    for query in queries:
         query.stop()
 
     history_file.write_text("open,close\n9,9\n")
@@ -135,9 +143,82 @@ def test_a_batch_that_failed_after_its_writes_counts_once(inbox, runner, history
     assert store.values().agg(F.max("n_writes")).first()[0] == 2
 
 
+def test_open_windows_survive_a_restart_on_rocksdb(inbox, runner, history_file, store):
+    runner = replace(runner, settings={**runner.settings, **ROCKSDB_STATE})
+    for batches, rules in ((SESSION[:2], UNFINISHED), (SESSION[2:], FeedRules())):
+        stream = inbox.deliver(*batches)
+        await_all(app.start_market_app(stream, str(history_file), store, runner, rules=rules))
+    assert_session_points(store)
+
+
+def wait_until(is_done, queries):
+    deadline = time.monotonic() + 120
+    try:
+        while not is_done():
+            assert time.monotonic() < deadline and not any(query.exception() for query in queries)
+            time.sleep(0.5)
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def test_a_quiet_feed_publishes_its_last_windows(inbox, runner, history_file, store):
+    live, rules = replace(runner, interval="200 milliseconds"), FeedRules(quiet_seconds=1)
+    stream = inbox.deliver(sum(SESSION, []))
+    queries = app.start_market_app(stream, str(history_file), store, live, rules=rules)
+    wait_until(lambda: store.points().count() == 4, queries)
+    assert_session_points(store)
+
+
+def test_staged_batches_go_once_the_windows_have_read_them(spark, inbox, runner, store, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "returns"), LIVE_RETURN)
+    intake = Intake(inbox.deliver(), replace(runner, interval="200 milliseconds"))
+    staged, seconds = tmp_path / "checkpoint" / "staged" / "messages", iter(range(10**6))
+
+    def first_is_gone():
+        second = next(seconds)
+        inbox.deliver([message(second, second)])
+        return any(staged.glob("batch=[1-9]*")) and not (staged / "batch=0").exists()
+
+    wait_until(first_is_gone, app.start_return_points(intake, store, table))
+
+
+def test_one_unloadable_symbol_does_not_stop_the_application(inbox, runner, history_file, tmp_path):
+    rows = [message(n, 5 + n % 2, symbol="A" if n < 2 else "A\nB") for n in range(4)]
+    (tmp_path / "sent").mkdir()
+    server = recording_server(tmp_path / "sent", [])
+    await_all(app.start_market_app(inbox.deliver(rows), str(history_file), server, runner))
+    sent = [line for path in (tmp_path / "sent").iterdir() for line in path.read_text().split("\n")[1:]]
+    assert sorted(line.split(",")[0] for line in sent) == ["A_HISTORICAL", "time_seriesA"]
+
+
+def test_sessions_close_once_across_restarts(spark, inbox, runner, history_file, store, tmp_path):
+    def rise(start, price):
+        return [message(start, start + 5, 100, delay=0), message(start + 1, start + 6, price, delay=0)]
+
+    # An invalid message exactly an hour later keeps the first session going.
+    runs = [
+        [*rise(0, 110), (2, at(6 + HOUR), None, b"{")],
+        rise(2 * HOUR, 120),
+        [*rise(DAY, 50), message(3, DAY + 99, symbol="B")],
+        [],
+    ]
+    path = str(tmp_path / "closing")
+    for number, rows in enumerate(runs):
+        rules = FeedRules(arrival_clock=True, quiet_seconds=60 if number >= 2 else None)
+        options = {"rules": rules, "closing_path": path, "preview_rows": 0}
+        await_all(app.start_market_app(inbox.deliver(rows), str(history_file), store, runner, **options))
+    expected = [
+        ("A", at(2 * HOUR + 6), 2, at(2 * HOUR + 15), 0.2, 4, 4, mean([*PAST, 0.1, 0.2])),
+        ("A", at(DAY + 100), 1, at(DAY + 15), -0.5, 5, 5, mean([*PAST, 0.1, 0.2, -0.5])),
+    ]
+    closing = BatchTable(spark, path, SESSION_CLOSE).read()
+    assert_rows(closing.select(closing.columns[:8]), expected)
+
+
 def test_a_batch_without_returns_writes_nothing(inbox, runner, history_file, store, tmp_path):
     stream = inbox.deliver([message(1, 0)], [heartbeat(1000)])
-    await_all(app.start_historical_metrics(stream, str(history_file), store, runner))
+    await_all(app.start_market_app(stream, str(history_file), store, runner))
     assert not (tmp_path / "points").exists()
 
 
@@ -185,10 +266,9 @@ def test_every_message_that_no_window_takes_is_set_aside_once(
     rules = FeedRules(SlidingWindow(40, 15), max_delay_seconds=20)
     broken = [(-second, at(second), None, b"{") for second in range(1, 300, 7)]
     rows = sorted(random_feed() + broken * 2, key=lambda row: row[1])
-    stream = inbox.deliver(rows[:200], rows[190:], [heartbeat(DAY)])
-    table = BatchTable(spark, str(tmp_path / "returns"), LIVE_RETURN)
-    side_table = SideTable(spark, str(tmp_path / "aside"))
-    await_all(app.start_return_points(stream, store, table, side_table, runner, rules))
+    intake = Intake(inbox.deliver(rows[:200], rows[190:]), runner, rules)
+    table, side_table = BatchTable(spark, str(tmp_path / "returns"), LIVE_RETURN), intake.side_table
+    await_all(app.start_return_points(intake, store, table))
 
     messages = frame(spark, MESSAGE, rows)
     assert_same(table.read(), live_returns(messages, rules, count_ticks=True).drop("window"))
@@ -197,9 +277,38 @@ def test_every_message_that_no_window_takes_is_set_aside_once(
     assert_same(side_table.untimely().drop("timeliness"), untimely)
 
 
+@pytest.mark.parametrize("arrival_clock", [False, True])
+def test_on_a_shuffled_feed_each_message_is_in_its_windows_or_in_the_side_table(
+    spark, inbox, runner, store, tmp_path, arrival_clock
+):
+    generator = random.Random(0)
+    rows = sorted(set(random_feed()))
+    rows.sort(key=lambda row: row[1].timestamp() + generator.uniform(0, 200))
+    table = BatchTable(spark, str(tmp_path / "returns"), LIVE_RETURN)
+    for start, quiet_seconds in ((0, None), (140, None), (280, 60)):
+        rules = FeedRules(arrival_clock=arrival_clock, quiet_seconds=quiet_seconds)
+        intake = Intake(inbox.deliver(rows[start : start + 140]), runner, rules)
+        await_all(app.start_return_points(intake, store, table))
+
+    refused = intake.side_table.out_of_order()
+    assert refused.count() > 20
+    taken = frame(spark, MESSAGE, rows).join(refused, "message_id", "anti")
+    assert_same(table.read(), live_returns(taken, rules, count_ticks=True).drop("window"))
+
+
+def test_late_messages_add_no_state_and_are_stored_at_once(spark, inbox, runner, store, tmp_path):
+    stream = inbox.deliver([message(number, number, delay=99) for number in range(50)])
+    intake, table = Intake(stream, runner, UNFINISHED), BatchTable(spark, str(tmp_path), LIVE_RETURN)
+    (query,) = app.start_return_points(intake, store, table)
+    await_all([query])
+    assert {state.numRowsTotal for one in query.recentProgress for state in one.stateOperators} == {0}
+    assert intake.side_table.untimely().count() == 50
+
+
 def test_live_bars_count_each_timely_tick_once(spark, inbox, runner, tmp_path):
     path = str(tmp_path / "bars")
-    await_all([runner.to_table("bars", live_minute_bars(inbox.deliver(*SESSION)), path)])
+    stream = inbox.deliver(*SESSION, [heartbeat(1000)])
+    await_all([runner.to_table("bars", live_minute_bars(stream), path)])
     expected = [
         ("A", at(0), 3, 100.0, 500.0, 100.0, 110.0, 21.0, 710 / 3),
         ("B", at(0), 1, 100.0, 100.0, 100.0, 100.0, 7.0, 100.0),
@@ -244,11 +353,11 @@ def test_the_last_tick_of_a_second_wins_whenever_it_arrives(inbox, runner, store
 
 def test_a_late_tick_changes_the_open_but_not_the_price(spark, inbox, runner, tmp_path):
     quotes = QuoteTable(spark, str(tmp_path / "quotes"))
-    today = [message(2, DAY + 60, 110), message(3, DAY + 9999, 1, delay=-9000)]
+    today = [message(2, DAY + 2 * HOUR, 110), message(3, DAY + 9999, 1, delay=-9000)]
     late = [message(4, DAY, 100, delay=99), message(1, 0, 7), today[0]]
-    for batch in (today, late):
-        await_all(start_latest_quotes(inbox.deliver(batch), quotes, runner, max_disorder=None))
-    assert_rows(quotes.read(), [("A", at(DAY + 60), 2, 110.0, 100.0, 0.1, 2)])
+    for batches in ([today, today], [late]):
+        await_all(start_latest_quotes(inbox.deliver(*batches), quotes, runner))
+    assert_rows(quotes.read(), [("A", at(DAY + 2 * HOUR), 2, 110.0, 100.0, 0.1, 2)])
 
 
 def test_gaps_are_found_once_across_batches_and_restarts(spark, inbox, runner, tmp_path):
@@ -264,17 +373,19 @@ def test_gaps_are_found_once_across_batches_and_restarts(spark, inbox, runner, t
 
 def test_feed_health_counts_a_minute_that_spans_batches(spark, inbox, runner, tmp_path):
     path = str(tmp_path / "health")
-    await_all([runner.to_table("health", monitors.feed_health(inbox.deliver(*SESSION)), path)])
+    stream = inbox.deliver(*SESSION, [heartbeat(1000)])
+    await_all([runner.to_table("health", monitors.feed_health(stream), path)])
     expected = [(at(0), 7, 6, 1, 0, 1, 4, 2), (at(60), 3, 3, 0, 1, 0, 2, 1)]
     assert_rows(spark.read.parquet(path), expected)
 
 
 def test_alerts_keep_their_baseline_and_appear_once(spark, inbox, runner, tmp_path):
     path = str(tmp_path / "alerts")
-    for batches, past in ((SESSION[:2], PAST), (SESSION[2:], [5.0, -5.0])):
+    runs = (SESSION[:2], PAST, UNFINISHED), (SESSION[2:], [5.0, -5.0], FeedRules())
+    for batches, past, rules in runs:
         history = frame(spark, "symbol string, close_return double", [("A", one) for one in past])
-        returns = live_returns(inbox.deliver(*batches))
-        await_all(signals.start_return_alerts(returns, history, path, runner))
+        intake = Intake(inbox.deliver(*batches), runner, rules)
+        await_all(signals.start_return_alerts(intake, history, path))
     expected = [(at(15), 0.08 / stdev(PAST)), (at(115), -0.22 / stdev(PAST))]
     assert_rows(spark.read.parquet(path).select("window_end", "z_score"), expected)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickfold import schemas
+from tickfold.jobs.archive import ArchiveTable
 from tickfold.jobs.daily import DailyReturnTable
 from tickfold.jobs.points import (
     backfill_metrics,
@@ -23,11 +24,12 @@ from tickfold.operators.windows import SlidingWindow
 from tickfold.plans.catalog import all_queries
 from tickfold.session import build_session
 from tickfold.sources.history_files import load_history, read_history_lines
-from tickfold.sources.messages import message_stream
+from tickfold.sources.messages import MessageColumns, message_stream
 from tickfold.storage.point_server import PointServer
 from tickfold.storage.point_store import PointStore
 from tickfold.streaming.app import PREVIEW_ROWS, start_market_app
-from tickfold.streaming.feed import DEFAULT_RULES, FeedRules, live_returns
+from tickfold.streaming.feed import DEFAULT_RULES, FeedRules
+from tickfold.streaming.intake import Intake
 from tickfold.streaming.progress import ProgressLog
 from tickfold.streaming.runner import BATCH_INTERVAL, Runner, await_all
 from tickfold.streaming.signals import ALERT_DEVIATIONS, start_return_alerts
@@ -44,7 +46,10 @@ def run_app(spark: SparkSession, args: Namespace) -> None:
         runner,
         rules=rules,
         history_symbol=args.symbol,
+        strict_history=args.strict_history,
         side_path=args.side_table,
+        returns_path=args.returns_table,
+        closing_path=args.closing_table,
         preview_rows=args.preview_rows,
     )
     _run_feed(spark, queries)
@@ -52,9 +57,9 @@ def run_app(spark: SparkSession, args: Namespace) -> None:
 
 def run_alerts(spark: SparkSession, args: Namespace) -> None:
     """Write an alert for each live return that lies far from its historical mean."""
-    messages, runner, rules = _open_feed(spark, args)
-    returns, history = live_returns(messages, rules), load_history(spark, args.history, args.symbol)
-    _run_feed(spark, start_return_alerts(returns, history, args.output, runner, args.deviations))
+    intake = Intake(*_open_feed(spark, args))
+    history = load_history(spark, args.history, args.symbol)
+    _run_feed(spark, start_return_alerts(intake, history, args.output, args.deviations))
 
 
 def run_watch(spark: SparkSession, args: Namespace) -> None:
@@ -65,10 +70,21 @@ def run_watch(spark: SparkSession, args: Namespace) -> None:
 
 def run_load_history(spark: SparkSession, args: Namespace) -> None:
     """Read CSV history into a typed Parquet table."""
-    lines = read_history_lines(spark, args.history, args.symbol)
     if args.rejects:
+        lines = read_history_lines(spark, args.history, args.symbol)
         rejected_lines(lines).write.parquet(args.rejects)
-    typed_history(lines, args.strict).write.parquet(args.output)
+        history = typed_history(lines, args.strict)
+    else:
+        history = load_history(spark, args.history, args.symbol, args.strict)
+    history.write.parquet(args.output)
+
+
+def run_archive(spark: SparkSession, args: Namespace) -> None:
+    """Add the ticks of recorded messages to the stored archive."""
+    table = ArchiveTable(spark, args.archive)
+    if args.start_from:
+        table.start_from(_read(spark, args.start_from, schemas.ARCHIVED_TICK))
+    table.add_feed(_read(spark, args.messages, schemas.MESSAGE))
 
 
 def run_reconcile(spark: SparkSession, args: Namespace) -> None:
@@ -114,8 +130,11 @@ def run_deliver(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_compact(spark: SparkSession, args: Namespace) -> None:
-    """Copy a point store to a new path without its overwritten values."""
-    PointStore(spark, args.store).compact_into(PointStore(spark, args.output))
+    """Fold a point store's overwritten values away, and expire its old dates."""
+    store = PointStore(spark, args.store)
+    _report(store.maintain(args.keep_dates), args)
+    for folder in store.obsolete_folders():
+        print(f"no longer read: {folder}")
 
 
 def run_query(spark: SparkSession, args: Namespace) -> None:
@@ -124,10 +143,12 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _open_feed(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Runner, FeedRules]:
+    columns = MessageColumns(args.payload_column, args.id_column, args.time_column)
+    quiet_seconds = None if args.keep_open else args.quiet
     return (
-        message_stream(spark, args.source, dict(args.option)),
+        message_stream(spark, args.source, dict(args.option), columns, args.schema),
         Runner(args.checkpoint, None if args.once else args.interval),
-        FeedRules(_window(args), args.max_delay, args.max_disorder),
+        FeedRules(_window(args), args.max_delay, args.max_disorder, args.arrival_clock, quiet_seconds),
     )
 
 
@@ -198,6 +219,10 @@ def _add_history(parser: ArgumentParser, required: bool = True) -> None:
 def _add_feed(parser: ArgumentParser) -> None:
     parser.add_argument("--source", required=True, help="stream format: kafka, text, parquet...")
     _add_settings(parser, "--option", "option of the source, such as path=... or subscribe=...")
+    parser.add_argument("--schema", default=schemas.MESSAGE, help="columns of table files, as DDL")
+    for part in ("payload", "id", "time"):
+        parser.add_argument(f"--{part}-column", help=f"column or SQL for a message's {part}")
+    parser.add_argument("--arrival-clock", action="store_true", help="window by the queue's time")
     parser.add_argument("--checkpoint", required=True, help="folder to resume from")
     parser.add_argument("--interval", default=BATCH_INTERVAL, help="time between two batches")
     parser.add_argument("--once", action="store_true", help="take what is waiting, then stop")
@@ -206,6 +231,8 @@ def _add_feed(parser: ArgumentParser) -> None:
     _add_seconds(
         parser, "--max-disorder", DEFAULT_RULES.max_disorder_seconds, "how far the queue reorders"
     )
+    _add_seconds(parser, "--quiet", DEFAULT_RULES.quiet_seconds, "silence that closes all windows")
+    parser.add_argument("--keep-open", action="store_true", help="only messages close windows")
 
 
 def build_parser() -> ArgumentParser:
@@ -226,7 +253,10 @@ def build_parser() -> ArgumentParser:
     _add_feed(app)
     _add_history(app)
     app.add_argument("--store", help="point store to write to, instead of the database")
-    app.add_argument("--side-table", help="table for invalid and untimely messages")
+    app.add_argument("--strict-history", action="store_true", help="fail on a non-numeric return")
+    app.add_argument("--side-table", help="table for the messages that count in no window")
+    app.add_argument("--returns-table", help="table for every return with its statistics")
+    app.add_argument("--closing-table", help="table for each session's closing statistics")
     app.add_argument("--preview-rows", type=int, default=PREVIEW_ROWS, help="printed per batch")
 
     alerts = command("alerts", run_alerts, output="table of alerts")
@@ -259,7 +289,13 @@ def build_parser() -> ArgumentParser:
     command("merge-daily", run_merge_daily, loads="table of loads", table="table to merge into")
     command("export", run_export, writes="write log", output="folder of exports")
     command("deliver", run_deliver, store="point store")
-    command("compact", run_compact, store="point store", output="new point store")
+
+    archive = command("archive", run_archive, messages="table of messages", archive="stored archive")
+    archive.add_argument("--start-from", help="table of ticks that a new archive begins with")
+
+    compact = command("compact", run_compact, store="point store")
+    compact.add_argument("--keep-dates", type=int, help="latest dates to keep (default all)")
+    compact.add_argument("--output", help="new table for the report")
 
     query = command("query", run_query, data_dir="folder of the input tables")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see `tickfold list`")

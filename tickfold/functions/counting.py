@@ -17,7 +17,11 @@ def id_block(id_column: str) -> Column:
     return F.shiftright(id_column, _BLOCK_BITS)
 
 
+def ids_in_block(id_column: str) -> Column:
+    """Aggregate: the places that a group's ids have in the `id_block` which they share."""
+    return F.collect_set(F.pmod(id_column, 2**_BLOCK_BITS).cast("int"))
+
+
 def distinct_in_block(id_column: str) -> Column:
     """Aggregate: the number of distinct ids in a group whose rows share their `id_block`."""
-    place_in_block = F.pmod(id_column, 2**_BLOCK_BITS).cast("int")
-    return F.size(F.collect_set(place_in_block))
+    return F.size(ids_in_block(id_column))

@@ -13,13 +13,12 @@ from tickfold.schemas import SIDES
 def fold_minutes(ticks: DataFrame, layout: TickLayout) -> DataFrame:
     """One price bar per symbol and minute, from ticks that may hold copies.
 
-    Only positive volumes count, and they weigh the closes in `weighted_close`. A row without an id
-    is no tick and does not count in `n_ticks`.
+    Only positive volumes count, and they weigh the closes in `weighted_close`.
     """
     tick_id, volume = F.col(layout.id), F.col("volume")
     traded = F.when(volume > 0, volume).otherwise(0.0).alias("volume")
     # Copies would inflate the sums. As in `counting`, the id block bounds this set.
-    trades = F.collect_set(F.when(tick_id.isNotNull(), F.struct(tick_id, "close", traded)))
+    trades = F.collect_set(F.struct(tick_id, "close", traded))
 
     def over_trades(amount: Callable[[Column], Column]) -> Column:
         return F.aggregate(trades, F.lit(0.0), lambda total, trade: total + amount(trade))

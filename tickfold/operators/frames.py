@@ -21,16 +21,6 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_over_cores(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a file scan out to all cores, if it would leave most of them idle.
-
-    Spark sizes tasks by bytes, which gives a small input that is laborious to parse too few. A
-    large input has tasks enough and is returned as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
-
-
 def from_least(stored: DataFrame, column: str, bounds: DataFrame, bound: str) -> DataFrame:
     """The rows whose `column` reaches the least `bound`. The scan skips older row groups."""
     return stored.where(F.col(column) >= bounds.agg(F.min(bound)).scalar())

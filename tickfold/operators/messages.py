@@ -23,9 +23,9 @@ MAX_DELAY_SECONDS = 30
 
 _NUMBERS = (*PRICES, "volume")
 
-# Every key is read as text, because numbers arrive both bare and quoted.
-_JSON_SCHEMA = ", ".join(
-    f"{key} string" for key in ("symbol", "timestamp", "id", *_NUMBERS, "unparsed")
+# Numbers arrive both bare and quoted, so they are read as text. A variant keeps its JSON type.
+_JSON_SCHEMA = "symbol variant, " + ", ".join(
+    f"{key} string" for key in ("timestamp", "id", *_NUMBERS, "unparsed")
 )
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -33,6 +33,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
+# The copies of one message in a micro-batch are spread over at most this many tasks.
+_COPY_SALTS = 32
+
 
 def payload_text() -> Column:
     """The payload decoded as UTF-8, with bad bytes replaced."""
@@ -64,18 +67,21 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the tick columns and `reason` to every message of a table or a stream.
 
     `reason` is null for a valid tick, and otherwise names the first thing wrong with the payload.
-    No payload raises an error. Unknown keys and text after the JSON object are ignored.
+    No payload raises an error. Unknown keys and text after the JSON object are ignored. A symbol
+    that is no JSON string counts as missing.
     """
     json = F.col("json")
     parsed = with_costly_columns(
         messages, {"json": F.from_json(payload_text(), _JSON_SCHEMA, _STRICT_JSON)}
     )
-    typed = with_costly_columns(
-        parsed,
-        {"ts": parse_utc(json["timestamp"]), **{key: parse_decimal(json[key]) for key in _NUMBERS}},
-    )
-    described = {"symbol": json["symbol"], "id": json["id"], "reason": _reason(json)}
-    return typed.withColumns(described).drop("json")
+    is_text = F.schema_of_variant(json["symbol"]) == "STRING"
+    values = {
+        "symbol": F.when(is_text, json["symbol"].cast("string")),
+        "ts": parse_utc(json["timestamp"]),
+        **{key: parse_decimal(json[key]) for key in _NUMBERS},
+    }
+    typed = with_costly_columns(parsed, values)
+    return typed.withColumns({"id": json["id"], "reason": _reason(json)}).drop("json")
 
 
 def _reason(json: Column) -> Column:
@@ -83,7 +89,7 @@ def _reason(json: Column) -> Column:
     return (
         F.when(json.isNull(), "empty")
         .when(json["unparsed"].isNotNull(), "bad_json")
-        .when(json["symbol"].isNull() | is_blank(json["symbol"]), "missing_symbol")
+        .when(F.col("symbol").isNull() | is_blank(F.col("symbol")), "missing_symbol")
         .when(reduce(or_, (~given[key] for key in PRICES)), "missing_price")
         .when(reduce(or_, (given[key] & F.col(key).isNull() for key in _NUMBERS)), "bad_number")
         .when(F.col("ts").isNull(), "bad_timestamp")
@@ -95,18 +101,17 @@ def valid_ticks(messages: DataFrame) -> DataFrame:
     return decode_messages(messages).where(is_valid()).select(*TICK_COLUMNS)
 
 
-def parse_ticks(messages: DataFrame, max_disorder: str | None = "1 hour") -> DataFrame:
+def parse_ticks(messages: DataFrame) -> DataFrame:
     """The valid ticks of a table or a stream of messages, each message once.
 
-    A stream remembers message ids for `max_disorder` of queue time and ignores deliveries that
-    are further behind than that. With None it remembers them forever and takes any order.
+    A stream takes messages in any order, and so its state holds the id of every tick so far. The
+    windowed jobs in `streaming` need no such memory.
     """
     ticks = valid_ticks(messages)
     if not ticks.isStreaming:
         return ticks.distinct()
-    if max_disorder is not None:
-        ticks = ticks.withWatermark("published_at", max_disorder)
-    return ticks.dropDuplicates(["message_id", "published_at"])
+    salted = ticks.withColumn("salt", F.spark_partition_id() % _COPY_SALTS)
+    return salted.dropDuplicates(["message_id", "salt"]).drop("salt").dropDuplicates(["message_id"])
 
 
 def quarantine(decoded: DataFrame) -> DataFrame:

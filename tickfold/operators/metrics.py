@@ -146,10 +146,12 @@ def running_metrics(history: DataFrame, returns: DataFrame, shape: bool = True)
     return metrics_as_of(running, shape)
 
 
-def metrics_as_of(running: DataFrame, shape: bool = False) -> DataFrame:
-    """The statistics at each window return of a result of `continue_moments`."""
+def metrics_as_of(
+    running: DataFrame, shape: bool = False, keep: Sequence[str] = ("symbol",)
+) -> DataFrame:
+    """The statistics at each window return of a result of `continue_moments`, after `keep`."""
     at_returns = running.where(F.col("window_end").isNotNull())
-    return at_returns.select("symbol", F.col("window_end").alias("as_of"), *_statistics(shape))
+    return at_returns.select(*keep, F.col("window_end").alias("as_of"), *_statistics(shape))
 
 
 @cache

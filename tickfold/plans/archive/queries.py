@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickfold.jobs.archive import ArchiveTable
 from tickfold.operators import archive, diagnostics
-from tickfold.plans.inputs import archived_returns, archived_ticks
+from tickfold.plans.inputs import archived_returns, archived_ticks, queue_messages
 from tickfold.sources.history_files import write_history
 from tickfold.storage.files import materialize, scratch_folder
 
@@ -81,3 +82,14 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per symbol and percent. Mergeable summaries give them without sorting the returns.
     """
     return archive.return_quantiles(archived_ticks(spark, data_dir))
+
+
+def archive_live_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File the live feed's ticks in the stored archive, and list the whole archive.
+
+    Backfills and history builds then cover the live sessions too. A second run adds nothing.
+    """
+    table = ArchiveTable(spark, scratch_folder(spark, "archive"))
+    table.start_from(archived_ticks(spark, data_dir))
+    table.add_feed(queue_messages(spark, data_dir))
+    return table.read()

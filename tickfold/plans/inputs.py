@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.operators.archive import window_returns
 from tickfold.operators.daily import close_returns, current_returns
-from tickfold.operators.frames import spread_over_cores
 from tickfold.operators.history import typed_history, with_headers
 from tickfold.sources.history_files import write_history_lines
 from tickfold.sources.tables import read_table
@@ -12,13 +11,13 @@ from tickfold.storage.files import scratch_folder
 
 
 def queue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries in `tick_messages`, ready to be decoded on all cores."""
-    return spread_over_cores(read_table(spark, data_dir, "tick_messages"))
+    """The deliveries in `tick_messages`, with their copies and flaws."""
+    return read_table(spark, data_dir, "tick_messages")
 
 
 def write_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of `point_writes`, ready to be unpacked on all cores."""
-    return spread_over_cores(read_table(spark, data_dir, "point_writes"))
+    """The entries of `point_writes`, with their copies and flaws."""
+    return read_table(spark, data_dir, "point_writes")
 
 
 def archived_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +42,7 @@ def daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of `history_lines`, each with the place and width of its file's header."""
-    return with_headers(spread_over_cores(read_table(spark, data_dir, "history_lines")))
+    return with_headers(read_table(spark, data_dir, "history_lines"))
 
 
 def past_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,24 +3,30 @@
 Each query returns what its job has written by then.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickfold.operators.points import RETURN_TAG, metrics_measurement, price_measurement
 from tickfold.plans.inputs import history_folders, past_returns
 from tickfold.schemas import POINT_KEY, PRICES
 from tickfold.session import SHARED_GENERATED_CODE
-from tickfold.sources.replay import Replay, with_final_heartbeat
+from tickfold.sources.messages import MessageColumns, message_stream
+from tickfold.sources.replay import Replay, write_recording
 from tickfold.sources.tables import read_table
 from tickfold.storage.batch_table import BatchTable
 from tickfold.storage.files import scratch_folder
 from tickfold.storage.point_store import PointStore
 from tickfold.streaming import app, loads, monitors, signals
-from tickfold.streaming.feed import LIVE_RETURN, live_minute_bars, live_returns
-from tickfold.streaming.intake import SideTable
-from tickfold.streaming.quotes import QuoteTable, start_latest_quotes
+from tickfold.streaming.feed import DEFAULT_RULES, LIVE_RETURN, MINUTE_BAR, FeedRules
+from tickfold.streaming.intake import Intake, SideTable
+from tickfold.streaming.quotes import QuoteTable
 from tickfold.streaming.runner import Runner, await_all
-from tickfold.streaming.statistics import RunningStatistics
+from tickfold.streaming.sessions import SESSION_CLOSE
+from tickfold.streaming.statistics import STATISTICS, RunningStatistics
+from tickfold.streaming.watchers import WATCHERS
 
 
 class _Run:
@@ -29,39 +35,44 @@ class _Run:
     def __init__(self, rows: DataFrame, time_column: str, min_batches: int = 2):
         self._spark = rows.sparkSession
         folder = scratch_folder(self._spark, "stream")
-        self._replay = Replay(rows, time_column, f"{folder}/replay", min_batches)
-        width = {"spark.sql.shuffle.partitions": str(self._replay.tasks)}
+        self.replay = Replay(rows, time_column, f"{folder}/replay", min_batches)
+        width = {"spark.sql.shuffle.partitions": str(self.replay.tasks)}
         self.runner = Runner(f"{folder}/checkpoint", None, {**SHARED_GENERATED_CODE, **width})
         self.output_path = f"{folder}/output"
         self.store_path = f"{folder}/points"
-        self.side_path = f"{folder}/set-aside"
         self.store = PointStore(self._spark, self.store_path)
 
     def stream(self, share: float = 1.0) -> DataFrame:
         """The first `share` of the input."""
-        self._replay.release(share)
-        return self._replay.stream()
+        self.replay.release(share)
+        return self.replay.stream()
 
     def table(self, schema: str) -> BatchTable:
-        """The job's output table."""
+        """The job's output, if it is written batch by batch."""
         return BatchTable(self._spark, self.output_path, schema)
 
-    def drain(self, name: str, results: DataFrame) -> DataFrame:
-        """Write a stream of `results` to the output table until the input ends."""
-        await_all([self.runner.to_table(name, results, self.output_path)])
-        return self._spark.read.schema(results.schema).parquet(self.output_path)
+    def files(self, schema: str) -> DataFrame:
+        """The job's output, if Spark's file sink writes it."""
+        return self._spark.read.schema(schema).parquet(self.output_path)
 
 
 def _feed_run(spark: SparkSession, data_dir: str, min_batches: int = 2) -> _Run:
-    messages = with_final_heartbeat(read_table(spark, data_dir, "tick_messages"))
-    return _Run(messages, "published_at", min_batches)
+    return _Run(read_table(spark, data_dir, "tick_messages"), "published_at", min_batches)
+
+
+def _watch(spark: SparkSession, data_dir: str, job: str) -> _Run:
+    run = _feed_run(spark, data_dir)
+    await_all(WATCHERS[job](run.stream(), run.output_path, run.runner, DEFAULT_RULES))
+    return run
 
 
-def _run_return_points(spark: SparkSession, data_dir: str) -> tuple[BatchTable, SideTable]:
+def _run_return_points(
+    spark: SparkSession, data_dir: str, rules: FeedRules = DEFAULT_RULES
+) -> tuple[BatchTable, SideTable]:
     run = _feed_run(spark, data_dir)
-    table, side_table = run.table(LIVE_RETURN), SideTable(spark, run.side_path)
-    await_all(app.start_return_points(run.stream(), run.store, table, side_table, run.runner))
-    return table, side_table
+    intake, table = Intake(run.stream(), run.runner, rules), run.table(LIVE_RETURN)
+    await_all(app.start_return_points(intake, run.store, table))
+    return table, intake.side_table
 
 
 def market_stream_app(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,11 +95,61 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = _feed_run(spark, data_dir, min_batches=3)
     history_path = history_folders(spark, data_dir)
-    for share in (1 / 3, 1.0):
-        await_all(app.start_market_app(run.stream(share), history_path, run.store_path, run.runner))
+    live = replace(run.runner, interval="200 milliseconds")
+    unfinished = FeedRules(quiet_seconds=None)
+    *working, pulse = app.start_market_app(
+        run.stream(1 / 3), history_path, run.store_path, live, rules=unfinished
+    )
+    try:
+        for query in working:
+            query.processAllAvailable()
+    finally:
+        for query in (pulse, *working):
+            query.stop()
+    await_all(app.start_market_app(run.stream(), history_path, run.store_path, run.runner))
     return RunningStatistics(spark, run.runner).current()
 
 
+def stream_session_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the application on the queue's clock, and list each session's closing statistics.
+
+    One row per symbol and session. A session ends when the feed has been silent for an hour, or has
+    finished. Its last windows and its closing rows are then written without a further message.
+    """
+    run = _feed_run(spark, data_dir)
+    run.replay.release()
+    columns = MessageColumns(payload="payload", id="message_id", time="published_at")
+    queries = app.start_market_app(
+        message_stream(spark, "parquet", run.replay.options, columns),
+        history_folders(spark, data_dir),
+        run.store_path,
+        run.runner,
+        rules=FeedRules(arrival_clock=True),
+        closing_path=run.output_path,
+    )
+    await_all(queries)
+    return run.table(SESSION_CLOSE).read()
+
+
+def replay_recorded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the application once over text files of payloads, and list its returns with statistics.
+
+    A recording has no queue ids or arrival times. Every valid line is a tick, none is early or late,
+    and ticks of one second are taken in line order.
+    """
+    folder = scratch_folder(spark, "recording")
+    write_recording(read_table(spark, data_dir, "tick_messages"), f"{folder}/lines")
+    queries = app.start_market_app(
+        message_stream(spark, "text", {"path": f"{folder}/lines"}),
+        history_folders(spark, data_dir),
+        f"{folder}/points",
+        Runner(f"{folder}/checkpoint", None, SHARED_GENERATED_CODE),
+        returns_path=f"{folder}/returns",
+    )
+    await_all(queries)
+    return BatchTable(spark, f"{folder}/returns", app.RETURN_WITH_STATISTICS).read().drop("id")
+
+
 def stream_return_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns per symbol over sliding windows of the live feed, written as points.
 
@@ -122,10 +183,14 @@ def stream_historical_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = _feed_run(spark, data_dir)
     history_path = history_folders(spark, data_dir)
-    await_all(app.start_historical_metrics(run.stream(), history_path, run.store, run.runner))
-    series = RunningStatistics(spark, run.runner).series()
-    symbol, as_of, *statistics = series.columns
-    return series.select(symbol, as_of, metrics_measurement().alias("measurement"), *statistics)
+    intake, table = Intake(run.stream(), run.runner), run.table(app.RETURN_WITH_STATISTICS)
+    await_all(app.start_historical_metrics(intake, history_path, run.store, table))
+    return table.read().select(
+        "symbol",
+        F.col("window_end").alias("as_of"),
+        metrics_measurement().alias("measurement"),
+        *StructType.fromDDL(STATISTICS).names,
+    )
 
 
 def tick_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,16 +212,13 @@ def stream_arrival_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the fallback for a publisher whose own timestamps are missing or cannot be trusted.
     """
-    run = _feed_run(spark, data_dir)
-    table = run.table(LIVE_RETURN)
-    await_all(app.start_arrival_returns(run.stream(), run.store, table, run.runner))
+    table, _ = _run_return_points(spark, data_dir, FeedRules(arrival_clock=True))
     return table.read().drop("id")
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute price bars of the live feed, each written as soon as it is final."""
-    run = _feed_run(spark, data_dir)
-    return run.drain("minute-bars", live_minute_bars(run.stream()))
+    return _watch(spark, data_dir, "minute-bars").files(MINUTE_BAR)
 
 
 def stream_rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,8 +227,7 @@ def stream_rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per symbol and second window. Unlike the running statistics, which a long history makes
     sluggish, these show what a symbol is doing right now.
     """
-    run = _feed_run(spark, data_dir)
-    return run.drain("rolling-metrics", signals.rolling_metrics(live_returns(run.stream())))
+    return _watch(spark, data_dir, "rolling-metrics").files(signals.ROLLING_METRICS)
 
 
 def stream_market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,8 +235,7 @@ def stream_market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It tells a move of the whole market from that of a few symbols. Every symbol weighs the same.
     """
-    run = _feed_run(spark, data_dir)
-    return run.drain("market-breadth", signals.market_breadth(live_returns(run.stream())))
+    return _watch(spark, data_dir, "market-breadth").files(signals.MARKET_BREADTH)
 
 
 def stream_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,11 +243,7 @@ def stream_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Moves are ranked by the size of the close return, up or down, to feed a watch list.
     """
-    run = _feed_run(spark, data_dir)
-    table = run.table(signals.TOP_MOVER)
-    returns = live_returns(run.stream(), count_ticks=True)
-    await_all(signals.start_top_movers(returns, table, run.runner))
-    return table.read()
+    return _watch(spark, data_dir, "top-movers").table(signals.TOP_MOVER).read()
 
 
 def stream_return_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,10 +252,9 @@ def stream_return_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     The history's statistics stay fixed during a run, so a wild spell cannot raise its own limit.
     """
     run = _feed_run(spark, data_dir)
-    history = past_returns(spark, data_dir)
-    returns = live_returns(run.stream())
-    await_all(signals.start_return_alerts(returns, history, run.output_path, run.runner))
-    return spark.read.schema(signals.RETURN_ALERT).parquet(run.output_path)
+    intake = Intake(run.stream(), run.runner)
+    await_all(signals.start_return_alerts(intake, past_returns(spark, data_dir), run.output_path))
+    return run.files(signals.RETURN_ALERT)
 
 
 def stream_decayed_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,10 +262,7 @@ def stream_decayed_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per live close return. Each new squared return weighs 0.06 against 0.94 for the past.
     """
-    run = _feed_run(spark, data_dir)
-    table = run.table(signals.DECAYED_VOLATILITY)
-    await_all(signals.start_decayed_volatility(live_returns(run.stream()), table, run.runner))
-    return table.read()
+    return _watch(spark, data_dir, "decayed-volatility").table(signals.DECAYED_VOLATILITY).read()
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,10 +270,7 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The table is upserted after every batch. A late tick can change the open, never a newer price.
     """
-    run = _feed_run(spark, data_dir)
-    quotes = QuoteTable(spark, run.output_path)
-    await_all(start_latest_quotes(run.stream(), quotes, run.runner))
-    return quotes.read()
+    return QuoteTable(spark, _watch(spark, data_dir, "latest-quotes").output_path).read()
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,8 +279,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     A publisher that breaks or lags shows here first; in the returns its ticks would just be
     missing.
     """
-    run = _feed_run(spark, data_dir)
-    return run.drain("feed-health", monitors.feed_health(run.stream()))
+    return _watch(spark, data_dir, "feed-health").files(monitors.FEED_HEALTH)
 
 
 def stream_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,16 +287,12 @@ def stream_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Its returns and statistics were stale meanwhile. The night between two dates is no gap.
     """
-    run = _feed_run(spark, data_dir)
-    table = run.table(monitors.FEED_GAP)
-    await_all(monitors.start_feed_gaps(run.stream(), table, run.runner))
-    return table.read()
+    return _watch(spark, data_dir, "feed-gaps").table(monitors.FEED_GAP).read()
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly percentiles of the feed's delay, to choose how long to wait for late ticks."""
-    run = _feed_run(spark, data_dir)
-    return run.drain("delay-quantiles", monitors.delay_quantiles(run.stream()))
+    return _watch(spark, data_dir, "feed-delays").files(monitors.DELAY_QUANTILE)
 
 
 def stream_restated_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

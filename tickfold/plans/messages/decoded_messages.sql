@@ -15,7 +15,8 @@ WITH texts AS (
            ) AS is_json
     FROM texts
 ), last_values AS (
-    SELECT message_id, entry.key, arg_max_null(entry.value ->> '$', entry.id) AS value
+    SELECT message_id, entry.key, arg_max_null(entry.value ->> '$', entry.id) AS value,
+           arg_max(entry.type, entry.id) = 'VARCHAR' AS is_text
     FROM objects, json_each(CASE WHEN is_json THEN object END) AS entry
     GROUP BY ALL
 ), typed AS (
@@ -27,7 +28,7 @@ WITH texts AS (
     FROM last_values
 ), ticks AS (
     SELECT message_id,
-           max(value) FILTER (key = 'symbol') AS symbol,
+           max(value) FILTER (key = 'symbol' AND is_text) AS symbol,
            max(value) FILTER (key = 'timestamp') AS time_text,
            max(value) FILTER (key = 'id') AS id,
            max(number) FILTER (key = 'open') AS open,

@@ -25,7 +25,7 @@ _COMMON = {
 }
 
 # Streaming state grows with the message rate, so a cluster keeps it off the heap.
-_CLUSTER = {
+ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -41,7 +41,7 @@ def build_session(
     `settings` override the defaults. Storage credentials belong there, as `spark.hadoop.*`
     entries, or in the cluster's own configuration; the library never handles them.
     """
-    placement = _CLUSTER
+    placement = ROCKSDB_STATE
     if local_cores is not None:
         placement = {
             "spark.master": f"local[{local_cores}]",

@@ -1,18 +1,45 @@
-"""Live message streams, in the shape of `schemas.MESSAGE` whatever the queue."""
+"""Live message streams, in the shape of `schemas.MESSAGE` whatever the queue.
 
-from collections.abc import Mapping
+A source whose ids are no numbers also gives each message a text, `origin`. Messages that tie in
+time are ordered by that text before their `message_id`.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tickfold.schemas import MESSAGE
 
-# File formats that hold whole message rows.
-_TABLE_FORMATS = ("parquet", "orc", "json")
+# File formats that need a declared schema.
+_TABLE_FORMATS = ("parquet", "orc", "json", "csv")
 
 # A message id holds the Kafka offset in this many low bits, and the partition above them.
 _OFFSET_BITS = 47
 
+# Unless told otherwise, a backlog is taken in batches of at most this much.
+_KAFKA_BATCH = {"maxOffsetsPerTrigger": "5000000"}
+_FILE_BATCH = {"maxBytesPerTrigger": str(2**30)}
+
+
+@dataclass(frozen=True)
+class MessageColumns:
+    """Where a source has the parts of a message, each as a column name or a SQL expression.
+
+    A part that is None is taken from the column that `schemas.MESSAGE` names, if there is one, and
+    the payload else from `value`. An `id` may be a number or text. Without one, every row is a
+    message of its own, in the order of the source. Without a `time`, each tick counts as published
+    at its own market time; `current_timestamp()` would be the time at which it is read.
+    """
+
+    payload: str | None = None
+    id: str | None = None
+    time: str | None = None
+
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """The records of one Kafka topic as messages."""
@@ -25,31 +52,77 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def from_text(lines: DataFrame) -> DataFrame:
-    """Text files with one payload per line as messages, published when their file was written.
+def from_columns(rows: DataFrame, columns: MessageColumns, are_files: bool = False) -> DataFrame:
+    """The rows of any source with a payload as messages."""
 
-    Equal lines within a file count as redeliveries.
-    """
-    return lines.select(
-        F.xxhash64("_metadata.file_path", "value").alias("message_id"),
-        F.col("_metadata.file_modification_time").alias("published_at"),
-        F.lit(None).cast("string").alias("routing_key"),
-        F.col("value").cast("binary").alias("payload"),
-    )
+    def part(expression: str | None, usual_name: str, otherwise: Column = F.lit(None)) -> Column:
+        if expression:
+            return F.expr(expression)
+        return F.col(usual_name) if usual_name in rows.columns else otherwise
+
+    time = part(columns.time, "published_at").cast("timestamp").alias("published_at")
+    payload = part(columns.payload, "payload", F.col("value")).cast("binary").alias("payload")
+    content = (time, part(None, "routing_key").cast("string").alias("routing_key"), payload)
+    if not columns.id and "message_id" not in rows.columns:
+        origin = _file_block() if are_files else _batch_partition()
+        first_id = F.shiftrightunsigned(F.xxhash64(origin), 2).alias("message_id")
+        placed = rows.select(first_id, *content, origin.alias("origin"))
+        return placed.mapInArrow(_count_up, placed.schema)
+
+    given = part(columns.id, "message_id")
+    is_number = isinstance(rows.select(given).schema[0].dataType, IntegralType)
+    number = given.cast("bigint") if is_number else F.when(given.isNotNull(), F.xxhash64(given))
+    # Only a row with neither an id nor a payload is a heartbeat.
+    number = F.coalesce(number, F.when(payload.isNotNull(), F.xxhash64(payload, time)))
+    origin = [] if is_number else [given.cast("string").alias("origin")]
+    return rows.select(number.alias("message_id"), *content, *origin)
 
 
 def message_stream(
-    spark: SparkSession, source_format: str, options: Mapping[str, str]
+    spark: SparkSession,
+    source_format: str,
+    options: Mapping[str, str],
+    columns: MessageColumns = MessageColumns(),
+    schema: str = MESSAGE,
 ) -> DataFrame:
     """Open a Spark streaming source with `options`, such as `path` or `subscribe`.
 
-    Besides files, text and Kafka, any connector works that yields the message columns.
+    Kafka's records are mapped as they are. The rows of any other source are mapped by `columns`,
+    and table files are read with `schema`. Text has one payload per line, in the order of the file
+    names and lines. Files without any time are a recording: all that wait are taken in one batch,
+    so that their ticks may be in any order.
     """
-    reader = spark.readStream.format(source_format).options(**options)
-    if source_format in _TABLE_FORMATS:
-        return reader.schema(MESSAGE).load()
+    reader = spark.readStream.format(source_format)
     if source_format == "kafka":
-        return from_kafka(reader.load())
-    if source_format == "text":
-        return from_text(reader.load())
-    return reader.load().select("message_id", "published_at", "routing_key", "payload")
+        return from_kafka(reader.options(**_KAFKA_BATCH).options(**options).load())
+    are_tables = source_format in _TABLE_FORMATS
+    are_files = are_tables or source_format == "text"
+    has_times = columns.time or (are_tables and "published_at" in schema)
+    if are_files and has_times and "maxfilespertrigger" not in map(str.lower, options):
+        reader = reader.options(**_FILE_BATCH)
+    if are_tables:
+        reader = reader.schema(schema)
+    return from_columns(reader.options(**options).load(), columns, are_files)
+
+
+def _file_block() -> Column:
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.concat_ws("\t", path, F.lpad("_metadata.file_block_start", 15, "0"))
+
+
+def _batch_partition() -> Column:
+    return F.concat_ws(" ", F.unix_micros(F.current_timestamp()), F.lpad(F.spark_partition_id(), 6, "0"))
+
+
+def _count_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each `message_id` the row's place in its run of equal ones.
+
+    No column expression counts rows in a stream.
+    """
+    previous, counted = -1, 0
+    for batch in filter(len, batches):
+        firsts, rows = batch["message_id"].to_numpy(), np.arange(len(batch))
+        starts = np.where(np.diff(firsts, prepend=previous) != 0, rows, -counted)
+        places = rows - np.maximum.accumulate(starts)
+        previous, counted = firsts[-1], places[-1] + 1
+        yield batch.set_column(0, batch.schema.field(0), pa.array(firsts + places))

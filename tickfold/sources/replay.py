@@ -6,6 +6,7 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickfold.operators.frames import shuffle_width
 from tickfold.storage.files import Location
 
 # A micro-batch gets another task for every this many rows, up to the cluster's parallelism.
@@ -14,16 +15,19 @@ _MIN_ROWS_PER_TASK = 10_000
 # Beyond this, a longer recording means more micro-batches, so streaming state stays bounded.
 _MAX_ROWS_PER_TASK = 250_000
 
-# In seconds since the epoch; long after the year 9999.
-_END_OF_TIME = 10**12
 
+def write_recording(messages: DataFrame, path: str) -> None:
+    """Write each message's payload once, as a line of text files whose names sort by message id.
 
-def with_final_heartbeat(messages: DataFrame) -> DataFrame:
-    """End a recording with a heartbeat, which closes the windows that its last messages opened."""
-    heartbeat = messages.sparkSession.range(0, 1, numPartitions=1).select(
-        F.timestamp_seconds(F.lit(_END_OF_TIME)).alias("published_at")
-    )
-    return messages.unionByName(heartbeat, allowMissingColumns=True)
+    A null payload is an empty line, and line breaks within a payload become spaces.
+    """
+    line = F.coalesce(F.col("payload").cast("string"), F.lit(""))
+    for line_break in "\r\n":
+        line = F.replace(line, F.lit(line_break), F.lit(" "))
+    lines = messages.select("message_id", line.alias("line")).distinct()
+    files = max(2, shuffle_width(messages.sparkSession))
+    ordered = lines.repartitionByRange(files, "message_id").sortWithinPartitions("message_id")
+    ordered.select("line").write.option("maxRecordsPerFile", 0).text(path)
 
 
 class Replay:
@@ -63,7 +67,11 @@ class Replay:
             waiting.move_to(self._inbox / name)
             self._released = position + 1
 
+    @property
+    def options(self) -> dict[str, str]:
+        """The options of a Parquet source that streams the released rows."""
+        return {"path": self._inbox.path, "maxFilesPerTrigger": str(self.tasks)}
+
     def stream(self) -> DataFrame:
         """The released rows, as a stream."""
-        reader = self._spark.readStream.schema(self._schema)
-        return reader.option("maxFilesPerTrigger", self.tasks).parquet(self._inbox.path)
+        return self._spark.readStream.load(format="parquet", schema=self._schema, **self.options)

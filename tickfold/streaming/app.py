@@ -11,13 +11,16 @@ from tickfold.sources.history_files import load_history
 from tickfold.storage.batch_table import BatchTable
 from tickfold.storage.point_server import POINTS_PER_WRITE
 from tickfold.storage.point_store import PointStore
-from tickfold.streaming.feed import DEFAULT_RULES, FeedRules, arrival_returns, live_returns
-from tickfold.streaming.intake import SideTable, start_intake, start_preview
+from tickfold.streaming.feed import DEFAULT_RULES, LIVE_RETURN, FeedRules, all_windows, live_returns
+from tickfold.streaming.intake import Intake
 from tickfold.streaming.runner import Handler, Runner
-from tickfold.streaming.statistics import RunningStatistics
+from tickfold.streaming.sessions import SESSION_GAP_SECONDS, SessionCloser
+from tickfold.streaming.statistics import STATISTICS, RunningStatistics
 
 PREVIEW_ROWS = 10
 
+RETURN_WITH_STATISTICS = f"{LIVE_RETURN}, {STATISTICS}"
+
 
 class PointSink(Protocol):
     """A `PointStore` or a `PointServer`. Writing a point again must replace it."""
@@ -33,81 +36,78 @@ def start_market_app(
     *,
     rules: FeedRules = DEFAULT_RULES,
     history_symbol: str | None = None,
+    strict_history: bool = False,
     side_path: str | None = None,
+    returns_path: str | None = None,
+    closing_path: str | None = None,
     preview_rows: int = PREVIEW_ROWS,
 ) -> list[StreamingQuery]:
     """Turn `messages` into two series of points per symbol: its returns and its statistics.
 
-    The statistics cover the CSV history at `history_path` and every return so far. `store` is the
-    path of a point store, or any other sink. Invalid and untimely messages go to the side table
-    at `side_path`, by default in the checkpoint folder. The first `preview_rows` messages and
-    statistics points of each batch are printed.
+    The statistics cover the CSV history at `history_path` and every return so far. With
+    `strict_history`, a non-numeric return in that history stops the start. `store` is the path of a
+    point store, or any other sink. The first `preview_rows` messages and statistics points of each
+    batch are printed. Three tables are filled beside the points:
+
+    - `side_path`, by default in the checkpoint: the messages that count in no window;
+    - `returns_path`, if given: every return as a row of `RETURN_WITH_STATISTICS`;
+    - `closing_path`, if given: the rows of `sessions.SESSION_CLOSE`. This needs the arrival clock.
     """
+    if closing_path and not rules.arrival_clock:
+        raise ValueError("sessions are closed on the arrival clock only")
     spark = messages.sparkSession
     sink = PointStore(spark, store, POINTS_PER_WRITE) if isinstance(store, str) else store
-    side_table = SideTable(spark, side_path or f"{runner.checkpoint}/set-aside")
+    table = returns_path and BatchTable(spark, returns_path, RETURN_WITH_STATISTICS)
     statistics = RunningStatistics(spark, runner)
-    statistics.start_from(lambda: load_history(spark, history_path, history_symbol))
+    statistics.start_from(lambda: load_history(spark, history_path, history_symbol, strict_history))
 
-    def publish(returns: DataFrame, batch: int) -> None:
-        statistics_points = metrics_points(statistics.advance(returns, batch))
-        sink.write(return_points(returns).unionByName(statistics_points))
+    def publish(returns: DataFrame, batch: int) -> DataFrame:
+        rows = statistics.advance(returns, batch)
+        if table:
+            table.append(rows.drop("as_of"), batch)
+        sink.write(return_points(rows).unionByName(metrics_points(rows)))
         if preview_rows:
-            statistics_points.show(preview_rows, truncate=False)
+            metrics_points(rows).show(preview_rows, truncate=False)
+        return rows
 
-    intake = start_intake(messages, publish, side_table, runner, rules)
-    return [intake, start_preview(messages, runner, preview_rows)] if preview_rows else [intake]
+    intake = Intake(messages, runner, rules, side_path, preview_rows)
+    if not closing_path:
+        return _start_returns(intake, publish, count_ticks=bool(table))
+    closer = SessionCloser(spark, closing_path, runner)
 
+    def publish_and_close(windows: DataFrame, batch: int) -> None:
+        closer.advance(windows, publish(windows.where("is_return"), batch), batch)
 
-def start_return_points(
-    messages: DataFrame,
-    sink: PointSink,
-    table: BatchTable,
-    side_table: SideTable,
-    runner: Runner,
-    rules: FeedRules = DEFAULT_RULES,
-) -> list[StreamingQuery]:
-    """Write live returns to `sink` as points, and in full to a `table` of `LIVE_RETURN`."""
-    publish = _return_publisher(sink, table)
-    return [start_intake(messages, publish, side_table, runner, rules, count_ticks=True)]
+    def job(rows: DataFrame) -> list[StreamingQuery]:
+        windows = all_windows(rows, rules, count_ticks=bool(table))
+        return [runner.for_each_result("returns", windows, publish_and_close)]
 
+    return intake.start(job, reach_seconds=SESSION_GAP_SECONDS + 1)
 
-def start_arrival_returns(
-    messages: DataFrame,
-    sink: PointSink,
-    table: BatchTable,
-    runner: Runner,
-    rules: FeedRules = DEFAULT_RULES,
-) -> list[StreamingQuery]:
-    """As `start_return_points`, with windows on the queue's clock."""
-    returns = arrival_returns(messages, rules, count_ticks=True).drop("window")
-    return [runner.for_each_result("arrival-returns", returns, _return_publisher(sink, table))]
 
+def start_return_points(intake: Intake, sink: PointSink, table: BatchTable) -> list[StreamingQuery]:
+    """Write live returns to `sink` as points, and in full to a `table` of `LIVE_RETURN`."""
 
-def _return_publisher(sink: PointSink, table: BatchTable) -> Handler:
     def publish(returns: DataFrame, batch: int) -> None:
         table.append(returns, batch)
         sink.write(return_points(returns))
 
-    return publish
+    return _start_returns(intake, publish, count_ticks=True)
 
 
 def start_historical_metrics(
-    messages: DataFrame,
-    history_path: str,
-    sink: PointSink,
-    runner: Runner,
-    rules: FeedRules = DEFAULT_RULES,
+    intake: Intake, history_path: str, sink: PointSink, table: BatchTable
 ) -> list[StreamingQuery]:
-    """Write a statistics point for every live return; `RunningStatistics` holds the full rows."""
-    spark = messages.sparkSession
-    statistics = RunningStatistics(spark, runner)
-    statistics.start_from(lambda: load_history(spark, history_path))
+    """Write every live return's statistics as a point, and to a `table` of `RETURN_WITH_STATISTICS`."""
+    statistics = RunningStatistics(intake.spark, intake.runner)
+    statistics.start_from(lambda: load_history(intake.spark, history_path))
 
     def publish(returns: DataFrame, batch: int) -> None:
-        sink.write(metrics_points(statistics.advance(returns, batch)))
+        rows = statistics.advance(returns, batch)
+        table.append(rows.drop("as_of"), batch)
+        sink.write(metrics_points(rows))
 
-    return [runner.for_each_result("statistics", live_returns(messages, rules), publish)]
+    return _start_returns(intake, publish, count_ticks=False)
 
 
 def start_price_points(
@@ -119,3 +119,11 @@ def start_price_points(
     """
     points = price_points(valid_ticks(messages), tag)
     return [runner.for_each_batch("prices", points, lambda batch, _: store.write_ticks(batch))]
+
+
+def _start_returns(intake: Intake, handle: Handler, count_ticks: bool) -> list[StreamingQuery]:
+    def job(rows: DataFrame) -> list[StreamingQuery]:
+        returns = live_returns(rows, intake.rules, count_ticks).drop("window")
+        return [intake.runner.for_each_result("returns", returns, handle)]
+
+    return intake.start(job)

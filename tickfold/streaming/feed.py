@@ -1,25 +1,18 @@
 """The live return stream, which most streaming jobs start from.
 
-Whether a tick counts depends only on its own two times, never on the batch that it arrives in. The
-watermark trails far enough behind that it drops no tick that counts, so batch boundaries do not
-show in any result. A window's return is emitted once, when the window can no longer change.
+Whether a tick counts depends only on its own two times, never on the batch that it arrives in. A
+window's return is emitted once, when the window can no longer change. These functions take raw
+messages or the decoded ones of an `intake.Intake`. Jobs use the latter, because the intake sets
+aside every message that a watermark would otherwise drop.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.functions.clock import seconds_between
 from tickfold.operators.bars import fold_minutes
-from tickfold.operators.messages import (
-    LIVE_TICK,
-    MAX_DELAY_SECONDS,
-    decode_messages,
-    is_heartbeat,
-    is_valid,
-    timeliness,
-)
+from tickfold.operators.messages import MAX_DELAY_SECONDS, decode_messages, is_heartbeat, timeliness
 from tickfold.operators.windows import (
     DEFAULT_WINDOW,
     SlidingWindow,
@@ -34,8 +27,14 @@ LIVE_RETURN = (
     "symbol string, window_end timestamp, n_ticks bigint, open_return double, "
     "high_return double, low_return double, close_return double, volume double, id string"
 )
+MINUTE_BAR = (
+    "symbol string, minute_start timestamp, n_ticks bigint, open double, high double, "
+    "low double, close double, volume double, weighted_close double"
+)
 
-_ARRIVED_TICK = TickLayout(("ts", "message_id"), (*PRICES, "volume", "id"))
+# The order of a symbol's ticks on either clock. A null id or origin comes first.
+MARKET_TICK = TickLayout(("ts", "id", "origin", "message_id"))
+_ARRIVED_TICK = TickLayout(("ts", "origin", "message_id"), (*PRICES, "volume", "id"))
 
 
 @dataclass(frozen=True)
@@ -44,109 +43,127 @@ class FeedRules:
 
     A tick is timely if it was published 0 to `max_delay_seconds` after its market time. The queue
     may hand a message over up to `max_disorder_seconds` behind ones that were published later.
+    On the `arrival_clock`, windows go by the time of publication: no tick is early or late, and
+    none needs a market time.
+
+    A feed's last windows are closed when it ends, or when it has been silent for `quiet_seconds`.
+    With None, they stay open until a later message comes.
     """
 
     window: SlidingWindow = DEFAULT_WINDOW
     max_delay_seconds: int = MAX_DELAY_SECONDS
     max_disorder_seconds: int = 10
+    arrival_clock: bool = False
+    quiet_seconds: float | None = 60
 
     @property
-    def queue_watermark(self) -> str:
-        """How far a watermark on `published_at` trails. Spark drops rows at it, hence one more."""
-        return f"{self.max_disorder_seconds + 1} seconds"
+    def patience_seconds(self) -> int:
+        """How far the `event_time` of a message may lie behind the latest one so far."""
+        return self.max_disorder_seconds + (0 if self.arrival_clock else self.max_delay_seconds)
 
     @property
-    def market_watermark(self) -> str:
-        """How far a watermark on the market time of timely ticks trails."""
-        return f"{self.max_delay_seconds + self.max_disorder_seconds + 1} seconds"
+    def watermark(self) -> str:
+        """How far a watermark on `event_time` trails. Spark drops rows at it, hence one more."""
+        return f"{self.patience_seconds + 1} seconds"
+
+    @property
+    def layout(self) -> TickLayout:
+        return _ARRIVED_TICK if self.arrival_clock else MARKET_TICK
+
+    def on_arrival(self) -> "FeedRules":
+        """The same rules on the arrival clock."""
+        return replace(self, arrival_clock=True)
+
+    def objection(self) -> Column:
+        """Why a decoded message counts in no window; null if it does count."""
+        reason = F.col("reason")
+        if self.arrival_clock:
+            return F.when((reason != "bad_timestamp") | F.col("published_at").isNull(), reason)
+        return F.coalesce(reason, F.nullif(timeliness(self.max_delay_seconds), F.lit("timely")))
+
+    def event_time(self) -> Column:
+        """The time that places a decoded tick in its windows. Other rows have the queue's time."""
+        if self.arrival_clock:
+            return F.col("published_at")
+        return F.when(self.objection().isNull(), F.col("ts")).otherwise(F.col("published_at"))
 
 
 DEFAULT_RULES = FeedRules()
 
 
+def decoded(messages: DataFrame) -> DataFrame:
+    """Decode `messages`, unless an intake has. They then have an `origin`, if only a null one.
+
+    A message without a time of publication counts as published at its market time.
+    """
+    if "payload" not in messages.columns:
+        return messages
+    origin = F.col("origin") if "origin" in messages.columns else F.lit(None).cast("string")
+    filled = {"origin": origin, "published_at": F.coalesce("published_at", "ts")}
+    return decode_messages(messages).withColumns(filled)
+
+
 def live_returns(
     messages: DataFrame, rules: FeedRules = DEFAULT_RULES, count_ticks: bool = False
 ) -> DataFrame:
-    """Window returns in market time, from the valid and timely ticks of a stream or a table.
+    """Window returns from those ticks of a stream or a table that count by `rules`.
 
     Gives the columns of `LIVE_RETURN`, and `window` for further streaming aggregation. `n_ticks`
     is there only with `count_ticks`. It is the one column that redeliveries could change, so
     without it the stream need not remember any message ids.
     """
-    ticks = _without_set_aside(_on_market_clock(messages, rules))
-    return _window_returns(ticks, LIVE_TICK, rules.window, count_ticks)
+    windows = fold_windows(_ticks(messages, rules), rules.layout, rules.window, count_ticks)
+    return windows.where(rules.layout.ends_differ()).select(*_return_record(count_ticks), "window")
 
 
 def arrival_returns(
     messages: DataFrame, rules: FeedRules = DEFAULT_RULES, count_ticks: bool = False
 ) -> DataFrame:
-    """As `live_returns`, on the queue's clock: no tick is late, and none needs a market time."""
-    objection = F.nullif(F.col("reason"), F.lit("bad_timestamp"))
-    rows = _on_clock(messages, "published_at", rules.queue_watermark, objection)
-    return _window_returns(_without_set_aside(rows), _ARRIVED_TICK, rules.window, count_ticks)
+    """`live_returns` on the arrival clock."""
+    return live_returns(messages, rules.on_arrival(), count_ticks)
 
 
-def triaged_returns(
-    messages: DataFrame, rules: FeedRules = DEFAULT_RULES, count_ticks: bool = False
-) -> DataFrame:
-    """The rows of `live_returns`, and one row for each message that they leave out.
+def all_windows(messages: DataFrame, rules: FeedRules, count_ticks: bool = False) -> DataFrame:
+    """The rows of `live_returns`, marked `is_return`, among all windows that saw any row at all.
 
-    Such a message and its `reason` are in the column `set_aside`, which is null for a return.
-    Decoding is most of the work of a feed, and a second query for these messages would do it all
-    again. So each passes the aggregation as a group of its own, which also merges its redeliveries.
+    `first_seen` and `last_seen` are the event times at a window's ends. Messages that are no ticks
+    share the windows of the empty symbol, and so do heartbeats, which are marked `is_heartbeat`.
     """
-    rows = _on_market_clock(messages, rules)
-    windows = fold_windows(rows, LIVE_TICK, rules.window, count_ticks, by=["set_aside"])
-    waited = seconds_between(F.col("set_aside.published_at"), F.col("window.end"))
-    is_first_window_of_message = waited <= rules.window.slide
-    kept = windows.where(LIVE_TICK.ends_differ() | is_first_window_of_message)
-    return kept.select(*_return_record(count_ticks), "set_aside")
+    rows = _on_clock(messages, rules).withColumn("is_heartbeat", is_heartbeat())
+    windows = fold_windows(rows, rules.layout, rules.window, count_ticks, by=["is_heartbeat"])
+    return windows.select(
+        *_return_record(count_ticks),
+        ((F.col("symbol") != "") & rules.layout.ends_differ()).alias("is_return"),
+        "is_heartbeat",
+        F.col("first.ts").alias("first_seen"),
+        F.col("last.ts").alias("last_seen"),
+    )
 
 
 def live_minute_bars(messages: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
-    """One-minute price bars of the valid and timely ticks; see `bars.fold_minutes`."""
-    ticks = _without_set_aside(_on_market_clock(messages, rules))
-    return fold_minutes(ticks, LIVE_TICK).where(F.col("n_ticks") > 0)
-
-
-def _on_market_clock(messages: DataFrame, rules: FeedRules) -> DataFrame:
-    untimely = F.nullif(timeliness(rules.max_delay_seconds), F.lit("timely"))
-    return _on_clock(messages, "ts", rules.market_watermark, F.coalesce("reason", untimely))
-
-
-def _on_clock(messages: DataFrame, time: str, watermark: str, objection: Column) -> DataFrame:
-    """Decoded messages as ticks, with the column `time` as their watermarked `ts`.
-
-    A message with an `objection` is `set_aside` for that reason. It gets the empty symbol and the
-    queue's time, as does a heartbeat, whose only task is to move the watermark.
-    """
-    is_tick = is_valid() & ~is_heartbeat()
-    message = F.struct("message_id", "published_at", "reason", "payload")
-    return (
-        decode_messages(messages)
-        .withColumn("reason", objection)
-        .select(
-            "message_id",
-            F.when(is_tick, F.col("symbol")).otherwise("").alias("symbol"),
-            F.when(is_tick, F.col(time)).otherwise(F.col("published_at")).alias("ts"),
-            "id",
-            *PRICES,
-            "volume",
-            F.when(~is_valid() & ~is_heartbeat(), message).alias("set_aside"),
-        )
-        .withWatermark("ts", watermark)
+    """One-minute price bars of the ticks that count by `rules`; see `bars.fold_minutes`."""
+    return fold_minutes(_ticks(messages, rules), rules.layout)
+
+
+def _on_clock(messages: DataFrame, rules: FeedRules) -> DataFrame:
+    """All rows, with their event time as the watermarked `ts`. All but ticks get the symbol ''."""
+    counts, time = rules.objection().isNull() & ~is_heartbeat(), rules.event_time()
+    rows = decoded(messages).select(
+        "message_id",
+        "origin",
+        F.when(counts, F.col("symbol")).otherwise("").alias("symbol"),
+        time.alias("ts"),
+        F.when(counts, time).alias("tick_ts"),
+        "id",
+        *PRICES,
+        "volume",
     )
+    return rows.withWatermark("ts", rules.watermark)
 
 
-def _without_set_aside(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("set_aside").isNull())
-
-
-def _window_returns(
-    ticks: DataFrame, layout: TickLayout, window: SlidingWindow, count_ticks: bool
-) -> DataFrame:
-    windows = fold_windows(ticks, layout, window, count_ticks)
-    return windows.where(layout.ends_differ()).select(*_return_record(count_ticks), "window")
+def _ticks(messages: DataFrame, rules: FeedRules) -> DataFrame:
+    # A filter that names the event time stays behind the watermark, so all rows still move that.
+    return _on_clock(messages, rules).where(F.col("ts").eqNullSafe(F.col("tick_ts")))
 
 
 def _return_record(count_ticks: bool) -> list[Column | str]:

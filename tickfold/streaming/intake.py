@@ -1,22 +1,50 @@
-"""Taking the feed in: returns go to a handler, and whatever they leave out to a side table."""
+"""The stateless first stage of a streaming job, which hands narrow rows to the job's windows.
 
-from pyspark.sql import DataFrame, SparkSession
+It reads the source and decodes each message once. Whatever no window will count goes to a side
+table in the batch that brought it, so no payload ever reaches a shuffle or a state store.
+"""
+
+import logging
+import threading
+import time
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickfold.operators.messages import TICK_COLUMNS, decode_messages, is_heartbeat, payload_text
 from tickfold.storage.batch_table import BatchTable
-from tickfold.streaming.feed import FeedRules, triaged_returns
-from tickfold.streaming.runner import Handler, Runner
+from tickfold.streaming.feed import DEFAULT_RULES, FeedRules, decoded
+from tickfold.streaming.runner import Runner, await_all
+
+# Starts the queries of a job on a stream of decoded messages.
+Job = Callable[[DataFrame], list[StreamingQuery]]
+
+_SET_ASIDE = "message_id bigint, published_at timestamp, reason string, payload binary, origin string"
+_DECODED = (
+    "message_id bigint, origin string, published_at timestamp, symbol string, ts timestamp, "
+    "id string, open double, high double, low double, close double, volume double, "
+    "reason string, is_behind boolean"
+)
+_STAGED = f"{_DECODED}, event_micros bigint, objection string, payload binary"
 
-_SET_ASIDE = "message_id bigint, published_at timestamp, reason string, payload binary"
 _UNTIMELY_REASONS = ["early", "late"]
+_OUT_OF_ORDER = "out_of_order"
 
+# While a backlog is taken in, the windows catch up this often.
+_CATCH_UP_SECONDS = 30
 _PREVIEW_WIDTH = 160
+_MICROS = 1_000_000
+
+_log = logging.getLogger(__name__)
 
 
 class SideTable:
-    """The messages that were set aside, each stored once at `path` with its untouched payload."""
+    """The messages that were set aside, stored at `path` with their untouched payloads.
+
+    Redeliveries are stored as they come. Reading gives each message once.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._messages = BatchTable(spark, path, _SET_ASIDE)
@@ -27,37 +55,168 @@ class SideTable:
 
     def quarantined(self) -> DataFrame:
         """The invalid messages, each with its `reason`."""
-        return self._messages.read().where(~F.col("reason").isin(_UNTIMELY_REASONS))
+        is_invalid = ~F.col("reason").isin(_OUT_OF_ORDER, *_UNTIMELY_REASONS)
+        return self._messages.read().where(is_invalid).distinct()
 
     def untimely(self) -> DataFrame:
         """The valid ticks whose `timeliness` was 'early' or 'late'."""
         messages = self._messages.read().where(F.col("reason").isin(_UNTIMELY_REASONS))
         ticks = decode_messages(messages.withColumnRenamed("reason", "timeliness"))
-        return ticks.select(*TICK_COLUMNS, "timeliness")
-
-
-def start_intake(
-    messages: DataFrame,
-    handle_returns: Handler,
-    side_table: SideTable,
-    runner: Runner,
-    rules: FeedRules,
-    count_ticks: bool = False,
-) -> StreamingQuery:
-    """Call `handle_returns` for each batch that has `live_returns`, and fill `side_table`."""
-
-    def split(batch: DataFrame, number: int) -> None:
-        is_return = F.col("set_aside").isNull()
-        returns, left_out = batch.where(is_return), batch.where(~is_return)
-        if not left_out.isEmpty():
-            side_table.add(left_out.select("set_aside.*"), number)
-        if not returns.isEmpty():
-            handle_returns(returns.drop("set_aside"), number)
-
-    return runner.for_each_result("returns", triaged_returns(messages, rules, count_ticks), split)
-
-
-def start_preview(messages: DataFrame, runner: Runner, rows: int) -> StreamingQuery:
-    """Print the first `rows` messages of each batch. The others are not even read."""
-    texts = messages.where(~is_heartbeat()).withColumn("payload", payload_text())
-    return runner.for_each_batch("preview", texts, lambda some, _: some.show(rows, _PREVIEW_WIDTH))
+        return ticks.select(*TICK_COLUMNS, "timeliness").distinct()
+
+    def out_of_order(self) -> DataFrame:
+        """The sound messages that were handed over after their windows could have closed.
+
+        A redelivery is among them if it came that late, although its first delivery has counted.
+        """
+        return self._messages.read().where(F.col("reason") == _OUT_OF_ORDER).distinct()
+
+
+class Intake:
+    """Takes `messages` in for one job, whose checkpoint is that of `runner`.
+
+    The side table lies at `side_path`, by default in the checkpoint. The first `preview_rows`
+    messages of each batch are printed.
+
+    The intake knows the latest event time that it has handed on, and no watermark of the job can be
+    ahead of that. It sets aside what lies too far behind it, so the job never drops a row.
+    """
+
+    def __init__(
+        self,
+        messages: DataFrame,
+        runner: Runner,
+        rules: FeedRules = DEFAULT_RULES,
+        side_path: str | None = None,
+        preview_rows: int = 0,
+    ):
+        self.spark, self.runner, self.rules = messages.sparkSession, runner, rules
+        self.side_table = SideTable(self.spark, side_path or f"{runner.checkpoint}/set-aside")
+        self._messages, self._preview_rows = messages, preview_rows
+        self._folder = f"{runner.checkpoint}/staged"
+        self._batches = BatchTable(self.spark, f"{self._folder}/messages", _STAGED)
+        self._heartbeats = BatchTable(self.spark, f"{self._folder}/heartbeats", _STAGED)
+
+        # The latest event times handed on, in microseconds: of any row, and of a message.
+        self._clock: int = rules.patience_seconds * _MICROS
+        self._last_message: int | None = None
+        self._last_active = time.monotonic()
+        self._lock = threading.Lock()
+        # Staged batches that a later one has overtaken, with the job's own batch at that moment.
+        self._overtaken: dict[int, int | None] = {}
+
+    def start(self, job: Job, reach_seconds: int = 0) -> list[StreamingQuery]:
+        """Start the intake and `job`, and return the queries to wait for.
+
+        `reach_seconds` is how much longer than a window of the rules the job's results stay open.
+        If the runner has no interval, all waiting messages are taken in before this returns.
+        """
+        if self._batches.last_batch() is not None:
+            self._advance_clock(self._batches.read().union(self._heartbeats.read()))
+        staged = self.spark.readStream.schema(_DECODED).parquet(f"{self._folder}/*/batch=*")
+        admitted = staged.where(~F.col("is_behind")).drop("is_behind")
+        if self.runner.interval is None:
+            return self._drain(lambda: job(admitted), reach_seconds)
+
+        queries = job(admitted)
+        # A silent source triggers no batch, so a stream of its own looks at the time.
+        pulse = self.spark.readStream.format("rate").option("numPartitions", 1).load()
+        return [
+            self.runner.for_each_batch("intake", self._messages, self._take),
+            *queries,
+            self.runner.for_each_batch("pulse", pulse, lambda *_: self._tend(queries, reach_seconds)),
+        ]
+
+    def _drain(self, start_job: Callable[[], list], reach_seconds: int) -> list[StreamingQuery]:
+        intake = self.runner.for_each_batch("intake", self._messages, self._take)
+        try:
+            while not intake.awaitTermination(_CATCH_UP_SECONDS):
+                read_by_then = list(self._overtaken)
+                await_all(start_job())
+                self._discard(read_by_then)
+        finally:
+            intake.stop()
+        if self.rules.quiet_seconds is not None:
+            self._close_windows(reach_seconds)
+        return start_job()
+
+    def _take(self, batch: DataFrame, number: int) -> None:
+        with self._lock:
+            if self._preview_rows:
+                texts = batch.where(~is_heartbeat()).withColumn("payload", payload_text())
+                texts.show(self._preview_rows, _PREVIEW_WIDTH)
+            before = self._clock
+            staged = self._batches.append(self._triaged(batch), number)
+            summary = self._advance_clock(staged)
+            if summary.set_aside:
+                left_out = staged.where(F.col("objection").isNotNull())
+                reason = F.col("objection").alias("reason")
+                messages = left_out.select("message_id", "published_at", reason, "payload", "origin")
+                self.side_table.add(messages, number)
+            if summary.behind:
+                _log.warning("batch %d: set %d messages aside as out of order", number, summary.behind)
+            # A restart reads both times back from the staged batches, so the latest must stay.
+            if summary.last_message == self._clock > before:
+                earlier = [own for own in self._batches.own_batches() if own < number]
+                self._overtaken = dict.fromkeys(earlier) | self._overtaken
+            self._last_active = time.monotonic()
+
+    def _triaged(self, batch: DataFrame) -> DataFrame:
+        """The rows of `_STAGED`. Only a message with an `objection` keeps its payload."""
+        micros = F.unix_micros(self.rules.event_time())
+        is_behind = micros < self._clock - self.rules.patience_seconds * _MICROS
+        objection = F.coalesce(self.rules.objection(), F.when(is_behind, _OUT_OF_ORDER))
+        verdicts = {
+            "event_micros": micros,
+            "is_behind": F.coalesce(is_behind, F.lit(False)),
+            "objection": F.when(~is_heartbeat(), objection),
+        }
+        rows = decoded(batch).drop("routing_key").withColumns(verdicts)
+        return rows.withColumn("payload", F.when(F.col("objection").isNotNull(), F.col("payload")))
+
+    def _advance_clock(self, staged: DataFrame) -> Row:
+        summary = staged.agg(
+            F.max("event_micros").alias("clock"),
+            F.max(F.when(~is_heartbeat(), F.col("event_micros"))).alias("last_message"),
+            F.count("objection").alias("set_aside"),
+            F.count_if(F.col("objection") == _OUT_OF_ORDER).alias("behind"),
+        ).first()
+        self._clock = max(self._clock, summary.clock or 0)
+        if summary.last_message is not None:
+            self._last_message = max(self._last_message or 0, summary.last_message)
+        return summary
+
+    def _close_windows(self, reach_seconds: int) -> None:
+        """Hand on a heartbeat `reach_seconds` after the last message, and one that closes both."""
+        if self._last_message is None:
+            return
+        reached = self._last_message + reach_seconds * _MICROS
+        closing = reached + (self.rules.window.length + self.rules.patience_seconds + 1) * _MICROS
+        if closing > self._clock:
+            beats = self.spark.range(reached, closing + 1, closing - reached, 1).select(
+                F.col("id").alias("event_micros"),
+                F.timestamp_micros("id").alias("published_at"),
+                F.lit(False).alias("is_behind"),
+            )
+            self._heartbeats.append_snapshot(beats, closing)
+            self._clock = closing
+
+    def _tend(self, queries: list[StreamingQuery], reach_seconds: int) -> None:
+        """Close the windows of a quiet feed, and remove the staged batches that the job has read."""
+        with self._lock:
+            silence = time.monotonic() - self._last_active
+            if self.rules.quiet_seconds is not None and silence >= self.rules.quiet_seconds:
+                is_over = silence >= self.rules.quiet_seconds + reach_seconds
+                self._close_windows(reach_seconds if is_over else 0)
+
+            reports = [query.lastProgress for query in queries]
+            if self._overtaken and None not in reports:
+                least, most = (pick(report.batchId for report in reports) for pick in (min, max))
+                self._overtaken = {own: seen or most for own, seen in self._overtaken.items()}
+                # The batch after the one then reported may have been planned already.
+                self._discard([own for own, seen in self._overtaken.items() if least > seen + 2])
+
+    def _discard(self, batches: list[int]) -> None:
+        for batch in batches:
+            self._batches.discard(batch)
+            self._overtaken.pop(batch, None)

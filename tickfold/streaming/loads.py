@@ -14,7 +14,6 @@ from tickfold.operators.restatements import (
 )
 from tickfold.schemas import DAILY_RETURN
 from tickfold.storage.batch_table import BatchTable
-from tickfold.storage.files import materialize
 from tickfold.streaming.runner import Runner
 
 LOAD_METRICS = (
@@ -23,6 +22,8 @@ LOAD_METRICS = (
 )
 LOAD_KEY = ("symbol", "loaded_at")
 
+_TOUCHED_YEAR = "symbol string, year date, start timestamp"
+
 
 def start_restated_metrics(
     loads: DataFrame, table: BatchTable, runner: Runner
@@ -35,10 +36,11 @@ def start_restated_metrics(
     """
     versions = runner.state(loads.sparkSession, "daily-versions", DAILY_RETURN)
     summaries = runner.state(loads.sparkSession, "year-summaries", YEAR_SUMMARY)
+    years = runner.state(loads.sparkSession, "touched-years", _TOUCHED_YEAR)
 
     def refresh(batch: DataFrame, number: int) -> None:
         stored = versions.append(batch, number)
-        touched = materialize(_touched_years(versions.read(), stored), "touched-years")
+        touched = years.append_snapshot(_touched_years(versions.read(), stored), number)
         known = from_least(versions.read(), "trade_date", touched, "year")
         known = known.select("*", trade_year()).join(touched, list(YEAR_KEY))
         other_years = summaries.read_snapshot(before=number).join(touched, list(YEAR_KEY), "anti")
@@ -46,7 +48,7 @@ def start_restated_metrics(
         # Whatever was known before the start counts as loaded then, and gets no row of its own.
         log = known.withColumn("loaded_at", F.greatest("loaded_at", "start"))
         table.append(metrics_per_load(log, other_years), number)
-        summaries.append(year_summaries(known).unionByName(other_years), number)
+        summaries.append_snapshot(year_summaries(known).unionByName(other_years), number)
 
     return [runner.for_each_batch("restated-metrics", loads, refresh)]
 

@@ -9,17 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tickfold.functions.clock import MINUTE, floor_time, seconds_between, utc_date
 from tickfold.functions.counting import distinct_in_block, id_block
 from tickfold.functions.quantiles import approx_percentiles, percentile_rows
-from tickfold.operators.messages import (
-    decode_messages,
-    delay_seconds,
-    is_heartbeat,
-    is_valid,
-    timeliness,
-)
+from tickfold.operators.messages import delay_seconds, is_heartbeat, is_valid, timeliness
 from tickfold.storage.batch_table import BatchTable
-from tickfold.streaming.feed import DEFAULT_RULES, FeedRules
+from tickfold.streaming.feed import DEFAULT_RULES, FeedRules, decoded
 from tickfold.streaming.runner import Runner
 
+FEED_HEALTH = (
+    "minute_start timestamp, n_deliveries bigint, n_messages bigint, n_invalid bigint, "
+    "n_early bigint, n_late bigint, n_timely bigint, n_symbols bigint"
+)
+DELAY_QUANTILE = "hour_start timestamp, percent int, n bigint, delay_seconds double"
 FEED_GAP = "routing_key string, gap_start timestamp, gap_end timestamp, gap_seconds double"
 
 _LAST_SEEN = "routing_key string, last_seen timestamp"
@@ -39,9 +38,9 @@ def feed_health(messages: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFr
     }
     totals = [F.sum(name).alias(name) for name in ("n_deliveries", "n_messages", *messages_of)]
     minutes = (
-        decode_messages(messages)
+        decoded(messages)
         .withColumns({"kind": kind, "symbol": F.when(is_valid(), F.col("symbol"))})
-        .withWatermark("published_at", rules.queue_watermark)
+        .withWatermark("published_at", rules.on_arrival().watermark)
         .groupBy("symbol", F.window("published_at", "1 minute"), "kind", id_block("message_id"))
         .agg(
             F.count("message_id").alias("n_deliveries"),
@@ -62,9 +61,9 @@ def delay_quantiles(
 ) -> DataFrame:
     """Approximate percentiles of the valid ticks' delay, per hour of queue time."""
     hours = (
-        decode_messages(messages)
+        decoded(messages)
         .where(is_valid() | is_heartbeat())
-        .withWatermark("published_at", rules.queue_watermark)
+        .withWatermark("published_at", rules.on_arrival().watermark)
         # Unlike `dropDuplicates`, an aggregation merges redeliveries before its shuffle.
         .groupBy(id_block("message_id"), F.window("published_at", "10 seconds"))
         .agg(F.collect_set(F.struct("message_id", delay_seconds().alias("delay"))).alias("ticks"))
@@ -110,7 +109,7 @@ def start_feed_gaps(
         table.append(find_gaps(batch, last_seen, max_silence_seconds), number)
         times = batch.withColumnRenamed("published_at", "last_seen").unionByName(last_seen)
         latest = times.groupBy("routing_key").agg(F.max("last_seen").alias("last_seen"))
-        snapshots.append(latest, number)
+        snapshots.append_snapshot(latest, number)
 
     signs_of_life = messages.select("routing_key", "published_at").dropna()
     return [runner.for_each_batch("feed-gaps", signs_of_life, advance)]

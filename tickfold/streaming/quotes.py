@@ -5,48 +5,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickfold.functions.clock import utc_date
+from tickfold.functions.counting import id_block, ids_in_block
 from tickfold.functions.numbers import simple_return
-from tickfold.operators.messages import LIVE_TICK, valid_ticks
+from tickfold.operators.messages import is_valid
 from tickfold.operators.windows import end_ticks
 from tickfold.schemas import SIDES
 from tickfold.storage.batch_table import BatchTable
+from tickfold.streaming.feed import MARKET_TICK, decoded
 from tickfold.streaming.runner import Runner
 
-_TICK = "struct<ts: timestamp, id: string, message_id: bigint, open: double, close: double>"
-_LATEST_DAY = f"symbol string, date date, first {_TICK}, last {_TICK}, n_ticks bigint"
+_TICK = (
+    "struct<ts: timestamp, id: string, origin: string, message_id: bigint, "
+    "open: double, close: double>"
+)
+_DAY = f"symbol string, date date, first {_TICK}, last {_TICK}"
 
 
 class QuoteTable:
-    """Per symbol, the first and last tick and the tick count of its latest day, stored at `path`.
-
-    These merge in any order, so a late tick can change the day's open but never a newer price.
-    """
+    """Per symbol, the first and last tick and the tick count of its latest day, stored at `path`."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._versions = BatchTable(spark, path, _LATEST_DAY)
-
-    def upsert(self, ticks: DataFrame, batch: int) -> None:
-        """Merge a micro-batch of ticks, none of them seen before, into the table."""
-        tick = LIVE_TICK.carrying(*SIDES).pack()
-        new = ticks.select(
-            "symbol",
-            utc_date(F.col("ts")).alias("date"),
-            tick.alias("first"),
-            tick.alias("last"),
-            F.lit(1).alias("n_ticks"),
-        )
-        days = (
-            new.unionByName(self._versions.read_snapshot(before=batch))
-            .groupBy("symbol", "date")
-            .agg(*end_ticks("first", "last"), F.sum("n_ticks").alias("n_ticks"))
-        )
-        day = F.max_by(F.struct("date", "first", "last", "n_ticks"), "date").alias("day")
-        self._versions.append(days.groupBy("symbol").agg(day).select("symbol", "day.*"), batch)
+        self.versions = BatchTable(spark, path, f"{_DAY}, n_ticks bigint")
 
     def read(self) -> DataFrame:
         """The current quote of each symbol."""
         day_open = F.col("first.open")
-        return self._versions.read_snapshot().select(
+        return self.versions.read_snapshot().select(
             "symbol",
             "last.ts",
             "last.message_id",
@@ -58,25 +42,31 @@ class QuoteTable:
 
 
 def start_latest_quotes(
-    messages: DataFrame, quotes: QuoteTable, runner: Runner, max_disorder: str | None = "1 hour"
+    messages: DataFrame, quotes: QuoteTable, runner: Runner
 ) -> list[StreamingQuery]:
     """Keep `quotes` up to date with every valid tick that is not dated after its publication.
 
-    `max_disorder` bounds the memory for redeliveries, as in `messages.parse_ticks`.
+    End ticks and sets of message ids merge in any order and any number of times, so this needs no
+    watermark. A late tick can change the day's open but never a newer price. The ids are kept in
+    blocks of bounded size, and only until their symbol has a later day.
     """
-    ticks = valid_ticks(messages).where(F.col("ts") <= F.col("published_at"))
-    ticks = ticks.select(*LIVE_TICK.order, "published_at", "symbol", *SIDES)
-    if max_disorder is not None:
-        ticks = ticks.withWatermark("published_at", max_disorder)
-    return [runner.for_each_result("quotes", _first_sightings(ticks), quotes.upsert, "update")]
+    id_sets = runner.state(messages.sparkSession, "day-ids", f"{_DAY}, block bigint, ids array<int>")
 
+    def upsert(ticks: DataFrame, batch: int) -> None:
+        date, block = utc_date(F.col("ts")).alias("date"), id_block("message_id").alias("block")
+        new = ticks.groupBy("symbol", date, block).agg(
+            *end_ticks(MARKET_TICK.carrying(*SIDES).pack()), ids_in_block("message_id").alias("ids")
+        )
+        latest_days = quotes.versions.read_snapshot(before=batch)
+        carried = id_sets.read_snapshot(before=batch).join(latest_days, ["symbol", "date"], "semi")
+        ids = F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids")
+        blocks = new.unionByName(carried).groupBy("symbol", "date", "block")
+        stored = id_sets.append_snapshot(blocks.agg(*end_ticks("first", "last"), ids), batch)
 
-def _first_sightings(rows: DataFrame) -> DataFrame:
-    """In update mode, each distinct row once, in the first micro-batch that has it.
+        n_ticks = F.sum(F.size("ids")).alias("n_ticks")
+        days = stored.groupBy("symbol", "date").agg(*end_ticks("first", "last"), n_ticks)
+        day = F.max_by(F.struct("date", "first", "last", "n_ticks"), "date").alias("day")
+        quotes.versions.append_snapshot(days.groupBy("symbol").agg(day).select("symbol", "day.*"), batch)
 
-    `dropDuplicates` would send all copies of a row to one task, whereas an aggregation merges them
-    before its shuffle. A row is new as long as its first and its latest batch are the same.
-    """
-    stamped = rows.withColumn("batch_time", F.current_timestamp())
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    return stamped.groupBy(*rows.columns).agg(is_new).where("is_new").drop("is_new")
+    ticks = decoded(messages).where(is_valid() & (F.col("ts") <= F.col("published_at")))
+    return [runner.for_each_batch("quotes", ticks.select(*MARKET_TICK.order, "symbol", *SIDES), upsert)]

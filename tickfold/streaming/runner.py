@@ -13,7 +13,7 @@ from tickfold.storage.files import Location
 
 BATCH_INTERVAL = "10 seconds"
 
-Handler = Callable[[DataFrame, int], None]
+Handler = Callable[[DataFrame, int], object]
 
 # Results are far fewer than messages. At the stream's own width they would make tiny files.
 _RESULTS_PER_TASK = 20_000
@@ -54,9 +54,7 @@ class Runner:
         """
         return self._start(name, stream.sparkSession, stream.writeStream.foreachBatch(handle))
 
-    def for_each_result(
-        self, name: str, stream: DataFrame, handle: Handler, output_mode: str = "append"
-    ) -> StreamingQuery:
+    def for_each_result(self, name: str, stream: DataFrame, handle: Handler) -> StreamingQuery:
         """As `for_each_batch`, for a stateful stream, whose batches often have no rows.
 
         Those are skipped. The others are cached, so `handle` may read them often.
@@ -71,8 +69,7 @@ class Runner:
             finally:
                 batch.unpersist()
 
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_unless_empty)
-        return self._start(name, stream.sparkSession, writer)
+        return self.for_each_batch(name, stream, handle_unless_empty)
 
     def state(self, spark: SparkSession, name: str, schema: str) -> BatchTable:
         """A table inside the checkpoint, for what a handler carries from batch to batch."""

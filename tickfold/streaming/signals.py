@@ -10,8 +10,19 @@ from tickfold.functions.moments import Moments, metric_columns
 from tickfold.operators.windows import DEFAULT_WINDOW, SlidingWindow
 from tickfold.schemas import SIDES
 from tickfold.storage.batch_table import BatchTable
+from tickfold.streaming.feed import live_returns
+from tickfold.streaming.intake import Intake
 from tickfold.streaming.runner import Runner
 
+ROLLING_METRICS = (
+    "symbol string, window_end timestamp, n_returns bigint, avg_open_return double, "
+    "avg_close_return double, std_open_return double, std_close_return double, "
+    "volatility_open double, volatility_close double"
+)
+MARKET_BREADTH = (
+    "window_end timestamp, n_up bigint, n_down bigint, n_flat bigint, "
+    "avg_close_return double, std_close_return double"
+)
 TOP_MOVER = "window_end timestamp, place int, symbol string, close_return double, n_ticks bigint"
 DECAYED_VOLATILITY = "symbol string, window_end timestamp, n bigint, decayed_vol double"
 RETURN_ALERT = (
@@ -80,11 +91,7 @@ def start_top_movers(
 
 
 def start_return_alerts(
-    returns: DataFrame,
-    history: DataFrame,
-    path: str,
-    runner: Runner,
-    deviations: float = ALERT_DEVIATIONS,
+    intake: Intake, history: DataFrame, path: str, deviations: float = ALERT_DEVIATIONS
 ) -> list[StreamingQuery]:
     """Write an alert to the table at `path` for each close return far from its historical mean.
 
@@ -94,17 +101,21 @@ def start_return_alerts(
     statistics = history.groupBy("symbol").agg(
         moments.mean.alias("history_avg"), moments.std.alias("history_std")
     )
-    stored = runner.state(returns.sparkSession, "alert-baseline", _BASELINE)
+    stored = intake.runner.state(intake.spark, "alert-baseline", _BASELINE)
     baseline = stored.append(statistics.where(F.col("history_std") > 0), 0)
-
     z_score = (F.col("close_return") - F.col("history_avg")) / F.col("history_std")
-    alerts = (
-        returns.select("symbol", "window_end", "close_return")
-        .join(baseline, "symbol")
-        .withColumn("z_score", z_score)
-        .where(F.abs("z_score") > deviations)
-    )
-    return [runner.to_table("alerts", alerts, path)]
+
+    def job(rows: DataFrame) -> list[StreamingQuery]:
+        alerts = (
+            live_returns(rows, intake.rules)
+            .select("symbol", "window_end", "close_return")
+            .join(baseline, "symbol")
+            .withColumn("z_score", z_score)
+            .where(F.abs("z_score") > deviations)
+        )
+        return [intake.runner.to_table("alerts", alerts, path)]
+
+    return intake.start(job)
 
 
 def continue_decay(carried: DataFrame, returns: DataFrame, decay: float) -> DataFrame:
@@ -154,7 +165,7 @@ def start_decayed_volatility(
 
     def advance(batch: DataFrame, number: int) -> None:
         carried = levels.read_snapshot(before=number).where("is_latest")
-        stored = levels.append(continue_decay(carried, batch, decay), number)
+        stored = levels.append_snapshot(continue_decay(carried, batch, decay), number)
         new = stored.dropna(subset="window_end")
         table.append(
             new.select("symbol", "window_end", "n", F.sqrt("level").alias("decayed_vol")), number

@@ -4,15 +4,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickfold.functions.moments import MOMENTS_TYPE, metric_columns
 from tickfold.operators.metrics import continue_moments, metrics_as_of, pack_sides, unpack_sides
 from tickfold.schemas import SIDES
+from tickfold.streaming.feed import LIVE_RETURN
 from tickfold.streaming.runner import Runner
 
+STATISTICS = (
+    "n_open bigint, n_close bigint, avg_open_return double, avg_close_return double, "
+    "std_open_return double, std_close_return double, "
+    "volatility_open double, volatility_close double"
+)
+
 _TALLIES = ("n_history", "n_windows", "last_window_end")
 _STATE = (
-    "symbol string, window_end timestamp, is_latest boolean, "
+    f"{LIVE_RETURN}, is_latest boolean, "
     "n_history bigint, n_windows bigint, last_window_end timestamp, "
     f"open {MOMENTS_TYPE}, close {MOMENTS_TYPE}"
 )
@@ -49,32 +57,27 @@ class RunningStatistics:
         self._snapshots.append(start, 0)
 
     def advance(self, returns: DataFrame, batch: int) -> DataFrame:
-        """Add a micro-batch of live returns, and give the statistics as of each of them."""
+        """Add a micro-batch of live returns, and give each of them with the statistics `as_of` it."""
         snapshot = batch + 1
         carried = _latest(self._snapshots.read_snapshot(before=snapshot))
-        new = returns.select("symbol", "window_end", "open_return", "close_return")
+        columns = [name for name in StructType.fromDDL(LIVE_RETURN).names if name in returns.columns]
         in_order = Window.partitionBy("symbol").orderBy("window_end")
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        running = continue_moments(carried, new).select(
-            "symbol",
-            "window_end",
+        running = continue_moments(carried, returns.select(columns)).select(
+            *columns,
             F.lead("window_end").over(in_order).isNull().alias("is_latest"),
             F.sum(F.zeroifnull("n_history")).over(so_far).alias("n_history"),
             F.sum(F.coalesce("n_windows", F.lit(1))).over(so_far).alias("n_windows"),
             F.coalesce("window_end", "last_window_end").alias("last_window_end"),
             *SIDES,
         )
-        return metrics_as_of(self._snapshots.append(running, snapshot))
+        return metrics_as_of(self._snapshots.append_snapshot(running, snapshot), keep=columns)
 
     def current(self) -> DataFrame:
         """One row per symbol with history or live returns: how many of each, and the statistics."""
         latest = _latest(self._snapshots.read_snapshot())
         return latest.select("symbol", *_TALLIES, *metric_columns(unpack_sides()))
 
-    def series(self, shape: bool = False) -> DataFrame:
-        """The statistics as of every live return so far."""
-        return metrics_as_of(self._snapshots.read(), shape)
-
 
 def _latest(snapshot: DataFrame) -> DataFrame:
     return snapshot.where("is_latest").select("symbol", *_TALLIES, *SIDES)

@@ -5,9 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickfold.functions.clock import HOUR, MINUTE
+from tickfold.operators.windows import DEFAULT_WINDOW
 from tickfold.storage.batch_table import BatchTable
 from tickfold.streaming import monitors, signals
 from tickfold.streaming.feed import FeedRules, live_minute_bars, live_returns
+from tickfold.streaming.intake import Intake
 from tickfold.streaming.quotes import QuoteTable, start_latest_quotes
 from tickfold.streaming.runner import Runner
 
@@ -17,25 +20,31 @@ Queries = list[StreamingQuery]
 Watcher = Callable[[DataFrame, str, Runner, FeedRules], Queries]
 
 
-def _of_messages(results: Callable[[DataFrame, FeedRules], DataFrame]) -> Watcher:
+def _of_messages(
+    results: Callable[[DataFrame, FeedRules], DataFrame], reach_seconds: int, on_arrival: bool = False
+) -> Watcher:
     def start(messages: DataFrame, path: str, runner: Runner, rules: FeedRules) -> Queries:
-        return [runner.to_table("results", results(messages, rules), path)]
+        intake = Intake(messages, runner, rules.on_arrival() if on_arrival else rules)
+        return intake.start(
+            lambda rows: [runner.to_table("results", results(rows, rules), path)], reach_seconds
+        )
 
     return start
 
 
-def _of_returns(results: Callable[[DataFrame], DataFrame]) -> Watcher:
-    return _of_messages(lambda messages, rules: results(live_returns(messages, rules)))
+def _of_returns(results: Callable[[DataFrame], DataFrame], reach_seconds: int = 0) -> Watcher:
+    return _of_messages(lambda rows, rules: results(live_returns(rows, rules)), reach_seconds)
 
 
-def _top_movers(messages: DataFrame, path: str, runner: Runner, rules: FeedRules) -> Queries:
-    table = BatchTable(messages.sparkSession, path, signals.TOP_MOVER)
-    return signals.start_top_movers(live_returns(messages, rules, count_ticks=True), table, runner)
-
+def _by_batch(
+    job: Callable[[DataFrame, BatchTable, Runner], Queries], schema: str, count_ticks: bool = False
+) -> Watcher:
+    def start(messages: DataFrame, path: str, runner: Runner, rules: FeedRules) -> Queries:
+        table = BatchTable(messages.sparkSession, path, schema)
+        intake = Intake(messages, runner, rules)
+        return intake.start(lambda rows: job(live_returns(rows, rules, count_ticks), table, runner))
 
-def _decayed(messages: DataFrame, path: str, runner: Runner, rules: FeedRules) -> Queries:
-    table = BatchTable(messages.sparkSession, path, signals.DECAYED_VOLATILITY)
-    return signals.start_decayed_volatility(live_returns(messages, rules), table, runner)
+    return start
 
 
 def _quotes(messages: DataFrame, path: str, runner: Runner, _: FeedRules) -> Queries:
@@ -48,13 +57,13 @@ def _gaps(messages: DataFrame, path: str, runner: Runner, _: FeedRules) -> Queri
 
 
 WATCHERS: dict[str, Watcher] = {
-    "minute-bars": _of_messages(live_minute_bars),
+    "minute-bars": _of_messages(live_minute_bars, MINUTE),
     "latest-quotes": _quotes,
-    "rolling-metrics": _of_returns(signals.rolling_metrics),
+    "rolling-metrics": _of_returns(signals.rolling_metrics, DEFAULT_WINDOW.length),
     "market-breadth": _of_returns(signals.market_breadth),
-    "top-movers": _top_movers,
-    "decayed-volatility": _decayed,
-    "feed-health": _of_messages(monitors.feed_health),
-    "feed-delays": _of_messages(monitors.delay_quantiles),
+    "top-movers": _by_batch(signals.start_top_movers, signals.TOP_MOVER, count_ticks=True),
+    "decayed-volatility": _by_batch(signals.start_decayed_volatility, signals.DECAYED_VOLATILITY),
+    "feed-health": _of_messages(monitors.feed_health, MINUTE, on_arrival=True),
+    "feed-delays": _of_messages(monitors.delay_quantiles, HOUR, on_arrival=True),
     "feed-gaps": _gaps,
 }
