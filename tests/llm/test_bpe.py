@@ -51,7 +51,9 @@ def test_ids_and_decodings_equal_the_library(spark, encoder, library):
     texts = [*ODD_TEXTS, prose(150_000, 1, "de").title(), prose(500, 1, "es")]
     rows = [*enumerate(texts), *[(None, "a repeated row")] * 2]
     ids = [library.encode(text or "", add_special_tokens=False).ids for _, text in rows]
-    expected = [(*row, own, library.decode(own, skip_special_tokens=False)) for row, own in zip(rows, ids)]
+    expected = [
+        (*row, own, library.decode(own, skip_special_tokens=False)) for row, own in zip(rows, ids)
+    ]
     docs = with_extras(frame(spark, TEXTS, rows), ["token_ids", "decoded"])
     assert_rows(bpe.encode_and_decode(docs, encoder), expected)
     assert_rows(bpe.decode(bpe.encode(docs, encoder), encoder.tokenizer), expected)
@@ -93,14 +95,17 @@ def test_a_lexicon_holds_exactly_its_entries(entries, others):
     words = [*entries, *others]
     known, ids, owners = Lexicon.compile(entries).transduce(pa.array(words, pa.string()))
     assert known.tolist() == [word in entries for word in words]
-    assert [ids[owners == at].tolist() for at in range(len(words))] == [entries.get(w, []) for w in words]
+    found = [ids[owners == at].tolist() for at in range(len(words))]
+    assert found == [entries.get(word, []) for word in words]
 
 
 def test_words_that_end_alike_share_states_and_survive_mapping(tmp_path):
     endings = {"ing": 1, "ed": 2}
-    entries = {f"{start}alk{end}": [ord(start), id_] for start in "bctw" for end, id_ in endings.items()}
+    entries = {
+        f"{start}alk{end}": [ord(start), id_] for start in "bctw" for end, id_ in endings.items()
+    }
     (tmp_path / "lexicon").write_bytes(Lexicon.compile(entries).to_bytes())
     lexicon = Lexicon.memory_map(str(tmp_path / "lexicon"))
-    # The start, then a state after each of "?", "a", "l", "k", "i", "n", "e", "g" or "d", and the end.
+    # The start, the end, and one after each of "?", "a", "l", "k", "i", "n", "e", and "g" or "d".
     assert lexicon.states == 10 and not lexicon.targets.flags.writeable
     assert np.array_equal(lexicon.transduce(pa.array(["walked"]))[1], [ord("w"), 2])

@@ -62,7 +62,9 @@ def test_copies_with_all_allowed_edits_reach_the_target_recall():
 
 def test_leaks_equal_brute_force_over_several_blocks(spark):
     items = [words(length, length) for length in (1, 2, 4, 9, 15, 16, 23, 40, 59)]
-    texts = [planted(items[seed % 9], len(items[seed % 9]) // 9, seed).upper() for seed in range(27)]
+    texts = [
+        planted(items[seed % 9], len(items[seed % 9]) // 9, seed).upper() for seed in range(27)
+    ]
     texts += [planted(item, len(item) // 2, 7) for item in items[4:]]
     texts += [", ".join(items[7] + items[8] + items[7]), prose(300, "clean")]
     # An item that is cut between two documents is in neither.
@@ -74,12 +76,16 @@ def test_leaks_equal_brute_force_over_several_blocks(spark):
         if (edits := table_distance(item, re.findall(r"\w+", text.lower()))) <= len(item) // 5
     ]
     benchmark = frame(spark, ITEMS, enumerate(map(" ".join, items)))
-    assert_rows(find_leaks(documents(spark, texts).coalesce(1), benchmark, block_bytes=500), expected)
+    assert_rows(
+        find_leaks(documents(spark, texts).coalesce(1), benchmark, block_bytes=500), expected
+    )
 
 
 def test_only_contaminated_rows_go_among_odd_ones(spark):
     item = prose(20, "item")
-    benchmark = frame(spark, ITEMS, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "?!")])
+    benchmark = frame(
+        spark, ITEMS, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "?!")]
+    )
     clean = [(1, None), (2, ""), *[(3, prose(50, 3))] * 2]
     leaked = [(4, f"{prose(300_000, 4)} {item}"), (None, item), *[(5, f"{item} " * 500)] * 2]
     docs = with_extras(frame(spark, TEXTS, clean + leaked), ["item_id", "edits"])

@@ -106,4 +106,6 @@ def test_an_empty_table_gives_a_replica_that_lacks_everything(spark, tmp_path):
     assert write_warc(frame(spark, PAGES, []), str(tmp_path / "empty"), at(0)).isEmpty()
     full = lay_out(tmp_path, {"full": {"a.warc": [record(1)]}})
     findings = audit(build_forest(spark, {"empty": str(tmp_path / "empty"), **full}))
-    assert_rows(findings.select("replica", "finding", "restore_from"), [("empty", "missing", "full")])
+    assert_rows(
+        findings.select("replica", "finding", "restore_from"), [("empty", "missing", "full")]
+    )

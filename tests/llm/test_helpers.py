@@ -10,7 +10,6 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_rows
 from tests.llm.corpus import documents, with_extras
 from tickfold.llm import words
 from tickfold.llm.arrays import assured_successes, to_lists, unite
@@ -46,7 +45,9 @@ def test_united_sets_are_named_by_their_least_member(pairs):
 
 
 def test_assured_successes_follow_the_binomial_tail():
-    assert [assured_successes(3, 0.5, certainty) for certainty in (0.1, 0.5, 0.8, 0.9)] == [3, 2, 1, 0]
+    assert [
+        assured_successes(3, 0.5, certainty) for certainty in (0.1, 0.5, 0.8, 0.9)
+    ] == [3, 2, 1, 0]
 
 
 def test_added_columns_replace_their_namesakes_and_keep_all_others(spark):
@@ -57,7 +58,9 @@ def test_added_columns_replace_their_namesakes_and_keep_all_others(spark):
 
 
 def test_a_kernel_gets_batches_of_bounded_size(spark):
-    rows = spark.range(40, numPartitions=1).withColumn("text", F.repeat(F.lit("x"), BATCH_BYTES // 8))
+    rows = spark.range(40, numPartitions=1).withColumn(
+        "text", F.repeat(F.lit("x"), BATCH_BYTES // 8)
+    )
     sizes = annotate(rows, "text", lambda texts: [[len(texts)] * len(texts)], "batch_rows int")
     count, largest = sizes.agg(F.count("*"), F.max("batch_rows")).first()
     assert count == 40 and largest <= 12

@@ -16,7 +16,9 @@ from tickfold.llm.lsh_forest import LshForest
 def brute_force(texts):
     """Each text's number, class and links, from the shingle sets of all pairs."""
     split = [(text or "").lower().split() for text in texts]
-    sets = [{tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))} for own in split]
+    sets = [
+        {tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))} for own in split
+    ]
     classes, links = list(range(len(texts))), [0] * len(texts)
     for one, other in combinations(range(len(texts)), 2):
         if sets[one] and 5 * len(sets[one] & sets[other]) >= 4 * len(sets[one] | sets[other]):
@@ -47,7 +49,9 @@ def test_classes_and_links_match_all_pairs(spark):
         *["Two words", "two\xa0 WORDS\n", "twow ords", "two", None, None, "", " \n"],
     ]
     random.Random(0).shuffle(texts)
-    found = jaccard_join(documents(spark, texts), forest=LshForest(block_leaves=16), block_documents=4)
+    found = jaccard_join(
+        documents(spark, texts), forest=LshForest(block_leaves=16), block_documents=4
+    )
     assert_rows(found.drop("n_rows"), brute_force(texts))
 
 
@@ -63,8 +67,21 @@ def test_a_crowd_of_close_variants_is_linked_without_comparing_its_pairs(spark,
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     base = words(200, "base")
-    stay = [(1, edited(base, 1, 1)), (4, "repeated"), (5, None), (6, ""), (7, ""), (None, "repeated")]
-    rows = [*stay, (2, edited(base, 1, 2)), (3, edited(base, 1, 1)), (4, "repeated"), (8, "repeated")]
+    stay = [
+        (1, edited(base, 1, 1)),
+        (4, "repeated"),
+        (5, None),
+        (6, ""),
+        (7, ""),
+        (None, "repeated"),
+    ]
+    rows = [
+        *stay,
+        (2, edited(base, 1, 2)),
+        (3, edited(base, 1, 1)),
+        (4, "repeated"),
+        (8, "repeated"),
+    ]
     extras = ["class_id", "stays", "version", "group", "row"]
     kept = drop_near_duplicates(with_extras(frame(spark, TEXTS, rows), extras))
     assert_rows(kept, [(*row, *extras) for row in stay])
@@ -75,7 +92,9 @@ def test_an_empty_table_has_no_classes(spark):
 
 
 def test_the_prefix_is_shortened_just_until_the_target_recall():
-    prefixes = [LshForest(target_recall=recall).shortest_prefix(0.8) for recall in (0.99, 0.999, 0.9999)]
+    prefixes = [
+        LshForest(target_recall=recall).shortest_prefix(0.8) for recall in (0.99, 0.999, 0.9999)
+    ]
     assert prefixes == [8, 7, 6] and LshForest().shortest_prefix(0.6) == 2
     with pytest.raises(ValueError, match="cannot reach"):
         LshForest(trees=2).shortest_prefix(0.5)

@@ -36,7 +36,9 @@ def test_the_forward_sum_covers_every_segmentation():
     weights = np.log(np.random.default_rng(0).dirichlet(np.ones(len(NUMBERED)), size=2)).T
     words = ["a", "abababab", "x", "aaéaab", "中"]
     expected = [
-        np.logaddexp.reduce([weights[cut].sum(axis=0) for cut in segmentations(f" {word}".encode())])
+        np.logaddexp.reduce(
+            [weights[cut].sum(axis=0) for cut in segmentations(f" {word}".encode())]
+        )
         for word in words
     ]
     model = LanguageModel(Vocabulary.of(PIECES), ("one", "other"), weights)

@@ -21,7 +21,8 @@ def on_a_sphere(count):
 def in_clusters(count):
     random = np.random.default_rng(0)
     spreads = 10.0 ** (np.arange(count) % 40 % 4 - 2)[:, None]
-    return 1000 * random.normal(size=(40, 16))[np.arange(count) % 40] + spreads * random.normal(size=(count, 16))
+    centres = 1000 * random.normal(size=(40, 16))
+    return centres[np.arange(count) % 40] + spreads * random.normal(size=(count, 16))
 
 
 @pytest.mark.parametrize("scatter", [on_a_sphere, in_clusters])
@@ -30,7 +31,9 @@ def test_recall_against_brute_force_across_blocks(spark, scatter):
     table = frame(spark, VECTORS, enumerate(vectors.tolist()))
     search = CollisionSearch(index_block_rows=1200, query_block_rows=25)
     found = sorted(rows_of(nearest_neighbours(table, table.where("vec_id % 50 = 0"), 10, search)))
-    assert [row[:2] for row in found] == [(q, rank) for q in range(0, 3000, 50) for rank in range(1, 11)]
+    assert [row[:2] for row in found] == [
+        (q, rank) for q in range(0, 3000, 50) for rank in range(1, 11)
+    ]
     hits = 0
     for query, _, vector, score in found:
         distances = np.linalg.norm(vectors - vectors[query], axis=1)
@@ -42,13 +45,17 @@ def test_recall_against_brute_force_across_blocks(spark, scatter):
 def test_only_a_small_share_of_the_vectors_is_verified():
     vectors = on_a_sphere(8000)
     index = SortedProjections(vectors, CollisionSearch())
-    verified = [len(index.nearest(vectors[row], 10, np.arange(8000) == row)[0]) for row in range(20)]
+    verified = [
+        len(index.nearest(vectors[row], 10, np.arange(8000) == row)[0]) for row in range(20)
+    ]
     assert np.mean(verified) < 0.35 * len(vectors)
 
 
 def test_ties_go_to_the_smaller_id_among_many_copies(spark):
     table = frame(spark, VECTORS, [(number, [0.1, 0.7, -3.0]) for number in range(400)])
-    found = nearest_neighbours(table, table.where("vec_id = 1"), 3, CollisionSearch(index_block_rows=99))
+    found = nearest_neighbours(
+        table, table.where("vec_id = 1"), 3, CollisionSearch(index_block_rows=99)
+    )
     assert_rows(found, [(1, 1, 0, 0), (1, 2, 2, 0), (1, 3, 3, 0)])
 
 

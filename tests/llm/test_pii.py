@@ -83,7 +83,9 @@ def classifier(spark):
 def test_held_out_spans_are_added_and_harmless_text_is_left(classifier):
     texts, expected = zip(*(case for seed in range(100, 120) for case in sentences(seed)))
     spans = classifier.spans(pa.array(texts))
-    found = [[(kind, text[start:end]) for kind, start, end in own] for text, own in zip(texts, spans)]
+    found = [
+        [(kind, text[start:end]) for kind, start, end in own] for text, own in zip(texts, spans)
+    ]
     assert found == list(expected)
 
 

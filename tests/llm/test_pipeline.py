@@ -30,7 +30,8 @@ ROWS = [*CLEAN, UNLABELLED, *WITHOUT_LANGUAGE, *COPIES, LEAKED, row(60, PRIVATE)
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    frame(spark, "item_id long, text string", [(1, ITEM)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = frame(spark, "item_id long, text string", [(1, ITEM)])
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 

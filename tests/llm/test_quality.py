@@ -42,7 +42,9 @@ def test_held_out_junk_is_told_from_prose(model):
 
 def test_a_score_is_the_softmax_of_the_mean_embedding(model):
     texts = [example(2) + example(3)]
-    vector = np.mean([model.embeddings[bag.rows].mean(axis=0) for bag in model.bags(pa.array(texts))], 0)
+    vector = np.mean(
+        [model.embeddings[bag.rows].mean(axis=0) for bag in model.bags(pa.array(texts))], 0
+    )
     odds = np.exp(model.weights @ vector + model.biases)
     assert scores(model, texts) == pytest.approx([odds[1] / odds.sum()], abs=1e-4)
 
@@ -54,7 +56,8 @@ def test_a_score_does_not_depend_on_the_rest_of_its_batch(model):
 
 def test_the_end_of_a_very_long_text_counts(model):
     start = prose(3000, "start")
-    assert scores(model, [start + " | ".join(words(200_000, "end"))])[0] < 0.3 < scores(model, [start])[0]
+    whole, beginning = scores(model, [start + " | ".join(words(200_000, "end")), start])
+    assert whole < 0.3 < beginning
 
 
 def test_odd_rows_all_get_a_score(spark, model):

@@ -51,7 +51,9 @@ def test_quality_is_predicted_on_held_out_labels(spark, tables_root):
 def test_languages_are_predicted_on_held_out_documents(spark, folder, docs):
     found = queries.predicted_languages(spark, folder).collect()
     assert {row.doc_id: row.held_out for row in found} == {id_: fold(id_, 5) == 0 for id_ in docs}
-    assert np.mean([row.lang_pred == docs[row.doc_id]["lang"] for row in found if row.held_out]) > 0.95
+    assert np.mean(
+        [row.lang_pred == docs[row.doc_id]["lang"] for row in found if row.held_out]
+    ) > 0.95
 
 
 def test_shards_are_even_and_gapless(spark, folder, docs):
@@ -97,7 +99,9 @@ def test_nearest_embeddings_reach_the_recall(spark, folder):
         for id_, vector in zip(ids[ids % 100 == 0], vectors[ids % 100 == 0])
         for other in ids[np.argsort(np.linalg.norm(vectors - vector, axis=1))[1:11]]
     }
-    found = {(row.query_id, row.vec_id) for row in queries.nearest_embeddings(spark, folder).collect()}
+    found = {
+        (row.query_id, row.vec_id) for row in queries.nearest_embeddings(spark, folder).collect()
+    }
     assert len(found) == len(expected) and len(found & expected) >= 0.9 * len(expected)
 
 

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import prose, with_extras
-from tickfold.llm.secret_scan import Forest, common_words, find_candidates, fit_secret_model, scan_secrets
+from tickfold.llm.secret_scan import (
+    Forest,
+    common_words,
+    find_candidates,
+    fit_secret_model,
+    scan_secrets,
+)
 from tickfold.llm.vocabularies import vocabulary_path
 
 FILES = "doc_id long, path string, text string"
@@ -62,7 +68,9 @@ def test_candidates_are_placed_in_code_points_in_odd_rows(spark, model):
     text = f"😀é pw=hunter2!x key:{key} {'short words ' * 50_000}{long}"
     rows = [*[(None, None, text)] * 2, (1, "a", None), (2, "a", ""), (3, "a", prose(3, 0)[:15])]
     files = with_extras(frame(spark, FILES, rows), ["secret", "hits", "end", "probability"])
-    expected = [(text.index(own), text.index(own) + len(own), own) for own in ("hunter2!x", key, long)]
+    expected = [
+        (text.index(own), text.index(own) + len(own), own) for own in ("hunter2!x", key, long)
+    ]
     assert_rows(find_candidates(files).select("start", "end", "secret"), expected)
     assert (key,) in rows_of(scan_secrets(files, model, threshold=0).select("secret"))
 
@@ -70,7 +78,8 @@ def test_candidates_are_placed_in_code_points_in_odd_rows(spark, model):
 def test_the_forest_as_expressions_equals_the_trained_model(spark):
     points = np.random.default_rng(0).normal(size=(300, 3))
     rows = [(point.tolist(), float(point[0] * point[1] > point[2])) for point in points]
-    data = frame(spark, "x array<double>, label double", rows).withColumn("features", array_to_vector("x"))
+    table = frame(spark, "x array<double>, label double", rows)
+    data = table.withColumn("features", array_to_vector("x"))
     trained = RandomForestClassifier(numTrees=5, maxDepth=4, seed=0).fit(data)
     gap = Forest.of(spark, trained).probability(F.col("x")) - vector_to_array("probability")[1]
     assert trained.transform(data).agg(F.max(F.abs(gap))).first()[0] < 1e-12

@@ -49,7 +49,9 @@ def test_null_tied_and_repeated_rows_each_get_a_place(spark):
     given_rows = with_extras(frame(spark, TEXTS, rows), ["slot", "row", "key", "range", "position"])
     placed = assign_shards(given_rows, 3)
     assert Counter(rows_of(placed.select("doc_id", "text"))) == Counter(rows)
-    assert_rows(placed.select("slot", "shard", "position"), [(*divmod(n, 3), "position") for n in range(11)])
+    assert_rows(
+        placed.select("slot", "shard", "position"), [(*divmod(n, 3), "position") for n in range(11)]
+    )
 
 
 def test_an_empty_table_has_no_shards(spark):
@@ -60,4 +62,6 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(documents(spark, "abcdefghij"), 2), str(tmp_path / "out"))
     for shard in range(2):
         files = sorted(tmp_path.glob(f"out/shard={shard}/*.parquet"))
-        assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == [*range(5)]
+        assert [
+            slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()
+        ] == [*range(5)]

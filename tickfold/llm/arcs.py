@@ -8,7 +8,7 @@ from tickfold.llm.arrays import offsets_of
 
 
 class ArcIndex(NamedTuple):
-    """Four 64-bit masks per state mark its labels. An arc's number counts the set bits before it."""
+    """Four 64-bit masks mark a state's labels. An arc's number counts the set bits before it."""
 
     masks: np.ndarray
     arcs_before: np.ndarray

@@ -1,4 +1,4 @@
-"""Numpy and Arrow helpers for ragged arrays: flat values, with the offset at which each row starts."""
+"""Helpers for ragged arrays: flat values, with the offset at which each row starts."""
 
 import math
 

@@ -37,7 +37,9 @@ class WalkHasher:
         """
         shape = (_SAMPLINGS_PER_WALK, walks, _POSITIONS_PER_SAMPLING)
         places = (np.arange(shape[-1]) + random.random(shape)) / shape[-1]
-        return cls(width, odd_multipliers(random, 2 * width, walks), (places * 2 * width).astype(int))
+        return cls(
+            width, odd_multipliers(random, 2 * width, walks), (places * 2 * width).astype(int)
+        )
 
     @classmethod
     def calibrated(cls, width: int, edits: int, target_recall: float, seed: int) -> Self:

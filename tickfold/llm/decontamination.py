@@ -186,7 +186,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **search_options) -
     """The rows of `docs`, with all their columns, whose id `find_leaks` does not report."""
     leaks = find_leaks(docs, benchmark, **search_options)
     leaked = materialize(leaks.select("doc_id").distinct(), "contaminated")
-    return docs.join(broadcast_if_small(leaked), docs["doc_id"].eqNullSafe(leaked["doc_id"]), "anti")
+    return docs.join(
+        broadcast_if_small(leaked), docs["doc_id"].eqNullSafe(leaked["doc_id"]), "anti"
+    )
 
 
 def _search(texts: DataFrame, index: ItemIndex) -> DataFrame:

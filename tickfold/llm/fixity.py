@@ -23,9 +23,10 @@ _SHELVES = 4096
 
 @dataclass(frozen=True)
 class MerkleForest:
-    """One tree per replica. `levels[n]` holds the `replica`, path and `hash` of the nodes at depth n.
+    """One tree per replica.
 
-    The last level also has the other columns of `scan_extents`.
+    `levels[n]` holds the `replica`, path and `hash` of the nodes at depth n. The last level also
+    has the other columns of `scan_extents`.
     """
 
     replicas: list[str]

@@ -28,7 +28,8 @@ def salt(member: str) -> Column:
 
 def salts_used(member: str) -> Column:
     """Aggregate: the salts that occur in a group, as the bits of `salts`."""
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), salt(member))).alias("salts")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), salt(member))
+    return F.bit_or(bit).alias("salts")
 
 
 def join_salted(
@@ -45,7 +46,7 @@ def join_salted(
 
 
 def own_block(member: str, blocks: str) -> Column:
-    """The block, out of the number in the column `blocks`, that a member of a `group` is dealt to."""
+    """The block that a member of a `group` is dealt to, of as many as the column `blocks` says."""
     return F.pmod(F.xxhash64(member, "group"), F.col(blocks))
 
 

@@ -153,7 +153,9 @@ def _members(neighbourhoods: DataFrame, distinct: DataFrame, block_documents: in
     centres = neighbourhoods.select("least", "least").distinct()
     placed = neighbourhoods.union(centres).toDF("doc_id", "group").join(distinct, "doc_id")
     share = F.greatest(F.col("n_words") / _BLOCK_WORDS, F.lit(1 / block_documents))
-    return placed.select("group", "doc_id", "version", "copies", F.least(share, F.lit(1.0)).alias("share"))
+    return placed.select(
+        "group", "doc_id", "version", "copies", F.least(share, F.lit(1.0)).alias("share")
+    )
 
 
 def _with_texts(rows: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -172,7 +174,9 @@ def _settle_cores(members: DataFrame, texts: DataFrame, width: int, threshold: f
     """
     voters = (F.min_by("doc_id", F.xxhash64("doc_id", F.lit(seed))) for seed in range(_VOTERS))
     sizes = members.groupBy("group").agg(
-        F.ceil(F.sum("share")).alias("blocks"), F.array(*voters).alias("voters"), salts_used("doc_id")
+        F.ceil(F.sum("share")).alias("blocks"),
+        F.array(*voters).alias("voters"),
+        salts_used("doc_id"),
     )
     large = sizes.where(F.col("blocks") > 1)
     if large.isEmpty():
@@ -241,7 +245,9 @@ def _similarities(
     return common / (sizes[left, None] + sizes[right] - common)
 
 
-def _near_centre(rows: pa.RecordBatch, tiles: np.ndarray, width: int, least: float) -> pa.RecordBatch:
+def _near_centre(
+    rows: pa.RecordBatch, tiles: np.ndarray, width: int, least: float
+) -> pa.RecordBatch:
     """Whether each member is more than `least` similar to what most of its tile's voters have."""
     shingles, offsets = _number_shingles(rows["text"], width)
     sets = [np.unique(shingles[first:last]) for first, last in pairwise(offsets)]
@@ -256,7 +262,9 @@ def _near_centre(rows: pa.RecordBatch, tiles: np.ndarray, width: int, least: flo
     return pa.record_batch({"doc_id": rows["doc_id"], "settled": settled}).filter(~is_voter)
 
 
-def _verify(rows: pa.RecordBatch, tiles: np.ndarray, width: int, threshold: float) -> pa.RecordBatch:
+def _verify(
+    rows: pa.RecordBatch, tiles: np.ndarray, width: int, threshold: float
+) -> pa.RecordBatch:
     """Per linked document of these tiles: its links there, and a document that it is chained to."""
     shingles, offsets = _number_shingles(rows["text"], width)
     names = ("doc_id", "copies", "block", "low_block", "high_block")

@@ -133,7 +133,7 @@ class LanguageModel:
         return scores
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Each text's likeliest language and its posterior, all languages being equally expected."""
+        """Each text's likeliest language and its posterior, under a uniform prior."""
         names = pa.array([*self.languages, UNDETERMINED])
         best, posterior = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").fill_null(False))

@@ -92,7 +92,7 @@ class LshForest:
         return F.substring("signature", F.col("tree") * self.depth + 1, self.depth)
 
     def _search(self, leaves: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-        """Stored edges that span the candidate pairs of these tiles: at most one per leaf and tile."""
+        """Stored edges that span the candidate pairs of these tiles, one per leaf and tile."""
         certainty = self.target_recall / self.recall(threshold, self.shortest_prefix(threshold))
         agreement = assured_successes(self.trees * self.depth, threshold, certainty)
         signed = leaves.join(sets.select("doc_id", "signature"), "doc_id")

@@ -98,7 +98,7 @@ class SortedProjections:
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 10, search: CollisionSearch = CollisionSearch()
 ) -> DataFrame:
-    """For each query, the `k` nearest of `vectors` that the search finds, or all if there are fewer.
+    """Per query, the `k` nearest of `vectors` that the search finds, or all if there are fewer.
 
     Both tables have `vec_id` and `embedding`; other columns are ignored. Returns `query_id`, `rank`
     from 1, `vec_id` and `score`, the exact Euclidean distance. Ties go to the smaller id, and a

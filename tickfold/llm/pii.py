@@ -99,7 +99,8 @@ def fit_span_classifier(
     labels_only = SpanClassifier(np.array(accuracies), np.zeros(_FEATURE_BUCKETS), threshold)
 
     sample = candidates.orderBy(F.xxhash64("votes", "features")).limit(max_examples).toArrow()
-    votes, features = _matrix(sample["votes"], len(LABELERS)), _matrix(sample["features"], _FEATURES)
+    votes = _matrix(sample["votes"], len(LABELERS))
+    features = _matrix(sample["features"], _FEATURES)
     posteriors = sigmoid(labels_only.log_odds(sample["kind"].to_numpy(), votes, features))
     # A candidate that no labeler speaks for is an example of ordinary text.
     soft_labels = np.where((votes > 0).any(axis=1), posteriors, 0)
@@ -117,7 +118,7 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
 
 
 def mask_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame:
-    """Replace each span in `text` by its kind, such as `[EMAIL]`, and add the spans that were there.
+    """Replace each span in `text` by its kind, such as `[EMAIL]`, and add the former spans.
 
     Spans that overlap become one mark, of the first's kind. A text without spans, or a null one,
     stays exactly as it is.

@@ -57,7 +57,7 @@ _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 
 
 def base_spans(text: str) -> Iterator[Span]:
-    """The leftmost matches of each base pattern that do not overlap, less those that fail its check.
+    """Each base pattern's leftmost matches that do not overlap, less those that fail its check.
 
     Addresses are found from their "@" outwards, which keeps the search linear in a long word.
     """
@@ -113,7 +113,8 @@ CANDIDATE_KINDS = (
     CandidateKind(
         "phone_number",
         hint=r"[0-9]{3}[ .-][0-9]{4}",
-        pattern=r"(?:\+[0-9]{1,3} )?(?:\([0-9]{2,4}\) ?|\b[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}\b",
+        pattern=r"(?:\+[0-9]{1,3} )?(?:\([0-9]{2,4}\) ?|\b[0-9]{2,4}[ .-])"
+        r"[0-9]{3,4}[ .-][0-9]{4}\b",
         cues="phone tel telephone call mobile cell fax telefon téléphone teléfono",
         layout=r"\+.*|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}",
     ),

@@ -102,8 +102,9 @@ def fit_quality_model(
     the least. Without any example, the model scores every text 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
-    targets = known.agg(F.avg("quality").alias("target")).join(docs.select("doc_id"), "doc_id", "semi")
-    drawn = targets.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_examples)
+    targets = known.agg(F.avg("quality").alias("target"))
+    present = targets.join(docs.select("doc_id"), "doc_id", "semi")
+    drawn = present.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_examples)
     matched = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     sample = matched.groupBy("doc_id", "target").agg(F.min("text").alias("text"))
     examples = sample.toArrow().sort_by("doc_id")
@@ -116,8 +117,9 @@ def fit_quality_model(
         np.zeros(2, np.float32),
     )
     if len(goals):
-        epochs = [random.permutation(len(goals)) for _ in range(steps * batch_size // len(goals) + 1)]
-        batches = np.concatenate(epochs)[: steps * batch_size].reshape(steps, batch_size)
+        draws = steps * batch_size
+        epochs = [random.permutation(len(goals)) for _ in range(draws // len(goals) + 1)]
+        batches = np.concatenate(epochs)[:draws].reshape(steps, batch_size)
         _descend(model, ((texts.take(rows), goals[rows]) for rows in batches), learning_rate)
     return model
 

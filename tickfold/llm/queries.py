@@ -28,7 +28,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance of being of good quality, learned from three quarters of the labels."""
+    """Each document's chance of being good, learned from three quarters of the labels."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
     model = quality.fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     score = F.col("quality_score")
@@ -41,7 +41,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot in a reproducible shuffle into 16 shards of equal row counts."""
+    """Each document's shard and slot in a reproducible shuffle into 16 even shards."""
     content = F.col("text").cast("binary")
     digests = read_table(spark, data_dir, "documents").select(
         "doc_id",
@@ -105,7 +105,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
     matches = F.sort_array(F.collect_list(F.struct("item_id", "edits"))).alias("matches")
-    per_document = docs.select("doc_id").join(leaks.groupBy("doc_id").agg(matches), "doc_id", "left")
+    leaked = leaks.groupBy("doc_id").agg(matches)
+    per_document = docs.select("doc_id").join(leaked, "doc_id", "left")
     return per_document.select(
         "doc_id",
         F.col("matches").isNotNull().alias("contaminated"),

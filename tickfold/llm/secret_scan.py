@@ -39,7 +39,8 @@ def common_words(path: str, count: int = 1000) -> tuple[str, ...]:
     """`CODE_WORDS` and the first `count` whole words of a byte-level BPE vocabulary file."""
     ids = json.loads(Path(path).read_text(encoding="utf-8"))["model"]["vocab"]
     tokens = sorted(ids, key=ids.get)
-    return (*CODE_WORDS, *[token[1:] for token in tokens if re.fullmatch("Ġ[a-z]{3,}", token)][:count])
+    words = [token[1:] for token in tokens if re.fullmatch("Ġ[a-z]{3,}", token)]
+    return (*CODE_WORDS, *words[:count])
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,9 @@ class Forest:
             np.int32([max(node.split.featureIndex, 0) for node in saved]),
             np.array([sum(node.split.leftCategoriesOrThreshold, 0.0) for node in saved]),
             np.int32(children),
-            np.array([sum(node.impurityStats[1:]) / (sum(node.impurityStats) or 1) for node in saved]),
+            np.array(
+                [sum(node.impurityStats[1:]) / (sum(node.impurityStats) or 1) for node in saved]
+            ),
             model.getMaxDepth(),
         )
 
@@ -175,7 +178,9 @@ def fit_secret_model(
     secret are ignored. Unless both labels occur, there is no forest and nothing is removed.
     """
     columns = ["path", "secret", "before", "after", "is_secret"]
-    usable = findings.select(columns).where(F.col("is_secret").isNotNull() & (F.col("secret") != ""))
+    usable = findings.select(columns).where(
+        F.col("is_secret").isNotNull() & (F.col("secret") != "")
+    )
     drawn = usable.distinct().orderBy(F.xxhash64(*columns, F.lit(seed))).limit(max_examples)
     sample = materialize(drawn.withColumn("label", F.col("is_secret").cast("double")), "findings")
     count, secrets = sample.agg(F.count("*"), F.count_if("is_secret")).first()
@@ -199,7 +204,9 @@ def scan_secrets(files: DataFrame, model: SecretModel, threshold: float = 0.5) -
     if model.forest is None:
         return candidates.withColumn("probability", F.lit(1.0))
     described = with_costly_columns(candidates, {"values": model.features.values()})
-    scored = with_costly_columns(described, {"probability": model.forest.probability(F.col("values"))})
+    scored = with_costly_columns(
+        described, {"probability": model.forest.probability(F.col("values"))}
+    )
     return scored.where(F.col("probability") >= threshold).drop("values")
 
 
@@ -221,7 +228,9 @@ def _neighbouring_words() -> Column:
 def _weigh(sample: DataFrame, terms: Column, base_rate: float) -> dict[str, float]:
     """For the most telling terms, how far their share of secrets lies from `base_rate`."""
     uses = sample.select(F.explode(F.array_distinct(terms)).alias("term"), "label").groupBy("term")
-    counted = uses.agg(F.count("*").alias("uses"), F.sum(F.col("label") - base_rate).alias("excess"))
+    counted = uses.agg(
+        F.count("*").alias("uses"), F.sum(F.col("label") - base_rate).alias("excess")
+    )
     frequent = counted.where(F.col("uses") >= _MIN_TERM_USES)
     telling = frequent.orderBy(-F.abs("excess") / F.sqrt("uses"), "term").limit(_MAX_TERMS)
     return {row.term: row.excess / (row.uses + _MIN_TERM_USES) for row in telling.collect()}

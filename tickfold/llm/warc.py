@@ -128,7 +128,7 @@ class _Reader:
         self.read_record = self._read_member if is_compressed else self._read_plain
 
     def extents(self, start: int, stop: int) -> Iterator[tuple]:
-        """The records that begin from `start` to `stop`, and the damage that follows any of them."""
+        """The records that begin from `start` to `stop`, and the damage after any of them."""
         at = start and self._next_record(start)
         while at < self.size:
             if fields := self._fields_at(at):

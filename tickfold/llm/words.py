@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickfold.llm.arrays import bytes_of, mix, offsets_of, ranges
+from tickfold.llm.arrays import bytes_of, mix, ranges
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
