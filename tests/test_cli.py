@@ -92,8 +92,9 @@ def test_a_source_with_text_ids_runs_on_the_arrival_clock(spark, run, table, tmp
     rows = [(f"m-{price}", at(7), payload(price=price, timestamp="?")) for price in range(10, 41)]
     table("feed", "name string, sent timestamp, body binary", rows * 2)
     run(
-        "app --source parquet --option path=@/feed --schema `name`string,`sent`timestamp,`body`binary "
-        "--payload-column body --id-column name --time-column sent --arrival-clock --history @/past.csv "
+        "app --source parquet --option path=@/feed --arrival-clock --history @/past.csv "
+        "--schema `name`string,`sent`timestamp,`body`binary "
+        "--payload-column body --id-column name --time-column sent "
         "--symbol A --store @/store --closing-table @/closing --checkpoint @/checkpoint --once"
     )
     closing = spark.read.parquet(str(tmp_path / "closing"))

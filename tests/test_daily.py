@@ -73,7 +73,10 @@ def test_a_previous_place_may_lie_outside_the_top(spark):
 
 def test_a_month_holds_the_leaders_of_the_month_before(spark):
     def months(*returns):
-        return [one for own, length in zip(returns, (31, 28, 31)) for one in [*own, *[None] * 31][:length]]
+        return [
+            one
+            for own, length in zip(returns, (31, 28, 31)) for one in [*own, *[None] * 31][:length]
+        ]
 
     series = {
         "A": months([0.3, 0.4], [0.1, -0.5], [0.2]),

@@ -94,9 +94,14 @@ def test_text_lines_are_separate_messages_in_the_order_of_names_and_lines(spark,
     (tmp_path / "in" / "feed.1").write_bytes(b"\n".join(lines[200:]))
     (tmp_path / "in" / "feed").write_bytes(b"\n".join(lines[:200]))
     stream = message_stream(spark, "text", {"path": str(tmp_path / "in")})
-    small = {"spark.sql.files.maxPartitionBytes": "128", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    small = {
+        "spark.sql.files.maxPartitionBytes": "128",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
     with overriding(spark, small):
-        await_all([Runner(str(tmp_path / "state"), None).to_table("all", stream, f"{tmp_path}/out")])
+        await_all(
+            [Runner(str(tmp_path / "state"), None).to_table("all", stream, f"{tmp_path}/out")]
+        )
     messages = spark.read.parquet(f"{tmp_path}/out").orderBy("origin", "message_id").collect()
     assert [row.payload for row in messages] == lines
     assert len({row.message_id for row in messages}) == len(lines)
@@ -105,7 +110,9 @@ def test_text_lines_are_separate_messages_in_the_order_of_names_and_lines(spark,
 def test_any_columns_can_hold_a_message_and_its_id_may_be_text(spark):
     rows = [("m-1", 1, "x"), ("m-1", 1, "x"), ("m-2", 1, "x"), (None, 2, "y"), (None, 3, None)]
     columns = MessageColumns(payload="body", id="name", time="timestamp_seconds(sent)")
-    mapped = from_columns(frame(spark, "name string, sent int, body string", rows), columns).collect()
+    mapped = from_columns(
+        frame(spark, "name string, sent int, body string", rows), columns
+    ).collect()
     assert [row.origin for row in mapped] == [name for name, _, _ in rows]
     first, again, second, nameless, heartbeat_id = (row.message_id for row in mapped)
     assert first == again != second and nameless is not None and heartbeat_id is None

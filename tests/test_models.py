@@ -171,8 +171,12 @@ def test_profiles_of_many_symbols_are_fitted_on_all_of_them(spark):
 def test_no_mix_is_calmer_than_the_portfolio(spark, market, symbols_per_block):
     table = varied(market, 30).sort_index(axis=1)
     deviations = ((table - table.mean()) / np.sqrt(table.count() - 1)).fillna(0).to_numpy()
-    found = portfolio.min_variance_portfolio(closes(spark, market), symbols_per_block=symbols_per_block)
-    assert_rows(found.drop("weight", "portfolio_std"), zip(table.columns, table.count(), table.std()))
+    found = portfolio.min_variance_portfolio(
+        closes(spark, market), symbols_per_block=symbols_per_block
+    )
+    assert_rows(
+        found.drop("weight", "portfolio_std"), zip(table.columns, table.count(), table.std())
+    )
     weights, stds = np.array(rows_of(found.orderBy("symbol").select("weight", "portfolio_std"))).T
     assert weights.min() >= 0 and weights.sum() == pytest.approx(1)
     mix = deviations @ weights

@@ -126,7 +126,9 @@ def test_maintenance_removes_nothing_that_another_process_wrote(spark, tmp_path)
     store, before = PointStore(spark, str(foreign)), stored_files(foreign)
     for _ in range(2):
         store.maintain(keep_dates=1)
-        assert_rows(store.values().select("point_time", "value", "n_writes"), [(at(2 * DAY), 2.0, 1)])
+        assert_rows(
+            store.values().select("point_time", "value", "n_writes"), [(at(2 * DAY), 2.0, 1)]
+        )
     assert before < stored_files(foreign)
     assert set(store.obsolete_folders()) == {str(foreign / file.parent) for file in before}
 
@@ -202,7 +204,9 @@ def test_an_export_takes_up_a_write_that_came_late_and_one_that_broke_off(spark,
     shutil.copytree(tmp_path / "whole" / "_exported", tmp_path / "broken" / "_exported")
     for folder in (tmp_path / "whole", tmp_path / "broken"):
         unloadable = (4, [("line\nbreak", 1.0)])
-        assert export_lines(write_log(spark, *writes.values(), unloadable), str(folder)).count() == 4
+        assert export_lines(
+            write_log(spark, *writes.values(), unloadable), str(folder)
+        ).count() == 4
         expected = [(f"m v={number}.0 1709717400000000000",) for number in writes]
         assert_rows(spark.read.text(str(folder)).select("value"), expected)
 

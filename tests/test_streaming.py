@@ -102,7 +102,9 @@ def test_the_application_writes_both_series_and_sets_the_rest_aside(
     stream = inbox.deliver(*SESSION)
     await_all(app.start_market_app(stream, str(history_file), store, runner, side_path=side_path))
     assert_session_points(store)
-    assert all(len(list(write.glob("*.parquet"))) <= 2 for write in tmp_path.glob("points/*/write=*"))
+    assert all(
+        len(list(write.glob("*.parquet"))) <= 2 for write in tmp_path.glob("points/*/write=*")
+    )
 
     side_table = SideTable(spark, side_path)
     assert_rows(side_table.quarantined(), [(3, at(8), "bad_json", b"{", None)])
@@ -188,13 +190,18 @@ def test_one_unloadable_symbol_does_not_stop_the_application(inbox, runner, hist
     (tmp_path / "sent").mkdir()
     server = recording_server(tmp_path / "sent", [])
     await_all(app.start_market_app(inbox.deliver(rows), str(history_file), server, runner))
-    sent = [line for path in (tmp_path / "sent").iterdir() for line in path.read_text().split("\n")[1:]]
+    sent = [
+        line for path in (tmp_path / "sent").iterdir() for line in path.read_text().split("\n")[1:]
+    ]
     assert sorted(line.split(",")[0] for line in sent) == ["A_HISTORICAL", "time_seriesA"]
 
 
 def test_sessions_close_once_across_restarts(spark, inbox, runner, history_file, store, tmp_path):
     def rise(start, price):
-        return [message(start, start + 5, 100, delay=0), message(start + 1, start + 6, price, delay=0)]
+        return [
+            message(start, start + 5, 100, delay=0),
+            message(start + 1, start + 6, price, delay=0),
+        ]
 
     # An invalid message exactly an hour later keeps the first session going.
     runs = [
@@ -207,7 +214,9 @@ def test_sessions_close_once_across_restarts(spark, inbox, runner, history_file,
     for number, rows in enumerate(runs):
         rules = FeedRules(arrival_clock=True, quiet_seconds=60 if number >= 2 else None)
         options = {"rules": rules, "closing_path": path, "preview_rows": 0}
-        await_all(app.start_market_app(inbox.deliver(rows), str(history_file), store, runner, **options))
+        await_all(
+            app.start_market_app(inbox.deliver(rows), str(history_file), store, runner, **options)
+        )
     expected = [
         ("A", at(2 * HOUR + 6), 2, at(2 * HOUR + 15), 0.2, 4, 4, mean([*PAST, 0.1, 0.2])),
         ("A", at(DAY + 100), 1, at(DAY + 15), -0.5, 5, 5, mean([*PAST, 0.1, 0.2, -0.5])),
@@ -298,10 +307,13 @@ def test_on_a_shuffled_feed_each_message_is_in_its_windows_or_in_the_side_table(
 
 def test_late_messages_add_no_state_and_are_stored_at_once(spark, inbox, runner, store, tmp_path):
     stream = inbox.deliver([message(number, number, delay=99) for number in range(50)])
-    intake, table = Intake(stream, runner, UNFINISHED), BatchTable(spark, str(tmp_path), LIVE_RETURN)
+    intake = Intake(stream, runner, UNFINISHED)
+    table = BatchTable(spark, str(tmp_path / "returns"), LIVE_RETURN)
     (query,) = app.start_return_points(intake, store, table)
     await_all([query])
-    assert {state.numRowsTotal for one in query.recentProgress for state in one.stateOperators} == {0}
+    assert {
+        state.numRowsTotal for one in query.recentProgress for state in one.stateOperators
+    } == {0}
     assert intake.side_table.untimely().count() == 50
 
 

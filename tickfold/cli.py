@@ -148,7 +148,9 @@ def _open_feed(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Runner,
     return (
         message_stream(spark, args.source, dict(args.option), columns, args.schema),
         Runner(args.checkpoint, None if args.once else args.interval),
-        FeedRules(_window(args), args.max_delay, args.max_disorder, args.arrival_clock, quiet_seconds),
+        FeedRules(
+            _window(args), args.max_delay, args.max_disorder, args.arrival_clock, quiet_seconds
+        ),
     )
 
 
@@ -290,7 +292,9 @@ def build_parser() -> ArgumentParser:
     command("export", run_export, writes="write log", output="folder of exports")
     command("deliver", run_deliver, store="point store")
 
-    archive = command("archive", run_archive, messages="table of messages", archive="stored archive")
+    archive = command(
+        "archive", run_archive, messages="table of messages", archive="stored archive"
+    )
     archive.add_argument("--start-from", help="table of ticks that a new archive begins with")
 
     compact = command("compact", run_compact, store="point store")

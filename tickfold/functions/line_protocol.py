@@ -8,7 +8,8 @@ _SPECIAL_IN_MEASUREMENTS = ", "
 _SPECIAL_IN_NAMES = ", ="
 
 _NAME = r"(?:[^\\, =]++|\\.)++"
-_WELL_FORMED = rf"\A(?:[^\\, ]++|\\(?!,tag=).)++(?:,tag={_NAME})? (?:{_NAME}=[^, ]++,?)++ -?[0-9]++\z"
+_MEASUREMENT = r"(?:[^\\, ]++|\\(?!,tag=).)++"
+_WELL_FORMED = rf"\A{_MEASUREMENT}(?:,tag={_NAME})? (?:{_NAME}=[^, ]++,?)++ -?[0-9]++\z"
 
 
 def _escape(text: Column, special: str) -> Column:
@@ -50,8 +51,8 @@ def point_line(measurement: Column, tag: Column, fields: Column, time: Column) -
 def is_loadable(line: Column) -> Column:
     """Whether a database reads `line` as the one point that it was rendered from.
 
-    The protocol cannot escape a line break, takes a leading '#' for a comment, and lets a name's own
-    backslash escape the separator after it. Its times are 64-bit integers.
+    The protocol cannot escape a line break, takes a leading '#' for a comment, and lets a name's
+    own backslash escape the separator after it. Its times are 64-bit integers.
     """
     misread = line.rlike(r"[\r\n]|\A[#, ]|\\\\[, =]") | ~line.rlike(_WELL_FORMED)
     return ~misread & F.substring_index(line, " ", -1).try_cast("bigint").isNotNull()

@@ -41,11 +41,16 @@ class ArchiveTable:
     def add_feed(self, messages: DataFrame) -> None:
         """Add the valid ticks of `messages` that the table lacks, all at once or not at all.
 
-        They get unused ids that rise in the live order, so the archive orders them as the stream did.
+        They get unused ids that rise in the live order, so the archive orders them as the stream
+        did.
         """
-        filed = from_least(self.read().where("origin = 'feed'"), "source_id", messages, "message_id")
+        filed = from_least(
+            self.read().where("origin = 'feed'"), "source_id", messages, "message_id"
+        )
         new = parse_ticks(messages).join(filed, F.col("message_id") == F.col("source_id"), "anti")
-        new = materialize(new, "new-ticks").withColumns({"origin": F.lit("feed"), "ticks": F.lit(1)})
+        new = materialize(new, "new-ticks").withColumns(
+            {"origin": F.lit("feed"), "ticks": F.lit(1)}
+        )
         if count := new.count():
             numbered = with_running_totals(new, "origin", LIVE_TICK.order, ["ticks"])
             tick_id = F.col("running_ticks") - 1 + self._first_unused_id(count)
@@ -56,7 +61,7 @@ class ArchiveTable:
         return self._batches.read()
 
     def _first_unused_id(self, count: int) -> int:
-        """The start of `count` unused ids: above all others, or else in the highest gap that fits."""
+        """The start of `count` unused ids: above all others, or else in the last gap that fits."""
         parts = self.read().groupBy(F.shiftright("tick_id", 52))
         used = sorted(row[1:] for row in parts.agg(F.min("tick_id"), F.max("tick_id")).collect())
         bounds = [(None, -(2**63) - 1), *(used or [(0, 0)]), (2**63, None)]

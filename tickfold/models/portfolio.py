@@ -90,7 +90,9 @@ def _blend(
     """The parts of the symbols' weights that each pass contributed, and the variance of the mix."""
     mixes, shares, sources, passes = np.empty((0, len(calendar))), np.empty(0), [], []
     for number in range(_MAX_PASSES):
-        proposed = series.groupBy("block").applyInPandas(_proposer(calendar, mixes, shares), _PROPOSAL)
+        proposed = series.groupBy("block").applyInPandas(
+            _proposer(calendar, mixes, shares), _PROPOSAL
+        )
         passes.append(materialize(proposed, "proposals"))
         # No mix reaches less far in the direction of this one than the least of its symbols.
         variance = ((shares @ mixes) ** 2).sum()
@@ -129,7 +131,8 @@ def min_variance_portfolio(
     variance exceeds the least possible by at most the share `tolerance`.
     """
     symbol, close_return = Window.partitionBy("symbol"), F.col("close_return")
-    deviation = (close_return - F.avg(close_return).over(symbol)) / F.sqrt(F.count("*").over(symbol) - 1)
+    scale = F.sqrt(F.count("*").over(symbol) - 1)
+    deviation = (close_return - F.avg(close_return).over(symbol)) / scale
     deviations = varied_series(closes, min_days).withColumn("close_return", deviation)
     series = materialize(packed_series(deviations), "deviations")
     calendar = np.sort(series.select(F.explode("days")).distinct().toArrow()[0].to_numpy())
@@ -139,7 +142,8 @@ def min_variance_portfolio(
         block = F.pmod(F.xxhash64("symbol"), math.ceil(series.count() / symbols_per_block))
         parts, variance = _blend(series.withColumn("block", block), calendar, tolerance)
     nothing = series.select("symbol", F.lit(0.0).alias("weight"))
-    weights = reduce(DataFrame.union, parts, nothing).groupBy("symbol").agg(F.sum("weight").alias("weight"))
+    shares = reduce(DataFrame.union, parts, nothing)
+    weights = shares.groupBy("symbol").agg(F.sum("weight").alias("weight"))
     squares = F.aggregate("returns", F.lit(0.0), lambda total, value: total + value * value)
     return series.join(weights, "symbol").select(
         "symbol",

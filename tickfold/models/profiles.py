@@ -1,7 +1,7 @@
 """Risk profiles: k-means over where each symbol ranks in mean, deviation, skewness and kurtosis.
 
-A single run of k-means can end far from the best grouping. So Spark's k-means runs several times over
-all symbols, and the best centres are then settled until every group has a member.
+A single run of k-means can end far from the best grouping. So Spark's k-means runs several times
+over all symbols, and the best centres are then settled until every group has a member.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -89,7 +89,9 @@ def cluster_symbols(
     groups = min(groups, points.select(*RANKS).distinct().count())
     if groups <= 1:
         whole = points.agg(*(F.zeroifnull(F.avg(rank)) for rank in RANKS)).first()
-        return points.withColumns({"profile": F.lit(0), "distance": _distances(np.array([whole]))[0]})
+        return points.withColumns(
+            {"profile": F.lit(0), "distance": _distances(np.array([whole]))[0]}
+        )
 
     centres = _best_centres(points, groups, restarts)
     while True:

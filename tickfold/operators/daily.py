@@ -148,6 +148,7 @@ def ratio_strategy_backtest(closes: DataFrame, top: int = 10, min_days: int = 10
 
     # The broadcasts hold at most `top` rows per calendar month, and the window holds one.
     key, earned = ["month_start", "symbol"], F.zeroifnull("month_return")
+    has_entered = F.col("is_held") & F.col("was_held").isNull()
     results = (
         later(scores, 1, "is_candidate")
         .join(F.broadcast(months.select("month_start").distinct()), "month_start", "semi")
@@ -157,7 +158,7 @@ def ratio_strategy_backtest(closes: DataFrame, top: int = 10, min_days: int = 10
         .groupBy("month_start")
         .agg(
             F.count("is_held").cast("int").alias("n_held"),
-            F.count_if(F.col("is_held") & F.col("was_held").isNull()).cast("int").alias("n_entered"),
+            F.count_if(has_entered).cast("int").alias("n_entered"),
             F.avg(F.when(F.col("is_held"), earned)).alias("strategy_return"),
             F.avg(earned).alias("benchmark_return"),
         )

@@ -1,6 +1,6 @@
 """Checks for faults that no single row shows, and that would quietly bend the statistics."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.functions.clock import MINUTE, seconds_between, utc_date
@@ -17,7 +17,8 @@ def republished_ticks(ticks: DataFrame) -> DataFrame:
 
     Unlike a redelivery, each such message counts as a tick of its own in the windows. Messages are
     `matched_by` their 'id', and those without one by their 'content': time, prices and volume.
-    `differs` tells whether the messages of an id disagree on that content, and `ts` is the earliest.
+    `differs` tells whether the messages of an id disagree on that content, and `ts` is the
+    earliest.
     """
     content, has_id = F.struct("ts", *PRICES, "volume"), F.col("id").isNotNull()
     same = ticks.groupBy("id", "symbol", F.when(~has_id, content).alias("content"))
@@ -32,7 +33,9 @@ def republished_ticks(ticks: DataFrame) -> DataFrame:
     return published.where(F.col("n_messages") > 1).drop("content")
 
 
-def frozen_quotes(archive: DataFrame, min_seconds: int = 3 * MINUTE, min_ticks: int = 3) -> DataFrame:
+def frozen_quotes(
+    archive: DataFrame, min_seconds: int = 3 * MINUTE, min_ticks: int = 3
+) -> DataFrame:
     """The spells within a day in which a symbol kept ticking but its close never changed.
 
     A spell is a run of `min_ticks` or more consecutive ticks whose ends are `min_seconds` apart.
@@ -46,7 +49,9 @@ def frozen_quotes(archive: DataFrame, min_seconds: int = 3 * MINUTE, min_ticks:
     ends = F.posexplode(F.array("previous", F.struct(*ARCHIVE_ORDER, "close")))
     ticks = unchanged.select("symbol", ends).select("symbol", "pos", "col.*")
     marked = ticks.groupBy(closes.columns).agg((1 - F.max("pos")).alias("opens"))
-    numbered = with_running_totals(materialize(marked, "frozen"), "symbol", ARCHIVE_ORDER, ["opens"])
+    numbered = with_running_totals(
+        materialize(marked, "frozen"), "symbol", ARCHIVE_ORDER, ["opens"]
+    )
     spells = numbered.groupBy("symbol", "running_opens").agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),

@@ -1,9 +1,9 @@
 """Statistics of daily returns as they were known after each load.
 
 A restated value is never subtracted from running sums, which would leave its floating-point traces
-behind for good. Versions that last are accumulated. The loads at which a replaced version was current
-are cut into blocks whose lengths are powers of two, and each load merges the blocks that it lies
-in. So n versions give at most 2 n log n rows, however long each of them was current.
+behind for good. Versions that last are accumulated. The loads at which a replaced version was
+current are cut into blocks whose lengths are powers of two, and each load merges the blocks that it
+lies in. So n versions give at most 2 n log n rows, however long each of them was current.
 
 Only one row per load of a symbol meets in one task.
 """
@@ -43,11 +43,12 @@ def metrics_per_load(log: DataFrame, other_years: DataFrame | None = None) -> Da
     `other_years` are the `year_summaries` of years that were known before `log` and that it does
     not touch. They count in every row.
     """
-    arrives, value = F.col("level") == _ARRIVAL, F.col("value")
+    arrives = F.col("level") == _ARRIVAL
+    value = F.when(~arrives | F.col("replaced_at").isNull(), F.col("value"))
     blocks = version_blocks(log).groupBy("symbol", "level", "block").agg(
         F.max(F.when(arrives, F.col("loaded_at"))).alias("loaded_at"),
         F.count_if(arrives & F.col("is_first")).alias("n_days"),
-        Moments.of_group(F.when(~arrives | F.col("replaced_at").isNull(), value)).pack().alias("own"),
+        Moments.of_group(value).pack().alias("own"),
     )
     width = _width(F.greatest("level", F.lit(0)))
     covered = F.explode(F.sequence(F.col("block") * width, (F.col("block") + 1) * width - 1))
@@ -103,10 +104,10 @@ def _width(level: Column) -> Column:
 
 @cache
 def _merged_blocks() -> Column:
-    nothing = Moments.of_value(F.lit(None).cast("double")).pack()
-    return F.aggregate(
-        "blocks", nothing, lambda total, own: Moments.unpack(total).merge(Moments.unpack(own)).pack()
-    )
+    def merged(total: Column, own: Column) -> Column:
+        return Moments.unpack(total).merge(Moments.unpack(own)).pack()
+
+    return F.aggregate("blocks", Moments.of_value(F.lit(None).cast("double")).pack(), merged)
 
 
 @cache

@@ -134,8 +134,8 @@ def stream_session_close(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_recorded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the application once over text files of payloads, and list its returns with statistics.
 
-    A recording has no queue ids or arrival times. Every valid line is a tick, none is early or late,
-    and ticks of one second are taken in line order.
+    A recording has no queue ids or arrival times. Every valid line is a tick, none is early or
+    late, and ticks of one second are taken in line order.
     """
     folder = scratch_folder(spark, "recording")
     write_recording(read_table(spark, data_dir, "tick_messages"), f"{folder}/lines")

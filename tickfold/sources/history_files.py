@@ -50,7 +50,9 @@ def load_history(
     firsts = blocks.groupBy("path", "block_start").agg(
         *(F.min_by(value, "serial").alias(name) for name, value in traits.items())
     )
-    files = firsts.groupBy("path").agg(*(F.min_by(name, "block_start").alias(name) for name in traits))
+    files = firsts.groupBy("path").agg(
+        *(F.min_by(name, "block_start").alias(name) for name in traits)
+    )
     headers = materialize(files.withColumn("symbol", _place_of(symbol)[0]), "history-headers")
 
     def kept(some: DataFrame, of_headers: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ def read_history_lines(spark: SparkSession, path: str, symbol: str | None = None
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
-    """Each `line` with its `path` and `block_start`. A line ends at LF or CR LF, not at CR alone."""
+    """Each `line` with its `path` and `block_start`. Lines end at LF or CR LF, not at CR alone."""
     text = F.col("value")
     line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
@@ -117,7 +119,7 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _place_of(symbol: str | None) -> tuple[Column, Column]:
-    """The symbol of the file at `path`, unless it is given, and its name in that symbol's folder."""
+    """The symbol of the file at `path`, unless given, and its name in that symbol's folder."""
 
     def unescape(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

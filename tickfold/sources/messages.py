@@ -111,7 +111,9 @@ def _file_block() -> Column:
 
 
 def _batch_partition() -> Column:
-    return F.concat_ws(" ", F.unix_micros(F.current_timestamp()), F.lpad(F.spark_partition_id(), 6, "0"))
+    return F.concat_ws(
+        " ", F.unix_micros(F.current_timestamp()), F.lpad(F.spark_partition_id(), 6, "0")
+    )
 
 
 def _count_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -126,7 +126,7 @@ class PointStore:
         self._append(points.join(applied, write, "left_anti"))
 
     def values(self) -> DataFrame:
-        """One row per point and field: `value`, its `write_id` if any, and the stored `n_writes`."""
+        """Per point and field: `value`, its `write_id` if it has one, and the stored `n_writes`."""
         return settle(self._read(), F.count("*").alias("n_writes"))
 
     def points(self) -> DataFrame:
@@ -157,7 +157,7 @@ class PointStore:
         return values.drop("write_id")
 
     def maintain(self, keep_dates: int | None = None) -> DataFrame:
-        """Compact the dates with new writes, and expire all but the latest `keep_dates` with a value.
+        """Compact dates with new writes, and expire all but the latest `keep_dates` with a value.
 
         A date changes by one rename, so a run that broke off loses nothing and can be repeated.
         Each value keeps its version, so later writes settle as they would have without it. The
@@ -174,7 +174,9 @@ class PointStore:
         touched = {day for day, names in current.items() if not _is_compact(names)}
         examined = self.on(*(touched if keep_dates is None else current))
         counts = F.sum("n_writes").alias("n_written"), F.count("*").alias("n_settled")
-        before = materialize(_dated(examined.values()).groupBy(_SERIES_DAY).agg(*counts), "store-days")
+        before = materialize(
+            _dated(examined.values()).groupBy(_SERIES_DAY).agg(*counts), "store-days"
+        )
 
         latest = before.select("point_date").distinct().orderBy(F.desc("point_date"))
         kept = [row.point_date for row in latest.take(keep_dates)] if keep_dates else []
@@ -216,7 +218,9 @@ class PointStore:
                 current[folder.removeprefix("point_date=")].add(name)
         for day, names in current.items():
             lists = (self._folder(day, name) / _REPLACES for name in names if not _is_write(name))
-            replaced[day] = names & set(chain(*(own.read_bytes().decode().split() for own in lists)))
+            replaced[day] = names & set(
+                chain(*(own.read_bytes().decode().split() for own in lists))
+            )
             names -= replaced[day] | {name for name in names if name.startswith("expired=")}
         return {day: names for day, names in current.items() if names}, replaced
 
@@ -232,7 +236,9 @@ class PointStore:
         """Write `points` into a hidden folder, by date."""
         staged = self._root.new_folder("_staged")
         writer = _dated(_with_version(points)).write.partitionBy("point_date")
-        writer.options(maxRecordsPerFile=points_per_file or 0, **PLAIN_LOCAL_FILES).parquet(staged.path)
+        writer.options(
+            maxRecordsPerFile=points_per_file or 0, **PLAIN_LOCAL_FILES
+        ).parquet(staged.path)
         return staged
 
     def _publish(self, staged: Location, day: str, kind: str) -> None:

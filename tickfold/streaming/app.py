@@ -98,7 +98,7 @@ def start_return_points(intake: Intake, sink: PointSink, table: BatchTable) -> l
 def start_historical_metrics(
     intake: Intake, history_path: str, sink: PointSink, table: BatchTable
 ) -> list[StreamingQuery]:
-    """Write every live return's statistics as a point, and to a `table` of `RETURN_WITH_STATISTICS`."""
+    """Write each return's statistics as a point, and to a `table` of `RETURN_WITH_STATISTICS`."""
     statistics = RunningStatistics(intake.spark, intake.runner)
     statistics.start_from(lambda: load_history(intake.spark, history_path))
 

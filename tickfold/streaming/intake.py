@@ -21,7 +21,9 @@ from tickfold.streaming.runner import Runner, await_all
 # Starts the queries of a job on a stream of decoded messages.
 Job = Callable[[DataFrame], list[StreamingQuery]]
 
-_SET_ASIDE = "message_id bigint, published_at timestamp, reason string, payload binary, origin string"
+_SET_ASIDE = (
+    "message_id bigint, published_at timestamp, reason string, payload binary, origin string"
+)
 _DECODED = (
     "message_id bigint, origin string, published_at timestamp, symbol string, ts timestamp, "
     "id string, open double, high double, low double, close double, volume double, "
@@ -124,7 +126,9 @@ class Intake:
         return [
             self.runner.for_each_batch("intake", self._messages, self._take),
             *queries,
-            self.runner.for_each_batch("pulse", pulse, lambda *_: self._tend(queries, reach_seconds)),
+            self.runner.for_each_batch(
+                "pulse", pulse, lambda *_: self._tend(queries, reach_seconds)
+            ),
         ]
 
     def _drain(self, start_job: Callable[[], list], reach_seconds: int) -> list[StreamingQuery]:
@@ -151,10 +155,14 @@ class Intake:
             if summary.set_aside:
                 left_out = staged.where(F.col("objection").isNotNull())
                 reason = F.col("objection").alias("reason")
-                messages = left_out.select("message_id", "published_at", reason, "payload", "origin")
+                messages = left_out.select(
+                    "message_id", "published_at", reason, "payload", "origin"
+                )
                 self.side_table.add(messages, number)
             if summary.behind:
-                _log.warning("batch %d: set %d messages aside as out of order", number, summary.behind)
+                _log.warning(
+                    "batch %d: set %d messages aside as out of order", number, summary.behind
+                )
             # A restart reads both times back from the staged batches, so the latest must stay.
             if summary.last_message == self._clock > before:
                 earlier = [own for own in self._batches.own_batches() if own < number]
@@ -202,7 +210,7 @@ class Intake:
             self._clock = closing
 
     def _tend(self, queries: list[StreamingQuery], reach_seconds: int) -> None:
-        """Close the windows of a quiet feed, and remove the staged batches that the job has read."""
+        """Close a quiet feed's windows, and remove the staged batches that the job has read."""
         with self._lock:
             silence = time.monotonic() - self._last_active
             if self.rules.quiet_seconds is not None and silence >= self.rules.quiet_seconds:

@@ -22,7 +22,7 @@ _DAY = f"symbol string, date date, first {_TICK}, last {_TICK}"
 
 
 class QuoteTable:
-    """Per symbol, the first and last tick and the tick count of its latest day, stored at `path`."""
+    """The first and last tick and the tick count of each symbol's latest day, stored at `path`."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.versions = BatchTable(spark, path, f"{_DAY}, n_ticks bigint")
@@ -50,7 +50,9 @@ def start_latest_quotes(
     watermark. A late tick can change the day's open but never a newer price. The ids are kept in
     blocks of bounded size, and only until their symbol has a later day.
     """
-    id_sets = runner.state(messages.sparkSession, "day-ids", f"{_DAY}, block bigint, ids array<int>")
+    id_sets = runner.state(
+        messages.sparkSession, "day-ids", f"{_DAY}, block bigint, ids array<int>"
+    )
 
     def upsert(ticks: DataFrame, batch: int) -> None:
         date, block = utc_date(F.col("ts")).alias("date"), id_block("message_id").alias("block")
@@ -66,7 +68,10 @@ def start_latest_quotes(
         n_ticks = F.sum(F.size("ids")).alias("n_ticks")
         days = stored.groupBy("symbol", "date").agg(*end_ticks("first", "last"), n_ticks)
         day = F.max_by(F.struct("date", "first", "last", "n_ticks"), "date").alias("day")
-        quotes.versions.append_snapshot(days.groupBy("symbol").agg(day).select("symbol", "day.*"), batch)
+        quotes.versions.append_snapshot(
+            days.groupBy("symbol").agg(day).select("symbol", "day.*"), batch
+        )
 
     ticks = decoded(messages).where(is_valid() & (F.col("ts") <= F.col("published_at")))
-    return [runner.for_each_batch("quotes", ticks.select(*MARKET_TICK.order, "symbol", *SIDES), upsert)]
+    narrow = ticks.select(*MARKET_TICK.order, "symbol", *SIDES)
+    return [runner.for_each_batch("quotes", narrow, upsert)]

@@ -44,7 +44,9 @@ class SessionCloser:
             F.col("close_return").alias("last_close_return"),
             *figures,
         )
-        later = F.filter(F.lit(ends).cast("array<bigint>"), lambda end: end >= F.unix_micros("last_seen"))
+        later = F.filter(
+            F.lit(ends).cast("array<bigint>"), lambda end: end >= F.unix_micros("last_seen")
+        )
         sessions = (
             new.unionByName(carried.drop("session_end"))
             .withColumn("session_end", F.timestamp_micros(F.array_min(later)))

@@ -57,10 +57,12 @@ class RunningStatistics:
         self._snapshots.append(start, 0)
 
     def advance(self, returns: DataFrame, batch: int) -> DataFrame:
-        """Add a micro-batch of live returns, and give each of them with the statistics `as_of` it."""
+        """Add a micro-batch of live returns, and give each with the statistics `as_of` it."""
         snapshot = batch + 1
         carried = _latest(self._snapshots.read_snapshot(before=snapshot))
-        columns = [name for name in StructType.fromDDL(LIVE_RETURN).names if name in returns.columns]
+        columns = [
+            name for name in StructType.fromDDL(LIVE_RETURN).names if name in returns.columns
+        ]
         in_order = Window.partitionBy("symbol").orderBy("window_end")
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         running = continue_moments(carried, returns.select(columns)).select(

@@ -21,7 +21,9 @@ Watcher = Callable[[DataFrame, str, Runner, FeedRules], Queries]
 
 
 def _of_messages(
-    results: Callable[[DataFrame, FeedRules], DataFrame], reach_seconds: int, on_arrival: bool = False
+    results: Callable[[DataFrame, FeedRules], DataFrame],
+    reach_seconds: int,
+    on_arrival: bool = False,
 ) -> Watcher:
     def start(messages: DataFrame, path: str, runner: Runner, rules: FeedRules) -> Queries:
         intake = Intake(messages, runner, rules.on_arrival() if on_arrival else rules)
