@@ -31,8 +31,9 @@ _ASSIGNMENT = r"""[=:] ?["']?"""
 # Eight or more characters that are assigned to something, or sixteen of a token's alphabet.
 _CANDIDATE = rf"""{_ASSIGNMENT}[!#-&*+\-.-9?A-Z^_a-~]{{8,}}+|[\w+/-]{{16,}}+"""
 _CONTEXT_WORDS, _CONTEXT_CHARACTERS = 3, 48
-# The words and path parts that get a weight: at most this many, each seen at least this often.
-_MAX_TERMS, _MIN_TERM_USES = 256, 5
+# A word or path part gets a weight only if chance would hardly give it one so far from zero.
+_MIN_DEVIATIONS = 3.5
+_MAX_TERMS = 256
 
 
 def common_words(path: str, count: int = 1000) -> tuple[str, ...]:
@@ -226,14 +227,13 @@ def _neighbouring_words() -> Column:
 
 
 def _weigh(sample: DataFrame, terms: Column, base_rate: float) -> dict[str, float]:
-    """For the most telling terms, how far their share of secrets lies from `base_rate`."""
-    uses = sample.select(F.explode(F.array_distinct(terms)).alias("term"), "label").groupBy("term")
-    counted = uses.agg(
-        F.count("*").alias("uses"), F.sum(F.col("label") - base_rate).alias("excess")
-    )
-    frequent = counted.where(F.col("uses") >= _MIN_TERM_USES)
-    telling = frequent.orderBy(-F.abs("excess") / F.sqrt("uses"), "term").limit(_MAX_TERMS)
-    return {row.term: row.excess / (row.uses + _MIN_TERM_USES) for row in telling.collect()}
+    """For the terms that tell most, how far their share of secrets lies from `base_rate`."""
+    uses = sample.select(F.explode(F.array_distinct(terms)).alias("term"), "label")
+    weight = F.avg("label") - base_rate
+    deviations = F.abs(weight) * F.sqrt(F.count("*") / (base_rate * (1 - base_rate)))
+    weighed = uses.groupBy("term").agg(weight.alias("weight"), deviations.alias("deviations"))
+    telling = weighed.where(F.col("deviations") >= _MIN_DEVIATIONS)
+    return dict(telling.orderBy(F.desc("deviations"), "term").drop("deviations").take(_MAX_TERMS))
 
 
 def _extremes(terms: Column, weights: Mapping[str, float]) -> tuple[Column, Column]:
