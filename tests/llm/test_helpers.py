@@ -5,6 +5,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -57,6 +58,13 @@ def test_added_columns_replace_their_namesakes_and_keep_all_others(spark):
     assert tuple(sized.orderBy("doc_id").tail(1)[0]) == (1, None, "_0", "a.b", "twice", "twice", 7)
 
 
+def test_a_kernel_never_sees_broken_utf8(spark):
+    # The bytes are broken on purpose.
+    broken = spark.range(1).select(F.lit(b"A\xff").cast("string").alias("text"))
+    lowered = annotate(broken, "text", lambda texts: [pc.utf8_lower(texts)], "text string")
+    assert lowered.first().text == "a\ufffd"
+
+
 def test_a_kernel_gets_batches_of_bounded_size(spark):
     rows = spark.range(40, numPartitions=1).withColumn(
         "text", F.repeat(F.lit("x"), BATCH_BYTES // 8)

@@ -4,13 +4,13 @@ import hashlib
 import zlib
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from tests.comparing import assert_rows
-from tests.llm.test_jaccard_join import brute_force
+from tests.comparing import assert_rows, assert_same
 from tests.llm.test_pii import plain_base_spans
 from tickfold.llm import queries
 from tickfold.llm.pii_patterns import BASE_KINDS
@@ -64,11 +64,11 @@ def test_shards_are_even_and_gapless(spark, folder, docs):
     assert_rows(shards.select("slot", "shard"), [divmod(number, 16) for number in range(len(docs))])
 
 
-def test_classes_match_all_pairs(spark, folder, docs):
-    ids = sorted(docs)
-    expected = brute_force([docs[id_]["text"] for id_ in ids])
-    found = queries.near_duplicate_classes(spark, folder)
-    assert_rows(found, [(ids[own], ids[least], links) for own, least, links in expected])
+def test_classes_match_their_sql(spark, folder):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        expected = connection.sql(queries.NEAR_DUPLICATE_CLASSES_SQL).to_arrow_table()
+    assert_same(queries.near_duplicate_classes(spark, folder), expected)
 
 
 def test_token_digests_match_the_library(spark, folder, docs):

@@ -46,7 +46,7 @@ def test_shard_and_slot_follow_from_the_rank_across_many_ranges(spark):
 
 def test_null_tied_and_repeated_rows_each_get_a_place(spark):
     rows = [(None, None), (1, "x" * 10**6), (1, ""), *[(2, "same")] * 8]
-    given_rows = with_extras(frame(spark, TEXTS, rows), ["slot", "row", "key", "range", "position"])
+    given_rows = with_extras(frame(spark, TEXTS, rows), ["slot", "row", "key", "a.b", "position"])
     placed = assign_shards(given_rows, 3)
     assert Counter(rows_of(placed.select("doc_id", "text"))) == Counter(rows)
     assert_rows(

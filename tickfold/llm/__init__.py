@@ -4,6 +4,7 @@ Nothing else in the library imports this package. Its operators share three rule
 
 - An operator that adds columns keeps every input row and column. An input column that has the
   name of an added one is replaced by it.
-- Texts are always processed whole, and a null text counts as an empty one.
+- Texts are always processed whole, and a null text counts as an empty one. Where words or spans
+  are sought, bytes that are not UTF-8 count as U+FFFD.
 - Intermediate tables are written under `spark.checkpoint.dir`, so they outlive lost executors.
 """

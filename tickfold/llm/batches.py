@@ -40,7 +40,9 @@ def map_batches(rows: DataFrame, kernel: Kernel, schema: str | StructType) -> Da
                 ]
                 yield pa.record_batch(columns, names)
 
-    return rows.mapInArrow(task, schema)
+    last, kind = rows.dtypes[-1]
+    valid = rows.withColumn(last, F.make_valid_utf8(last)) if kind == "string" else rows
+    return valid.mapInArrow(task, schema)
 
 
 def annotate(rows: DataFrame, source: Column | str, kernel: Kernel, added: str) -> DataFrame:

@@ -162,7 +162,7 @@ def _with_texts(rows: DataFrame, members: DataFrame, texts: DataFrame) -> DataFr
     """Add the text to `rows`, which are some of `members`. No other text is shuffled."""
     key = ["doc_id", "version"]
     wanted = texts.join(broadcast_if_small(members.select(key)), key, "semi").distinct()
-    return rows.join(wanted, key)
+    return rows.join(wanted.withColumn("text", F.make_valid_utf8("text")), key)
 
 
 def _settle_cores(members: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:

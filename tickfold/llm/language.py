@@ -136,9 +136,10 @@ class LanguageModel:
         """Each text's likeliest language and its posterior, under a uniform prior."""
         names = pa.array([*self.languages, UNDETERMINED])
         best, posterior = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").fill_null(False))
+        lowered = pc.utf8_lower(texts)
+        lettered = np.flatnonzero(pc.match_substring_regex(lowered, r"\pL").fill_null(False))
         if self.languages and len(lettered):
-            words, offsets = split_words(pc.utf8_lower(texts.take(lettered)), NON_LETTERS)
+            words, offsets = split_words(lowered.take(lettered), NON_LETTERS)
             distinct = words.dictionary_encode()
             numbers = distinct.indices.to_numpy().astype(np.intp)
             by_word = self.log_likelihoods(distinct.dictionary).T.copy()

@@ -59,7 +59,7 @@ class QualityModel:
         An average could not otherwise tell that a text repeats words that training never saw.
         """
         shift = np.uint32(33 - len(self.embeddings).bit_length())
-        wide = bytes_of(texts)[0].tobytes().decode(errors="replace").encode("utf-32-le")
+        wide = bytes_of(texts)[0].tobytes().decode().encode("utf-32-le")
         offsets = offsets_of(pc.utf8_length(texts).fill_null(0).to_numpy())
         for _, hashes in _ngrams(np.frombuffer(wide, np.uint32), offsets, CHARACTER_NGRAMS):
             yield Bag(hashes >> shift, offsets)

@@ -4,6 +4,8 @@ The tables are `<data_dir>/<name>.parquet`: `documents` (doc_id, text, lang, sou
 `labels` (doc_id, quality), `benchmark` (item_id, text) and `embeddings` (vec_id, embedding).
 """
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from tickfold.llm.word_bpe import WordBpe
 SHARDS = 16
 GOOD_QUALITY = 0.7
 
+# DuckDB SQL that states the result of `near_duplicate_classes`.
+NEAR_DUPLICATE_CLASSES_SQL = Path(__file__).with_name("near_duplicate_classes.sql").read_text()
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a corpus table, which is a file or a folder of files."""

@@ -73,8 +73,7 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    kept = rows.drop("row_number", "shard", "slot").columns
-    whole = F.struct(*(rows[rows.columns.index(name)] for name in kept))
+    whole = F.struct("*").dropFields("row_number", "shard", "slot")
     numbered, total = _number(rows.select(whole.alias("row"), F.struct(*order_by).alias("key")))
     permutation = FeistelPermutation(total, seed)
 
