@@ -75,8 +75,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Pack all columns but `text` into `others`, where no column of an operator replaces them."""
-    others = (docs[at] for at, name in enumerate(docs.columns) if name != "text")
-    return docs.select(F.struct(*others).alias("others"), "text")
+    return docs.select(F.struct("*").dropFields("text").alias("others"), "text")
 
 
 def _restore(rows: DataFrame, like: DataFrame, **changed) -> DataFrame:
