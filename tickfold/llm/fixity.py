@@ -1,8 +1,9 @@
 """A fixity audit of the replicas of a WARC collection, by Merkle trees.
 
-The records of a replica are hashed into ordered ranges of offsets, the ranges into their file, the
-files into shelves, and the shelves into one root. Equal roots prove the replicas equal. Otherwise
-the audit follows only the nodes that differ, and compares only the records under those.
+The records of a replica are hashed into ordered ranges of offsets, those into longer spans, the
+spans into their file, the files into shelves, and the shelves into one root. Equal roots prove the
+replicas equal. Otherwise the audit follows only the nodes that differ, and compares only the
+records under those.
 """
 
 from collections.abc import Mapping
@@ -16,9 +17,10 @@ from tickfold.llm.warc import scan_extents
 from tickfold.storage.files import materialize
 
 # The path from the root to a record. A node at depth n is named by the first n of these columns.
-PATH = ("shelf", "file", "range", "offset")
+PATH = ("shelf", "file", "span", "range", "offset")
 
 _SHELVES = 4096
+_RANGES_PER_SPAN = 256
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,7 @@ def build_forest(
     """Read the folder of each named replica once, and store its tree.
 
     A record belongs to the range of `range_bytes` in which it starts. That bounds a range's
-    children, and a file of the customary gigabyte has about 4,000 ranges.
+    children, and even a file of a terabyte has only about 16,000 spans.
     """
     scans = (
         scan_extents(spark, folder).withColumn("replica", F.lit(name))
@@ -64,6 +66,7 @@ def build_forest(
     )
     places = {
         "shelf": F.pmod(F.xxhash64("file"), F.lit(_SHELVES)),
+        "span": F.expr(f"offset div {range_bytes * _RANGES_PER_SPAN}"),
         "range": F.expr(f"offset div {range_bytes}"),
     }
     extents = reduce(DataFrame.union, scans).withColumns(places).withColumnRenamed("digest", "hash")
