@@ -107,6 +107,20 @@ def test_text_lines_are_separate_messages_in_the_order_of_names_and_lines(spark,
     assert len({row.message_id for row in messages}) == len(lines)
 
 
+def test_rows_without_ids_are_numbered_and_take_the_time_that_is_asked_for(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "feed").write_text("same\nsame")
+    sources = [
+        ("text", {"path": str(tmp_path / "in")}, "_metadata.file_modification_time"),
+        ("rate-micro-batch", {"rowsPerBatch": "2"}, "current_timestamp()"),
+    ]
+    for name, options, time in sources:
+        stream = message_stream(spark, name, options, MessageColumns("'same'", time=time))
+        await_all([Runner(f"{tmp_path}/state", None).to_table(name, stream, f"{tmp_path}/{name}")])
+        timed = spark.read.parquet(f"{tmp_path}/{name}").dropna(subset="published_at")
+        assert timed.select("message_id").distinct().count() == 2
+
+
 def test_any_columns_can_hold_a_message_and_its_id_may_be_text(spark):
     rows = [("m-1", 1, "x"), ("m-1", 1, "x"), ("m-2", 1, "x"), (None, 2, "y"), (None, 3, None)]
     columns = MessageColumns(payload="body", id="name", time="timestamp_seconds(sent)")

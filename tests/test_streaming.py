@@ -372,6 +372,18 @@ def test_a_late_tick_changes_the_open_but_not_the_price(spark, inbox, runner, tm
     assert_rows(quotes.read(), [("A", at(DAY + 2 * HOUR), 2, 110.0, 100.0, 0.1, 2)])
 
 
+def test_quotes_are_the_same_when_batches_come_in_reverse(
+    spark, inbox, runner, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("tickfold.streaming.quotes._BATCHES_PER_FOLD", 2)
+    rows = [message(hour * 50_000, hour * HOUR, 100 + hour) for hour in range(-24, 6)]
+    overlapping = [rows[start : start + 28] for start in (27, 25, 20, 10, 0)]
+    quotes = QuoteTable(spark, str(tmp_path / "quotes"))
+    await_all(start_latest_quotes(inbox.deliver(*overlapping), quotes, runner))
+    assert_rows(quotes.read(), [("A", at(5 * HOUR), 250_000, 105.0, 91.0, 14 / 91, 15)])
+    assert len(list(tmp_path.glob("checkpoint/carried/recent-ids/batch=*"))) == 1
+
+
 def test_gaps_are_found_once_across_batches_and_restarts(spark, inbox, runner, tmp_path):
     def signs(*seconds):
         return [(int(second), at(second), "A", None) for second in seconds]

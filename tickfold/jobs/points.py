@@ -26,6 +26,10 @@ from tickfold.storage.files import materialize
 from tickfold.storage.point_server import POINTS_PER_WRITE
 from tickfold.storage.point_store import PointStore
 
+_EXPORTED_LINE = (
+    "write_id bigint, series_key string, field_names string, time_ns bigint, line string"
+)
+
 
 def reconcile_returns(
     archive: DataFrame, store: PointStore, window: SlidingWindow = DEFAULT_WINDOW
@@ -95,14 +99,13 @@ def publish_daily_metrics(daily_log: DataFrame, store: PointStore) -> None:
 def export_lines(
     writes: DataFrame, path: str, points_per_file: int = POINTS_PER_WRITE
 ) -> DataFrame:
-    """Export a write log as text files under `path`, and return the lines of the whole log.
+    """Export a write log as text files under `path`, and return all lines exported so far.
 
     Each export is a numbered folder with the writes that no earlier one has, in the order of their
     ids. The hidden table `_exported` lists them and is written first, so an export that broke off
     is completed by the next. A line that a database would misread is in that table only.
     """
-    lines = materialize(write_log_lines(writes), "lines")
-    ledger = BatchTable(writes.sparkSession, f"{path}/_exported", "write_id bigint, line string")
+    ledger = BatchTable(writes.sparkSession, f"{path}/_exported", _EXPORTED_LINE)
     exports = BatchTable(writes.sparkSession, path, "line string", "text")
 
     def write_latest() -> None:
@@ -110,11 +113,11 @@ def export_lines(
         limit = {"maxRecordsPerFile": points_per_file}
         exports.append(in_order.select("line"), ledger.last_batch(), limit)
 
-    new = lines.select("write_id", "line")
     if ledger.last_batch() is not None:
         write_latest()
-        new = new.join(from_least(ledger.read(), "write_id", lines, "write_id"), "write_id", "anti")
-    if not new.isEmpty():
-        ledger.append(new)
+    exported = from_least(ledger.read(), "write_id", writes, "write_id")
+    if ledger.append(write_log_lines(writes.join(exported, "write_id", "anti"))).isEmpty():
+        ledger.discard(ledger.last_batch())
+    else:
         write_latest()
-    return lines
+    return ledger.read()

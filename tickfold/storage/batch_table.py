@@ -60,9 +60,10 @@ class BatchTable:
         """Remove a batch if this process wrote it. One from an earlier run stays."""
         self._folder(batch).remove_if_own()
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._read_numbered().drop("batch")
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those below `before`."""
+        rows = self._read_numbered()
+        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
     def read_current(self, *key: str) -> DataFrame:
         """The table with batches taken as upserts: per `key`, the row of the highest batch."""

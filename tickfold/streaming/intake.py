@@ -94,7 +94,8 @@ class Intake:
     ):
         self.spark, self.runner, self.rules = messages.sparkSession, runner, rules
         self.side_table = SideTable(self.spark, side_path or f"{runner.checkpoint}/set-aside")
-        self._messages, self._preview_rows = messages, preview_rows
+        judged = {"event_micros": F.unix_micros(rules.event_time()), "objection": rules.objection()}
+        self._messages, self._preview_rows = decoded(messages).withColumns(judged), preview_rows
         self._folder = f"{runner.checkpoint}/staged"
         self._batches = BatchTable(self.spark, f"{self._folder}/messages", _STAGED)
         self._heartbeats = BatchTable(self.spark, f"{self._folder}/heartbeats", _STAGED)
@@ -147,8 +148,8 @@ class Intake:
     def _take(self, batch: DataFrame, number: int) -> None:
         with self._lock:
             if self._preview_rows:
-                texts = batch.where(~is_heartbeat()).withColumn("payload", payload_text())
-                texts.show(self._preview_rows, _PREVIEW_WIDTH)
+                shown = ("message_id", "published_at", payload_text().alias("payload"))
+                batch.where(~is_heartbeat()).select(*shown).show(self._preview_rows, _PREVIEW_WIDTH)
             before = self._clock
             staged = self._batches.append(self._triaged(batch), number)
             summary = self._advance_clock(staged)
@@ -171,16 +172,14 @@ class Intake:
 
     def _triaged(self, batch: DataFrame) -> DataFrame:
         """The rows of `_STAGED`. Only a message with an `objection` keeps its payload."""
-        micros = F.unix_micros(self.rules.event_time())
-        is_behind = micros < self._clock - self.rules.patience_seconds * _MICROS
-        objection = F.coalesce(self.rules.objection(), F.when(is_behind, _OUT_OF_ORDER))
+        is_behind = F.col("event_micros") < self._clock - self.rules.patience_seconds * _MICROS
+        objection = F.coalesce("objection", F.when(is_behind, _OUT_OF_ORDER))
         verdicts = {
-            "event_micros": micros,
             "is_behind": F.coalesce(is_behind, F.lit(False)),
             "objection": F.when(~is_heartbeat(), objection),
+            "payload": F.when(objection.isNotNull(), F.col("payload")),
         }
-        rows = decoded(batch).drop("routing_key").withColumns(verdicts)
-        return rows.withColumn("payload", F.when(F.col("objection").isNotNull(), F.col("payload")))
+        return batch.drop("routing_key").withColumns(verdicts)
 
     def _advance_clock(self, staged: DataFrame) -> Row:
         summary = staged.agg(

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickfold.functions.clock import utc_date
 from tickfold.functions.counting import id_block, ids_in_block
 from tickfold.functions.numbers import simple_return
+from tickfold.operators.frames import from_least
 from tickfold.operators.messages import is_valid
 from tickfold.operators.windows import end_ticks
 from tickfold.schemas import SIDES
@@ -18,14 +19,30 @@ _TICK = (
     "struct<ts: timestamp, id: string, origin: string, message_id: bigint, "
     "open: double, close: double>"
 )
-_DAY = f"symbol string, date date, first {_TICK}, last {_TICK}"
+_ENDS = f"first {_TICK}, last {_TICK}"
+_LATEST_DAY = f"symbol string, date date, {_ENDS}, n_ticks bigint"
+_ID_SET = "symbol string, date date, block bigint, ids array<int>"
+
+# The ids of this many batches are then folded into one table, without those of earlier days.
+_BATCHES_PER_FOLD = 30
 
 
 class QuoteTable:
     """The first and last tick and the tick count of each symbol's latest day, stored at `path`."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.versions = BatchTable(spark, path, f"{_DAY}, n_ticks bigint")
+        self._versions = BatchTable(spark, path, _LATEST_DAY)
+
+    def merge(self, parts: DataFrame, batch: int) -> DataFrame:
+        """Merge parts of days, whose `n_ticks` count only new ticks, and return the new rows."""
+        days = (
+            parts.unionByName(self._versions.read_snapshot(before=batch))
+            .groupBy("symbol", "date")
+            .agg(*end_ticks("first", "last"), F.sum("n_ticks").alias("n_ticks"))
+        )
+        day = F.max_by(F.struct("date", "first", "last", "n_ticks"), "date").alias("day")
+        latest = days.groupBy("symbol").agg(day).select("symbol", "day.*")
+        return self._versions.append_snapshot(latest, batch)
 
     def read(self) -> DataFrame:
         """The current quote of each symbol."""
@@ -46,31 +63,32 @@ def start_latest_quotes(
 ) -> list[StreamingQuery]:
     """Keep `quotes` up to date with every valid tick that is not dated after its publication.
 
-    End ticks and sets of message ids merge in any order and any number of times, so this needs no
-    watermark. A late tick can change the day's open but never a newer price. The ids are kept in
-    blocks of bounded size, and only until their symbol has a later day.
+    End ticks merge in any order and any number of times, so this needs no watermark. A late tick
+    can change the day's open but never a newer price. Ticks are counted against the stored ids of
+    each symbol's latest day, of which a batch reads only those from its own least id on.
     """
-    id_sets = runner.state(
-        messages.sparkSession, "day-ids", f"{_DAY}, block bigint, ids array<int>"
-    )
+    recent = runner.state(messages.sparkSession, "recent-ids", f"{_ID_SET}, {_ENDS}")
+    folded = runner.state(messages.sparkSession, "folded-ids", _ID_SET)
+    key, all_ids = ["symbol", "date", "block"], F.array_distinct(F.flatten(F.collect_list("ids")))
 
     def upsert(ticks: DataFrame, batch: int) -> None:
         date, block = utc_date(F.col("ts")).alias("date"), id_block("message_id").alias("block")
-        new = ticks.groupBy("symbol", date, block).agg(
-            *end_ticks(MARKET_TICK.carrying(*SIDES).pack()), ids_in_block("message_id").alias("ids")
+        blocks = ticks.groupBy("symbol", date, block).agg(
+            ids_in_block("message_id").alias("ids"), *end_ticks(MARKET_TICK.carrying(*SIDES).pack())
         )
-        latest_days = quotes.versions.read_snapshot(before=batch)
-        carried = id_sets.read_snapshot(before=batch).join(latest_days, ["symbol", "date"], "semi")
-        ids = F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids")
-        blocks = new.unionByName(carried).groupBy("symbol", "date", "block")
-        stored = id_sets.append_snapshot(blocks.agg(*end_ticks("first", "last"), ids), batch)
+        new = recent.append(blocks, batch)
+        known = folded.read_snapshot(before=batch).union(recent.read(batch).select(*key, "ids"))
+        seen = from_least(known, "block", new, "block").groupBy(key).agg(all_ids.alias("seen"))
+        n_new = F.size(F.array_except("ids", F.coalesce("seen", F.array()))).alias("n_ticks")
+        counted = new.join(seen, key, "left").select("symbol", "date", "first", "last", n_new)
+        latest_days = quotes.merge(counted, batch)
 
-        n_ticks = F.sum(F.size("ids")).alias("n_ticks")
-        days = stored.groupBy("symbol", "date").agg(*end_ticks("first", "last"), n_ticks)
-        day = F.max_by(F.struct("date", "first", "last", "n_ticks"), "date").alias("day")
-        quotes.versions.append_snapshot(
-            days.groupBy("symbol").agg(day).select("symbol", "day.*"), batch
-        )
+        if batch % _BATCHES_PER_FOLD == _BATCHES_PER_FOLD - 1:
+            current = known.union(new.select(*key, "ids")).join(latest_days, key[:2], "semi")
+            sets = current.groupBy(key).agg(all_ids.alias("ids"))
+            folded.append_snapshot(sets.sortWithinPartitions("block"), batch)
+            for own in recent.own_batches():
+                recent.discard(own)
 
     ticks = decoded(messages).where(is_valid() & (F.col("ts") <= F.col("published_at")))
     narrow = ticks.select(*MARKET_TICK.order, "symbol", *SIDES)
