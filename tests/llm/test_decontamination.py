@@ -60,6 +60,14 @@ def test_copies_with_all_allowed_edits_reach_the_target_recall():
     assert np.mean([(seed, seed % 60) in found for seed in range(1200)]) >= 0.99
 
 
+def test_long_items_are_found_by_their_parts():
+    items = [words(length, length) for length in (65, 130, 700, 5000)]
+    benchmark = pa.table({"item_id": range(4), "text": list(map(" ".join, items))})
+    texts = [planted(items[seed % 4], len(items[seed % 4]) // 5, seed) for seed in range(20)]
+    found = ItemIndex.build(benchmark, 0.2, 0.99, seed=1).leaks(pa.array([*texts, texts[3][:9000]]))
+    assert found.keys() == {(seed, seed % 4) for seed in range(20)}
+
+
 def test_leaks_equal_brute_force_over_several_blocks(spark):
     items = [words(length, length) for length in (1, 2, 4, 9, 15, 16, 23, 40, 59)]
     texts = [

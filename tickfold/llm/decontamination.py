@@ -30,6 +30,8 @@ from tickfold.storage.files import materialize
 _GRAM = 3
 # Window widths grow by this factor, so an item's window covers four fifths of it or more.
 _WIDTH_RATIO = 1.25
+# Long walks drift too far apart, so a longer item is entered as several windows.
+_MAX_WIDTH = 64
 # Steps times walks times windows that are embedded at a time.
 _EMBEDDED_CELLS = 2**21
 
@@ -63,6 +65,14 @@ class WindowTables:
     items: np.ndarray
     known_keys: HashFilter
 
+    @classmethod
+    def of(cls, hasher: WalkHasher, edits: int, windows: np.ndarray, items: np.ndarray) -> Self:
+        step = max(1, _EMBEDDED_CELLS // hasher.coins.size)
+        parts = (windows[first : first + step] for first in range(0, len(windows), step))
+        keys = np.hstack(list(map(hasher.keys, parts))).ravel()
+        order = np.argsort(keys)
+        return cls(hasher, edits, keys[order], items[order % len(items)], HashFilter.of(keys))
+
     def collisions(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
         """For the windows at `starts`, each collision as item << 32 | start."""
         windows = sliding_window_view(symbols, self.hasher.width)
@@ -87,28 +97,26 @@ class ItemIndex:
     tables: list[WindowTables]
 
     @classmethod
-    def build(
-        cls, items: pa.Table, max_edit_share: float, target_recall: float, seed: int
-    ) -> Self:
+    def build(cls, items: pa.Table, max_edit_share: float, target_recall: float, seed: int) -> Self:
         words, offsets = _words(items["text"].combine_chunks())
         hashes, lengths = hash_words(words), np.diff(offsets)
         budgets = np.floor(lengths * max_edit_share + 1e-9).astype(np.int64)
+        # Of the parts of a long item, one has at most its share of the edits.
+        parts = np.maximum(-(-lengths // _MAX_WIDTH), 1)
         ladder = [0, 1]
-        while ladder[-1] <= lengths.max(initial=0):
+        while ladder[-1] < _MAX_WIDTH:
             ladder.append(math.ceil(ladder[-1] * _WIDTH_RATIO))
-        widths = np.take(ladder, np.searchsorted(ladder, lengths, "right") - 1)
+        widths = np.take(ladder, np.searchsorted(ladder, lengths // parts, "right") - 1)
 
         tables = []
         for width in np.unique(widths[widths > 0]).tolist():
             own = np.flatnonzero(widths == width)
-            edits = int(budgets[own].max())
+            edits = int((budgets // parts)[own].max())
+            owners = np.repeat(own, parts[own])
+            starts = offsets[owners] + width * ranges(np.zeros_like(own), parts[own])
+            windows = sliding_window_view(_symbols(hashes), width)[starts]
             hasher = WalkHasher.calibrated(width, edits, target_recall, seed)
-            windows = sliding_window_view(_symbols(hashes), width)[offsets[own]]
-            parts = np.array_split(windows, len(own) * hasher.coins.size // _EMBEDDED_CELLS + 1)
-            keys = np.hstack([hasher.keys(part) for part in parts if len(part)]).ravel()
-            order = np.argsort(keys)
-            entries = keys[order], own[order % len(own)], HashFilter.of(keys)
-            tables.append(WindowTables(hasher, edits, *entries))
+            tables.append(WindowTables.of(hasher, edits, windows, owners))
         listed = pa.LargeListArray.from_arrays(offsets, words)
         triples = HashFilter.of(hash_runs(hashes, _GRAM))
         return cls(items["item_id"].to_pylist(), listed, budgets, triples, tables)
@@ -156,7 +164,7 @@ def find_leaks(
     benchmark: DataFrame,
     max_edit_share: float = 0.2,
     target_recall: float = 0.99,
-    block_bytes: int = 2**21,
+    block_bytes: int = 2**20,
     seed: int = 1,
 ) -> DataFrame:
     """One row for each document (`doc_id`, `text`) and item (`item_id`, `text`) that it holds.
@@ -168,7 +176,8 @@ def find_leaks(
 
     The benchmark goes to the tasks in blocks of about `block_bytes` of text, and each block takes
     one pass over the documents. Texts that are null or have no word match nothing. Rows that share
-    an id count as one, null ids included, and other columns are ignored.
+    an id count as one, null ids included, and other columns are ignored. Documents and items may
+    have any length. If either table is empty, so is the result.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
