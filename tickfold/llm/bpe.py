@@ -90,7 +90,8 @@ def encode(docs: DataFrame, encoder: Encoder) -> DataFrame:
     """Add `token_ids`, the ids of the whole `text`, without padding or added special tokens.
 
     A null, empty or blank text has no ids. The spelling of a special token gives its id. Each row
-    is encoded by itself, so repeated rows stay repeated and an empty table stays empty.
+    is encoded by itself, so repeated rows stay repeated and an empty table stays empty. An input
+    column of the same name is replaced.
     """
     return annotate(docs, "text", lambda texts: [encoder.ids(texts)], "token_ids array<int>")
 

@@ -53,7 +53,8 @@ def jaccard_join(
     Words are lower-cased and split at white space. A text shorter than a shingle is one shingle.
     A text that is null or has no word is linked to nothing. Rows with the same id are one
     document, which has one of their texts, chosen by hash. Rows without an id and other columns
-    are ignored. Every link is verified; `forest` bounds the chance that one is missed.
+    are ignored, and an empty table has no classes. Every link is verified on the whole texts;
+    `forest` bounds the chance that one is missed.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text"

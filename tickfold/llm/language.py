@@ -189,8 +189,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, the likeliest language of `text`, and its probability `lang_score`.
 
     A text that is null or has no letter is `und` with a score of 0, as is every text if the model
-    knows no language. A tie goes to the language that sorts first. Each row is scored by itself,
-    so repeated rows stay repeated and an empty table stays empty.
+    knows no language. A tie goes to the language that sorts first. Each row is scored by itself
+    and whole, so repeated rows stay repeated and an empty table stays empty. Input columns of the
+    same names are replaced.
     """
     return annotate(docs, "text", model.predict, "lang_pred string, lang_score double")
 

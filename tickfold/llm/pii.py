@@ -112,7 +112,8 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
 
     Positions are code points, and the end is exclusive. Spans are ordered by start, and ties by
     the order of `KINDS`. They may overlap. A null or empty text has none. Each row is searched by
-    itself, so repeated rows stay repeated and an empty table stays empty.
+    itself and whole, so repeated rows stay repeated and an empty table stays empty. An input column
+    of the same name is replaced.
     """
     return annotate(docs, "text", lambda texts: [classifier.spans(texts)], SPANS)
 

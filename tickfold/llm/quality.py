@@ -128,7 +128,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `quality_score`, the probability from 0 to 1 that `text` has the label 1.
 
     A null or empty text has the zero vector, so the biases alone score it. Each row is scored by
-    itself, so repeated rows stay repeated and an empty table stays empty.
+    itself and whole, so repeated rows stay repeated and an empty table stays empty. An input column
+    of the same name is replaced.
     """
     return annotate(
         docs, "text", lambda texts: [model.probabilities(model.bags(texts))], "quality_score double"

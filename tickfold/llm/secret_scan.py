@@ -199,7 +199,8 @@ def fit_secret_model(
 def scan_secrets(files: DataFrame, model: SecretModel, threshold: float = 0.5) -> DataFrame:
     """The rows of `find_candidates` whose `probability` of being a secret is `threshold` or more.
 
-    A null path has no parts, and an empty table has no findings.
+    Texts and candidates of any length are judged whole. A null path has no parts, a null id is
+    reported as it is, and an empty table has no findings.
     """
     candidates = find_candidates(files)
     if model.forest is None:
