@@ -1,8 +1,9 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input
-tables. It works on all that its predecessor kept, and all but the last return the columns of
-`docs`. An empty table passes through every stage as an empty table.
+tables. It works on the whole texts of all that its predecessor kept. All but the last return the
+columns of `docs`, and leave extra columns untouched whatever their names. Repeated rows fare alike
+until the second stage keeps one of them. An empty table passes through every stage as an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
