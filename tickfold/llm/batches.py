@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-BATCH_BYTES = 2**22
+BATCH_BYTES = 2**21
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -39,6 +39,8 @@ def map_batches(rows: DataFrame, kernel: Kernel, schema: str | StructType) -> Da
                     for column, kind in zip(kernel(*part.columns), kinds, strict=True)
                 ]
                 yield pa.record_batch(columns, names)
+                # Arrow would hold on to freed memory that numpy cannot reuse.
+                pa.default_memory_pool().release_unused()
 
     last, kind = rows.dtypes[-1]
     valid = rows.withColumn(last, F.make_valid_utf8(last)) if kind == "string" else rows
