@@ -51,7 +51,7 @@ class SortedProjections:
         self.threshold = assured_successes(len(self.lines), _COLLISION_CHANCE, search.target_recall)
         values = self.lines @ vectors.T
         order = np.argsort(values, axis=1)
-        self.rows = order.ravel()
+        self.rows = order.ravel().astype(np.min_scalar_type(len(vectors)))
         # Complex numbers sort by their real part first, so one search serves all the arrays.
         self.line_numbers = np.arange(len(self.lines))
         self.keys = (self.line_numbers[:, None] + 1j * np.take_along_axis(values, order, 1)).ravel()
@@ -70,9 +70,10 @@ class SortedProjections:
         distances = np.full(len(self.vectors), np.inf)
         # Equal vectors may project a rounding error apart, so no radius is smaller than this.
         least = 1e-9 * np.abs(query).max() + np.finfo(float).tiny
-        closest = self.keys[np.minimum(low, (self.line_numbers + 1) * len(counts) - 1)]
-        radius = max(least, np.median(np.abs((closest - centres).imag)))
         k = min(k, len(counts))
+        # The first windows hold about k vectors on either side.
+        edges = self.keys[np.minimum(low + k, (self.line_numbers + 1) * len(counts) - 1)]
+        radius = max(least, np.median(np.abs((edges - centres).imag)))
         while waiting.any():
             reach = complex(0, _HALF_WIDTH * radius)
             lower = self.keys.searchsorted(centres - reach)
@@ -84,9 +85,11 @@ class SortedProjections:
 
             frequent = np.flatnonzero(waiting & (counts >= self.threshold))
             waiting[frequent] = False
-            distances[frequent] = np.sqrt(((self.vectors[frequent] - query) ** 2).sum(axis=1))
+            gaps = self.vectors.take(frequent, axis=0)
+            gaps -= query
+            distances[frequent] = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
             last = np.partition(distances, k - 1)[k - 1]
-            if last <= radius and (last < np.inf or not waiting.any()):
+            if last <= radius:
                 break
             # Counts grow at most in proportion to the radius, so smaller steps would be wasted.
             needed = self.threshold / max(1, np.partition(counts, -k)[-k])
@@ -120,7 +123,8 @@ def nearest_neighbours(
 
     def tiled(rows: DataFrame, index_block: Column, query_block: Column):
         keys = (F.size("embedding"), index_block, query_block)
-        return rows.select("*", *(key.alias(name) for key, name in zip(keys, _TILE))).groupBy(_TILE)
+        named = (key.alias(name) for key, name in zip(keys, _TILE))
+        return rows.distinct().select("*", *named).groupBy(_TILE)
 
     indexed = tiled(vectors, own(index_blocks), every(query_blocks))
     asked = tiled(queries, every(index_blocks), own(query_blocks))
@@ -137,8 +141,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     moved = F.exists("embedding", lambda value: value != 0)
     usable = rows.where(F.col("vec_id").isNotNull() & finite & moved)
-    ids = F.col("vec_id").cast("long").alias("vec_id")
-    return usable.select(ids, F.col("embedding").alias("embedding")).distinct()
+    return usable.select(F.col("vec_id").cast("long"), F.col("embedding").alias("embedding"))
 
 
 def _search_tile(block: pa.Table, queries: pa.Table, k: int, search: CollisionSearch) -> pa.Table:
