@@ -14,6 +14,7 @@ from tickfold.llm.jaccard_join import jaccard_join
 from tickfold.llm.pii_patterns import BASE_KINDS
 from tickfold.llm.vocabularies import vocabulary_path
 from tickfold.llm.word_bpe import WordBpe
+from tickfold.storage.files import materialize
 
 SHARDS = 16
 GOOD_QUALITY = 0.7
@@ -53,7 +54,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.coalesce(F.length(content), F.lit(0)).cast("long") + 1).alias("size"),
         F.coalesce(F.crc32(content), F.lit(0)).alias("text_crc32"),
     )
-    return sharding.assign_shards(digests, SHARDS).select(
+    return sharding.assign_shards(materialize(digests, "digests"), SHARDS).select(
         *digests.columns,
         F.lit("rows").alias("law"),
         "shard",

@@ -69,7 +69,7 @@ def assign_shards(
     The shards' row counts are at most one apart, and their slots run from 0 without gaps. The
     result does not depend on how `rows` is partitioned. Null keys come first. Rows that tie in
     `order_by`, such as repeated ones, each get a place, and share those places in any order. An
-    empty table stays empty.
+    empty table stays empty. `rows` is read twice, so store it first if it is costly.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
