@@ -1,6 +1,7 @@
 """BPE through the lexicon against the tokenizers library."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ ODD_TEXTS = [
     "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|><|endoftext|≯ <|endoftext|",
     "中文 😀👨‍👩‍👧 \x00\x1c\x7f​﻿ \U000e0001",
     "".join(f"{chr(point)} a{chr(point)}b " for point in range(0x300)),
+    " ".join(chr(point).join(["", "", "a", "1", ".", ""]) for point in range(0x300)),
     "a" * 5001 + " " + "!" * 63 + " " + "ab" * 32,
     "".join(random.Random(0).choices("etaoinshé", k=30_000)),
 ]
@@ -66,6 +68,13 @@ def test_any_text_is_encoded_as_by_the_library(encoder, library, texts):
     assert encoder.ids(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+def test_another_word_pattern_is_followed_in_plain_text_too(tokenizer):
+    chunks = pa.array(["In1984,", "it's"])
+    whole_numbers = replace(tokenizer, word_pattern=r"\p{L}+|\p{N}+")
+    assert whole_numbers.words(chunks).to_pylist() == [["in", "1984"], ["it", "s"]]
+    assert tokenizer.words(chunks).to_pylist() == [["in", *"1984", ","], ["it", "'s"]]
+
+
 def test_words_are_counted_after_normalising(spark, tokenizer):
     counts = bpe.count_words(documents(spark, ["The the, THE", None, "the it's"]), tokenizer)
     assert_rows(counts, [("the", 4), (",", 1), ("it", 1), ("'s", 1)])

@@ -16,7 +16,9 @@ from tickfold.llm import words
 from tickfold.llm.arrays import assured_successes, to_lists, unite
 from tickfold.llm.batches import BATCH_BYTES, annotate
 from tickfold.llm.groups import map_tiles, pair_blocks
+from tickfold.llm.key_index import KeyIndex
 
+KEYS = st.lists(st.integers(-9, 9) | st.integers(-(2**63), 2**63 - 1), max_size=300)
 TEXTS = st.lists(st.none() | st.text("ab1é中😀 .\n\xa0—", max_size=30), max_size=6)
 
 
@@ -45,6 +47,12 @@ def test_united_sets_are_named_by_their_least_member(pairs):
     assert roots.tolist() == list(map(min, sets))
 
 
+@given(KEYS, KEYS)
+def test_a_key_index_gives_each_keys_first_position(keys, others):
+    found = KeyIndex.of(np.array(keys, np.int64)).find(np.array(keys + others, np.int64))
+    assert found.tolist() == [[*keys, key].index(key) for key in keys + others]
+
+
 def test_assured_successes_follow_the_binomial_tail():
     assert [
         assured_successes(3, 0.5, certainty) for certainty in (0.1, 0.5, 0.8, 0.9)

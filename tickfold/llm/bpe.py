@@ -14,7 +14,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.llm.arrays import offsets_of, ranges, to_lists
+from tickfold.llm.arrays import offsets_of, to_lists
 from tickfold.llm.batches import annotate, map_batches
 from tickfold.llm.lexicon import Lexicon
 from tickfold.llm.word_bpe import SHORT_WORD_BYTES, WordBpe
@@ -30,23 +30,22 @@ class Encoder:
     lexicon_file: str
 
     def ids(self, texts: pa.Array) -> pa.ListArray:
-        """Encode a batch. Each distinct stretch between white space is encoded once."""
+        """Encode a batch. Equal stretches between white space are split only once."""
         stretches, offsets = split_words(texts, ASCII_SPACE)
         distinct = stretches.dictionary_encode()
         grouped = self.tokenizer.words(distinct.dictionary)
-        words = grouped.values
+        words = grouped.values.dictionary_encode()
+        by_stretch = _joined(self._word_ids(words.dictionary).take(words.indices), grouped.offsets)
+        return _joined(by_stretch.take(distinct.indices), offsets)
 
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
         lexicon = Lexicon.memory_map(SparkFiles.get(self.lexicon_file))
         known, known_ids, known_words = lexicon.transduce(words)
         unseen = np.flatnonzero(~known)
         merged_ids, merged_words = self.tokenizer.merge(words.take(unseen))
         word = np.concatenate([known_words, unseen[merged_words]])
         ids = np.concatenate([known_ids, merged_ids], dtype=np.int32)[np.argsort(word, stable=True)]
-
-        bounds = offsets_of(np.bincount(word, minlength=len(words)))[grouped.offsets.to_numpy()]
-        used = distinct.indices.to_numpy()
-        counts = np.diff(bounds).take(used)
-        return to_lists(ids[ranges(bounds.take(used), counts)], offsets_of(counts)[offsets])
+        return to_lists(ids, offsets_of(np.bincount(word, minlength=len(words))))
 
 
 def count_words(docs: DataFrame, tokenizer: WordBpe) -> DataFrame:
@@ -113,3 +112,8 @@ def encode_and_decode(docs: DataFrame, encoder: Encoder) -> DataFrame:
         return [ids, encoder.tokenizer.decode(ids)]
 
     return annotate(docs, "text", kernel, "token_ids array<int>, decoded string")
+
+
+def _joined(lists: pa.ListArray, offsets: np.ndarray | pa.Array) -> pa.ListArray:
+    """Join the lists from each of `offsets` up to the next into one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)

@@ -2,6 +2,7 @@
 
 import heapq
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Self
@@ -12,7 +13,8 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-from tickfold.llm.arrays import bytes_of, owners
+from tickfold.llm.arrays import bytes_of, owners, to_lists
+from tickfold.llm.key_index import KeyIndex
 
 # Longer words are merged one by one, and are kept out of lexicons.
 SHORT_WORD_BYTES = 64
@@ -22,8 +24,13 @@ _NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-# Up to here, all versions of Unicode in use agree, and normalising is only lower-casing.
-_BEYOND_LATIN = r"[^\x20-\x{24f}]"
+# The usual words: English contractions, runs of letters, single digits, and runs of other signs.
+_USUAL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Plain text is Latin without white space, apostrophes or the dotted capital I. All versions of
+# Unicode in use agree on it, and normalising it only lower-cases one character at a time.
+_NOT_PLAIN = r"[^!-&(-~\x{a1}-\x{12f}\x{131}-\x{24f}]"
+_IS_LETTER = np.array([chr(point).isalpha() for point in range(0x250)])
+_IS_DIGIT = np.array([chr(point).isnumeric() for point in range(0x250)])
 _PRINTABLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
 
@@ -36,7 +43,7 @@ class WordBpe:
     word_pattern: str
     byte_ids: np.ndarray
     last_byte_ids: np.ndarray
-    merge_pairs: np.ndarray
+    merge_pairs: KeyIndex
     merge_results: np.ndarray
 
     @classmethod
@@ -46,7 +53,7 @@ class WordBpe:
         if not _is_supported(spec):
             raise ValueError(f"{path} is not a lower-casing byte-level BPE with word-end marks")
         model = spec["model"]
-        ids, suffix = model["vocab"], model["end_of_word_suffix"]
+        ids, merges, suffix = model["vocab"], model["merges"], model["end_of_word_suffix"]
         special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         names = {id_: token for token, id_ in (ids | special).items()}
         # A byte is spelled as itself if it prints, and else as the next character from U+0100.
@@ -58,29 +65,21 @@ class WordBpe:
             spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"],
             np.array([ids[letter] for letter in spelled]),
             np.array([ids[letter + suffix] for letter in spelled]),
-            np.array([ids[left] << 32 | ids[right] for left, right in model["merges"]]),
-            np.array([ids[left + right] for left, right in model["merges"]]),
+            KeyIndex.of(np.array([ids[left] << 32 | ids[right] for left, right in merges])),
+            np.array([ids[left + right] for left, right in merges]),
         )
 
     def words(self, chunks: pa.Array) -> pa.ListArray:
         """Normalise and split stretches of text. A special token is a word of its own."""
-        pattern = regex.compile(self.word_pattern)
-        special = "|".join(map(regex.escape, sorted(self.special_ids, key=len, reverse=True)))
-        unusual = pc.match_substring_regex(chunks, "|".join(filter(None, [_BEYOND_LATIN, special])))
-        words = list(map(pattern.findall, map(str.lower, chunks.to_numpy(zero_copy_only=False))))
-
-        # The library's own character tables decide wherever Python's might differ from them.
-        normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
-        splitter = pre_tokenizers.Split(Regex(self.word_pattern), "removed", invert=True)
-        for row in np.flatnonzero(unusual):
-            words[row] = []
-            for part in regex.split(f"({special or '(?!)'})", chunks[row].as_py()):
-                if part in self.special_ids:
-                    words[row].append(part)
-                else:
-                    pieces = splitter.pre_tokenize_str(normalizer.normalize_str(part))
-                    words[row] += [word for word, _ in pieces]
-        return pa.array(words, pa.list_(pa.string()))
+        # The empty pattern matches everything, so unusual words are all left to the library.
+        not_plain = _NOT_PLAIN if self.word_pattern == _USUAL_WORDS else ""
+        pattern = "|".join([not_plain, *map(regex.escape, self.special_ids)])
+        unusual = pc.match_substring_regex(chunks, pattern)
+        plain = _split_plain(chunks.filter(pc.invert(unusual)))
+        if len(plain) == len(chunks):
+            return plain
+        both = pa.concat_arrays([plain, self._split_by_library(chunks.filter(unusual))])
+        return both.take(pc.sort_indices(pc.sort_indices(unusual)))
 
     def merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Apply the merges to `words`. Returns the ids, and whose each is.
@@ -95,7 +94,7 @@ class WordBpe:
 
         is_long = np.diff(offsets) > SHORT_WORD_BYTES
         if is_long.any():
-            rank_of = {pair: rank for rank, pair in enumerate(self.merge_pairs.tolist())}
+            rank_of = {pair: rank for rank, pair in enumerate(self.merge_pairs.keys.tolist())}
             for row in np.flatnonzero(is_long):
                 merged = self._merge_long(ids[offsets[row] : offsets[row + 1]].tolist(), rank_of)
                 done.append((np.array(merged), np.full(len(merged), row)))
@@ -105,7 +104,7 @@ class WordBpe:
         while len(ids):
             starts = np.flatnonzero(np.diff(word, prepend=-1))
             lowest = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), starts)
-            merging = lowest >> 32 < len(self.merge_pairs)
+            merging = lowest >> 32 < len(self.merge_results)
             at = lowest[merging] & 0xFFFFFFFF
             stays = np.repeat(merging, np.diff(starts, append=len(ids)))
             finished = np.flatnonzero(~stays)
@@ -129,12 +128,28 @@ class WordBpe:
         tokens = self.tokens.take(values.filter(valid))
         return pc.binary_join(pa.LargeListArray.from_arrays(offsets, tokens), " ")
 
+    def _split_by_library(self, chunks: pa.Array) -> pa.ListArray:
+        """`words` by the library's own character tables, which may differ from Python's."""
+        special = "|".join(map(regex.escape, sorted(self.special_ids, key=len, reverse=True)))
+        around_special = regex.compile(f"({special or '(?!)'})")
+        normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        splitter = pre_tokenizers.Split(Regex(self.word_pattern), "removed", invert=True)
+
+        def split(chunk: str) -> Iterator[str]:
+            for part in around_special.split(chunk):
+                if part in self.special_ids:
+                    yield part
+                else:
+                    pieces = splitter.pre_tokenize_str(normalizer.normalize_str(part))
+                    yield from (word for word, _ in pieces)
+
+        return pa.array([list(split(chunk)) for chunk in chunks.to_pylist()], pa.list_(pa.string()))
+
     def _ranks(self, ids: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The rank of the pair that starts at each of `at`; one past the last if it has none."""
         after = np.minimum(at + 1, len(ids) - 1)
         pairs = np.where((word[at] == word[after]) & (at < after), ids[at] << 32 | ids[after], -1)
-        ranks = pc.index_in(pairs, value_set=pa.array(self.merge_pairs))
-        return ranks.fill_null(len(self.merge_pairs)).to_numpy().astype(np.int64)
+        return self.merge_pairs.find(pairs)
 
     def _merge_long(self, ids: list[int], rank_of: dict[int, int]) -> list[int]:
         """The same merges for one word, through a heap, in n log n steps instead of n squared."""
@@ -159,6 +174,21 @@ class WordBpe:
         return [id_ for id_ in ids if id_ != gone]
 
 
+def _split_plain(chunks: pa.Array) -> pa.ListArray:
+    """The usual words of plain text, which end at a digit and where letters begin or end."""
+    content, offsets = bytes_of(pc.utf8_lower(chunks))
+    points = np.frombuffer(content.tobytes().decode().encode("utf-16-le"), "<u2")
+    # Only letters have a lower case beyond the tables, whose last entry is a letter too.
+    is_letter, is_digit = (table.take(points, mode="clip") for table in (_IS_LETTER, _IS_DIGIT))
+    opens = np.zeros(len(content) + 1, bool)
+    characters = np.flatnonzero(content & 0xC0 != 0x80)
+    opens[characters[1:]] = (is_letter[1:] != is_letter[:-1]) | is_digit[1:] | is_digit[:-1]
+    opens[offsets] = True
+    bounds = np.flatnonzero(opens).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, content)))
+    return to_lists(words, np.cumsum(opens, dtype=np.int32)[offsets] - 1)
+
+
 def _is_supported(spec: dict) -> bool:
     model, steps = spec["model"], (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
     unused = ("dropout", "continuing_subword_prefix", "ignore_merges")
