@@ -12,14 +12,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.models.series import MIN_DAYS, dense_matrix, packed_series
 from tickfold.operators.components import connected_components
-from tickfold.storage.files import Location, materialize, scratch_folder
+from tickfold.storage.blocks import StoredBlocks
+from tickfold.storage.files import materialize
 
 SYMBOLS_PER_BLOCK = 1000
 
@@ -94,16 +93,11 @@ def _map_tiles(
     cores = spark.sparkContext.defaultParallelism
     # Enough blocks to bound their size, and to give every core a pair of them.
     count = max(math.ceil(series.count() / symbols_per_block), math.isqrt(2 * cores))
-    folder = Location(spark, scratch_folder(spark, "series-blocks"))
     long_enough = series.where(F.size("days") >= min_days)
-    placed = long_enough.withColumn("block", F.pmod(F.xxhash64("symbol"), count))
-    placed.repartition("block").write.partitionBy("block").parquet(folder.path)
-    uri, blocks = folder.uri(), folder.names("block=*")
+    blocks = StoredBlocks.deal(long_enough, "symbol", count, "series-blocks")
 
     def correlate_blocks(low: int, high: int) -> Iterator[pd.DataFrame]:
-        system, root = FileSystem.from_uri(uri)
-        tables = (pq.read_table(f"{root}/{blocks[at]}", filesystem=system) for at in (low, high))
-        left, right = (table.to_pandas().sort_values("symbol") for table in tables)
+        left, right = (blocks.read(at).to_pandas().sort_values("symbol") for at in (low, high))
         calendar = np.unique(np.concatenate([*left["days"], *right["days"]]))
         matrices = (dense_matrix(side, calendar, np.nan) for side in (left, right))
         names = (side["symbol"].to_numpy() for side in (left, right))
