@@ -68,6 +68,14 @@ def test_odd_rows_all_get_a_score(spark, model):
     assert repeat == again > 0.7 and 0 <= null == empty <= 1
 
 
+def test_the_sample_is_bounded_in_bytes_and_keeps_its_texts_whole(spark):
+    texts = [letter * 100 for letter in "abcde"] + ["f" * 1000]
+    labels = frame(spark, LABELS, [(number, 1) for number in range(len(texts))])
+    model = fit_quality_model(documents(spark, texts), labels, max_bytes=299, steps=3)
+    *seen, unseen = scores(model, [text[:100] for text in [*texts, "z" * 100]])
+    assert sum(score > unseen for score in seen) == 2 and seen[-1] == unseen
+
+
 def test_without_examples_every_score_is_a_half(spark):
     model = fit_quality_model(documents(spark, []), frame(spark, LABELS, []))
     assert scores(model, ["anything", None]).tolist() == [0.5, 0.5]

@@ -11,12 +11,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.llm.arrays import bytes_of, offsets_of, owners, ranges
 from tickfold.llm.batches import annotate
 from tickfold.llm.words import ASCII_SPACE, hash_words, split_words
+from tickfold.storage.files import materialize
 
 CHARACTER_NGRAMS = (2, 3, 4)
 WORD_NGRAMS = (1, 2, 3)
@@ -87,6 +88,7 @@ def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 8000,
+    max_bytes: int = 2**27,
     steps: int = 300,
     batch_size: int = 32,
     learning_rate: float = 0.3,
@@ -97,17 +99,20 @@ def fit_quality_model(
     """Learn `labels.quality` (0 or 1) from `docs.text`, matched by `doc_id`.
 
     Training takes `steps` steps of mini-batch stochastic gradient descent, with AdaGrad's step
-    sizes, on at most `max_examples` labelled documents that a hash of their id picks. Other labels
-    and nulls are ignored. An id with several labels gets their mean, and one with several texts
-    the least. Without any example, the model scores every text 0.5.
+    sizes, on whole labelled documents that a hash of their id picks: at most `max_examples`, with
+    at most `max_bytes` of text in all. Other labels and nulls are ignored. An id with several
+    labels gets their mean, and one with several texts the least. Without any example, the model
+    scores every text 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     targets = known.agg(F.avg("quality").alias("target"))
     present = targets.join(docs.select("doc_id"), "doc_id", "semi")
-    drawn = present.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_examples)
+    order = [F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id")]
+    drawn = present.orderBy(order).limit(max_examples)
     matched = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     sample = matched.groupBy("doc_id", "target").agg(F.min("text").alias("text"))
-    examples = sample.toArrow().sort_by("doc_id")
+    fitting = _as_many_as_fit(materialize(sample, "quality-examples"), order, max_bytes)
+    examples = fitting.toArrow().sort_by("doc_id")
     texts, goals = examples["text"].combine_chunks(), examples["target"].to_numpy()
 
     random = np.random.default_rng(seed)
@@ -136,6 +141,14 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     )
 
 
+def _as_many_as_fit(sample: DataFrame, order: list[Column], max_bytes: int) -> DataFrame:
+    """The first rows in `order` whose texts fit into `max_bytes`, of a sample of bounded length."""
+    sizes = sample.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
+    so_far = F.sum("size").over(Window.orderBy(order)).alias("so_far")
+    totals = sizes.where(F.col("size") <= max_bytes).select("doc_id", so_far)
+    return sample.join(F.broadcast(totals.where(F.col("so_far") <= max_bytes)), "doc_id", "semi")
+
+
 def _ngrams(
     symbols: np.ndarray, offsets: np.ndarray, lengths: tuple[int, ...]
 ) -> Iterator[tuple[int, np.ndarray]]:
