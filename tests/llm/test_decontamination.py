@@ -1,5 +1,6 @@
 """Finding benchmark items, against the edit distance of every document to every item."""
 
+import pickle
 import random
 import re
 
@@ -12,7 +13,7 @@ from tests.building import frame
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import TEXTS, documents, prose, with_extras, words
 from tickfold.llm.cgk import WalkHasher, least_edits
-from tickfold.llm.decontamination import ItemIndex, drop_contaminated, find_leaks
+from tickfold.llm.decontamination import HashFilter, ItemIndex, drop_contaminated, find_leaks
 
 ITEMS = "item_id long, text string"
 
@@ -60,6 +61,19 @@ def test_copies_with_all_allowed_edits_reach_the_target_recall():
     assert np.mean([(seed, seed % 60) in found for seed in range(1200)]) >= 0.99
 
 
+def test_a_hash_filter_holds_all_members_and_few_strangers():
+    members, strangers = np.random.default_rng(0).integers(2**64, size=(2, 6000), dtype=np.uint64)
+    known = HashFilter.of(members)
+    assert known.holds(members).all() and known.holds(strangers).mean() < 1 / 32
+    assert not HashFilter.of(members[:0]).holds(strangers).any()
+
+
+def test_an_index_is_at_most_fifteen_times_as_large_as_its_items():
+    texts = [prose(15 + number % 45, number) for number in range(3000)]
+    index = ItemIndex.build(pa.table({"item_id": range(3000), "text": texts}), 0.2, 0.99, seed=1)
+    assert len(pickle.dumps(index)) < 15 * sum(map(len, texts))
+
+
 def test_long_items_are_found_by_their_parts():
     items = [words(length, length) for length in (65, 130, 700, 5000)]
     benchmark = pa.table({"item_id": range(4), "text": list(map(" ".join, items))})

@@ -40,19 +40,23 @@ _EMBEDDED_CELLS = 2**21
 class HashFilter:
     """A set of 64-bit hashes that never overlooks a member, and seldom takes in a stranger."""
 
-    present: np.ndarray
+    bits: np.ndarray
 
     @classmethod
     def of(cls, hashes: np.ndarray) -> Self:
-        empty = cls(np.zeros(2 ** min(len(hashes).bit_length() + 5, 25), bool))
-        empty.present[empty._cells(hashes)] = True
+        """Spend 32 to 64 bits on each of `hashes`."""
+        empty = cls(np.zeros(4 << len(hashes).bit_length(), np.uint8))
+        np.bitwise_or.at(empty.bits, *empty._places(hashes))
         return empty
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
-        return self.present.take(self._cells(hashes))
+        at, masks = self._places(hashes)
+        return self.bits.take(at) & masks != 0
 
-    def _cells(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> np.uint64(65 - len(self.present).bit_length())).view(np.int64)
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The byte of each hash, and the mask of its bit there."""
+        cells = (hashes >> np.uint64(62 - len(self.bits).bit_length())).view(np.int64)
+        return cells >> 3, np.uint8(1) << (cells.astype(np.uint8) & 7)
 
 
 @dataclass(frozen=True)
@@ -164,7 +168,7 @@ def find_leaks(
     benchmark: DataFrame,
     max_edit_share: float = 0.2,
     target_recall: float = 0.99,
-    block_bytes: int = 2**20,
+    block_bytes: int = 2**23,
     seed: int = 1,
 ) -> DataFrame:
     """One row for each document (`doc_id`, `text`) and item (`item_id`, `text`) that it holds.
