@@ -8,6 +8,7 @@ import pytest
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import with_extras
+from tickfold.llm import neighbours
 from tickfold.llm.neighbours import CollisionSearch, SortedProjections, nearest_neighbours
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -26,10 +27,11 @@ def in_clusters(count):
 
 
 @pytest.mark.parametrize("scatter", [on_a_sphere, in_clusters])
-def test_recall_against_brute_force_across_blocks(spark, scatter):
+@pytest.mark.parametrize("wave_growth", [2, 16])
+def test_recall_against_brute_force_across_blocks(spark, scatter, wave_growth):
     vectors = scatter(3000).astype(np.float32).astype(np.float64)
     table = frame(spark, VECTORS, enumerate(vectors.tolist()))
-    search = CollisionSearch(index_block_rows=1200, query_block_rows=25)
+    search = CollisionSearch(index_block_rows=1200, query_block_rows=25, wave_growth=wave_growth)
     found = sorted(rows_of(nearest_neighbours(table, table.where("vec_id % 50 = 0"), 10, search)))
     assert [row[:2] for row in found] == [
         (q, rank) for q in range(0, 3000, 50) for rank in range(1, 11)
@@ -59,6 +61,31 @@ def test_ties_go_to_the_smaller_id_among_many_copies(spark):
     assert_rows(found, [(1, 1, 0, 0), (1, 2, 2, 0), (1, 3, 3, 0)])
 
 
+def test_a_later_wave_wins_ties_at_the_bound(spark):
+    table = frame(spark, VECTORS, [(0, [1.0, 1.0]), *((n, [4.0, 5.0]) for n in range(1, 60))])
+    search = CollisionSearch(index_block_rows=10, wave_growth=3)
+    found = nearest_neighbours(table, table.where("vec_id = 0"), 8, search)
+    assert_rows(found, [(0, rank, rank, 5.0) for rank in range(1, 9)])
+
+
+def test_a_bound_spares_verifications():
+    vectors = on_a_sphere(2000)
+    index, own = SortedProjections(vectors, CollisionSearch()), np.arange(2000) == 0
+    free, bounded = (index.nearest(vectors[0], 10, own, bound)[0] for bound in (inf, 1.0))
+    assert set(bounded) <= set(free) and len(bounded) < len(free) / 4
+
+
+@pytest.mark.parametrize("count", [1, 255, 256, 900])
+def test_visiting_windows_and_comparing_places_count_alike(monkeypatch, count):
+    vectors, verified = in_clusters(count), []
+    index, nobody = SortedProjections(vectors, CollisionSearch()), np.zeros(count, bool)
+    for cost in (0, 10**9):
+        monkeypatch.setattr(neighbours, "_PLACES_PER_VISIT", cost)
+        queries = [*vectors[:10], 1e6 * vectors[0]]
+        verified.append([index.nearest(query, 10, nobody)[0].tolist() for query in queries])
+    assert verified[0] == verified[1]
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_found(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [-inf, 1.0], [1.0, 0.0, 0.0]]
     rows = [*enumerate(unusable, start=10), (None, [1.0, 1.0])]

@@ -4,25 +4,35 @@ The index is one sorted array per random projection. A query opens a window arou
 each, and widens all of them in step, which stands in for rehashing at a larger radius. A vector
 that lies in enough windows is verified by its true distance.
 
-Vectors are indexed in blocks, and each block of queries meets each block of the index in a task.
+Vectors and queries are stored once, in blocks, and a task reads one block of each. The blocks of
+vectors are searched in growing waves. What a query has found so far bounds its radius in the next
+wave, so later blocks verify fewer vectors and pass on hardly any.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickfold.llm.arrays import assured_successes
+from tickfold.llm.arrays import assured_successes, ranges
+from tickfold.storage.blocks import StoredBlocks
+from tickfold.storage.files import empty_table, materialize
 
 # A window reaches this many radii to either side. Of the vectors one radius away, the share
 # `_COLLISION_CHANCE` then falls into it.
 _HALF_WIDTH = 1.2
 _COLLISION_CHANCE = math.erf(_HALF_WIDTH / math.sqrt(2))
 
-_TILE = ["dimensions", "index_block", "query_block"]
+# Visiting one entry of a window costs about as much as comparing this many places with its ends.
+_PLACES_PER_VISIT = 32
+_MAX_TASKS = 100_000
+
+_FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -30,7 +40,8 @@ class CollisionSearch:
     """Settings that find each true neighbour with a probability of `target_recall` or more.
 
     More `projections` cost more counting and spare verifications. The radius grows by at least
-    `growth` at a time, but never past the last of the nearest vectors verified so far.
+    `growth` at a time, but never past the last of the nearest vectors verified so far. Each wave
+    multiplies the number of blocks searched by `wave_growth`.
     """
 
     projections: int = 128
@@ -38,6 +49,7 @@ class CollisionSearch:
     growth: float = 1.2
     index_block_rows: int = 8192
     query_block_rows: int = 4096
+    wave_growth: int = 16
     seed: int = 1
 
 
@@ -52,17 +64,19 @@ class SortedProjections:
         values = self.lines @ vectors.T
         order = np.argsort(values, axis=1)
         self.rows = order.ravel().astype(np.min_scalar_type(len(vectors)))
+        self.places = np.empty(order.shape, self.rows.dtype)
+        np.put_along_axis(self.places, order, np.arange(len(vectors)), 1)
         # Complex numbers sort by their real part first, so one search serves all the arrays.
         self.line_numbers = np.arange(len(self.lines))
         self.keys = (self.line_numbers[:, None] + 1j * np.take_along_axis(values, order, 1)).ravel()
 
     def nearest(
-        self, query: np.ndarray, k: int, excluded: np.ndarray
+        self, query: np.ndarray, k: int, excluded: np.ndarray, bound: float = np.inf
     ) -> tuple[np.ndarray, np.ndarray]:
         """The rows that were verified for `query`, in rising order, and their distances.
 
-        The search ends when `k` of them lie within the radius. All true neighbours then do too, and
-        the threshold is set so that a vector within the radius reaches it with the target recall.
+        The search ends when `k` of them lie within the radius, or that reaches `bound`. All true
+        neighbours then lie within it, and so reach the threshold with the target recall.
         """
         centres = self.line_numbers + 1j * (self.lines @ query)
         low = high = self.keys.searchsorted(centres)
@@ -73,14 +87,17 @@ class SortedProjections:
         k = min(k, len(counts))
         # The first windows hold about k vectors on either side.
         edges = self.keys[np.minimum(low + k, (self.line_numbers + 1) * len(counts) - 1)]
-        radius = max(least, np.median(np.abs((edges - centres).imag)))
+        radius = max(least, min(bound, np.median(np.abs((edges - centres).imag))))
         while waiting.any():
             reach = complex(0, _HALF_WIDTH * radius)
             lower = self.keys.searchsorted(centres - reach)
             higher = self.keys.searchsorted(centres + reach, "right")
-            starts, stops = np.append(lower, high).tolist(), np.append(low, higher).tolist()
-            entering = np.concatenate([self.rows[start:stop] for start, stop in zip(starts, stops)])
-            counts += np.bincount(entering, minlength=len(counts))
+            starts, stops = np.append(lower, high), np.append(low, higher)
+            if (stops - starts).sum() * _PLACES_PER_VISIT < self.places.size:
+                entering = self.rows[ranges(starts, stops - starts)]
+                counts += np.bincount(entering, minlength=len(counts))
+            else:
+                counts[:] = self._collisions(lower, higher)
             low, high = lower, higher
 
             frequent = np.flatnonzero(waiting & (counts >= self.threshold))
@@ -88,7 +105,7 @@ class SortedProjections:
             gaps = self.vectors.take(frequent, axis=0)
             gaps -= query
             distances[frequent] = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
-            last = np.partition(distances, k - 1)[k - 1]
+            last = min(bound, np.partition(distances, k - 1)[k - 1])
             if last <= radius:
                 break
             # Counts grow at most in proportion to the radius, so smaller steps would be wasted.
@@ -97,6 +114,14 @@ class SortedProjections:
         verified = np.flatnonzero(~waiting & ~excluded)
         return verified, distances[verified]
 
+    def _collisions(self, lower: np.ndarray, higher: np.ndarray) -> np.ndarray:
+        """In how many of these windows each vector lies, told by its places in the arrays."""
+        starts = (lower - self.line_numbers * len(self.vectors)).astype(self.places.dtype)
+        widths = (higher - lower).astype(self.places.dtype)
+        # Places are unsigned, so those before a window wrap round to far behind it.
+        inside = self.places - starts[:, None] < widths[:, None]
+        return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(self.lines)))
+
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 10, search: CollisionSearch = CollisionSearch()
@@ -111,30 +136,18 @@ def nearest_neighbours(
     null or non-finite component. Only vectors of the same length are compared. Rows that share an
     id count once, at their least distance. If either table is empty, so is the result.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
-    index_blocks = vectors.count() // search.index_block_rows + 1
-    query_blocks = queries.count() // search.query_block_rows + 1
-
-    def own(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)).cast("int")
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    def tiled(rows: DataFrame, index_block: Column, query_block: Column):
-        keys = (F.size("embedding"), index_block, query_block)
-        named = (key.alias(name) for key, name in zip(keys, _TILE))
-        return rows.distinct().select("*", *named).groupBy(_TILE)
-
-    indexed = tiled(vectors, own(index_blocks), every(query_blocks))
-    asked = tiled(queries, every(index_blocks), own(query_blocks))
-    found = indexed.cogroup(asked).applyInArrow(
-        lambda block, questions: _search_tile(block, questions, k, search),
-        "query_id long, vec_id long, score double",
-    )
-    once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return once.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    if search.wave_growth < 2:
+        raise ValueError("a wave must at least double the number of blocks searched")
+    index = _in_blocks(_usable(vectors), search.index_block_rows)
+    queries = materialize(_usable(queries), "queries")
+    best, searched = _ranked(empty_table(queries.sparkSession, _FOUND), k), 0
+    while searched < len(index):
+        wave = range(searched, min(len(index), max(searched, 1) * search.wave_growth))
+        bounds = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "bound")
+        found = _search_wave(index, wave, queries.join(bounds, "vec_id", "left"), k, search)
+        best = materialize(_ranked(best.drop("rank").union(found), k), "neighbours")
+        searched = wave.stop
+    return best
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -144,16 +157,50 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), F.col("embedding").alias("embedding"))
 
 
-def _search_tile(block: pa.Table, queries: pa.Table, k: int, search: CollisionSearch) -> pa.Table:
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if len(block) and len(queries):
-        block = block.sort_by("vec_id")
-        ids, index = block["vec_id"].to_numpy(), SortedProjections(_matrix(block), search)
-        for query_id, query in zip(queries["vec_id"].to_numpy(), _matrix(queries)):
-            rows, distances = index.nearest(query, k, excluded=ids == query_id)
-            best = np.argsort(distances, stable=True)[:k]
+def _in_blocks(rows: DataFrame, block_rows: int) -> StoredBlocks:
+    key, count = F.struct("vec_id", "embedding"), rows.count() // block_rows + 1
+    return StoredBlocks.deal(rows.distinct(), key, count, "vector-blocks")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return once.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _search_wave(
+    index: StoredBlocks, wave: range, queries: DataFrame, k: int, search: CollisionSearch
+) -> DataFrame:
+    """Let every block of `queries` meet each block of the `index` whose number is in `wave`."""
+    asked = _in_blocks(queries.fillna(math.inf, "bound"), search.query_block_rows)
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tile in batch["id"].to_pylist():
+                block, part = divmod(tile, len(asked))
+                yield from _search_tile(index.read(wave[block]), asked.read(part), k, search)
+
+    count = len(wave) * len(asked)
+    tiles = queries.sparkSession.range(count, numPartitions=min(max(count, 1), _MAX_TASKS))
+    return tiles.mapInArrow(task, _FOUND)
+
+
+def _search_tile(
+    block: pa.Table, queries: pa.Table, k: int, search: CollisionSearch
+) -> Iterator[pa.RecordBatch]:
+    """Each query's `k` nearest in `block`, as far as they lie within its `bound`."""
+    length = pc.list_value_length(pc.field("embedding"))
+    lengths = (pc.list_value_length(rows["embedding"]) for rows in (block, queries))
+    for dimensions in np.intersect1d(*lengths).tolist():
+        own, asking = (rows.filter(length == dimensions) for rows in (block, queries))
+        own, found = own.sort_by("vec_id"), []
+        ids, index = own["vec_id"].to_numpy(), SortedProjections(_matrix(own), search)
+        columns = asking["vec_id"].to_numpy(), _matrix(asking), asking["bound"].to_numpy()
+        for query_id, query, bound in zip(*columns):
+            rows, distances = index.nearest(query, k, ids == query_id, bound)
+            best = np.argsort(distances, stable=True)[: min(k, np.sum(distances <= bound))]
             found.append((np.full(len(best), query_id), ids[rows[best]], distances[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
+        yield pa.record_batch([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
