@@ -3,6 +3,7 @@
 from math import inf, nan
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.building import frame
@@ -68,6 +69,13 @@ def test_a_later_wave_wins_ties_at_the_bound(spark):
     assert_rows(found, [(0, rank, rank, 5.0) for rank in range(1, 9)])
 
 
+def test_a_tile_passes_on_no_copies_that_lose_the_tie_at_the_bound():
+    block = pa.table({"vec_id": range(50), "embedding": [[1.0]] * 50})
+    query = pa.table({"vec_id": [99], "embedding": [[1.0]], "bound_id": [2], "bound": [0.0]})
+    (found,) = neighbours._search_tile(block, query, 10, CollisionSearch())
+    assert found["vec_id"].to_pylist() == [0, 1, 2]
+
+
 def test_a_bound_spares_verifications():
     vectors = on_a_sphere(2000)
     index, own = SortedProjections(vectors, CollisionSearch()), np.arange(2000) == 0

@@ -143,7 +143,7 @@ def nearest_neighbours(
     best, searched = _ranked(empty_table(queries.sparkSession, _FOUND), k), 0
     while searched < len(index):
         wave = range(searched, min(len(index), max(searched, 1) * search.wave_growth))
-        bounds = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "bound")
+        bounds = best.where(F.col("rank") == k).drop("rank").toDF("vec_id", "bound_id", "bound")
         found = _search_wave(index, wave, queries.join(bounds, "vec_id", "left"), k, search)
         best = materialize(_ranked(best.drop("rank").union(found), k), "neighbours")
         searched = wave.stop
@@ -172,7 +172,8 @@ def _search_wave(
     index: StoredBlocks, wave: range, queries: DataFrame, k: int, search: CollisionSearch
 ) -> DataFrame:
     """Let every block of `queries` meet each block of the `index` whose number is in `wave`."""
-    asked = _in_blocks(queries.fillna(math.inf, "bound"), search.query_block_rows)
+    unbounded = {"bound": math.inf, "bound_id": 2**63 - 1}
+    asked = _in_blocks(queries.fillna(unbounded), search.query_block_rows)
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,17 +189,18 @@ def _search_wave(
 def _search_tile(
     block: pa.Table, queries: pa.Table, k: int, search: CollisionSearch
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's `k` nearest in `block`, as far as they lie within its `bound`."""
+    """Each query's `k` nearest in `block`, as far as they outrank `bound_id` at its `bound`."""
     length = pc.list_value_length(pc.field("embedding"))
     lengths = (pc.list_value_length(rows["embedding"]) for rows in (block, queries))
     for dimensions in np.intersect1d(*lengths).tolist():
         own, asking = (rows.filter(length == dimensions) for rows in (block, queries))
         own, found = own.sort_by("vec_id"), []
         ids, index = own["vec_id"].to_numpy(), SortedProjections(_matrix(own), search)
-        columns = asking["vec_id"].to_numpy(), _matrix(asking), asking["bound"].to_numpy()
-        for query_id, query, bound in zip(*columns):
+        columns = (asking[name].to_numpy() for name in ("vec_id", "bound_id", "bound"))
+        for query, query_id, bound_id, bound in zip(_matrix(asking), *columns):
             rows, distances = index.nearest(query, k, ids == query_id, bound)
-            best = np.argsort(distances, stable=True)[: min(k, np.sum(distances <= bound))]
+            better = (distances < bound) | ((distances == bound) & (ids[rows] <= bound_id))
+            best = np.argsort(distances, stable=True)[: min(k, better.sum())]
             found.append((np.full(len(best), query_id), ids[rows[best]], distances[best]))
         yield pa.record_batch([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
 
