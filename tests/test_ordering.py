@@ -11,6 +11,7 @@ from tests.building import frame
 from tests.comparing import assert_rows
 from tickfold.operators.components import connected_components
 from tickfold.operators.ordering import consecutive_pairs, with_running_totals
+from tickfold.operators.salting import join_salted, salts_used
 from tickfold.session import overriding
 
 SCHEMA = "key string, position bigint, amount bigint"
@@ -60,3 +61,20 @@ def test_components_follow_long_chains_and_cycles(spark):
     edges = [*pairwise(chain), (3, 2), (2, 1), (1, 3), (3, 2), (7, 7)]
     components = connected_components(frame(spark, "one int, other int", edges))
     assert_rows(components, [(2, 1), (3, 1), *((node, 100) for node in range(101, 140))])
+
+
+@pytest.mark.parametrize("hub", [0, 150, 299])
+def test_components_gather_a_star_around_any_hub(spark, hub):
+    components = connected_components(spark.range(300).withColumn("hub", F.lit(hub)))
+    assert_rows(components, [(node, 0) for node in range(1, 300)])
+
+
+def test_a_salted_join_spreads_one_group_over_the_tasks(spark):
+    members = spark.range(4000).withColumn("group", (F.col("id") > 0).cast("int"))
+    groups = members.groupBy("group").agg(F.count("*").alias("size"), salts_used("id"))
+    shuffled = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overriding(spark, shuffled):
+        joined = join_salted(members, groups, "group", "id")
+        tasks, sizes = zip(*joined.select(F.spark_partition_id(), "size").collect())
+    assert Counter(sizes) == {1: 1, 3999: 3999}
+    assert max(Counter(tasks).values()) < len(tasks) / 3

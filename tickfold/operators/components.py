@@ -1,12 +1,14 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 The number of edges never grows, and the number of passes grows only with the logarithm of a
-component's size, even if it is one long chain.
+component's size, even if it is one long chain. The joins are salted, so one node may have any
+share of all edges.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickfold.operators.salting import join_salted, salts_used
 from tickfold.storage.files import materialize
 
 
@@ -34,17 +36,19 @@ def _both_directions(forest: DataFrame) -> DataFrame:
 
 def _large_star(forest: DataFrame) -> DataFrame:
     """Link the greater neighbours of each node to the least node around it."""
-    lowest = forest.groupBy(F.col("node").alias("parent")).agg(F.min("least").alias("lowest"))
-    linked = forest.join(lowest, F.col("least") == F.col("parent"), "left")
+    stars = _both_directions(forest).groupBy(F.col("centre").alias("least"))
+    lowest = stars.agg(F.min("neighbour").alias("lowest"), salts_used("neighbour"))
+    lowered = lowest.where(F.col("lowest") < F.col("least"))
+    linked = join_salted(forest, lowered, "least", "node", "left")
     return linked.select("node", F.coalesce("lowest", "least").alias("least"))
 
 
 def _small_star(forest: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    lowest = forest.groupBy("node").agg(F.min("least").alias("lowest"))
+    lowest = forest.groupBy("node").agg(F.min("least").alias("lowest"), salts_used("least"))
     least = F.col("least")
     moved = F.when(least == F.col("lowest"), F.col("node")).otherwise(least)
-    relinked = forest.join(lowest, "node").select(moved.alias("node"), "lowest")
+    relinked = join_salted(forest, lowest, "node", "least").select(moved.alias("node"), "lowest")
     return relinked.withColumnRenamed("lowest", "least").distinct()
 
 
