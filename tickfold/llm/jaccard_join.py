@@ -17,17 +17,11 @@ from pyspark.sql import functions as F
 
 from tickfold.llm.arrays import bytes_of, offsets_of, owners, ranges, unite
 from tickfold.llm.batches import map_batches
-from tickfold.llm.groups import (
-    broadcast_if_small,
-    join_salted,
-    map_tiles,
-    own_block,
-    pair_blocks,
-    salts_used,
-)
+from tickfold.llm.groups import broadcast_if_small, map_tiles, own_block, pair_blocks
 from tickfold.llm.lsh_forest import LshForest
 from tickfold.llm.words import SPACE, hash_runs, hash_words, split_words
 from tickfold.operators.components import connected_components
+from tickfold.operators.salting import join_salted, salts_used
 from tickfold.storage.files import materialize
 
 # A block that is verified holds about this many words at most.

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.llm.arrays import assured_successes, bytes_of, mix, odd_multipliers, owners, unite
-from tickfold.llm.groups import join_salted, map_tiles, own_block, pair_blocks, salts_used
+from tickfold.llm.groups import map_tiles, own_block, pair_blocks
 from tickfold.operators.components import connected_components
+from tickfold.operators.salting import join_salted, salts_used
 from tickfold.storage.files import materialize
 
 # Shingles that are min-hashed at a time, few enough to stay in the processor's cache.
