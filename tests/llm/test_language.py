@@ -7,7 +7,13 @@ import pytest
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpus import SYLLABLES, TEXTS, documents, prose, with_extras
-from tickfold.llm.language import LanguageModel, Vocabulary, fit_language_model, identify_language
+from tickfold.llm.language import (
+    LanguageModel,
+    Vocabulary,
+    WordMemo,
+    fit_language_model,
+    identify_language,
+)
 from tickfold.llm.vocabularies import vocabulary_path
 
 LABELLED = "lang string, text string"
@@ -69,6 +75,17 @@ def test_long_texts_and_long_words_are_scored_to_their_end(model):
     assert languages.to_pylist() == ["de", "es"] and scores.tolist() == [1, 1]
 
 
+@pytest.mark.parametrize("max_bytes", [0, 3000, 10**9])
+def test_a_memo_changes_no_score_and_stops_growing_when_full(model, max_bytes):
+    memo, met = WordMemo(model, max_bytes), set()
+    for seed in (0, 1, 2, 3, 3, 0):
+        words = pa.array(prose(200, seed).split(), pa.large_string()).unique()
+        assert np.array_equal(memo(words), model.log_likelihoods(words))
+        met.update(words.to_pylist())
+    first_batch = len(set(prose(200, 0).split()))
+    assert len(memo.words) == {0: 0, 3000: first_batch, 10**9: len(met)}[max_bytes]
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     german = (None, prose(50, 0, "de"))
     rows = frame(spark, TEXTS, [(1, None), (2, ""), (3, "12 ² — 😀"), german, german])

@@ -2,10 +2,10 @@
 
 Each language has a probability for every piece of one fixed vocabulary. The ways to cut a word
 into pieces form a lattice, and the forward algorithm adds all of them up. No piece spans two
-words, so a text's likelihood is the product over its words, and a batch scores each word once.
+words, so a text's likelihood is the product over its words, and a task scores common words once.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple, Self
@@ -30,6 +30,7 @@ MAX_LANGUAGES = 512
 _SMOOTHING = 0.05
 # Words times languages that go through the forward algorithm at a time.
 _LATTICE_CELLS = 2**15
+_MEMO_BYTES = 2**24
 
 
 class Lattice(NamedTuple):
@@ -132,7 +133,9 @@ class LanguageModel:
             scores[start : start + step] = sums[lattice.offsets[1:] - 1]
         return scores
 
-    def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def predict(
+        self, texts: pa.Array, memo: Callable[[pa.Array], np.ndarray] | None = None
+    ) -> tuple[pa.Array, np.ndarray]:
         """Each text's likeliest language and its posterior, under a uniform prior."""
         names = pa.array([*self.languages, UNDETERMINED])
         best, posterior = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
@@ -142,13 +145,38 @@ class LanguageModel:
             words, offsets = split_words(lowered.take(lettered), NON_LETTERS)
             distinct = words.dictionary_encode()
             numbers = distinct.indices.to_numpy().astype(np.intp)
-            by_word = self.log_likelihoods(distinct.dictionary).T.copy()
+            by_word = (memo or self.log_likelihoods)(distinct.dictionary).T.copy()
             scores = np.array([np.add.reduceat(row[numbers], offsets[:-1]) for row in by_word])
             best[lettered] = scores.argmax(axis=0)
             posterior[lettered] = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
         return names.take(best), posterior
 
 
+class WordMemo:
+    """A model's `log_likelihoods`, which keeps its results until they fill `max_bytes`.
+
+    Common words come early, so they are the ones kept. All others are scored whenever they occur.
+    """
+
+    def __init__(self, model: LanguageModel, max_bytes: int = _MEMO_BYTES):
+        self.model, self.max_bytes = model, max_bytes
+        self.words = pa.array([], pa.large_string())
+        self.scores = np.empty((0, len(model.languages)))
+
+    def __call__(self, words: pa.LargeStringArray) -> np.ndarray:
+        """The scores of these distinct `words`."""
+        places = pc.index_in(self.words, value_set=words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(places >= 0)
+        scores, is_new = np.empty((len(words), self.scores.shape[1])), np.ones(len(words), bool)
+        scores[places[known]], is_new[places[known]] = self.scores.take(known, axis=0), False
+        new_words = words.filter(is_new)
+        scores[is_new] = new_scores = self.model.log_likelihoods(new_words)
+        if self.words.nbytes + self.scores.nbytes < self.max_bytes:
+            self.words = pa.concat_arrays([self.words, new_words])
+            self.scores = np.concatenate([self.scores, new_scores])
+        return scores
+
+
 def fit_language_model(
     labelled: DataFrame,
     vocabulary: Vocabulary,
@@ -193,7 +221,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     and whole, so repeated rows stay repeated and an empty table stays empty. Input columns of the
     same names are replaced.
     """
-    return annotate(docs, "text", model.predict, "lang_pred string, lang_score double")
+    memo, added = WordMemo(model), "lang_pred string, lang_score double"
+    return annotate(docs, "text", lambda texts: model.predict(texts, memo), added)
 
 
 def _count_words(languages: pa.Array, texts: pa.Array) -> list[pa.Array]:
