@@ -12,6 +12,7 @@ wave, so later blocks verify fewer vectors and pass on hardly any.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -108,9 +109,10 @@ class SortedProjections:
             last = min(bound, np.partition(distances, k - 1)[k - 1])
             if last <= radius:
                 break
-            # Counts grow at most in proportion to the radius, so smaller steps would be wasted.
-            needed = self.threshold / max(1, np.partition(counts, -k)[-k])
-            radius = min(last, radius * max(self.growth, needed))
+            # The share of windows that hold the k-th most frequent vector tells its distance.
+            share = max(1, np.partition(counts, -k)[-k]) / (len(self.lines) + 1)
+            estimate = _HALF_WIDTH * radius / NormalDist().inv_cdf((1 + share) / 2)
+            radius = min(last, max(radius * self.growth, estimate))
         verified = np.flatnonzero(~waiting & ~excluded)
         return verified, distances[verified]
 
