@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -61,6 +62,33 @@ def test_copies_with_all_allowed_edits_reach_the_target_recall():
     assert np.mean([(seed, seed % 60) in found for seed in range(1200)]) >= 0.99
 
 
+@pytest.mark.parametrize("kept", [slice(10, 50), slice(8, 50), slice(0, 40)])
+def test_a_text_that_is_an_item_less_one_end_is_found(kept):
+    items = [words(50, number) for number in range(200)]
+    benchmark = pa.table({"item_id": range(200), "text": list(map(" ".join, items))})
+    # The shortened copies are made up for the test.
+    texts = [" ".join(item[kept]) for item in items]
+    found = ItemIndex.build(benchmark, 0.2, 0.99, seed=1).leaks(pa.array(texts))
+    assert found == {(row, row): 50 - len(item[kept]) for row, item in enumerate(items)}
+
+
+@pytest.mark.parametrize("runs", [1, 2, 3])
+@pytest.mark.parametrize("removes, adds", [(1, 0), (0, 1), (1, 1)])
+def test_copies_with_their_edits_in_runs_reach_the_target_recall(runs, removes, adds):
+    items = [words(15 + number % 75, number) for number in range(600)]
+    benchmark = pa.table({"item_id": range(600), "text": list(map(" ".join, items))})
+    pick, texts = random.Random(0), []
+    # The damaged copies are made up for the test.
+    for row, item in enumerate(items):
+        copy, length = list(item), len(item) // 5 // runs
+        for _ in range(runs):
+            at = pick.randrange(len(copy) - length + 1)
+            copy[at : at + removes * length] = words(adds * length, (row, at), "de")
+        texts.append(" ".join([*words(row % 2 * 20, (row, "before")), *copy]))
+    found = ItemIndex.build(benchmark, 0.2, 0.99, seed=1).leaks(pa.array(texts))
+    assert np.mean([(row, row) in found for row in range(600)]) >= 0.99
+
+
 def test_a_hash_filter_holds_all_members_and_few_strangers():
     members, strangers = np.random.default_rng(0).integers(2**64, size=(2, 6000), dtype=np.uint64)
     known = HashFilter.of(members)

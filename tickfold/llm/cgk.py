@@ -7,6 +7,7 @@ the same. Edit distance so becomes Hamming distance, for which sampling position
 locality-sensitive hash.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -45,19 +46,21 @@ class WalkHasher:
     def calibrated(cls, width: int, edits: int, target_recall: float, seed: int) -> Self:
         """Add walks until they catch `target_recall` of trial copies that have all `edits` edits.
 
+        The target must be met for scattered edits, and for each kind and place of a run of edits.
         The trials are random sequences, so the result depends on no corpus. In a text, a copy is
         also met by the windows that start just before and after it, which adds to its chance.
         """
         random = np.random.default_rng([seed, width])
-        originals = odd_multipliers(random, _TRIALS, width + edits)
-        copies = np.array([_edited(row.tolist(), width, edits, random) for row in originals])
-        originals, copies, drawn = originals[:, :width], copies.astype(np.uint32), []
-        while len(copies) > (1 - target_recall) * _TRIALS:
-            if 2 * len(drawn) >= MAX_WALKS:
-                raise ValueError(f"{MAX_WALKS} walks miss the target recall; allow fewer edits")
-            drawn.append(more := cls.draw(width, 2, random))
-            missed = (more.keys(originals) != more.keys(copies)).all(axis=0)
-            originals, copies = originals[missed], copies[missed]
+        drawn = [cls.draw(width, 2, random)]
+        for originals, copies in _trials(width, edits, random):
+            tried = 0
+            while len(copies) > (1 - target_recall) * _TRIALS:
+                if 2 * tried >= MAX_WALKS:
+                    raise ValueError(f"{MAX_WALKS} walks miss the target recall; allow fewer edits")
+                if tried == len(drawn):
+                    drawn.append(cls.draw(width, 2, random))
+                missed = (drawn[tried].keys(originals) != drawn[tried].keys(copies)).all(axis=0)
+                originals, copies, tried = originals[missed], copies[missed], tried + 1
         coins, steps = zip(*((hasher.coins, hasher.sampled_steps) for hasher in drawn))
         return cls(width, np.hstack(coins), np.hstack(steps))
 
@@ -82,6 +85,20 @@ class WalkHasher:
         return keys.reshape(len(tables), -1)
 
 
+def _trials(
+    width: int, edits: int, random: np.random.Generator
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Windows and their copies: with scattered edits, then with each kind of run at each place."""
+    words = odd_multipliers(random, _TRIALS, width + edits)
+    scattered = [_edited(row.tolist(), width, edits, random) for row in words]
+    yield words[:, :width], np.array(scattered, np.uint32)
+    for at in range(width if edits else 0):
+        for removed, added in ((edits, edits), (edits, 0), (0, edits)):
+            others = odd_multipliers(random, _TRIALS, added)
+            copies = np.hstack([words[:, :at], others, words[:, at + removed :]])
+            yield words[:, :width], copies[:, :width]
+
+
 def _edited(words: list[int], width: int, edits: int, random: np.random.Generator) -> list[int]:
     """The first `width` words after `edits` random replacements, deletions and insertions."""
     for at, kind, word in zip(*(random.integers(top, size=edits) for top in (width, 3, 2**32))):

@@ -1,14 +1,14 @@
 """Finding benchmark items in documents, even with some of their words changed.
 
-Items of about the same length share a window width. Their windows are embedded by random walks and
-entered into hash tables. The windows of a document are hashed in the same way, and each collision
-is verified by the exact edit distance to the whole item.
+An item is cut into so many windows that, wherever its allowed edits fall, one window has at most
+one of them. The windows are embedded by random walks and entered into hash tables, by their width.
+The windows of a document are hashed in the same way, and each collision of two alike windows is
+verified by the exact edit distance to the whole item.
 
 Embedding is the costly step, so a window is skipped if it provably matches no item: an edit breaks
 at most three of a window's word triples, and the others must occur somewhere in the benchmark.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -28,8 +28,8 @@ from tickfold.llm.words import NON_ALPHANUMERICS, hash_runs, hash_words, split_w
 from tickfold.storage.files import materialize
 
 _GRAM = 3
-# Window widths grow by this factor, so an item's window covers four fifths of it or more.
-_WIDTH_RATIO = 1.25
+# Walks seldom meet again after a longer gap, so a window is relied on for this many edits only.
+_WINDOW_EDITS = 1
 # Long walks drift too far apart, so a longer item is entered as several windows.
 _MAX_WIDTH = 64
 # Steps times walks times windows that are embedded at a time.
@@ -61,12 +61,14 @@ class HashFilter:
 
 @dataclass(frozen=True)
 class WindowTables:
-    """The hash tables of the items that share a window width, as sorted keys and their items."""
+    """The items' windows of one width, and their hash tables as sorted keys and window numbers."""
 
     hasher: WalkHasher
     edits: int
-    keys: np.ndarray
+    windows: np.ndarray
     items: np.ndarray
+    keys: np.ndarray
+    entries: np.ndarray
     known_keys: HashFilter
 
     @classmethod
@@ -74,20 +76,37 @@ class WindowTables:
         step = max(1, _EMBEDDED_CELLS // hasher.coins.size)
         parts = (windows[first : first + step] for first in range(0, len(windows), step))
         keys = np.hstack(list(map(hasher.keys, parts))).ravel()
+        known_keys, keys = HashFilter.of(keys), _shortened(keys)
         order = np.argsort(keys)
-        return cls(hasher, edits, keys[order], items[order % len(items)], HashFilter.of(keys))
+        entries = (order % len(items)).astype(np.int32)
+        return cls(hasher, edits, windows, items, keys[order], entries, known_keys)
 
     def collisions(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-        """For the windows at `starts`, each collision as item << 32 | start."""
+        """For the windows at `starts`, each collision with an alike one as item << 32 | start."""
         windows = sliding_window_view(symbols, self.hasher.width)
         step = max(1, _EMBEDDED_CELLS // self.hasher.coins.size)
         for first in range(0, len(starts), step):
             part = starts[first : first + step]
             keys = self.hasher.keys(windows[part]).ravel()
             likely = np.flatnonzero(self.known_keys.holds(keys))
-            low, high = (self.keys.searchsorted(keys[likely], side) for side in ("left", "right"))
-            items = self.items[ranges(low, high - low)]
-            yield np.unique(items << 32 | np.repeat(part[likely % len(part)], high - low))
+            keys = _shortened(keys[likely])
+            low, high = (self.keys.searchsorted(keys, side) for side in ("left", "right"))
+            entries = self.entries[ranges(low, high - low)]
+            met = np.repeat(part[likely % len(part)], high - low)
+            entries, met = self._alike(entries, symbols, met)
+            yield np.unique(self.items[entries] << 32 | met)
+
+    def _alike(
+        self, entries: np.ndarray, symbols: np.ndarray, starts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Drop chance collisions: `edits` edits remove that many words and move the rest as far."""
+        absent = np.zeros(len(entries), np.int8)
+        for at, column in enumerate(self.windows.T):
+            words, near = column[entries], range(at - self.edits, at + self.edits + 1)
+            absent += np.all([words != symbols[starts + shift] for shift in near], axis=0)
+            close = absent <= self.edits
+            entries, starts, absent = entries[close], starts[close], absent[close]
+        return entries, starts
 
 
 @dataclass(frozen=True)
@@ -105,19 +124,17 @@ class ItemIndex:
         words, offsets = _words(items["text"].combine_chunks())
         hashes, lengths = hash_words(words), np.diff(offsets)
         budgets = np.floor(lengths * max_edit_share + 1e-9).astype(np.int64)
-        # Of the parts of a long item, one has at most its share of the edits.
-        parts = np.maximum(-(-lengths // _MAX_WIDTH), 1)
-        ladder = [0, 1]
-        while ladder[-1] < _MAX_WIDTH:
-            ladder.append(math.ceil(ladder[-1] * _WIDTH_RATIO))
-        widths = np.take(ladder, np.searchsorted(ladder, lengths // parts, "right") - 1)
+        # Of the parts of an item, one has at most its share of the edits.
+        parts = np.maximum(budgets // (_WINDOW_EDITS + 1) + 1, -(-lengths // _MAX_WIDTH))
+        widths = lengths // parts
 
         tables = []
         for width in np.unique(widths[widths > 0]).tolist():
             own = np.flatnonzero(widths == width)
             edits = int((budgets // parts)[own].max())
             owners = np.repeat(own, parts[own])
-            starts = offsets[owners] + width * ranges(np.zeros_like(own), parts[own])
+            numbers = ranges(np.zeros_like(own), parts[own])
+            starts = offsets[owners] + numbers * lengths[owners] // parts[owners]
             windows = sliding_window_view(_symbols(hashes), width)[starts]
             hasher = WalkHasher.calibrated(width, edits, target_recall, seed)
             tables.append(WindowTables.of(hasher, edits, windows, owners))
@@ -176,7 +193,8 @@ def find_leaks(
     A document holds an item if inserting, deleting or replacing at most `max_edit_share` of the
     item's words turns it into a stretch of the document. Words are runs of letters and digits, in
     lower case. Returns `doc_id`, `item_id` and the least number of `edits`. A copy without edits
-    is always found, and one with all allowed edits about as often as `target_recall` says.
+    is always found, and one with all allowed edits about as often as `target_recall` says or more
+    often, whether the edits are scattered or in runs and wherever in the document the copy lies.
 
     The benchmark goes to the tasks in blocks of about `block_bytes` of text, and each block takes
     one pass over the documents. Texts that are null or have no word match nothing. Rows that share
@@ -219,3 +237,7 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _symbols(hashes: np.ndarray) -> np.ndarray:
     return hashes.astype(np.uint32)
+
+
+def _shortened(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(32)).astype(np.uint32)
