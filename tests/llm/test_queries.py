@@ -3,6 +3,7 @@
 import hashlib
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -64,6 +65,16 @@ def test_shards_are_even_and_gapless(spark, folder, docs):
     assert_rows(shards.select("slot", "shard"), [divmod(number, 16) for number in range(len(docs))])
 
 
+def test_shard_files_hold_the_whole_documents_at_their_places(spark, folder, docs):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(scratch.glob("shards-*"))
+    places = queries.shuffled_shards(spark, folder).collect()
+    (written,) = set(scratch.glob("shards-*")) - earlier
+    stored = {(row["shard"], row["slot"]): row for row in pq.read_table(written).to_pylist()}
+    assert len(stored) == len(places) == len(docs)
+    assert all(docs[row.doc_id].items() <= stored[row.shard, row.slot].items() for row in places)
+
+
 def test_classes_match_their_sql(spark, folder):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")

@@ -14,7 +14,7 @@ from tickfold.llm.jaccard_join import jaccard_join
 from tickfold.llm.pii_patterns import BASE_KINDS
 from tickfold.llm.vocabularies import vocabulary_path
 from tickfold.llm.word_bpe import WordBpe
-from tickfold.storage.files import materialize
+from tickfold.storage.files import scratch_folder
 
 SHARDS = 16
 GOOD_QUALITY = 0.7
@@ -47,15 +47,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot in a reproducible shuffle into 16 even shards."""
-    content = F.col("text").cast("binary")
-    digests = read_table(spark, data_dir, "documents").select(
+    """Each document's shard and slot in a reproducible shuffle into 16 even shards.
+
+    The whole documents are written as shards to scratch space. Sizes and checksums are those of
+    the texts in these files.
+    """
+    placed = sharding.assign_shards(read_table(spark, data_dir, "documents"), SHARDS)
+    folder = scratch_folder(spark, "shards")
+    sharding.write_shards(placed, folder)
+    stored, content = spark.read.schema(placed.schema).parquet(folder), F.col("text").cast("binary")
+    return stored.select(
         "doc_id",
         (F.coalesce(F.length(content), F.lit(0)).cast("long") + 1).alias("size"),
         F.coalesce(F.crc32(content), F.lit(0)).alias("text_crc32"),
-    )
-    return sharding.assign_shards(materialize(digests, "digests"), SHARDS).select(
-        *digests.columns,
         F.lit("rows").alias("law"),
         "shard",
         "slot",
