@@ -2,9 +2,11 @@
 
 import random
 import re
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +16,7 @@ from tests.comparing import assert_rows
 from tests.llm.corpus import TEXTS, documents, prose, with_extras
 from tickfold.llm.pii import find_personal_data, fit_span_classifier, mask_personal_data
 from tickfold.llm.pii_labelers import estimate_accuracies
-from tickfold.llm.pii_patterns import base_spans
+from tickfold.llm.pii_patterns import CANDIDATE_KINDS, base_spans
 
 
 def passes_luhn(digits):
@@ -51,6 +53,18 @@ def test_base_spans_equal_the_plain_patterns(text):
     assert list(base_spans(text)) == list(plain_base_spans(text))
 
 
+@pytest.mark.parametrize("kind", CANDIDATE_KINDS, ids=lambda kind: kind.name)
+@settings(derandomize=True, deadline=None)
+@given(data=st.data())
+def test_every_match_of_a_candidate_pattern_has_its_hint(kind, data):
+    # Texts cannot be generated from look-arounds alone, so what these look for is spelled out.
+    unguarded = re.sub(r"\(\?=\[[^]]*\]\)", "", kind.pattern)
+    spelled_out = re.sub(r"\(\?<?=", "(?:", unguarded)
+    texts = st.from_regex(spelled_out, alphabet=st.characters(codec="utf-8"))
+    text = data.draw(texts.filter(lambda text: re.search(kind.pattern, text)))
+    assert pc.match_substring_regex(text, kind.hint).as_py()
+
+
 def sentences(seed):
     """Sentences, each with the kind and the text of the span that the classifier should add."""
     pick = random.Random(seed)
@@ -89,6 +103,14 @@ def test_held_out_spans_are_added_and_harmless_text_is_left(classifier):
     assert found == list(expected)
 
 
+@pytest.mark.parametrize("address", ["john at example.com", "jo at bücher-é.example.org"])
+def test_a_spelled_at_is_judged_whatever_else_the_text_holds(classifier, address):
+    # The addresses are made up for the test.
+    texts = pa.array([f"write to {address} please{rest}" for rest in ("", " on the dot of ten")])
+    every_candidate = replace(classifier, threshold=0)
+    assert every_candidate.spans(texts) == [[("masked_email", 9, 9 + len(address))]] * 2
+
+
 def test_accuracies_are_recovered_from_agreement_alone():
     generator, accuracies = np.random.default_rng(0), np.array([0.95, 0.8, 0.7, 0.55])
     truth = generator.choice([-1, 1], size=(50_000, 1))

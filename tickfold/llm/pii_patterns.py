@@ -97,7 +97,8 @@ _DOT = r"(?: ?[\[(]dot[\])] ?| dot )"
 CANDIDATE_KINDS = (
     CandidateKind(
         "masked_email",
-        hint=r"[\[( ]dot[\]) ]|[\[(]at[\])]",
+        # RE2's \w knows ASCII only, so the hint takes any characters for the host.
+        hint=r"[\[( ]dot[\]) ]|[\[(]at[\])]| at [^ .]+\.[a-z]{2}",
         pattern=rf"\b[\w.+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:(?:\.|{_DOT})[a-z]{{2,24}}){{1,4}}\b",
         cues="email mail contact write reach",
         layout=r".*(?:[\[(]at[\])]|[\[( ]dot[\]) ]).*",
