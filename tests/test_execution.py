@@ -1,6 +1,7 @@
 """How Spark executes the core operators, and where they put what they store."""
 
 import re
+import tracemalloc
 from types import SimpleNamespace
 
 import pytest
@@ -61,6 +62,43 @@ def test_correlation_tiles_read_their_blocks_and_shuffle_only_results(spark, dat
     assert "Join" not in text and "Cartesian" not in text
 
 
+@pytest.fixture
+def task_memory(spark, monkeypatch):
+    """The bytes that the Python tasks of a model need, at their peaks, for so many days."""
+    peaks = spark.sparkContext.accumulator(0)
+    frame_class = type(spark.range(0))
+    map_in_pandas = frame_class.mapInPandas
+
+    def map_traced(rows, function, schema):
+        def traced(frames):
+            frames = list(frames)
+            # The first call loads modules, which would count as memory too.
+            yield from function(iter(frames))
+            tracemalloc.start()
+            list(function(iter(frames)))
+            peaks.add(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+
+        return map_in_pandas(rows, traced, schema)
+
+    def measure(model, days):
+        closes = spark.range(40 * days).selectExpr(
+            "string(id % 40) AS symbol",
+            "date_from_unix_date(int(id div 40)) AS trade_date",
+            "randn(0) AS close_return",
+        )
+        peaks.value = 0
+        assert len({row.symbol for row in model(closes).collect()}) == 40
+        return peaks.value
+
+    monkeypatch.setattr(frame_class, "mapInPandas", map_traced)
+    return measure
+
+
+def test_finding_peers_needs_no_more_memory_for_a_longer_history(task_memory):
+    assert task_memory(correlated_peers, 16_000) < 1.5 * task_memory(correlated_peers, 2_000)
+
+
 def test_the_ranking_reads_the_daily_returns_once(spark, data_dir):
     passes = spark.sparkContext.accumulator(0)
 

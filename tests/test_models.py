@@ -70,6 +70,27 @@ def test_peers_match_all_pairs_however_symbols_fall_into_blocks(spark, market):
     assert_rows(peers, expected)
 
 
+def test_peers_match_all_pairs_over_many_periods(spark):
+    random = np.random.default_rng(1)
+    noise = (random.normal(size=3500) + random.normal(size=(8, 3500))) / 100
+    series = {
+        "whole": list(noise[0]),
+        "early": list(noise[1, :1200]),
+        "late": [None] * 2300 + list(noise[2, 2300:]),
+        "suspended": [*noise[3, :100], *[None] * 3300, *noise[3, 3400:]],
+        "rare": [None if number % 100 else one for number, one in enumerate(noise[4])],
+        "constant at first": [0.1] * 1200 + list(noise[5, 1200:]),
+        "far off at first": [*(noise[6, :1200] + 1e4), *noise[6, 1200:]],
+        "far off at last": [*noise[7, :2300], *(noise[7, 2300:] - 1e4)],
+    }
+    pairs = sorted(correlations(series), key=lambda pair: (-round(pair[3], 9), pair[1]))
+    expected = []
+    for symbol in series:
+        own = [pair for pair in pairs if pair[0] == symbol]
+        expected += [(symbol, place, *pair[1:]) for place, pair in enumerate(own, start=1)]
+    assert_rows(correlation.correlated_peers(closes(spark, series), len(series)), expected)
+
+
 def test_clusters_match_merging_every_link(spark, market):
     links = [pair[:2] for pair in correlations(market) if pair[3] >= 0.6]
     clusters = {symbol: {symbol} for symbol in market}

@@ -3,24 +3,29 @@
 No shortcut finds the best peers exactly when days are missing, so every pair is computed, but none
 is joined or shuffled as a row. Symbols are hashed into blocks of bounded size, and each block is
 stored once. A task reads two blocks, correlates them with a few matrix products and passes on only
-a handful of rows per symbol.
+a handful of rows per symbol. It adds those products up over one period of the calendar at a time,
+so its memory depends neither on the number of symbols nor on the length of their history.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickfold.functions.numbers import is_finite
 from tickfold.models.series import MIN_DAYS, dense_matrix, packed_series
 from tickfold.operators.components import connected_components
 from tickfold.storage.blocks import StoredBlocks
 from tickfold.storage.files import materialize
 
 SYMBOLS_PER_BLOCK = 1000
+DAYS_PER_PERIOD = 1024
 
 # A variance under this share of its sum of squares has lost too many digits to be trusted.
 _MIN_CONDITION = 1e-4
@@ -41,44 +46,122 @@ class Tile(NamedTuple):
         return Tile(self.peers, self.symbols, self.n_days.T, self.correlation.T)
 
 
-def correlate(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shared days and Pearson correlation of each row of `left` with each row of `right`.
+class Returns(NamedTuple):
+    """One period of a block. `values` has a row per symbol and NaN for a missing day.
 
-    NaN marks a missing day in the input, and in the output a pair that shares under `min_days` or
-    has a side that is constant on them.
+    `centres` holds a typical return for each symbol with days here, the same in all its periods.
     """
-    has_x, has_y = (np.isfinite(side).astype(float) for side in (left, right))
-    x, y = (np.nan_to_num(side - np.nanmedian(side, axis=1)[:, None]) for side in (left, right))
-    n = has_x @ has_y.T
-    sum_x, sum_y = x @ has_y.T, has_x @ y.T
-    squares_x, squares_y = x**2 @ has_y.T, has_x @ (y**2).T
-    with np.errstate(divide="ignore", invalid="ignore"):
-        spread_x, spread_y = squares_x - sum_x**2 / n, squares_y - sum_y**2 / n
-        correlation = (x @ y.T - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y)
 
+    values: np.ndarray
+    centres: np.ndarray
+
+
+Periods = Iterable[tuple[Returns, Returns]]
+
+
+def correlate(
+    read_periods: Callable[[], Periods], shape: tuple[int, int], min_days: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Shared days and Pearson correlation of each left row with each right row, over all periods.
+
+    NaN marks a pair that shares under `min_days` or has a side that is constant on them. The
+    periods are read a second time only if the shared days of a pair lie far from a centre.
+    """
+    sums = np.zeros((6, *shape))
+    for left, right in read_periods():
+        has_x, has_y = (np.isfinite(side.values).astype(float) for side in (left, right))
+        x, y = (np.nan_to_num(side.values - side.centres[:, None]) for side in (left, right))
+        for total, (one, other) in zip(sums, _factors(has_x, has_y, x, y)):
+            total += one @ other.T
+
+    n, _, _, squares_x, squares_y, _ = sums
+    correlation, doubtful = _pearson(sums)
     comparable = (n >= min_days) & (squares_x > 0) & (squares_y > 0)
     correlation[~comparable] = np.nan
-    doubtful = (spread_x < _MIN_CONDITION * squares_x) | (spread_y < _MIN_CONDITION * squares_y)
-    pairs = np.argwhere(comparable & doubtful)
-    for start in range(0, len(pairs), len(left)):
-        rows, columns = pairs[start : start + len(left)].T
-        correlation[rows, columns] = _correlate_rows(left[rows], right[columns])
+    rows, columns = np.nonzero(comparable & doubtful)
+    if len(rows):
+        correlation[rows, columns] = _correlate_pairs(read_periods(), rows, columns)
     return n.astype(np.int64), np.clip(correlation, -1.0, 1.0)
 
 
-def _correlate_rows(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The correlation of each row with its counterpart, centred on the days that the two share."""
-    shared = np.isfinite(left) & np.isfinite(right)
+def _factors(
+    has_x: np.ndarray, has_y: np.ndarray, x: np.ndarray, y: np.ndarray
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """What to multiply and add up over the days, for each of the sums that `_pearson` takes."""
+    return [(has_x, has_y), (x, has_y), (has_x, y), (x**2, has_y), (has_x, y**2), (x, y)]
+
+
+def _pearson(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The correlations that `sums` give, and which of them have lost too many digits."""
+    n, sum_x, sum_y, squares_x, squares_y, products = sums
+    with np.errstate(divide="ignore", invalid="ignore"):
+        spread_x, spread_y = squares_x - sum_x**2 / n, squares_y - sum_y**2 / n
+        correlation = (products - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y)
+    doubtful = (spread_x < _MIN_CONDITION * squares_x) | (spread_y < _MIN_CONDITION * squares_y)
+    return correlation, doubtful
+
+
+def _correlate_pairs(periods: Periods, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The correlation of each of the left `rows` with its counterpart in `columns`.
+
+    Each pair is centred on the first day that it shares, so a constant side becomes exactly zero.
+    """
+    sums, centres = np.zeros((6, len(rows))), np.zeros((2, len(rows)))
+    for left, right in periods:
+        for start in range(0, len(rows), len(left.values)):
+            batch = slice(start, start + len(left.values))
+            values = np.stack([left.values[rows[batch]], right.values[columns[batch]]])
+            shared = np.isfinite(values).all(axis=0)
+            first = values[:, np.arange(len(shared)), shared.argmax(axis=1)]
+            centres[:, batch] = np.where(sums[0, batch] > 0, centres[:, batch], first)
+            x, y = np.where(shared, values - centres[:, batch, None], 0.0)
+            for total, (one, other) in zip(sums, _factors(shared, shared, x, y)):
+                total[batch] += (one * other).sum(axis=1)
+    return _pearson(sums)[0]
+
+
+def _series_by_period(closes: DataFrame) -> DataFrame:
+    """Packed series, a row per symbol and `period`, with the symbol's `n_days` and `centre`."""
+    dated = closes.withColumn("period", F.floor(F.unix_date("trade_date") / DAYS_PER_PERIOD))
+    series = packed_series(dated.repartition("symbol"), "period")
+    ascending = F.sort_array(F.filter("returns", is_finite))
+    middle = F.get(ascending, (F.size(ascending) / 2).cast("int"))
+    symbol = Window.partitionBy("symbol")
+    return series.withColumns(
+        {"n_days": F.sum(F.size("days")).over(symbol), "centre": F.median(middle).over(symbol)}
+    )
+
+
+def _symbols_in(blocks: StoredBlocks, number: int) -> pa.Array:
+    """The symbols of a block, by code point."""
+    symbols = pa.array([], pa.string())
+    for period in blocks.parts(number):
+        more = blocks.read(number, period, ["symbol"])["symbol"]
+        symbols = pa.chunked_array([symbols, *more.chunks]).unique()
+    return symbols.sort()
+
+
+def _lay_out(series: pa.Table, symbols: pa.Array, calendar: np.ndarray) -> Returns:
+    """One stored period of a block, with a row for each of the block's `symbols`."""
+    rows = pc.index_in(series["symbol"], symbols).to_numpy()
+    values, centres = np.full((len(symbols), len(calendar)), np.nan), np.zeros(len(symbols))
+    values[rows] = dense_matrix(series.to_pandas(), calendar, np.nan)
+    centres[rows] = series["centre"].to_numpy()
+    return Returns(values, centres)
+
+
+def _read_tile(blocks: StoredBlocks, low: int, high: int, min_days: int) -> Tile:
+    """Correlate two blocks over the periods that both have."""
+    symbols, peers = (_symbols_in(blocks, at) for at in (low, high))
 
-    def centred(side: np.ndarray) -> np.ndarray:
-        values = np.where(shared, side, np.nan)
-        # A constant row becomes exactly zero in this first step.
-        values -= np.nanmin(values, axis=1, keepdims=True)
-        return np.nan_to_num(values - np.nanmean(values, axis=1, keepdims=True))
+    def read_periods() -> Periods:
+        for period in sorted(blocks.parts(low) & blocks.parts(high)):
+            left, right = (blocks.read(at, period) for at in (low, high))
+            calendar = np.union1d(*(pc.list_flatten(side["days"]) for side in (left, right)))
+            yield _lay_out(left, symbols, calendar), _lay_out(right, peers, calendar)
 
-    x, y = centred(left), centred(right)
-    with np.errstate(invalid="ignore"):
-        return (x * y).sum(axis=1) / np.sqrt((x**2).sum(axis=1) * (y**2).sum(axis=1))
+    names = (side.to_numpy(zero_copy_only=False) for side in (symbols, peers))
+    return Tile(*names, *correlate(read_periods, (len(symbols), len(peers)), min_days))
 
 
 def _map_tiles(
@@ -88,20 +171,17 @@ def _map_tiles(
     min_days: int,
     symbols_per_block: int,
 ) -> DataFrame:
-    """Apply `reduce_tile` to every ordered pair of blocks of the stored, packed `series`."""
+    """Apply `reduce_tile` to every ordered pair of blocks of a stored `_series_by_period`."""
     spark = series.sparkSession
     cores = spark.sparkContext.defaultParallelism
+    n_symbols = series.select("symbol").distinct().count()
     # Enough blocks to bound their size, and to give every core a pair of them.
-    count = max(math.ceil(series.count() / symbols_per_block), math.isqrt(2 * cores))
-    long_enough = series.where(F.size("days") >= min_days)
-    blocks = StoredBlocks.deal(long_enough, "symbol", count, "series-blocks")
+    count = max(math.ceil(n_symbols / symbols_per_block), math.isqrt(2 * cores))
+    long_enough = series.where(F.col("n_days") >= min_days).drop("n_days")
+    blocks = StoredBlocks.deal(long_enough, "symbol", count, "series-blocks", part="period")
 
     def correlate_blocks(low: int, high: int) -> Iterator[pd.DataFrame]:
-        left, right = (blocks.read(at).to_pandas().sort_values("symbol") for at in (low, high))
-        calendar = np.unique(np.concatenate([*left["days"], *right["days"]]))
-        matrices = (dense_matrix(side, calendar, np.nan) for side in (left, right))
-        names = (side["symbol"].to_numpy() for side in (left, right))
-        tile = Tile(*names, *correlate(*matrices, min_days))
+        tile = _read_tile(blocks, low, high, min_days)
         if low == high:
             np.fill_diagonal(tile.correlation, np.nan)
             symmetric = np.minimum(tile.correlation, tile.correlation.T)
@@ -141,7 +221,7 @@ def correlated_peers(
         return pd.DataFrame(found).dropna()
 
     schema = "symbol string, peer string, n_days bigint, correlation double, score double"
-    series = materialize(packed_series(closes), "series")
+    series = materialize(_series_by_period(closes), "series")
     candidates = _map_tiles(series, best_in_tile, schema, min_days, symbols_per_block)
     place = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("score"), "peer"))
     ranked = candidates.select("symbol", place.alias("place"), "peer", "n_days", "correlation")
@@ -186,7 +266,7 @@ def correlation_clusters(
         }
         return pd.DataFrame(found)
 
-    series = materialize(packed_series(closes), "series")
+    series = materialize(_series_by_period(closes), "series")
     schema = "symbol string, n_links bigint, hub string"
     links = _map_tiles(series, links_in_tile, schema, min_days, symbols_per_block)
     links = materialize(links, "links")
@@ -195,6 +275,7 @@ def correlation_clusters(
     degrees = links.groupBy("symbol").agg(F.sum("n_links").alias("n_links"))
     members = (
         series.select("symbol")
+        .distinct()
         .join(components, "symbol", "left")
         .join(degrees, "symbol", "left")
         .withColumn("cluster_symbol", F.coalesce("least", "symbol"))

@@ -29,11 +29,14 @@ def varied_series(closes: DataFrame, min_days: int) -> DataFrame:
     return marked.where("qualifies").drop("qualifies")
 
 
-def packed_series(closes: DataFrame) -> DataFrame:
-    """One row per symbol: the arrays `days` (since the epoch, ascending) and `returns`."""
+def packed_series(closes: DataFrame, *split_by: str) -> DataFrame:
+    """One row per symbol: the arrays `days` (since the epoch, ascending) and `returns`.
+
+    With `split_by`, a symbol has one such row for each value of those columns.
+    """
     day = F.struct(F.unix_date("trade_date").alias("day"), "close_return")
     series = F.sort_array(F.collect_list(day))
-    return closes.groupBy("symbol").agg(
+    return closes.groupBy("symbol", *split_by).agg(
         series["day"].alias("days"), series["close_return"].alias("returns")
     )
 

@@ -9,7 +9,7 @@ from typing import Self
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,18 +24,31 @@ class StoredBlocks:
     folders: tuple[str, ...]
 
     @classmethod
-    def deal(cls, rows: DataFrame, key: Column | str, count: int, purpose: str) -> Self:
-        """Store `rows` in at most `count` blocks, by the hash of `key`."""
+    def deal(
+        cls, rows: DataFrame, key: Column | str, count: int, purpose: str, part: str | None = None
+    ) -> Self:
+        """Store `rows` in at most `count` blocks, by the hash of `key`.
+
+        The column `part`, if given, divides each block into parts that can be read one by one.
+        """
         spark = rows.sparkSession
         folder = Location(spark, scratch_folder(spark, purpose))
         placed = rows.withColumn("block", F.pmod(F.xxhash64(key), count))
-        placed.repartition("block").write.partitionBy("block").parquet(folder.path)
+        levels = ["block", part] if part else ["block"]
+        placed.repartition(*levels).write.partitionBy(*levels).parquet(folder.path)
         return cls(folder.uri(), tuple(sorted(folder.names("block=*"))))
 
     def __len__(self) -> int:
         return len(self.folders)
 
-    def read(self, number: int) -> pa.Table:
-        """The rows of one block, in any order."""
+    def parts(self, number: int) -> set[str]:
+        """The names of the parts of one block. Equal values give equal names in all blocks."""
+        system, root = FileSystem.from_uri(self.uri)
+        entries = system.get_file_info(FileSelector(f"{root}/{self.folders[number]}"))
+        return {entry.base_name for entry in entries if entry.type == FileType.Directory}
+
+    def read(self, number: int, part: str = "", columns: list[str] | None = None) -> pa.Table:
+        """The rows of one block, or of one of its `parts`, in any order."""
         system, root = FileSystem.from_uri(self.uri)
-        return pq.read_table(f"{root}/{self.folders[number]}", filesystem=system, partitioning=None)
+        path = f"{root}/{self.folders[number]}/{part}".rstrip("/")
+        return pq.read_table(path, columns=columns, filesystem=system, partitioning=None)
