@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
-from tickfold.models.correlation import correlated_peers
+from tickfold.models.correlation import correlated_peers, correlation_clusters
 from tickfold.operators import archive, daily
 from tickfold.operators.history import audit_folders, with_headers
 from tickfold.operators.messages import parse_ticks
@@ -99,6 +99,11 @@ def test_finding_peers_needs_no_more_memory_for_a_longer_history(task_memory):
     assert task_memory(correlated_peers, 16_000) < 1.5 * task_memory(correlated_peers, 2_000)
 
 
+def test_clustering_needs_no_more_memory_for_a_longer_history(task_memory):
+    short, long = (task_memory(correlation_clusters, days) for days in (2_000, 16_000))
+    assert long < 1.5 * short
+
+
 def test_the_ranking_reads_the_daily_returns_once(spark, data_dir):
     passes = spark.sparkContext.accumulator(0)
 
