@@ -1,12 +1,16 @@
 """The Feistel permutation, and the shards that it gives."""
 
+import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
@@ -65,3 +69,30 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
         assert [
             slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()
         ] == [*range(5)]
+
+
+def shuffle_files(spark):
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {file for root in disks.localDirsString() for file in Path(root).glob("*/shuffle_*")}
+
+
+def test_shards_are_written_in_waves_that_free_their_shuffles(spark, tmp_path, monkeypatch):
+    out, write, steps = tmp_path / "out", DataFrameWriter.parquet, []
+
+    def write_and_look(writer, path):
+        earlier = shuffle_files(spark)
+        write(writer, path)
+        deadline = time.monotonic() + 10
+        while (kept := shuffle_files(spark) - earlier) and time.monotonic() < deadline:
+            time.sleep(0.05)
+        written = sum(pq.read_metadata(file).num_rows for file in out.glob("*/*.parquet"))
+        steps.append((written, len(kept), (out / "_SUCCESS").exists()))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_look)
+    write_shards(assign_shards(documents(spark, "ab" * 40), 8), str(out))
+    assert steps == [(0, 0, False), (20, 0, False), (40, 0, False), (60, 0, False), (80, 0, True)]
+
+
+def test_shards_are_never_added_to_an_existing_folder(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(assign_shards(documents(spark, "abc"), 2), str(tmp_path))

@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.llm.arrays import mix
+from tickfold.session import overriding
 from tickfold.storage.files import materialize
 
 _ROUNDS = 6
 
+# Without this, the files of a finished shuffle stay on disk until some later garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class FeistelPermutation:
@@ -89,10 +93,23 @@ def assign_shards(
     )
 
 
-def write_shards(placed: DataFrame, path: str) -> None:
-    """Write the result of `assign_shards` as a folder per shard, whose files are in slot order."""
-    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+def write_shards(placed: DataFrame, path: str, waves: int = 4) -> None:
+    """Write the result of `assign_shards` as a folder per shard, whose files are in slot order.
+
+    The shards are written in `waves`, and only the shuffle of the current wave takes up disk. Each
+    wave reads `placed` anew, so more waves trade time for space. `path` must not exist yet, and
+    gets its `_SUCCESS` file once all shards are there.
+    """
+    if waves < 1:
+        raise ValueError("there must be at least one wave")
+    with overriding(placed.sparkSession, _FREE_SHUFFLES):
+        for wave in range(waves):
+            due = placed.where(F.pmod("shard", waves) == wave)
+            ordered = due.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+            writer = ordered.write.mode("append" if wave else "error").option(
+                "mapreduce.fileoutputcommitter.marksuccessfuljobs", wave == waves - 1
+            )
+            writer.partitionBy("shard").parquet(path)
 
 
 def _number(keyed: DataFrame) -> tuple[DataFrame, int]:
@@ -104,7 +121,8 @@ def _number(keyed: DataFrame) -> tuple[DataFrame, int]:
     ranged = keyed.withColumn("arrival", F.monotonically_increasing_id())
     ordered = ranged.repartitionByRange("key", "arrival").sortWithinPartitions("key", "arrival")
     places = [F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("place")]
-    stored = materialize(ordered.select("row", *places), "sorted-rows")
+    with overriding(keyed.sparkSession, _FREE_SHUFFLES):
+        stored = materialize(ordered.select("row", *places), "sorted-rows")
 
     extents = sorted(stored.groupBy("range").agg(F.min("place"), F.count("*")).collect())
     before = [0, *accumulate(count for _, _, count in extents)]
