@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.building import ABSENT, Inbox, at, frame, heartbeat, message
 from tests.comparing import assert_rows, assert_same
+from tests.measuring import counted_work
 from tests.test_points import recording_server
 from tickfold.functions.clock import DAY, HOUR
 from tickfold.operators.messages import delay_seconds, parse_ticks
@@ -317,6 +318,54 @@ def test_late_messages_add_no_state_and_are_stored_at_once(spark, inbox, runner,
     assert intake.side_table.untimely().count() == 50
 
 
+def test_the_intake_reads_back_only_what_it_sets_aside(spark, inbox, runner):
+    broken = [(-1, at(1), None, b"{"), (-2, at(2), None, None)]
+    rows = [*(message(number, 7) for number in range(500)), *broken]
+    intake = Intake(inbox.deliver(rows), runner, UNFINISHED)
+    with counted_work(spark) as work:
+        intake.start(lambda messages: [])
+    assert work["read"] == len(rows) + len(broken)
+    assert_rows(intake.side_table.quarantined().select("message_id"), [(-1,), (-2,)])
+
+
+def test_the_intake_takes_empty_repeated_and_wholly_invalid_batches(
+    spark, inbox, runner, store, tmp_path
+):
+    ticks = [message(1, 105, 100), message(2, 106, 110)]
+    batches = [], [(3, None, None, None)] * 2, [heartbeat(0)], ticks * 2, [], [message(4, 0)]
+    intake = Intake(inbox.deliver(*batches), runner)
+    table = BatchTable(spark, str(tmp_path / "returns"), LIVE_RETURN)
+    await_all(app.start_return_points(intake, store, table))
+    assert_rows(table.read().select("window_end", "n_ticks", "close_return"), [(at(115), 2, 0.1)])
+    assert_rows(intake.side_table.quarantined(), [(3, None, "empty", None, None)])
+    assert_rows(intake.side_table.out_of_order().select("message_id"), [(4,)])
+
+
+@pytest.mark.parametrize("is_split", [True, False])
+def test_a_batch_that_failed_after_it_was_staged_keeps_its_rejects(
+    spark, inbox, runner, store, tmp_path, monkeypatch, is_split
+):
+    append = BatchTable.append
+
+    def stage_and_fail(table, rows, number, options=None):
+        if is_split:
+            append(table, rows, number, options)
+        else:
+            append(table, rows.drop("is_set_aside"), number)
+        raise OSError("connection lost")
+
+    table = BatchTable(spark, str(tmp_path / "returns"), LIVE_RETURN)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+        patch.setattr(BatchTable, "append", stage_and_fail)
+        app.start_return_points(Intake(inbox.deliver(SESSION[0]), runner), store, table)
+    for rows, rules in ((SESSION[1], UNFINISHED), (SESSION[2], FeedRules())):
+        intake = Intake(inbox.deliver(rows), runner, rules)
+        await_all(app.start_return_points(intake, store, table))
+    assert_rows(table.read().select("window_end", "close_return"), [(at(15), 0.1), (at(115), -0.2)])
+    assert_rows(intake.side_table.quarantined().select("message_id"), [(3,)])
+    assert_rows(intake.side_table.untimely().select("message_id"), [(6,), (9,)])
+
+
 def test_live_bars_count_each_timely_tick_once(spark, inbox, runner, tmp_path):
     path = str(tmp_path / "bars")
     stream = inbox.deliver(*SESSION, [heartbeat(1000)])
