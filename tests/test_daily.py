@@ -8,6 +8,7 @@ from statistics import mean, stdev
 
 from tests.building import Inbox, at, closes, day, frame
 from tests.comparing import assert_rows
+from tests.measuring import counted_work
 from tickfold.jobs.daily import DailyReturnTable
 from tickfold.operators import daily, risk
 from tickfold.operators.restatements import metrics_per_load, version_blocks
@@ -165,6 +166,37 @@ def test_restating_a_whole_history_takes_n_log_n_rows(spark):
     assert version_blocks(loads).count() <= len(log) * log2(days)
 
 
+def test_a_version_that_lasts_is_shuffled_three_times_however_often_it_is_copied(spark):
+    log = [(n, "A", day(n), 0.0, n / 1000, at(n)) for n in range(400)]
+    log.append((400, "A", day(7), 0.0, 0.5, at(300)))
+    with counted_work(spark) as work:
+        rows = metrics_per_load(frame(spark, DAILY_RETURN, log + log[:1] * 2000)).toArrow()
+    assert_rows(rows, known_after_each_load(log))
+    assert len(log) < work["shuffled"] < 3.2 * len(log)
+
+
+def test_restated_metrics_of_null_keys_stale_loads_and_no_rows(spark):
+    log = [
+        (5, "A", day(0), 0.0, 0.1, at(0)),
+        (6, "A", None, 0.0, 0.1, at(0)),
+        (7, None, day(0), 0.0, 9.0, at(0)),
+        (8, "A", day(0), 0.0, 9.0, None),
+        (1, "A", day(0), 0.0, 9.0, at(1)),
+        (5, "A", day(0), 0.0, 0.1, at(2)),
+        (9, "A", day(0), 0.0, inf, at(3)),
+        (10, "A", None, 0.0, None, at(4)),
+        (11, "A", day(0), 0.0, 0.3, at(5)),
+    ]
+    expected = [
+        *(("A", at(second), 2, 2, 0.1, 0.0, None) for second in range(3)),
+        ("A", at(3), 2, 1, 0.1, None, None),
+        ("A", at(4), 2, 0, None, None, None),
+        ("A", at(5), 2, 1, 0.3, None, None),
+    ]
+    assert_rows(metrics_per_load(frame(spark, DAILY_RETURN, log)), expected)
+    assert_rows(metrics_per_load(frame(spark, DAILY_RETURN, [])), [])
+
+
 def test_streamed_loads_may_be_split_repeated_or_late(spark, tmp_path):
     log = sorted(restated_log(), key=lambda row: row[5])
     inbox = Inbox(spark, tmp_path / "in", DAILY_RETURN)

Shuffle only replaced values through the blocks of stream_restated_metrics

Symptom: stream_restated_metrics shuffled about 25 times the size of its input.
Evidence: On 1.2 million daily returns it wrote and read 401 MB. The statistics took nine full shuffles per batch, because every version went through the load numbering, join and blocks that only a replaced value needs.
Fix: Values that last are summed per load and year and go straight to the running statistics, in three shuffles and without the unused third and fourth moments. Only replaced values are numbered and cut into blocks. Copies are still combined first, and no broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1368 -> 1084 s, shuffle 4.47 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.31 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 159 -> 221 MB; at 6 GB of input CPU 6691 -> 5136 s, shuffle 31.63 -> 18.27 GB, spill 0.00 -> 0.00 GB, read 11.83 -> 11.48 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1222 -> 1077 s, shuffle 4.47 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.31 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 159 -> 221 MB.

@@ -1,13 +1,16 @@
 """Statistics of daily returns as they were known after each load.
 
 A restated value is never subtracted from running sums, which would leave its floating-point traces
-behind for good. Versions that last are accumulated. The loads at which a replaced version was
-current are cut into blocks whose lengths are powers of two, and each load merges the blocks that it
-lies in. So n versions give at most 2 n log n rows, however long each of them was current.
+behind for good. Versions that last are accumulated. Only the replaced ones need more: the loads at
+which one comes or goes are numbered as steps. The steps at which it was current are cut into blocks
+whose lengths are powers of two, and each step merges the blocks that it lies in. So n replaced
+versions give at most 2 n log n rows, however long each of them was current.
 
-Only one row per load of a symbol meets in one task.
+Copies are combined before they shuffle. Of one load of a symbol, only the days of a year meet in
+one task, and after that one row per year.
 """
 
+from dataclasses import replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,13 +20,11 @@ from tickfold.functions.moments import MOMENTS_TYPE, Moments, count_columns, met
 from tickfold.functions.numbers import finite_or_null
 from tickfold.operators.daily import DAY_KEY, current_returns, newest
 from tickfold.operators.frames import with_costly_columns
-from tickfold.operators.metrics import accumulate
+from tickfold.operators.metrics import accumulate, with_frame_moments
 
 YEAR_SUMMARY = f"symbol string, year date, n_days bigint, close {MOMENTS_TYPE}"
 YEAR_KEY = ("symbol", "year")
 
-_ARRIVAL = -1
-
 
 def trade_year() -> Column:
     """The first day of the calendar year of `trade_date`."""
@@ -43,43 +44,32 @@ def metrics_per_load(log: DataFrame, other_years: DataFrame | None = None) -> Da
     `other_years` are the `year_summaries` of years that were known before `log` and that it does
     not touch. They count in every row.
     """
-    arrives = F.col("level") == _ARRIVAL
-    value = F.when(~arrives | F.col("replaced_at").isNull(), F.col("value"))
-    blocks = version_blocks(log).groupBy("symbol", "level", "block").agg(
-        F.max(F.when(arrives, F.col("loaded_at"))).alias("loaded_at"),
-        F.count_if(arrives & F.col("is_first")).alias("n_days"),
-        Moments.of_group(value).pack().alias("own"),
-    )
-    width = _width(F.greatest("level", F.lit(0)))
-    covered = F.explode(F.sequence(F.col("block") * width, (F.col("block") + 1) * width - 1))
-    gathered = blocks.withColumn("current_at", covered).groupBy("symbol", "current_at").agg(
-        F.max("loaded_at").alias("loaded_at"),
-        F.sum("n_days").alias("n_days"),
-        F.max(F.when(arrives, F.col("own"))).alias("close"),
-        F.sort_array(F.collect_list(F.when(~arrives, F.col("own")))).alias("blocks"),
-    )
-    loads = with_costly_columns(gathered, {"passing": _merged_blocks()}).drop("blocks")
+    loads = _lasting_moments(log).unionByName(_passing_moments(log), allowMissingColumns=True)
     if other_years is not None:
-        # Having no `current_at`, they sort before the first load.
-        loads = loads.unionByName(other_years.drop("year"), allowMissingColumns=True)
-
-    by_load = Window.partitionBy("symbol").orderBy("current_at")
+        # Having no `loaded_at`, they sort before the first load.
+        loads = loads.unionByName(other_years, allowMissingColumns=True)
+
+    by_load = Window.partitionBy("symbol").orderBy("loaded_at", "year")
+    so_far = by_load.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = {
+        "n_days": F.sum("n_days").over(so_far),
+        "passing": F.coalesce(F.last("passing", ignorenulls=True).over(so_far), _no_values()),
+        "ends_load": ~F.lead("loaded_at").over(by_load).eqNullSafe(F.col("loaded_at")),
+    }
     return (
         accumulate(loads, ["close"], by_load)
-        .withColumn("n_days", F.sum("n_days").over(by_load))
-        .where(F.col("loaded_at").isNotNull())
+        .withColumns(known)
+        .where(F.col("loaded_at").isNotNull() & F.col("ends_load"))
         .select("symbol", "loaded_at", "n_days", *_statistics())
     )
 
 
 def version_blocks(log: DataFrame) -> DataFrame:
-    """Each version once for its arrival, and if it gets replaced, once per block of its loads.
+    """Each `value` that gets replaced, once per block of the steps at which it is current.
 
-    The `block` of a `level` holds the steps from block * 2^level on. An arrival has the level -1,
-    and its step as its block.
+    The `block` of a `level` holds the steps from block * 2^level on.
     """
-    step, value = F.col("step"), F.when(F.col("takes_over"), F.col("close_return"))
-    end = F.coalesce(F.when(value.isNotNull(), F.col("replaced_at")), step)
+    step, end = F.col("step"), F.col("end")
 
     def placed(level: Column, block: Column) -> Column:
         return F.struct(level.alias("level"), block.cast("bigint").alias("block"))
@@ -92,22 +82,61 @@ def version_blocks(log: DataFrame) -> DataFrame:
             F.when((low < high) & (high % 2 == 1), placed(level, high - 1)),
         )
 
+    steps = _steps(log)
+    ends = steps.withColumnsRenamed({"loaded_at": "replaced_at", "step": "end"})
+    spans = _replaced(log).join(steps, ["symbol", "loaded_at"])
+    spans = spans.join(ends, ["symbol", "replaced_at"])
     levels = F.sequence(F.lit(0), F.length(F.bin(end - step)) - 1)
     blocks = F.array_compact(F.flatten(F.transform(levels, edge_blocks)))
-    places = F.inline(F.array_prepend(blocks, placed(F.lit(_ARRIVAL), step)))
-    return _versions(log).select("*", value.alias("value"), places)
+    return spans.select("symbol", "value", F.inline(blocks))
+
+
+def _lasting_moments(log: DataFrame) -> DataFrame:
+    """Per load and year, the number of new days and the moments of the values that last."""
+    # Unlike a `groupBy`, a window holds no hash tables beside the sort of the versions.
+    load = Window.partitionBy(*YEAR_KEY, "loaded_at").orderBy("trade_date")
+    whole = load.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    value = F.when(F.col("replaced_at").isNull(), F.col("value"))
+    rows, moments = with_frame_moments(_versions(log).withColumn("value", value), "value", whole)
+    sums = {"n_days": F.count_if("is_first").over(whole), "close": _without_shape(moments)}
+    summed = rows.withColumns({**sums, "place": F.row_number().over(load)})
+    return summed.where(F.col("place") == 1).select(*YEAR_KEY, "loaded_at", *sums)
+
+
+def _passing_moments(log: DataFrame) -> DataFrame:
+    """At the load of each step, the moments of the current values that a later load replaces."""
+    blocks = version_blocks(log).groupBy("symbol", "level", "block").agg(
+        _without_shape(Moments.of_group("value")).alias("own")
+    )
+    width = _width(F.col("level"))
+    covered = F.explode(F.sequence(F.col("block") * width, (F.col("block") + 1) * width - 1))
+    rows = blocks.withColumn("step", covered).unionByName(_steps(log), allowMissingColumns=True)
+    gathered = rows.groupBy("symbol", "step").agg(
+        F.max("loaded_at").alias("loaded_at"), F.sort_array(F.collect_list("own")).alias("blocks")
+    )
+    return with_costly_columns(gathered, {"passing": _merged_blocks()}).drop("step", "blocks")
 
 
 def _width(level: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1), level)
 
 
+def _without_shape(moments: Moments) -> Column:
+    """Packed `moments` with a null third and fourth, which no statistic of a load needs."""
+    unknown = F.lit(None).cast("double")
+    return replace(moments, m3=unknown, m4=unknown).pack()
+
+
+def _no_values() -> Column:
+    return Moments.of_value(F.lit(None).cast("double")).pack()
+
+
 @cache
 def _merged_blocks() -> Column:
     def merged(total: Column, own: Column) -> Column:
         return Moments.unpack(total).merge(Moments.unpack(own)).pack()
 
-    return F.aggregate("blocks", Moments.of_value(F.lit(None).cast("double")).pack(), merged)
+    return F.aggregate("blocks", _no_values(), merged)
 
 
 @cache
@@ -116,25 +145,38 @@ def _statistics() -> tuple[Column, ...]:
     return *count_columns(sides), *metric_columns(sides)
 
 
+def _steps(log: DataFrame) -> DataFrame:
+    """A symbol's loads at which a replaced value comes or goes, numbered as `step`."""
+    times = F.explode(F.array("loaded_at", "replaced_at")).alias("loaded_at")
+    step = F.row_number().over(Window.partitionBy("symbol").orderBy("loaded_at"))
+    return _replaced(log).select("symbol", times).distinct().withColumn("step", step)
+
+
+def _replaced(log: DataFrame) -> DataFrame:
+    return _versions(log).where(F.col("value").isNotNull() & F.col("replaced_at").isNotNull())
+
+
 def _versions(log: DataFrame) -> DataFrame:
-    """Each load's best version of a day, and the steps between which it is current.
+    """Each load's best version of a day, and the load that it is `replaced_at`, if any.
 
-    `step` numbers a symbol's loads. A version `takes_over` unless a higher one came before it.
+    A version takes over unless a higher one came before it; only then does it have a `value`.
     """
-    arrivals = log.groupBy(*DAY_KEY, "loaded_at").agg(
+    placed = log.where(F.col("symbol").isNotNull() & F.col("loaded_at").isNotNull())
+    arrivals = placed.groupBy(*DAY_KEY, "loaded_at").agg(
         F.max("return_id").alias("return_id"),
         finite_or_null(newest("close_return")).alias("close_return"),
     )
-    day = Window.partitionBy(*DAY_KEY)
-    earlier = day.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    later = day.orderBy(F.desc("loaded_at")).rowsBetween(Window.unboundedPreceding, -1)
+    day = Window.partitionBy(*YEAR_KEY, "trade_date").orderBy("loaded_at")
+    earlier = day.rowsBetween(Window.unboundedPreceding, -1)
     best_before = F.col("best_before")
-    step = F.row_number().over(Window.partitionBy("symbol").orderBy("loaded_at"))
-    steps = log.select("symbol", "loaded_at").distinct().withColumn("step", step)
+    takes_over = best_before.isNull() | (F.col("return_id") > best_before)
     return (
-        arrivals.join(steps, ["symbol", "loaded_at"])
+        # One shuffle by year serves both the windows over a day and the sums over a load.
+        arrivals.select("*", trade_year())
+        .repartition(*YEAR_KEY)
         .withColumn("best_before", F.max("return_id").over(earlier))
         .withColumn("is_first", best_before.isNull())
-        .withColumn("takes_over", best_before.isNull() | (F.col("return_id") > best_before))
-        .withColumn("replaced_at", F.min(F.when(F.col("takes_over"), F.col("step"))).over(later))
+        .withColumn("value", F.when(takes_over, F.col("close_return")))
+        .withColumn("current_from", F.when(takes_over, F.col("loaded_at")))
+        .withColumn("replaced_at", F.expr("lead(current_from) IGNORE NULLS").over(day))
     )
