@@ -21,11 +21,13 @@ from tickfold.schemas import MESSAGE
 from tickfold.session import ROCKSDB_STATE
 from tickfold.sources.replay import Replay
 from tickfold.storage.batch_table import BatchTable
+from tickfold.storage.files import materialize
 from tickfold.storage.point_store import PointStore
 from tickfold.streaming import app, monitors, signals
 from tickfold.streaming.feed import (
     LIVE_RETURN,
     FeedRules,
+    all_windows,
     arrival_returns,
     live_minute_bars,
     live_returns,
@@ -34,7 +36,7 @@ from tickfold.streaming.intake import Intake, SideTable
 from tickfold.streaming.progress import ProgressLog
 from tickfold.streaming.quotes import QuoteTable, start_latest_quotes
 from tickfold.streaming.runner import Runner, await_all
-from tickfold.streaming.sessions import SESSION_CLOSE
+from tickfold.streaming.sessions import SESSION_CLOSE, SessionCloser
 from tickfold.streaming.statistics import RunningStatistics
 
 # Three batches. Symbol A gains 10% in the window that ends at 15 and loses 20% in that at 115.
@@ -226,6 +228,50 @@ def test_sessions_close_once_across_restarts(spark, inbox, runner, history_file,
     assert_rows(closing.select(closing.columns[:8]), expected)
 
 
+@pytest.fixture
+def close_sessions(spark, runner, tmp_path):
+    """Hands one batch of messages to a closer; gives the closing table and the closer's work."""
+    path = str(tmp_path / "closing")
+    closer, statistics = SessionCloser(spark, path, runner), RunningStatistics(spark, runner)
+
+    def advance(rows, batch, without=()):
+        folded = all_windows(frame(spark, MESSAGE, rows), FeedRules(arrival_clock=True))
+        windows = materialize(folded, "windows")
+        # The statistics are stored `without` some columns, and then replayed.
+        statistics.advance(windows.where("is_return").drop(*without), batch)
+        as_of_returns = statistics.advance(windows.where("is_return"), batch)
+        with counted_work(spark) as work:
+            closer.advance(windows, as_of_returns, batch)
+        closing = BatchTable(spark, path, SESSION_CLOSE).read()
+        return closing.select("symbol", "session_end", "n_windows", "last_close_return"), work
+
+    return advance
+
+
+def test_closing_reads_windows_and_statistics_once_and_shuffles_neither(close_sessions):
+    windows = 200
+    rows = [message(n, n // 2 * 10 + 5 + n % 2, delay=0) for n in range(2 * windows)]
+    closing, work = close_sessions([*rows, heartbeat(DAY + 5)], 0)
+    assert_rows(closing, [("A", rows[-1][1], windows, 0.0)])
+    assert 2 * windows <= work["read"] < 2.1 * windows and work["shuffled"] < 0.1 * windows
+
+
+@pytest.mark.parametrize("without", [(), ("last_seen",)])
+def test_messages_without_a_return_keep_a_session_open_across_batches(close_sessions, without):
+    def pair(start, first, last):
+        return [message(start, start + 5, first, 0), message(start + 1, start + 6, last, 0)]
+
+    lone = message(-2, 4 * HOUR + 6, delay=0, symbol="B")
+    batches = [
+        [*pair(0, 0, 1) * 2, *pair(2 * HOUR, 100, 110), (-1, at(3 * HOUR + 6), None, None)],
+        [lone, lone, heartbeat(DAY)],
+        [heartbeat(2 * DAY)],
+    ]
+    for number, rows in enumerate(batches):
+        closing, _ = close_sessions(rows, number, without)
+    assert_rows(closing, [("A", at(6), 1, None), ("A", at(4 * HOUR + 6), 1, 0.1)])
+
+
 def test_a_batch_without_returns_writes_nothing(inbox, runner, history_file, store, tmp_path):
     stream = inbox.deliver([message(1, 0)], [heartbeat(1000)])
     await_all(app.start_market_app(stream, str(history_file), store, runner))

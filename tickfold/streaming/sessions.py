@@ -31,24 +31,28 @@ class SessionCloser:
         """Take in a micro-batch of `feed.all_windows`, and the `statistics` as of its returns."""
         carried = self._tallies.read_snapshot(before=batch).where(F.col("session_end").isNull())
         latest = carried.agg(F.max("last_seen").alias("last_seen"))
-        ends = _session_ends(windows.unionByName(latest, allowMissingColumns=True))
+        ends, last_message = _session_ends(windows.unionByName(latest, allowMissingColumns=True))
 
-        key = ["symbol", "window_end"]
-        seen = windows.where(~F.col("is_heartbeat")).select(*key, "last_seen", "is_return")
+        # Statistics replayed from an older checkpoint lack `last_seen`, and go by their window.
+        gap_before = F.timestamp_micros(F.unix_micros("as_of") - _GAP_MICROS)
         figures = StructType.fromDDL(STATISTICS).names
-        new = seen.join(statistics, key, "left").select(
+        new = statistics.select(
             "symbol",
-            "last_seen",
-            F.col("is_return").cast("bigint").alias("n_windows"),
+            F.coalesce("last_seen", gap_before).alias("last_seen"),
+            F.lit(1).cast("bigint").alias("n_windows"),
             F.col("as_of").alias("last_window_end"),
             F.col("close_return").alias("last_close_return"),
             *figures,
         )
+        # Messages without a return only keep the session open, so the last one stands for them all.
+        last_seen = F.timestamp_micros(F.lit(last_message).cast("bigint")).alias("last_seen")
+        activity = statistics.sparkSession.range(1, numPartitions=1).select(last_seen)
         later = F.filter(
             F.lit(ends).cast("array<bigint>"), lambda end: end >= F.unix_micros("last_seen")
         )
         sessions = (
             new.unionByName(carried.drop("session_end"))
+            .unionByName(activity, allowMissingColumns=True)
             .withColumn("session_end", F.timestamp_micros(F.array_min(later)))
             .groupBy("symbol", "session_end")
             .agg(
@@ -64,8 +68,8 @@ class SessionCloser:
             self._closed.append(closed.drop("last_seen"), batch)
 
 
-def _session_ends(windows: DataFrame) -> list[int]:
-    """The microseconds of the messages that these windows show a whole gap of silence after.
+def _session_ends(windows: DataFrame) -> tuple[list[int], int | None]:
+    """The microseconds of the messages that a whole gap of silence follows, and of the last one.
 
     No gap fits inside a period of its own length, so only the ends of each period are collected.
     """
@@ -77,8 +81,9 @@ def _session_ends(windows: DataFrame) -> list[int]:
     spans = periods.agg(F.min("micros").alias("first"), F.max("micros").alias("last")).collect()
     reached = max(span.last for span in spans)
     active = sorted((span.first, span.last) for span in spans if not span.is_heartbeat)
-    return [
+    ends = [
         last
         for (_, last), (following, _) in pairwise([*active, (reached, reached)])
         if following - last > _GAP_MICROS
     ]
+    return ends, max((last for _, last in active), default=None)

@@ -19,8 +19,10 @@ STATISTICS = (
 )
 
 _TALLIES = ("n_history", "n_windows", "last_window_end")
+# Of these columns, a return keeps those that it comes with.
+_RETURN = f"{LIVE_RETURN}, last_seen timestamp"
 _STATE = (
-    f"{LIVE_RETURN}, is_latest boolean, "
+    f"{_RETURN}, is_latest boolean, "
     "n_history bigint, n_windows bigint, last_window_end timestamp, "
     f"open {MOMENTS_TYPE}, close {MOMENTS_TYPE}"
 )
@@ -60,9 +62,7 @@ class RunningStatistics:
         """Add a micro-batch of live returns, and give each with the statistics `as_of` it."""
         snapshot = batch + 1
         carried = _latest(self._snapshots.read_snapshot(before=snapshot))
-        columns = [
-            name for name in StructType.fromDDL(LIVE_RETURN).names if name in returns.columns
-        ]
+        columns = [name for name in StructType.fromDDL(_RETURN).names if name in returns.columns]
         in_order = Window.partitionBy("symbol").orderBy("window_end")
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         running = continue_moments(carried, returns.select(columns)).select(
