@@ -9,6 +9,7 @@ from statistics import mean, stdev
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.building import ABSENT, Inbox, at, frame, heartbeat, message
 from tests.comparing import assert_rows, assert_same
@@ -272,6 +273,20 @@ def test_messages_without_a_return_keep_a_session_open_across_batches(close_sess
     assert_rows(closing, [("A", at(6), 1, None), ("A", at(4 * HOUR + 6), 1, 0.1)])
 
 
+def test_a_window_longer_than_the_gap_finds_its_session_and_adds_no_column_to_the_returns(
+    spark, inbox, runner, history_file, store, tmp_path
+):
+    stream = inbox.deliver([message(1, 5, delay=0), message(2, 6, delay=0)])
+    paths = {"returns_path": str(tmp_path / "returns"), "closing_path": str(tmp_path / "closing")}
+    rules = FeedRules(SlidingWindow(DAY, DAY), arrival_clock=True)
+    await_all(app.start_market_app(stream, str(history_file), store, runner, rules=rules, **paths))
+    closing = BatchTable(spark, paths["closing_path"], SESSION_CLOSE).read()
+    assert_rows(closing.select("symbol", "session_end", "n_windows"), [("A", at(6), 1)])
+    stored = spark.read.parquet(paths["returns_path"]).drop("batch")
+    assert stored.count() == 1
+    assert stored.columns == StructType.fromDDL(app.RETURN_WITH_STATISTICS).names
+
+
 def test_a_batch_without_returns_writes_nothing(inbox, runner, history_file, store, tmp_path):
     stream = inbox.deliver([message(1, 0)], [heartbeat(1000)])
     await_all(app.start_market_app(stream, str(history_file), store, runner))

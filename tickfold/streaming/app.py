@@ -64,7 +64,7 @@ def start_market_app(
     def publish(returns: DataFrame, batch: int) -> DataFrame:
         rows = statistics.advance(returns, batch)
         if table:
-            table.append(rows.drop("as_of"), batch)
+            table.append(rows.drop("as_of", "last_seen"), batch)
         sink.write(return_points(rows).unionByName(metrics_points(rows)))
         if preview_rows:
             metrics_points(rows).show(preview_rows, truncate=False)
@@ -76,7 +76,11 @@ def start_market_app(
     closer = SessionCloser(spark, closing_path, runner)
 
     def publish_and_close(windows: DataFrame, batch: int) -> None:
-        closer.advance(windows, publish(windows.where("is_return"), batch), batch)
+        returns = windows.where("is_return")
+        if rules.window.length <= SESSION_GAP_SECONDS:
+            # The closer can do without it, so the statistics sort narrower rows.
+            returns = returns.drop("last_seen")
+        closer.advance(windows, publish(returns, batch), batch)
 
     def job(rows: DataFrame) -> list[StreamingQuery]:
         windows = all_windows(rows, rules, count_ticks=bool(table))

@@ -28,17 +28,21 @@ class SessionCloser:
         self._tallies = runner.state(spark, "session", f"{SESSION_CLOSE}, last_seen timestamp")
 
     def advance(self, windows: DataFrame, statistics: DataFrame, batch: int) -> None:
-        """Take in a micro-batch of `feed.all_windows`, and the `statistics` as of its returns."""
+        """Take in a micro-batch of `feed.all_windows`, and the `statistics` as of its returns.
+
+        If windows are longer than the session gap, the statistics must have their `last_seen`.
+        """
         carried = self._tallies.read_snapshot(before=batch).where(F.col("session_end").isNull())
         latest = carried.agg(F.max("last_seen").alias("last_seen"))
         ends, last_message = _session_ends(windows.unionByName(latest, allowMissingColumns=True))
 
-        # Statistics replayed from an older checkpoint lack `last_seen`, and go by their window.
+        # Any earlier session ended over a gap before a window's end, so that places a return too.
         gap_before = F.timestamp_micros(F.unix_micros("as_of") - _GAP_MICROS)
+        seen = ["last_seen"] if "last_seen" in statistics.columns else []
         figures = StructType.fromDDL(STATISTICS).names
         new = statistics.select(
             "symbol",
-            F.coalesce("last_seen", gap_before).alias("last_seen"),
+            F.coalesce(*seen, gap_before).alias("last_seen"),
             F.lit(1).cast("bigint").alias("n_windows"),
             F.col("as_of").alias("last_window_end"),
             F.col("close_return").alias("last_close_return"),
